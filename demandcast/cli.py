@@ -21,7 +21,18 @@ from demandcast.plans import (
 )
 from demandcast.sources.files import write_table
 
-PLAN_MODULES = (sales, exploration, correlation, features, forecasting, evaluation, dashboard, planning, products, streams)
+PLAN_MODULES = (
+    sales,
+    exploration,
+    correlation,
+    features,
+    forecasting,
+    evaluation,
+    dashboard,
+    planning,
+    products,
+    streams,
+)
 
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:

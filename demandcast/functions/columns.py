@@ -25,6 +25,15 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def once(value: Column) -> Column:
+    """The value, computed a single time per row however often later steps use it.
+
+    Spark copies a column's expression into every filter and lambda that mentions it. It does not look through
+    a generator, so the value is passed through one that yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """Row-wise sum of the terms, null if any of them is."""
     return reduce(operator.add, terms)

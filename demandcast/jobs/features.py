@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import revisions
 from demandcast.operators.encoding import vocabulary
-from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_features, with_department
-from demandcast.operators.panel import SERIES_DAY, spread
+from demandcast.operators.features import (
+    STANDARD_FEATURES,
+    FeatureSpec,
+    build_features,
+    restated_features,
+    with_department,
+)
+from demandcast.operators.panel import SERIES_DAY
 from demandcast.sources import schemas
 from demandcast.sources.schemas import INT, SALES, record
 from demandcast.sources.stored_table import StoredTable
@@ -52,7 +58,7 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
     Only the revised series are recomputed, from the sales that the table itself holds. The revision in force
     for each day is kept beside the table, so revisions may come in any order, in several runs or twice.
     """
-    spark, day = delivered.sparkSession, list(SERIES_DAY)
+    spark = delivered.sparkSession
     table, spec = _open(spark, path)
     if table.fmt != "parquet":
         raise ValueError(f"the feature table at {path} is {table.fmt}; only Parquet tables can be refreshed")
@@ -62,14 +68,8 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
 
     # Taken from the delivery rather than from what was new in it, so that a rerun finishes a stopped run.
     touched = winners.select("series").distinct()
-    stored = table.read().join(touched, "series", "left_semi")
-    restated = in_force.read().join(touched, "series", "left_semi").select(*SALES.names)
-    sales = stored.select(*SALES.names).join(restated, day, "left_anti").unionByName(restated)
-    fresh = build_features(spread(with_department(sales, series_params)), spec)
-
-    whole_row = F.struct(*table.schema.names).alias("_row")
-    changed = fresh.select(*day, whole_row).join(stored.select(*day, whole_row), [*day, "_row"], "left_anti")
-    return table.upsert(changed.select("_row.*"))
+    stored, restated = (rows.join(touched, "series", "left_semi") for rows in (table.read(), in_force.read()))
+    return table.upsert(restated_features(stored, restated, series_params, spec))
 
 
 def _open(spark: SparkSession, path: str) -> tuple[StoredTable, FeatureSpec]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.concurrency import side_by_side
 from demandcast.operators import orders, revisions
 from demandcast.operators.ordering import sort_panel
-from demandcast.operators.panel import SERIES_DAY
+from demandcast.operators.panel import SERIES_DAY, in_period_of
 from demandcast.sources import sales_lines, schemas
 from demandcast.sources.files import local_table
 from demandcast.sources.schemas import LONG, STRING, record
@@ -48,7 +48,8 @@ def revisable_sales(panel: DataFrame, output_dir: str) -> StoredTable:
     """The stored ``sales`` that revisions are merged into. The first run copies them from the panel."""
     table = StoredTable(panel.sparkSession, f"{output_dir}/sales", revisions.REVISED_SALES, SERIES_DAY)
     if not table.exists():
-        table.replace(revisions.unrevised(panel))
+        # In date order, so that merging revisions of recent days skips the older pages of every file.
+        table.replace(revisions.unrevised(panel).sortWithinPartitions("ds"))
     return table
 
 
@@ -64,8 +65,9 @@ def upsert_daily_sales(panel: DataFrame, delivered: DataFrame, output_dir: str)
     """
     spark = panel.sparkSession
     sales, quarantine = revisable_sales(panel, output_dir), revision_quarantine(spark, output_dir)
+    stored = sales.read().where(in_period_of(delivered))
     side_by_side(spark, [
-        partial(sales.upsert, revisions.revised_days(sales.read(), revisions.winning_revisions(delivered))),
+        partial(sales.upsert, revisions.revised_days(stored, revisions.winning_revisions(delivered))),
         partial(quarantine.insert_missing, revisions.unplaceable_revisions(delivered).distinct()),
     ])
     return sales
@@ -86,4 +88,5 @@ def read_export(export: StoredTable) -> DataFrame:
     starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_met")))
     offsets = local_table(export.spark, starts, record(_file=STRING, _start=LONG))
-    return placed.join(offsets, "_file").select((F.col("_start") + F.col("_place")).alias("row_no"), *export.schema.names)
+    row_no = F.col("_start") + F.col("_place")
+    return placed.join(offsets, "_file").select(row_no.alias("row_no"), *export.schema.names)

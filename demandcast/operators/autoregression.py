@@ -6,9 +6,12 @@ functions on that row. So each operator is a single pass, however many lags or d
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import once
 from demandcast.functions.numeric import clip_lower
 from demandcast.functions.statistics import varies
 from demandcast.operators.panel import SERIES, spread, with_units
@@ -75,15 +78,16 @@ def _yule_walker(panel: DataFrame, order: int, min_days: int, keys: Sequence[str
         )
         .where(F.col("varies") & (F.col("n") >= min_days))
     )
-    centred, n = F.col("centred"), F.size("centred")
 
-    def autocovariance(lag: Column) -> Column:
-        return _dot(F.slice(centred, 1, n - lag), F.slice(centred, lag + 1, n - lag)) / n
+    # The one step whose work grows with lags times days. As array functions it runs ten times slower.
+    @F.pandas_udf("array<double>")
+    def autocovariances(centred: pd.Series) -> pd.Series:
+        return centred.map(lambda x: np.correlate(np.pad(x, (0, order)), x) / len(x))
 
     return (
         histories.withColumn("centred", F.transform("values", lambda value: value - F.col("mean")))
-        .withColumn("covariances", F.transform(F.sequence(F.lit(0), F.lit(order)), autocovariance))
-        .withColumn("fit", F.explode(F.array(_durbin_levinson(F.col("covariances"), order))))
+        .withColumn("covariances", once(autocovariances("centred")))
+        .withColumn("fit", once(_durbin_levinson(F.col("covariances"), order)))
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import round_even
 from demandcast.functions.statistics import pearson
-from demandcast.operators.features import FeatureSpec, select_features
+from demandcast.operators.features import FeatureSpec, complete_rows, select_features
 from demandcast.operators.ordering import top_k
-from demandcast.operators.panel import SERIES, drop_incomplete
+from demandcast.operators.panel import SERIES
 from demandcast.operators.windows import lag_features
 
 
@@ -26,7 +26,7 @@ def lag_correlation(
 
 def feature_correlation(features: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per model input, its absolute correlation with units over the complete rows."""
-    found = _with_units(drop_incomplete(features), select_features(features, spec), spec.input_names)
+    found = _with_units(complete_rows(features, spec), select_features(features, spec), spec.input_names)
     return found.select(
         F.col("label").alias("feature"), F.col("n").alias("n_rows"), F.abs("corr").alias("abs_corr")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from demandcast.functions import dates
 from demandcast.operators import windows
 from demandcast.operators.encoding import indicator_names, one_hot
-from demandcast.operators.panel import CUTOFF, SERIES, drop_incomplete, split_name
+from demandcast.operators.panel import CUTOFF, SERIES, SERIES_DAY, drop_incomplete, series_window, split_name, spread
 from demandcast.sources.files import require_columns
 from demandcast.sources.schemas import DOUBLE, INT, LONG, SALES, record
 
@@ -44,6 +44,8 @@ class FeatureSpec:
     def __post_init__(self) -> None:
         if min((*self.lags, *self.unit_windows, *self.diffs, *self.revenue_windows), default=1) < 1:
             raise ValueError("a feature must look back at least one row, or it would leak the target")
+        if 1 in self.unit_windows:
+            raise ValueError("a window of units needs two rows to have a deviation; use a lag instead")
 
     @property
     def depth(self) -> int:
@@ -82,6 +84,12 @@ class FeatureSpec:
         """The name of each entry of ``select_features``."""
         return self.columns + indicator_names(self.departments)
 
+    @property
+    def longest_means(self) -> list[windows.Rolling]:
+        """The longest rolling mean of units and of revenue. Where these exist, so do all rolling statistics."""
+        longest_units, longest_revenue = sorted(self.unit_windows)[-1:], sorted(self.revenue_windows)[-1:]
+        return windows.unit_windows(longest_units, ["mean"]) + windows.revenue_windows(longest_revenue)
+
     def to_dict(self) -> dict:
         return asdict(self)
 
@@ -139,6 +147,37 @@ def build_features(panel: DataFrame, spec: FeatureSpec, keys: Sequence[str] = SE
     )
 
 
+def restated_features(
+    stored: DataFrame, restated: DataFrame, series_params: DataFrame, spec: FeatureSpec
+) -> DataFrame:
+    """The feature rows that are affected when ``restated`` days replace or join the ``stored`` ones.
+
+    A day with other values reaches the ``spec.depth`` rows after it, and an added day moves all later ones.
+    Which rows those are follows from the sales alone, so the stored features themselves are never read.
+    """
+    values = F.struct("units", "avg_price", "revenue")
+    days = stored.select(*SERIES_DAY, values.alias("_old"), F.col("cat").alias("_old_cat")).join(
+        restated.select(*SERIES_DAY, values.alias("_new")), list(SERIES_DAY), "full"
+    )
+    sales = days.withColumn("_now", F.coalesce("_new", "_old")).select(
+        "ds",
+        "series",
+        "_now.*",
+        "_old_cat",
+        F.col("_old").isNull().alias("_added"),
+        (F.col("_now") != F.col("_old")).alias("_changed"),
+    )
+    so_far = series_window().rowsBetween(Window.unboundedPreceding, 0)
+    last_change = F.max(F.when(F.col("_changed"), F.col("trend_idx"))).over(so_far)
+    is_affected = (
+        F.bool_or("_added").over(so_far)
+        | (F.col("trend_idx") - last_change <= spec.depth)
+        | (F.col("cat") != F.col("_old_cat"))
+    )
+    fresh = build_features(with_department(spread(sales), series_params), spec)
+    return fresh.withColumn("_affected", is_affected).where("_affected").select(*spec.table_schema.names)
+
+
 def next_day_features(
     panel: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keys: Sequence[str] = SERIES
 ) -> DataFrame:
@@ -154,6 +193,26 @@ def next_day_features(
     return history_features(extended, spec, keys).where(F.col("_step") == 1).drop("_step")
 
 
+def complete_rows(features: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The rows without a null: past the warm-up, and clear of missing sales.
+
+    Spark evaluates a filtered expression a second time, so columns that others vouch for are not tested.
+    """
+    implied = {request.name for request in spec.rolling if request not in spec.longest_means}
+    implied.update(CALENDAR_FEATURES.names, ["cat"])
+    return drop_incomplete(features, [name for name in features.columns if name not in implied])
+
+
+def complete_days(panel: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The rows of a panel whose features would be complete, found without computing all of them."""
+    probed = (
+        panel.transform(windows.lag_features, spec.lags, keys)
+        .transform(windows.lagged_diffs, spec.diffs, keys)
+        .transform(windows.rolling_features, spec.longest_means, keys)
+    )
+    return drop_incomplete(probed).select(*panel.columns)
+
+
 def select_features(features: DataFrame, spec: FeatureSpec) -> Column:
     """The model inputs of each row as one array of doubles, in the order of ``spec.input_names``.
 
@@ -170,7 +229,7 @@ def select_features(features: DataFrame, spec: FeatureSpec) -> Column:
 
 def training_matrix(features: DataFrame, spec: FeatureSpec, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """The complete rows as ``split``, ``target`` and ``inputs``, whose column metadata lists the ``names``."""
-    return drop_incomplete(features).select(
+    return complete_rows(features, spec).select(
         "series",
         "ds",
         split_name(cutoff).alias("split"),

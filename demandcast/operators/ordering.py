@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import ColumnOrName, any_of
+from demandcast.operators.panel import SERIES, drop_resends
 from demandcast.sources.workspace import materialize
 
 DATE_ORDER = ("ds", "series")
@@ -30,9 +31,12 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str = "ran
     return df.orderBy(*order).limit(k).select(place.alias(rank), "*")
 
 
-def preview(df: DataFrame, n: int = 5, order: Sequence[ColumnOrName] = DATE_ORDER) -> DataFrame:
-    """The first rows of a panel, numbered in ``row_no``."""
-    return top_k(df, order, n, "row_no")
+def preview(df: DataFrame, n: int = 5, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The first distinct rows in date and series order, numbered in ``row_no``."""
+    # They all lie on the first n dates, so only those have to be shuffled to drop the resent rows.
+    nth_date = df.select("ds").distinct().orderBy("ds").limit(n).select(F.max("ds")).scalar()
+    order = ["ds", *keys]
+    return top_k(drop_resends(df.where(F.col("ds") <= nth_date), order), order, n, "row_no")
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

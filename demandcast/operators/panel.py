@@ -92,6 +92,11 @@ def date_bounds(df: DataFrame) -> tuple[Column, Column]:
     return df.select(F.min("ds")).scalar(), df.select(F.max("ds")).scalar()
 
 
+def in_period_of(df: DataFrame) -> Column:
+    """True where ``ds`` lies between the first and last date of ``df``. Parquet scans skip data by it."""
+    return F.col("ds").between(*date_bounds(df))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

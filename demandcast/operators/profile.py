@@ -61,13 +61,18 @@ def approx_quantiles(value: ColumnOrName, quantiles: Mapping[str, float]) -> lis
 def approx_describe_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series and ``measure``: exact count and extremes, and approximate quartiles that need no sort."""
     numbers = df.select(*keys, *[F.col(name).cast("double") for name in columns])
-    values = numbers.unpivot(list(keys), list(columns), "measure", "value").where(F.col("value").isNotNull())
-    return values.groupBy(*keys, "measure").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        *approx_quantiles("value", QUARTILES),
-        F.max("value").alias("max_value"),
-    )
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n"),
+            F.min(name).alias("min_value"),
+            *approx_quantiles(name, QUARTILES),
+            F.max(name).alias("max_value"),
+        )
+        for name in columns
+    ]
+    wide = numbers.groupBy(*keys).agg(F.array(*summaries).alias("_summaries"))
+    return wide.select(*keys, F.inline("_summaries")).where(F.col("n") > 0)
 
 
 def distinct_series(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

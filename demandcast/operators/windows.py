@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.functions.columns import add_up, all_present
 from demandcast.operators.panel import SERIES, series_window
@@ -79,15 +80,21 @@ def rolling_features(panel: DataFrame, requests: Sequence[Rolling], keys: Sequen
     longer one is put together from lagged copies of that block: 28 rows are four blocks of 7.
     """
     window = series_window(keys)
+    # Decimal sums are several times slower than double ones. Counted in cents, doubles add up just as exactly.
+    per_unit = {f.name: 10**f.dataType.scale for f in panel.schema if isinstance(f.dataType, T.DecimalType)}
+    in_cents = {f"_{name}_cents": F.rint(F.col(name).cast("double") * scale) for name, scale in per_unit.items()}
+
     shortest = min((request.size for request in requests), default=0)
     parts: dict[tuple[str, int], dict] = defaultdict(dict)
     counts: dict[tuple[str, int], int] = defaultdict(int)
     results = {}
     for name, stat, value, size in requests:
         width = shortest if size % shortest == 0 else size
-        parts[value, width].update(_BLOCK_PARTS[stat])
-        counts[value, width] = max(counts[value, width], size // width)
-        results[name] = _combine(stat, [_block_name(value, width, i) for i in range(size // width)], width)
+        block = (f"_{value}_cents" if value in per_unit else value, width)
+        parts[block].update(_BLOCK_PARTS[stat])
+        counts[block] = max(counts[block], size // width)
+        result = _combine(stat, [_block_name(*block, i) for i in range(size // width)], width)
+        results[name] = result / per_unit[value] if value in per_unit else result
 
     nearest = {_block_name(*block, 0): _summarise(*block, needed, window) for block, needed in parts.items()}
     earlier = {
@@ -95,7 +102,8 @@ def rolling_features(panel: DataFrame, requests: Sequence[Rolling], keys: Sequen
         for (value, width), count in counts.items()
         for i in range(1, count)
     }
-    return panel.withColumns(nearest).withColumns(earlier).withColumns(results).drop(*nearest, *earlier)
+    steps = panel.withColumns(in_cents).withColumns(nearest).withColumns(earlier).withColumns(results)
+    return steps.drop(*in_cents, *nearest, *earlier)
 
 
 def rolling_mean(panel: DataFrame, sizes: Sequence[int] = WINDOWS, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -72,7 +72,7 @@ FROM daily_sales GROUP BY series
 
 def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten sales rows in date and series order."""
-    return panel.money_as_double(ordering.preview(sales_panel(spark, data_dir), 10))
+    return panel.money_as_double(ordering.preview(load(spark, data_dir, "daily_sales"), 10))
 
 
 PREVIEW_SALES_SQL = f"""

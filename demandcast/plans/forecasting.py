@@ -8,8 +8,8 @@ from demandcast.jobs import backtest, end_to_end, retraining, training
 from demandcast.models import demand, lead_time, per_series, rollout
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
 from demandcast.operators import autoregression
-from demandcast.operators.features import STANDARD_FEATURES, build_features
-from demandcast.operators.panel import drop_incomplete, spread, temporal_split
+from demandcast.operators.features import STANDARD_FEATURES, build_features, complete_rows
+from demandcast.operators.panel import spread, temporal_split
 from demandcast.plans import sql
 from demandcast.plans.inputs import computed_features, sales_panel, stored_features
 from demandcast.sources.catalog import load
@@ -61,7 +61,7 @@ def score_with_saved_model(
     """Save the forest, load it again, and score the held-out days with both to show that they agree."""
     folder = output_folder(spark, output_dir, "saved-model")
     features, spec = stored_features(spark, data_dir, folder)
-    train, test = temporal_split(drop_incomplete(features))
+    train, test = temporal_split(complete_rows(features, spec))
     fitted = demand.fit_demand_model(train, spec, forest)
     demand.save_model(spark, fitted, f"{folder}/model")
     loaded = demand.load_model(spark, f"{folder}/model")

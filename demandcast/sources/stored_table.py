@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +56,13 @@ class StoredTable:
         """Make ``rows`` the whole table, and return them as read back."""
         return self._write(_FULL, rows, properties)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append those of the rows (one per key) whose key is new, and return them as read back."""
-        return self._write(_INSERT, rows.join(self.read(), list(self.keys), "left_anti"), {})
+    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Append those of the rows (one per key) whose key is new, and return them as read back.
+
+        ``among`` is a condition on the keys that all of the rows meet. It lets the lookup skip other files.
+        """
+        stored = self.read() if among is None else self.read().where(among)
+        return self._write(_INSERT, rows.join(stored, list(self.keys), "left_anti"), {})
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add the rows (one per key) in place of any with the same key, and return them as read back."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.alerts import BASELINE_DAYS, demand_alerts
-from demandcast.operators.panel import SERIES_DAY, with_units
+from demandcast.operators.panel import SERIES_DAY, in_period_of, with_units
 from demandcast.sources.schemas import DATE, DOUBLE, LONG, STRING, record
 from demandcast.streaming.runtime import Reader, StreamJob
 
@@ -27,10 +27,14 @@ def raise_demand_alerts(job: StreamJob, sales: DataFrame, threshold: float = 3)
     )
     alerts = job.table("alerts", ALERTS, SERIES_DAY)
 
-    def judge(changed: DataFrame) -> None:
+    def append_new(changed: DataFrame) -> None:
         # Only a block's own days have 28 earlier ones beside them, so each day is judged in one block.
         days = changed.select("series", "block", F.inline("days"))
-        alerts.insert_missing(demand_alerts(days, threshold, keys=["series", "block"]))
+        found = demand_alerts(days, threshold, keys=["series", "block"]).persist()
+        try:
+            alerts.insert_missing(found, among=in_period_of(found))
+        finally:
+            found.unpersist()
 
-    job.on_changes("alerts", blocks, judge)
+    job.on_changes("alerts", blocks, append_new)
     return alerts.read

@@ -27,4 +27,5 @@ def match_scores_with_sales(job: StreamJob, scores: DataFrame, sales: DataFrame)
     usable = scores.select(*SCORE_KEY, whole_units(usable_score("score_rf")).alias("pred")).where(all_present("pred"))
     actuals = with_units(sales).select(*SERIES_DAY, F.col("units").alias("actual"))
     pairs = first_arrivals(usable, SCORE_KEY).join(first_arrivals(actuals, SERIES_DAY), list(SERIES_DAY))
-    return job.append("matches", pairs.select(*SCORE_KEY, "actual", "pred", residual("actual", "pred").alias("residual")))
+    matches = pairs.select(*SCORE_KEY, "actual", "pred", residual("actual", "pred").alias("residual"))
+    return job.append("matches", matches)

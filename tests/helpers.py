@@ -1,12 +1,12 @@
 """Building small tables and comparing results."""
 
 import datetime
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from demandcast.sources.files import local_table
 
 START = datetime.date(2022, 1, 1)
 
+Rows = DataFrame | pa.Table
+
 
 def day(offset: int, start: datetime.date = START) -> datetime.date:
     return start + datetime.timedelta(days=offset)
@@ -45,9 +47,8 @@ def write_parquet(path: Path, schema: T.StructType, rows: Iterable[tuple]) -> No
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)), path)
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def tuples(rows: Rows) -> list[tuple]:
+    return list(zip(*[values.to_pylist() for values in _arrow(rows).columns]))
 
 
 def column(df: DataFrame, name: str, order: str = "ds") -> list:
@@ -63,40 +64,44 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows | list[tuple], tolerance: float = 1e-9) -> None:
     """The same rows in any order, with floats equal within the tolerance."""
-    actual, expected = (
-        sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected)
-    )
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected):
-        assert _same(got, wanted, tolerance), f"\n got    {got}\n wanted {wanted}"
-
-
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = _arrow(actual)
+    if isinstance(expected, list):
+        assert all(len(row) == actual.num_columns for row in expected), actual.column_names
+        expected = pa.Table.from_pylist([dict(zip(actual.column_names, row)) for row in expected], actual.schema)
+    actual, expected = _sorted(actual), _sorted(_arrow(expected))
     assert _column_types(actual) == _column_types(expected)
-    assert_same_rows(actual, expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name in actual.column_names:
+        differing = _differing_rows(actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
+        assert not len(differing), (name, tuples(actual.take(differing[:1])), tuples(expected.take(differing[:1])))
 
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow(rows: Rows) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
-    return exact, [value if value == value else math.inf for value in row if isinstance(value, float)]
+def _sorted(table: pa.Table) -> pa.Table:
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _same(a, b, tolerance: float) -> bool:
-    if a == b:
-        return True
-    if isinstance(a, list | tuple) and isinstance(b, list | tuple):
-        return len(a) == len(b) and all(_same(x, y, tolerance) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, int | float):
-        return (a != a and b != b) or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
-    return False
+def _differing_rows(a: pa.Array, b: pa.Array, tolerance: float) -> np.ndarray:
+    if a.equals(b):
+        return np.array([], dtype=int)
+    if pa.types.is_list(a.type) and a.value_lengths().equals(b.value_lengths()):
+        return a.value_parent_indices().to_numpy()[_differing_rows(a.flatten(), b.flatten(), tolerance)]
+    if pa.types.is_floating(a.type):
+        close = np.isclose(np.asarray(a), np.asarray(b), rtol=tolerance, atol=tolerance, equal_nan=True)
+        return np.flatnonzero(~close | (np.asarray(a.is_null()) != np.asarray(b.is_null())))
+    return np.flatnonzero([x != y for x, y in zip(a.to_pylist(), b.to_pylist())])
