@@ -5,13 +5,15 @@ import datetime
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from demandcast.operators.features import FeatureSpec, training_matrix
-from demandcast.operators.panel import CUTOFF, spread
+from demandcast.operators.features import FeatureSpec, complete_rows
+from demandcast.operators.panel import CUTOFF
 
 MIN_TRAINING_DAYS = 100
 
+# A line through a year or two of one series extrapolates these badly. Its lags carry season and trend instead.
+_SLOW_FEATURES = ("month", "iso_week", "quarter", "month_sin", "month_cos", "trend_idx")
+
 # Ridge penalties on standardised inputs, among which each series chooses.
 _PENALTIES = (0.1, 1.0, 10.0, 100.0, 1_000.0, 10_000.0)
 
@@ -23,27 +25,28 @@ def per_series_forecasts(
 
     A series needs ``min_days`` training rows. It has a row per day at most, so it fits easily in one task.
     """
+    names = [name for name in spec.columns if name not in _SLOW_FEATURES]
 
     def fit_and_score(days: pa.Table) -> pa.Table:
         days = days.sort_by("ds")
-        n_train = int(np.sum(days["is_train"].to_numpy()))
+        n_train = int(np.sum(days["ds"].to_numpy() < np.datetime64(cutoff)))
         tested = days.slice(n_train if n_train >= min_days else len(days))
         scores = np.empty(0)
         if len(tested):
-            inputs = days["inputs"].combine_chunks().flatten().to_numpy().reshape(len(days), -1)
-            units = days["target"].to_numpy().astype(float)
+            inputs = np.column_stack([days[name].to_numpy() for name in names]).astype(float)
+            units = days["units"].to_numpy().astype(float)
             scores = ridge_scores(inputs[:n_train], units[:n_train], inputs[n_train:])
         return pa.table({
             "series": tested["series"],
             "ds": tested["ds"],
             "n_train": np.full(len(tested), n_train, dtype=np.int64),
-            "actual": tested["target"],
+            "actual": tested["units"],
             "pred": np.maximum(scores, 0),
         })
 
-    rows = training_matrix(features, spec, cutoff).withColumn("is_train", F.col("split") == "train").drop("split")
+    rows = complete_rows(features, spec).select("series", "ds", "units", *names)
     schema = "series string, ds date, n_train long, actual long, pred double"
-    return spread(rows).groupBy("series").applyInArrow(fit_and_score, schema)
+    return rows.groupBy("series").applyInArrow(fit_and_score, schema)
 
 
 def ridge_scores(inputs: np.ndarray, target: np.ndarray, new_inputs: np.ndarray) -> np.ndarray:

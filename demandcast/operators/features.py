@@ -123,10 +123,10 @@ def history_features(
 ) -> DataFrame:
     """Add the columns of ``spec.history_schema`` to a panel."""
     return (
-        panel.transform(windows.lag_features, spec.lags, keys)
+        panel.transform(windows.rolling_features, spec.rolling, keys)
+        .transform(windows.lag_features, spec.lags, keys)
         .transform(windows.lagged_diffs, spec.diffs, keys)
         .transform(windows.trend_index, keys)
-        .transform(windows.rolling_features, spec.rolling, keys)
         .select(*panel.columns, *spec.history_schema.names)
     )
 
@@ -206,9 +206,9 @@ def complete_rows(features: DataFrame, spec: FeatureSpec) -> DataFrame:
 def complete_days(panel: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of a panel whose features would be complete, found without computing all of them."""
     probed = (
-        panel.transform(windows.lag_features, spec.lags, keys)
+        panel.transform(windows.rolling_features, spec.longest_means, keys)
+        .transform(windows.lag_features, spec.lags, keys)
         .transform(windows.lagged_diffs, spec.diffs, keys)
-        .transform(windows.rolling_features, spec.longest_means, keys)
     )
     return drop_incomplete(probed).select(*panel.columns)
 

@@ -73,9 +73,13 @@ cells AS (
     UNPIVOT (SELECT units, {sql.FEATURE_COLUMNS}::DOUBLE FROM complete)
     ON COLUMNS(* EXCLUDE (units)) INTO NAME feature VALUE x
 ),
-indicators AS (SELECT units, 'cat_' || unnest({sql.DEPARTMENTS}) AS feature, unnest(cat) AS x FROM complete)
-SELECT feature, count(*) AS n_rows, abs({sql.correlation("x", "units")}) AS abs_corr
-FROM (FROM cells UNION ALL FROM indicators) GROUP BY feature
+indicators AS (SELECT units, 'cat_' || unnest({sql.DEPARTMENTS}) AS feature, unnest(cat) AS x FROM complete),
+inputs AS (
+    SELECT column_name AS feature FROM (DESCRIBE SELECT {sql.FEATURE_COLUMNS} FROM {sql.COMPLETE_FEATURES})
+    UNION ALL SELECT 'cat_' || unnest({sql.DEPARTMENTS})
+)
+SELECT feature, count(x) AS n_rows, abs({sql.correlation("x", "units")}) AS abs_corr
+FROM inputs LEFT JOIN (FROM cells UNION ALL FROM indicators) USING (feature) GROUP BY feature
 """
 
 

@@ -31,7 +31,8 @@ _READ_OPTIONS = {
     "parquet": {},
     # A bare empty cell is always null. Naming another null text keeps a quoted "" an empty string.
     "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"},
-    "json": {"mode": "FAILFAST"},
+    # Without a schema, numbers are read as text: an inferred double would cost a decimal its last digits.
+    "json": {"mode": "FAILFAST", "primitivesAsString": True},
 }
 FORMATS = tuple(_READ_OPTIONS)
 
@@ -67,7 +68,7 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "the input") -> D
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """All columns of a delivery as it is stored; those of a CSV file are text."""
+    """All columns of a delivery as it is stored; those of CSV and JSON files are text."""
     fmt = fmt or format_of(path)
     return spark.read.format(fmt).options(**read_options(fmt)).load(path)
 

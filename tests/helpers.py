@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import datetime
-from collections.abc import Iterable, Mapping, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
@@ -78,6 +79,11 @@ def assert_same_rows(actual: Rows, expected: Rows | list[tuple], tolerance: floa
         assert not len(differing), (name, tuples(actual.take(differing[:1])), tuples(expected.take(differing[:1])))
 
 
+def sql_of(plan: Callable) -> str | None:
+    """The SQL statement that stands beside a plan, if it has one."""
+    return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
