@@ -20,6 +20,7 @@ from demandcast.plans import (
     streams,
 )
 from demandcast.sources.files import write_table
+from demandcast.streaming.runtime import Pace
 
 PLAN_MODULES = (
     sales,
@@ -53,13 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(plan).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(plan=plan)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder that holds the input tables")
-        parameters = inspect.signature(plan).parameters
-        if "output_dir" in parameters:
-            command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
-        if "series" in parameters:
-            command.add_argument("--series", help="the one series to keep; all of them if omitted")
-        command.add_argument("--save", help="new folder for the result, as Parquet unless it ends in .csv or .json")
+        _add_options(command, set(inspect.signature(plan).parameters))
     return parser
 
 
@@ -67,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one plan, and show the start of its result or save all of it. A failure ends with a non-zero status."""
     arguments = vars(build_parser().parse_args(argv))
     plan, save_path = arguments.pop("plan"), arguments.pop("save")
+    if "interval" in arguments:
+        arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("max_files"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("demandcast").setLevel(logging.INFO)
 
@@ -76,3 +73,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_table(result, save_path)
     else:
         result.show(truncate=40)
+
+
+def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", dest="data_dir", help="folder that holds the input tables")
+    if "features_path" in parameters:
+        source.add_argument("--features", dest="features_path", help="stored feature table to start from instead")
+    if "model_path" in parameters:
+        command.add_argument("--model", dest="model_path", help="saved model to use instead of fitting one")
+    if "output_dir" in parameters:
+        command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
+    if "series" in parameters:
+        command.add_argument("--series", help="the one series to keep; all of them if omitted")
+    if "pace" in parameters:
+        command.add_argument("--interval", help="keep running, and look for new files this often, e.g. '1 minute'")
+        command.add_argument("--max-files", type=int, help="most files to take into one micro-batch")
+    command.add_argument("--save", help="new folder for the result, as Parquet unless it ends in .csv or .json")

@@ -10,12 +10,13 @@ from demandcast.functions.numeric import clip_lower
 from demandcast.models.trees import ForestSettings, fit_random_forest
 from demandcast.operators.encoding import one_hot, vocabulary
 from demandcast.operators.features import with_department
-from demandcast.operators.panel import CUTOFF, SERIES_DAY, series_window, spread, with_units
+from demandcast.operators.panel import CUTOFF, SERIES_DAY, series_window, with_units
+from demandcast.operators.partitioning import spread
 from demandcast.sources.workspace import materialize
 
 ORIGIN = CUTOFF - datetime.timedelta(days=1)
 HORIZONS = range(7, 31)
-LEAD_TIME_FOREST = ForestSettings(trees=24, depth=10, min_leaf_rows=10, inputs_per_split="0.5", trees_per_grove=6)
+LEAD_TIME_FOREST = ForestSettings(trees=20, depth=8, min_leaf_rows=10, inputs_per_split="0.5")
 
 # A series can be forecast from a day if it has units on each of this many days up to it.
 ACTIVE_DAYS = 35

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from demandcast.functions.columns import once
 from demandcast.functions.numeric import clip_lower
 from demandcast.functions.statistics import varies
-from demandcast.operators.panel import SERIES, spread, with_units
+from demandcast.operators.panel import SERIES, with_units
+from demandcast.operators.partitioning import spread
 
 MIN_DAYS = 36
 

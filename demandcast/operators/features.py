@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from demandcast.functions import dates
 from demandcast.operators import windows
 from demandcast.operators.encoding import indicator_names, one_hot
-from demandcast.operators.panel import CUTOFF, SERIES, SERIES_DAY, drop_incomplete, series_window, split_name, spread
+from demandcast.operators.panel import CUTOFF, SERIES, SERIES_DAY, drop_incomplete, series_window, split_name
+from demandcast.operators.partitioning import spread
 from demandcast.sources.files import require_columns
 from demandcast.sources.schemas import DOUBLE, INT, LONG, SALES, record
 

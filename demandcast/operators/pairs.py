@@ -5,15 +5,14 @@ into one row, and a group's correlation matrix is cut into tiles that are comput
 group that holds a large share of all series becomes many tiles of bounded size, spread over the cluster.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import all_present
-from demandcast.operators.panel import pack_histories, spread
+from demandcast.operators.panel import pack_histories
+from demandcast.operators.partitioning import TILE, into_tiles, with_blocks
 
 BLOCK_SIZE = 256
 
@@ -30,20 +29,12 @@ def series_correlation(
     one. The result has those columns, ``<member>_a`` after ``<member>_b`` by name, ``n_days`` and ``corr``.
     """
     group = [name for name in groups.columns if name != member]
-    blocks = _with_block_count(groups, group, block_size).withColumn(
-        "_block", F.pmod(F.xxhash64(member), F.col("_blocks"))
-    )
-    tiled = (
-        pack_histories(panel, [member])
-        .join(blocks, member)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_row": F.least("_block", "_other"), "_column": F.greatest("_block", "_other")})
-        .select(*group, "_row", "_column", "_block", member, "days", "units")
-    )
+    blocks = with_blocks(groups, member, group, block_size)
+    tiled = into_tiles(pack_histories(panel, [member]).join(blocks, member), group)
 
     def correlate_tile(tile: pa.Table) -> pa.Table:
         block = tile["_block"].to_numpy()
-        rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("_row", "_column"))
+        rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in TILE)
         one, other, n_days, corr = _correlate(*_history_matrix(tile), rows, columns)
         return pa.table({
             **{name: tile[name].take(one) for name in group},
@@ -53,10 +44,9 @@ def series_correlation(
             "corr": pa.array(corr, from_pandas=True),
         })
 
-    tile_key = [*group, "_row", "_column"]
     group_fields = [f"{name} {kind}" for name, kind in groups.dtypes if name != member]
     schema = ", ".join([*group_fields, "_one string", "_other string", "n_days long", "corr double"])
-    pairs = spread(tiled, tile_key).groupBy(*tile_key).applyInArrow(correlate_tile, schema)
+    pairs = tiled.groupBy(*group, *TILE).applyInArrow(correlate_tile, schema)
     return pairs.select(
         *group,
         F.greatest("_one", "_other").alias(f"{member}_a"),
@@ -89,13 +79,6 @@ def _history_matrix(histories: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return values, present
 
 
-def _with_block_count(groups: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
-    block_count = F.ceil(F.count("*") / block_size).alias("_blocks")
-    if not group:
-        return groups.withColumn("_blocks", groups.select(block_count).scalar())
-    return groups.join(groups.groupBy(*group).agg(block_count), list(group))
-
-
 def _correlate(values: np.ndarray, present: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple:
     """Both members' indices, shared days and correlation (NaN if undefined) for the pairs of one tile."""
     mask = present.astype(float)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import all_present, any_of
+from demandcast.operators.partitioning import spread
 
 SERIES = ("series",)
 SERIES_DAY = ("series", "ds")
@@ -97,20 +98,6 @@ def in_period_of(df: DataFrame) -> Column:
     return F.col("ds").between(*date_bounds(df))
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows or is costly per row.
-
-    Adaptive execution sizes partitions by their input, and would merge them into a few overloaded tasks. It
-    leaves an explicit partition count alone.
-    """
-    return df.repartition(shuffle_partitions(df), *keys)
-
-
 def calendar_spine(
     panel: DataFrame, start: Day | None, end: Day, fill: Mapping[str, float], keys: Sequence[str] = SERIES
 ) -> DataFrame:

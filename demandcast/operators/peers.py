@@ -5,9 +5,11 @@ each is compared with its neighbours in that order. The sort key says which of a
 resembles most, for many small sets of pivots; other sets give other orders and so other neighbours.
 
 The search checks itself. For a sample of *probe* series the true best peers are found in one scan, and more
-orders are tried until the probes' peers are as good as those, within the tolerance.
+orders are tried until the probes' peers are as good as those, within the tolerance. Only a catalogue without
+any structure to sort by defeats that, and it is then searched exhaustively, tile by tile.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.panel import pack_histories, shuffle_partitions, spread
+from demandcast.operators.panel import pack_histories
+from demandcast.operators.partitioning import TILE, into_tiles, shuffle_partitions, spread, with_blocks
 from demandcast.sources.files import local_table
 from demandcast.sources.schemas import DOUBLE, INT, STRING, record
 from demandcast.sources.workspace import materialize
@@ -25,7 +28,6 @@ PEERS = record(series=STRING, rank=INT, peer=STRING, corr=DOUBLE)
 
 _CANDIDATES = "series string, peer string, corr double"
 _ORDERS_PER_PASS = 3
-_MAX_PASSES = 16
 _MAX_BLOCK_SIZE = 2048
 
 # A sort key has this many digits, each the choice among this many pivots.
@@ -47,6 +49,7 @@ def correlated_peers(
     block_size: int = 256,
     n_pivots: int = 64,
     n_probes: int = 256,
+    max_passes: int = 16,
     seed: int = 42,
 ) -> DataFrame:
     """``k`` ranked peers for each series that varies, over the panel's whole period with missing days as 0.
@@ -68,19 +71,21 @@ def correlated_peers(
         return local_table(spark, [], PEERS)
     pivots, probes = _shapes(sample[:n_pivots], calendar), _shapes(sample[-n_probes:], calendar)
     attainable = _mean_corr(_best(_scan_for(probes, histories, calendar, k), k))
+    probed = F.col("series").isin(list(attainable))
 
-    found = local_table(spark, [], PEERS)
-    for attempt in range(_MAX_PASSES):
-        ordered = _in_new_orders(histories, pivots, calendar, seed + attempt)
-        size = min(block_size * 2**attempt, max(block_size, _MAX_BLOCK_SIZE))
+    found, size, n_series = local_table(spark, [], PEERS), block_size, histories.count()
+    for attempt in range(max_passes):
+        # No more tasks than can each be given a full block.
+        tasks = min(shuffle_partitions(histories), math.ceil(n_series * _ORDERS_PER_PASS / size))
+        ordered = _in_new_orders(histories, pivots, calendar, seed + attempt, tasks)
         candidates = _compare_neighbours(ordered, pivots, calendar, k, size)
         found = materialize(_best(candidates.unionByName(found.drop("rank")), k))
-        probed = local_table(spark, [(name,) for name in attainable], record(series=STRING))
-        reached = _mean_corr(found.join(F.broadcast(probed), "series", "left_semi"))
+        reached = _mean_corr(found.where(probed))
         shortfall = np.array([attainable[name] - reached[name] for name in attainable])
         if shortfall.mean() + 3 * shortfall.std() / np.sqrt(len(shortfall)) <= tolerance:
             return found
-    raise RuntimeError(f"the peers still fall {shortfall.mean():.4f} short of the best; allow a wider tolerance")
+        size = max(size, min(2 * size, _MAX_BLOCK_SIZE))
+    return _best(_compare_all(histories, calendar, k, size), k)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -103,7 +108,7 @@ def _scan_for(probes: _Shapes, histories: DataFrame, calendar: range, k: int) ->
     return histories.mapInArrow(scan, _CANDIDATES)
 
 
-def _in_new_orders(histories: DataFrame, pivots: _Shapes, calendar: range, seed: int) -> DataFrame:
+def _in_new_orders(histories: DataFrame, pivots: _Shapes, calendar: range, seed: int, tasks: int) -> DataFrame:
     """The histories once per order, sorted. Equal keys are split by a hash, so a crowd of look-alikes is too."""
     shape = (_ORDERS_PER_PASS, _KEY_DIGITS, _PIVOTS_PER_DIGIT)
     contests = np.random.default_rng(seed).integers(len(pivots.names), size=shape)
@@ -119,7 +124,7 @@ def _in_new_orders(histories: DataFrame, pivots: _Shapes, calendar: range, seed:
     place = ["order", "key", F.xxhash64("series", "order", F.lit(seed))]
     return (
         keyed.select(*histories.columns, F.posexplode("keys").alias("order", "key"))
-        .repartitionByRange(shuffle_partitions(histories), *place)
+        .repartitionByRange(tasks, *place)
         .sortWithinPartitions(*place)
     )
 
@@ -136,6 +141,17 @@ def _compare_neighbours(ordered: DataFrame, pivots: _Shapes, calendar: range, k:
     return ordered.mapInArrow(compare, _CANDIDATES)
 
 
+def _compare_all(histories: DataFrame, calendar: range, k: int, size: int) -> DataFrame:
+    """Each series' best peers within every tile, which between them cover the whole catalogue."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        shapes = _shapes(tile, calendar)
+        return pa.table(_closest(shapes, shapes, k))
+
+    tiled = into_tiles(with_blocks(histories, "series", [], size), [])
+    return tiled.groupBy(*TILE).applyInArrow(compare, _CANDIDATES)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The rows in tables of ``size``, whatever batches they came in; the last may be shorter."""
     waiting = None

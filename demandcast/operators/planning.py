@@ -11,7 +11,7 @@ from demandcast.functions import dates
 from demandcast.functions.columns import all_present
 from demandcast.functions.metrics import error_band, error_pct
 from demandcast.functions.numeric import clip_lower, finite, round_even
-from demandcast.operators.panel import spread
+from demandcast.operators.partitioning import spread
 from demandcast.sources.files import local_table
 from demandcast.sources.schemas import DOUBLE, STRING, record
 from demandcast.sources.workspace import materialize

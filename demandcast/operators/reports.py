@@ -110,6 +110,15 @@ def weekly_chart_payloads(forecasts: DataFrame, pred: str = "pred_rf") -> DataFr
     return json_payload(weekly, ["is_total", "series"], "week_start", fields)
 
 
+def sales_history_payloads(panel: DataFrame) -> DataFrame:
+    """For every choice in the selector, the document that draws its sales history."""
+    fields = {"labels": "week_label", "units": "units", "revenue_thousands": "revenue_thousands"}
+    # As a decimal, a large amount is written out in full rather than with an exponent.
+    in_full = F.col("revenue_thousands").cast("decimal(28,1)")
+    weekly = weekly_sales_history(panel).withColumn("revenue_thousands", in_full)
+    return json_payload(weekly, ["is_total", "series"], "week_start", fields)
+
+
 def _both_totals(pred: str) -> list[Column]:
     return [total("actual").alias("actual"), total(pred).alias("pred")]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.jobs import dashboard as jobs
 from demandcast.operators import reports, residuals, runs
+from demandcast.operators.panel import money_as_double
 from demandcast.plans import sql
 from demandcast.plans.inputs import sales_panel
 from demandcast.sources.catalog import load
@@ -15,7 +16,10 @@ _WEEK_KEYS = """grouping(name) = 1 AS is_total, coalesce(name, 'Todas') AS serie
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline: accuracy and split of the newest run, beside total actual and forecast units."""
+    """The headline: accuracy and split of the newest run, beside total actual and forecast units.
+
+    The names that it counts grow with the catalogue, so ``series_selector`` delivers them as rows of their own.
+    """
     return reports.overview(load(spark, data_dir, "forecasts"), load(spark, data_dir, "model_runs"))
 
 
@@ -41,17 +45,17 @@ SELECT series, row_number() OVER (ORDER BY series) AS position FROM (SELECT DIST
 """
 
 
-def daily_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against forecast units per day, over all series."""
-    return reports.daily_actual_vs_forecast(load(spark, data_dir, "forecasts"))
+def daily_actual_vs_forecast(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
+    """Actual against forecast units per day, over all series unless one is chosen."""
+    return reports.daily_actual_vs_forecast(load(spark, data_dir, "forecasts"), series)
 
 
 DAILY_ACTUAL_VS_FORECAST_SQL = f"SELECT ds, {_BOTH_TOTALS} FROM forecasts GROUP BY ds"
 
 
-def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
     """Actual against forecast units per week, for each series and for all together."""
-    return reports.weekly_actual_vs_forecast(load(spark, data_dir, "forecasts"))
+    return reports.weekly_actual_vs_forecast(load(spark, data_dir, "forecasts"), series)
 
 
 WEEKLY_ACTUAL_VS_FORECAST_SQL = f"""
@@ -69,9 +73,9 @@ def series_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_ACTUAL_VS_FORECAST_SQL = f"SELECT series, {_BOTH_TOTALS} FROM forecasts GROUP BY series"
 
 
-def weekly_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales_history(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
     """Units and revenue per week over the whole history, for each series and for all together."""
-    return reports.weekly_sales_history(sales_panel(spark, data_dir))
+    return reports.weekly_sales_history(sales_panel(spark, data_dir), series)
 
 
 WEEKLY_SALES_HISTORY_SQL = f"""
@@ -117,6 +121,17 @@ FROM bins LEFT JOIN counts USING (bin)
 """
 
 
+def attach_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast beside the revenue of its day: the rows behind a line of the scorecard."""
+    return money_as_double(reports.attach_revenue(load(spark, data_dir, "forecasts"), sales_panel(spark, data_dir)))
+
+
+ATTACH_REVENUE_SQL = f"""
+SELECT series, ds, actual, pred_gb, pred_rf, revenue::DOUBLE AS revenue
+FROM forecasts LEFT JOIN (FROM {sql.SALES} WHERE ds >= DATE '2024-01-01') USING (series, ds)
+"""
+
+
 def series_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series' forecast was from its sales, on how much revenue, and whether within 5%."""
     return reports.series_scorecard(load(spark, data_dir, "forecasts"), sales_panel(spark, data_dir))
@@ -145,6 +160,21 @@ FROM ({WEEKLY_ACTUAL_VS_FORECAST_SQL}) GROUP BY is_total, series
 """
 
 
+def sales_history_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every choice in the selector, the JSON document that draws its weekly units and revenue."""
+    return reports.sales_history_payloads(sales_panel(spark, data_dir))
+
+
+SALES_HISTORY_PAYLOADS_SQL = f"""
+SELECT is_total, series, json_object(
+    'labels', list(week_label ORDER BY week_start),
+    'units', list(units ORDER BY week_start),
+    'revenue_thousands', list(revenue_thousands + 0.0 ORDER BY week_start)
+)::VARCHAR AS payload
+FROM ({WEEKLY_SALES_HISTORY_SQL}) GROUP BY is_total, series
+"""
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the seven reports as JSON, and give the row count and a control total of each as stored."""
     folder = output_folder(spark, output_dir, "dashboard")

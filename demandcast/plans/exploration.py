@@ -1,6 +1,7 @@
 """Exploring the sales history: size, distributions, seasons and trends."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.operators import ordering, panel, profile, seasonality, windows
 from demandcast.operators.features import with_department
@@ -32,7 +33,7 @@ _DEPARTMENT_MEANS = ", ".join(
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and period of the sales table as delivered."""
     delivered = read_raw(spark, table_path(spark, data_dir, "daily_sales"))
-    return profile.dataset_profile(delivered.withColumn("ds", delivered["ds"].cast("date")))
+    return profile.dataset_profile(delivered.withColumn("ds", F.to_date("ds")))
 
 
 DATASET_PROFILE_SQL = """
@@ -163,6 +164,19 @@ SELECT ds, {_DEPARTMENT_MEANS} FROM {sql.SALES} LEFT JOIN series_params USING (s
 """
 
 
+def department_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily units per series as a wide table of months by departments, to compare their seasons."""
+    sales = with_department(sales_panel(spark, data_dir), load(spark, data_dir, "series_params"))
+    by_month = sales.withColumn("month", F.month("ds"))
+    return seasonality.pivot_series(by_month, DEPARTMENT_COLUMNS, by="department", index="month")
+
+
+DEPARTMENT_SEASONALITY_SQL = f"""
+SELECT month(ds)::INT AS month, {_DEPARTMENT_MEANS}
+FROM {sql.SALES} LEFT JOIN series_params USING (series) GROUP BY ALL
+"""
+
+
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each commercial holiday lifts each series over its ordinary days, year by year."""
     return seasonality.holiday_uplift(sales_panel(spark, data_dir))

@@ -1,17 +1,23 @@
-"""Training, validating and running the forecasting models."""
+"""Training, validating and running the forecasting models.
+
+A plan that takes a ``features_path`` reads the feature table stored there. Without one it first builds its own
+from the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import METRICS
 from demandcast.jobs import backtest, end_to_end, retraining, training
+from demandcast.jobs.features import read_features
 from demandcast.models import demand, lead_time, per_series, rollout
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
 from demandcast.operators import autoregression
-from demandcast.operators.features import STANDARD_FEATURES, build_features, complete_rows
-from demandcast.operators.panel import spread, temporal_split
+from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_features, complete_rows
+from demandcast.operators.panel import temporal_split
+from demandcast.operators.partitioning import spread
 from demandcast.plans import sql
-from demandcast.plans.inputs import computed_features, sales_panel, stored_features
+from demandcast.plans.inputs import sales_panel, stored_features
 from demandcast.sources.catalog import load
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import output_folder
@@ -21,12 +27,14 @@ def train_and_evaluate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
     boosting: BoostingSettings = PRODUCTION_BOOSTING,
     forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
-    """Train both models on the stored features, store them with the run's document, and give the predictions."""
+    """Train both models on a date split, store them with the run's document, and give their predictions."""
     folder = output_folder(spark, output_dir, "training")
-    features, spec = stored_features(spark, data_dir, folder)
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
     return training.train_and_evaluate(features, spec, folder, boosting=boosting, forest=forest).predictions.read()
 
 
@@ -34,6 +42,7 @@ def forecast_end_to_end(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
     boosting: BoostingSettings = PRODUCTION_BOOSTING,
     forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
@@ -45,56 +54,94 @@ def forecast_end_to_end(
 
 
 def boosted_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: BoostingSettings = PRODUCTION_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    boosting: BoostingSettings = PRODUCTION_BOOSTING,
 ) -> DataFrame:
     """All model inputs, ranked by how much the boosted model relies on them."""
     folder = output_folder(spark, output_dir, "importance")
-    features, spec = stored_features(spark, data_dir, folder)
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
     train, _ = temporal_split(features)
     demand.save_model(spark, demand.fit_demand_model(train, spec, boosting), f"{folder}/model")
     return demand.feature_importance(spark, f"{folder}/model", boosting)
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    model_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
-    """Save the forest, load it again, and score the held-out days with both to show that they agree."""
+    """Score the held-out days with a model loaded from storage, in ``score_loaded``.
+
+    Without a ``model_path`` the forest is first fitted and saved, and ``score_fitted`` shows what it scored
+    before it was saved.
+    """
     folder = output_folder(spark, output_dir, "saved-model")
-    features, spec = stored_features(spark, data_dir, folder)
-    train, test = temporal_split(complete_rows(features, spec))
-    fitted = demand.fit_demand_model(train, spec, forest)
-    demand.save_model(spark, fitted, f"{folder}/model")
-    loaded = demand.load_model(spark, f"{folder}/model")
-    scored = demand.predict(loaded, demand.predict(fitted, test, "score_fitted"), "score_loaded")
-    return scored.select("series", "ds", F.col("units").alias("actual"), "score_fitted", "score_loaded")
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
+    train, scored = temporal_split(complete_rows(features, spec))
+    if model_path is None:
+        model_path, fitted = f"{folder}/model", demand.fit_demand_model(train, spec, forest)
+        demand.save_model(spark, fitted, model_path)
+        scored = demand.predict(fitted, scored, "score_fitted")
+    scored = demand.predict(demand.load_model(spark, model_path, spec), scored, "score_loaded")
+    return scored.select("series", "ds", F.col("units").alias("actual"), scored.colRegex("`score_.*`"))
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Refit the forest at the start of each held-out month, and forecast that month one day ahead."""
     folder = output_folder(spark, output_dir, "backtest")
-    predictions, _ = backtest.walk_forward_backtest(*computed_features(spark, data_dir), folder, settings=forest)
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
+    predictions, _ = backtest.walk_forward_backtest(features, spec, folder, settings=forest)
     return predictions.read()
 
 
 def incremental_monthly_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Update the forest in service for each month that has ended, and give the record of all its runs."""
     folder = output_folder(spark, output_dir, "retraining")
-    return retraining.retrain_monthly(*stored_features(spark, data_dir, folder), folder, settings=forest).read()
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
+    return retraining.retrain_monthly(features, spec, folder, settings=forest).read()
 
 
 def quarter_ahead_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    model_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
-    """Fit the forest on the whole history, and roll it 90 days past the end on its own forecasts."""
+    """Roll the forest 90 days past the end of the history, on features rebuilt from its own forecasts.
+
+    Without a ``model_path`` the forest is first fitted on the whole history.
+    """
     folder = output_folder(spark, output_dir, "quarter-ahead")
-    features, spec = stored_features(spark, data_dir, folder)
-    demand.save_model(spark, demand.fit_demand_model(features, spec, forest), f"{folder}/model")
-    trees = rollout.FlatForest.from_nodes(demand.tree_nodes(spark, f"{folder}/model"))
-    forecasts = rollout.roll_forward(features, trees, spec)
+    features, spec = _feature_table(spark, data_dir, folder, features_path)
+    if model_path is None:
+        model_path = f"{folder}/model"
+        demand.save_model(spark, demand.fit_demand_model(features, spec, forest), model_path)
+    forecasts = rollout.roll_forward(features, spec, model_path)
     return StoredTable(spark, f"{folder}/forecasts", forecasts.schema).replace(forecasts)
 
 
@@ -131,3 +178,7 @@ WITH RECURSIVE steps AS (
 )
 SELECT series, horizon, ds, latest[7] AS forecast FROM steps WHERE horizon > 0
 """
+
+
+def _feature_table(spark: SparkSession, data_dir: str, folder: str, path: str | None) -> tuple[DataFrame, FeatureSpec]:
+    return read_features(spark, path) if path else stored_features(spark, data_dir, folder)

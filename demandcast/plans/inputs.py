@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.jobs.features import read_features, with_departments, write_features
 from demandcast.operators.features import FeatureSpec, build_features, with_department
-from demandcast.operators.panel import drop_resends, spread
+from demandcast.operators.panel import drop_resends
+from demandcast.operators.partitioning import spread
 from demandcast.sources.catalog import load
 
 

@@ -38,7 +38,7 @@ FORMATS = tuple(_READ_OPTIONS)
 
 
 class SchemaError(ValueError):
-    """An input lacks columns that the job needs."""
+    """An input does not have the columns that the job needs."""
 
 
 def format_of(path: str) -> str:

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach. Only listings and small marker files go through here."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -24,12 +25,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def children(self) -> list[str]:
-        """Sorted names of the folder's entries; none if there is no such folder."""
+    def children(self) -> Iterator[str]:
+        """The names of the folder's entries, fetched as they are needed; none if there is no such folder."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        return (entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

@@ -53,5 +53,5 @@ def newest(root: Location) -> Version:
 
 
 def _started(root: Location) -> list[Version]:
-    names = filter(None, map(_FOLDER_NAME.fullmatch, root.children()))
+    names = filter(None, map(_FOLDER_NAME.fullmatch, sorted(root.children())))
     return [Version(int(name[1]), name[2], root / name[0]) for name in names]

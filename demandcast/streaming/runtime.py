@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,18 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """The files at ``path``, and those that arrive there later, at most ``max_files`` per micro-batch."""
-    location, fmt = Location(spark, path), format_of(path)
-    if any(not name.startswith(("_", ".")) for name in location.children()):
-        require_columns(read_raw(spark, path), schema.names, path)
-    reader = spark.readStream.format(fmt).options(**read_options(fmt)).schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
-    return reader.load(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
+class Pace(NamedTuple):
+    """How a job takes in its feeds.
+
+    Without an ``interval`` it works off what has arrived and ends. With one, such as "1 minute", it looks for
+    new files that often until it is stopped. ``max_files`` limits the files in one micro-batch.
+    """
+
+    interval: str | None = None
+    max_files: int | None = None
+
+
+CATCH_UP = Pace()
 
 
 def collapse_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -62,16 +65,15 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 class StreamJob:
     """The streaming queries that keep the tables under one output folder.
 
-    Leaving the ``with`` block waits for them. Without an ``interval`` they work off what has arrived and end;
-    with one, such as "1 minute", they run until one of them stops or fails. Progress is kept in the output
-    folder too, so a job that is started again resumes where it was.
+    Leaving the ``with`` block waits for them, and if one fails the others are stopped. Progress is kept in the
+    output folder too, so a job that is started again resumes where it was.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, interval: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, pace: Pace = CATCH_UP) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self.pace = pace
         self.queries: list[StreamingQuery] = []
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -89,6 +91,17 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def read(self, path: str, schema: T.StructType) -> DataFrame:
+        """The files at ``path``, and those that arrive there later, as a stream under the declared schema."""
+        location, fmt = Location(self.spark, path), format_of(path)
+        if any(not name.startswith(("_", ".")) for name in location.children()):
+            require_columns(read_raw(self.spark, path), schema.names, path)
+        reader = self.spark.readStream.format(fmt).options(**read_options(fmt)).schema(schema)
+        if self.pace.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.pace.max_files)
+        # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
+        return reader.load(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
+
     def table(self, name: str, schema: T.StructType, keys: Sequence[str]) -> StoredTable:
         """The stored table of that name in the output folder."""
         return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
@@ -110,7 +123,8 @@ class StreamJob:
         return lambda: self.spark.read.schema(rows.schema).parquet(path)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**self._trigger)
+        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger)
         with _default_settings(self.spark, _STATE_SETTINGS):
             self.queries.append(writer.start())
 

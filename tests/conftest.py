@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_shop
+from tests.helpers import AS_AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -50,11 +52,20 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_at_scale(spark):
-    """Plan as for large tables: nothing is small enough to broadcast or to merge into one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+def configure(spark):
+    """Changes a session setting for the length of one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_at_scale(configure):
+    for key, value in AS_AT_SCALE.items():
+        configure(key, value)

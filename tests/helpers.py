@@ -19,6 +19,9 @@ from demandcast.sources.files import local_table
 
 START = datetime.date(2022, 1, 1)
 
+# Plan as for large tables: nothing is small enough to broadcast or to merge into one partition.
+AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 Rows = DataFrame | pa.Table
 
 

@@ -113,6 +113,11 @@ def test_the_peer_search_goes_on_until_it_meets_its_tolerance(spark):
     assert_good_peers(found, panel.toArrow().to_pandas(), tolerance=0.01)
 
 
+def test_the_exhaustive_fallback_finds_the_true_peers(spark, awkward_dir):
+    found = peers.correlated_peers(sales_panel(spark, awkward_dir), block_size=4, max_passes=0)
+    assert_good_peers(found.toArrow().to_pandas(), distinct_rows(awkward_dir, "daily_sales"), tolerance=1e-12)
+
+
 def test_a_lone_series_has_no_peers(spark):
     assert peers.correlated_peers(sales_frame(spark, {"varies": [1, 2], "flat": [3, 3], "none": [0]})).isEmpty()
 

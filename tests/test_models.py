@@ -3,11 +3,13 @@
 import datetime
 import json
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast import cli
 from demandcast.functions import metrics
 from demandcast.jobs import backtest, dashboard, retraining, training
 from demandcast.jobs.features import read_features
@@ -25,6 +27,7 @@ from tests.helpers import assert_same_rows, column, day, frame, sales_rows, tupl
 
 SMALL_FOREST = ForestSettings(trees=8, depth=6, trees_per_grove=3)
 SMALL_BOOSTING = BoostingSettings(trees=4, learning_rate=0.3, depth=4)
+SMALL_MODELS = {"boosting": SMALL_BOOSTING, "forest": SMALL_FOREST}
 
 FIRST_DAY, LAST_DAY = datetime.date(2023, 6, 1), datetime.date(2024, 2, 29)
 LEVELS = {"small": 60, "medium": 90, "large": 140}
@@ -123,6 +126,19 @@ def test_scoring_refuses_rows_that_do_not_fit_the_model(spark, table, saved_fore
     assert set(column(demand.predict(model, features.where(F.col("trend_idx") < 35)), "pred")) == {None}
 
 
+def test_a_model_is_refused_for_a_table_with_other_departments(spark, table, saved_forest):
+    with pytest.raises(SchemaError, match="other features or departments"):
+        demand.load_model(spark, saved_forest, replace(table[1], departments=("a.b", "renamed")))
+
+
+def test_the_command_line_scores_a_stored_table_with_a_saved_model(spark, shop, table, saved_forest, tmp_path):
+    cli.main(["build_features", "--data", shop, "--output", str(tmp_path)])
+    stored = ["--features", str(tmp_path / "features"), "--model", saved_forest, "--output", str(tmp_path)]
+    cli.main(["score_with_saved_model", *stored, "--save", str(tmp_path / "scores")])
+    assert error(spark.read.parquet(str(tmp_path / "scores")), "score_loaded") < 0.2 * baseline_error(table)
+    assert not (tmp_path / "model").exists()
+
+
 def test_training_needs_rows(table):
     features, spec = table
     with pytest.raises(ValueError, match="no complete rows"):
@@ -131,7 +147,7 @@ def test_training_needs_rows(table):
 
 def test_the_whole_run_resumes_after_a_failure(spark, shop, table, tmp_path, monkeypatch):
     def run():
-        return forecasting.forecast_end_to_end(spark, shop, str(tmp_path), SMALL_BOOSTING, SMALL_FOREST)
+        return forecasting.forecast_end_to_end(spark, shop, str(tmp_path), **SMALL_MODELS)
 
     def fail(*_):
         raise OSError("storage is away")
@@ -157,7 +173,7 @@ def test_the_whole_run_resumes_after_a_failure(spark, shop, table, tmp_path, mon
 
 
 def test_all_three_predictions_beat_the_rolling_mean(spark, shop, table):
-    predictions = forecasting.train_and_evaluate(spark, shop, None, SMALL_BOOSTING, SMALL_FOREST)
+    predictions = forecasting.train_and_evaluate(spark, shop, **SMALL_MODELS)
     assert predictions.dropna().count() == len(LEVELS) * 60
     for model in ("gb", "rf", "ensemble"):
         assert error(predictions, f"pred_{model}") < 0.3 * baseline_error(table)
@@ -201,8 +217,7 @@ def test_retraining_takes_each_ended_month_once_and_retires_the_oldest_grove(spa
 
 def test_the_rollout_equals_rebuilding_the_features_day_by_day(spark, shop, table, saved_forest):
     features, spec = table
-    forest = rollout.FlatForest.from_nodes(demand.tree_nodes(spark, saved_forest))
-    rolled = rollout.roll_forward(features, forest, spec, days=40).toArrow()
+    rolled = rollout.roll_forward(features, spec, saved_forest, days=40).toArrow()
     future = [(ds, series, units, 2.5, units * 2.5) for series, _, ds, units, _ in tuples(rolled)]
     past = [(*row[:4], None if row[4] is None else float(row[4])) for row in seasonal_sales()]
     panel = frame(spark, "ds date, series string, units double, avg_price double, revenue double", past + future)

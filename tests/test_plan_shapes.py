@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from demandcast.operators import features
+from demandcast.operators import features, orders
+from demandcast.operators.panel import CUTOFF
 from demandcast.plans import correlation, dashboard, evaluation, exploration, planning, products, sales
 from demandcast.plans.inputs import sales_panel
-from tests.helpers import physical_plan
+from demandcast.sources import schemas
+from tests.helpers import frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -59,6 +61,22 @@ def test_only_the_calendar_tables_are_broadcast(spark, sample_dir):
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 1)
 
 
+def test_the_products_of_a_hot_series_are_split_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    lines = spark.range(6000).selectExpr(
+        "id AS line_id",
+        "timestamp_ntz '2023-12-30' AS sold_at",
+        "if(id % 10 > 0, 'hot', string(id)) AS series",
+        "id AS sku_id",
+        "1L AS units",
+    )
+    forecasts = frame(spark, schemas.FORECASTS, [(CUTOFF, "hot", 0, 0, 10_800)])
+    allocation = orders.sku_forecast_allocation(forecasts, lines, weeks_back=1)
+    assert [row.sku_forecast for row in allocation.collect()] == pytest.approx([2] * 5400)
+    assert "skew=true" in physical_plan(allocation)
+
+
 def test_a_department_is_cut_to_its_top_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(evaluation.costliest_forecast_misses(spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,11 +1,15 @@
 """Every plan that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from demandcast.cli import available_plans
-from tests.helpers import assert_same_rows, run_sql, sql_of
+from tests.helpers import AS_AT_SCALE, assert_same_rows, run_sql, sql_of
 
 PLANS = {name: plan for name, plan in available_plans().items() if sql_of(plan)}
+
+# The streams meet the awkward tables in their own tests, delivered piece by piece.
 BATCH_PLANS = [name for name in PLANS if not name.startswith("stream_")]
 
 # These have something to say about empty tables, or compute bounds and offsets from their input.
@@ -26,20 +30,35 @@ SENSITIVE_TO_EMPTINESS = [
 ]
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(PLANS[name](spark, data_dir), run_sql(sql_of(PLANS[name]), data_dir))
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected cases, running a few at a time: on tables this small a plan mostly waits for the scheduler."""
 
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return PLANS[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", BATCH_PLANS)
-def test_on_awkward_tables(spark, awkward_dir, as_at_scale, name):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        futures = {}
+        for case in selected:
+            name, folder = case["name"], case["folder"]
+            settings = AS_AT_SCALE if folder == "awkward_dir" else {}
+            futures[name, folder] = pool.submit(run, name, request.getfixturevalue(folder), settings)
+        yield futures
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        *[(name, "sample_dir") for name in PLANS],
+        *[(name, "awkward_dir") for name in BATCH_PLANS],
+        *[(name, "empty_dir") for name in SENSITIVE_TO_EMPTINESS],
+    ],
+)
+def test_plan_matches_its_sql(request, started, name, folder):
+    expected = run_sql(sql_of(PLANS[name]), request.getfixturevalue(folder))
+    assert_same_rows(started.pop((name, folder)).result(), expected)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from demandcast import cli
 from demandcast.models import demand
 from demandcast.models.trees import ForestSettings
 from demandcast.operators.features import complete_rows
@@ -20,7 +21,7 @@ from demandcast.sources import schemas
 from demandcast.sources.files import SchemaError
 from demandcast.sources.stored_table import StoredTable
 from demandcast.streaming import forecasts
-from demandcast.streaming.runtime import StreamJob, collapse_copies, read_stream
+from demandcast.streaming.runtime import Pace, StreamJob, collapse_copies
 from tests.helpers import assert_same_rows, day, run_sql, sales_rows, sql_of, write_parquet
 
 PIECES = 3
@@ -65,6 +66,16 @@ def test_order_batching_and_restarts_do_not_matter(spark, awkward_tables, tmp_pa
     assert not run_in_pieces(spark, plan, awkward_tables, tmp_path).isEmpty()
 
 
+def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, awkward_tables, tmp_path):
+    for piece in range(PIECES):
+        deliver(tmp_path, "forecasts", piece, awkward_tables["forecasts"][piece::PIECES])
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path / "out"), "--save", str(tmp_path / "result")]
+    cli.main(["stream_weekly_error_monitor", *folders, "--max-files", "1"])
+    assert len(list((tmp_path / "out" / "weekly_errors").iterdir())) == PIECES
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(result, run_sql(streams.STREAM_WEEKLY_ERROR_MONITOR_SQL, tmp_path))
+
+
 def test_each_delivered_line_is_stored_once(spark, awkward_tables, tmp_path):
     report = run_in_pieces(spark, streams.stream_ingest_sales_files, awkward_tables, tmp_path)
     stored = [spark.read.parquet(str(tmp_path / "out" / name)).count() for name in ("sales", "quarantine")]
@@ -130,8 +141,8 @@ def test_live_scores_equal_batch_scores_after_late_rows(spark, awkward_tables, a
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     feed = tmp_path / "forecasts.parquet"
     feed.mkdir()
-    with StreamJob(spark, str(tmp_path / "out"), interval="200 milliseconds") as job:
-        read = forecasts.monitor_weekly_errors(job, read_stream(spark, str(feed), schemas.FORECASTS, max_files=1))
+    with StreamJob(spark, str(tmp_path / "out"), Pace("200 milliseconds", max_files=1)) as job:
+        read = forecasts.monitor_weekly_errors(job, job.read(str(feed), schemas.FORECASTS))
         write_parquet(tmp_path / "staged", schemas.FORECASTS, [(day(1, CUTOFF), "a", 10, 0, 11)])
         (tmp_path / "staged").rename(feed / "0.parquet")
         deadline = time.monotonic() + 120
@@ -142,17 +153,17 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
 
 
 def test_one_failing_query_stops_the_job(spark, awkward_dir, tmp_path):
-    rows = read_stream(spark, f"{awkward_dir}/forecasts.parquet", schemas.FORECASTS)
-    with pytest.raises(StreamingQueryException), StreamJob(spark, str(tmp_path), interval="1 second") as job:
+    with pytest.raises(StreamingQueryException), StreamJob(spark, str(tmp_path), Pace("1 second")) as job:
+        rows = job.read(f"{awkward_dir}/forecasts.parquet", schemas.FORECASTS)
         job.append("healthy", rows)
         job.append("broken", rows.where(F.raise_error("lost").isNull()))
     assert not spark.streams.active
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_a_feed_without_a_declared_column_is_refused(spark, awkward_dir):
+def test_a_feed_without_a_declared_column_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(SchemaError, match="units"):
-        read_stream(spark, f"{awkward_dir}/forecasts.parquet", schemas.SALES)
+        StreamJob(spark, str(tmp_path)).read(f"{awkward_dir}/forecasts.parquet", schemas.SALES)
 
 
 def test_a_flood_of_copies_collapses_before_the_shuffle(spark):
