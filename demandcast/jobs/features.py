@@ -1,5 +1,6 @@
 """The stored feature table. It carries its own ``FeatureSpec``, so readers need nothing but its path."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from demandcast.operators.features import (
     with_department,
 )
 from demandcast.operators.panel import SERIES_DAY
-from demandcast.sources import schemas
-from demandcast.sources.schemas import INT, SALES, record
+from demandcast.sources.schemas import INT, SALES, SALES_REVISIONS, record
 from demandcast.sources.stored_table import StoredTable
 
 
@@ -30,12 +30,13 @@ def write_features(
 ) -> None:
     """Replace the feature table by the features of the panel, in series and date order."""
     spec = with_departments(series_params, spec)
+    dated = panel.withColumn("ds", F.coalesce("ds", F.raise_error("a sales row has no date")))
     # Ranges of series satisfy the window as well as hashing does, and spare the wide result a second shuffle.
-    features = build_features(with_department(panel, series_params).repartitionByRange("series"), spec)
+    features = build_features(with_department(dated, series_params).repartitionByRange("series"), spec)
     if fmt == "csv":
         features = features.withColumns({name: F.col("cat")[n] for n, name in enumerate(_flat_indicators(spec))})
     table = _feature_table(panel.sparkSession, path, spec, fmt)
-    table.replace(features.sortWithinPartitions(*SERIES_DAY), spec=spec.to_dict(), format=fmt)
+    table.replace(features.sortWithinPartitions(*SERIES_DAY), spec=spec.to_dict(), format=fmt, build=uuid.uuid4().hex)
 
 
 def has_features(spark: SparkSession, path: str) -> bool:
@@ -62,7 +63,9 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
     table, spec = _open(spark, path)
     if table.fmt != "parquet":
         raise ValueError(f"the feature table at {path} is {table.fmt}; only Parquet tables can be refreshed")
-    in_force = StoredTable(spark, f"{path}/revisions", schemas.SALES_REVISIONS, SERIES_DAY)
+    # A rebuilt table starts from other sales, so it starts without revisions too.
+    log_path = f"{path}/revisions-{table.properties()['build']}"
+    in_force = StoredTable(spark, log_path, SALES_REVISIONS, SERIES_DAY)
     winners = revisions.winning_revisions(delivered)
     in_force.upsert(revisions.newer_than(winners, in_force.read()))
 

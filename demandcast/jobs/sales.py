@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.concurrency import side_by_side
 from demandcast.operators import orders, revisions
 from demandcast.operators.ordering import sort_panel
-from demandcast.operators.panel import SERIES_DAY, in_period_of
+from demandcast.operators.panel import SERIES_DAY, within_bounds_of
 from demandcast.sources import sales_lines, schemas
 from demandcast.sources.files import local_table
 from demandcast.sources.schemas import LONG, STRING, record
@@ -25,9 +25,10 @@ def ingest_sales_files(lines: DataFrame, output_dir: str) -> tuple[StoredTable,
     accepted = StoredTable(spark, f"{output_dir}/sales", sales_lines.ACCEPTED_LINES, key)
     rejected = StoredTable(spark, f"{output_dir}/quarantine", sales_lines.REJECTED_LINES, key)
     parsed = materialize(sales_lines.parse_sales_lines(lines))
+    these_files = within_bounds_of(lines, "file_name")
     side_by_side(spark, [
-        partial(accepted.insert_missing, sales_lines.accepted_lines(parsed)),
-        partial(rejected.insert_missing, sales_lines.rejected_lines(parsed)),
+        partial(accepted.insert_missing, sales_lines.accepted_lines(parsed), among=these_files),
+        partial(rejected.insert_missing, sales_lines.rejected_lines(parsed), among=these_files),
     ])
     return accepted, rejected
 
@@ -65,7 +66,7 @@ def upsert_daily_sales(panel: DataFrame, delivered: DataFrame, output_dir: str)
     """
     spark = panel.sparkSession
     sales, quarantine = revisable_sales(panel, output_dir), revision_quarantine(spark, output_dir)
-    stored = sales.read().where(in_period_of(delivered))
+    stored = sales.read().where(within_bounds_of(delivered))
     side_by_side(spark, [
         partial(sales.upsert, revisions.revised_days(stored, revisions.winning_revisions(delivered))),
         partial(quarantine.insert_missing, revisions.unplaceable_revisions(delivered).distinct()),

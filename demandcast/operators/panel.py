@@ -88,14 +88,14 @@ def money_as_double(df: DataFrame) -> DataFrame:
     return df.withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def date_bounds(df: DataFrame) -> tuple[Column, Column]:
-    """The first and last ``ds`` as scalar subqueries, which Spark answers with a single scan."""
-    return df.select(F.min("ds")).scalar(), df.select(F.max("ds")).scalar()
+def bounds(df: DataFrame, column: str = "ds") -> tuple[Column, Column]:
+    """The column's least and greatest value as scalar subqueries, which Spark answers with a single scan."""
+    return df.select(F.min(column)).scalar(), df.select(F.max(column)).scalar()
 
 
-def in_period_of(df: DataFrame) -> Column:
-    """True where ``ds`` lies between the first and last date of ``df``. Parquet scans skip data by it."""
-    return F.col("ds").between(*date_bounds(df))
+def within_bounds_of(df: DataFrame, column: str = "ds") -> Column:
+    """True where the column lies within its ``bounds`` in ``df``. Parquet scans skip data by such a filter."""
+    return F.col(column).between(*bounds(df, column))
 
 
 def calendar_spine(

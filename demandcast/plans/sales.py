@@ -104,7 +104,7 @@ FROM {sql.SOLD_LINES} GROUP BY ds, series
 
 def calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on every day of the whole period, with zero sales on the days that had no row."""
-    first_day, last_day = panel.date_bounds(load(spark, data_dir, "daily_sales"))
+    first_day, last_day = panel.bounds(load(spark, data_dir, "daily_sales"))
     filled = panel.calendar_spine(sales_panel(spark, data_dir), first_day, last_day, panel.NO_SALES)
     return panel.money_as_double(filled)
 
@@ -150,7 +150,7 @@ def shipment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["brand", "product_type"]
     # The period comes from the joined rows. Storing their daily sums saves doing the join twice.
     shipped = materialize(orders.shipment_days(load(spark, data_dir, "lineitem"), load(spark, data_dir, "part")))
-    filled = panel.calendar_spine(shipped, *panel.date_bounds(shipped), panel.NO_SALES, keys)
+    filled = panel.calendar_spine(shipped, *panel.bounds(shipped), panel.NO_SALES, keys)
     return rolling_mean(filled.select(*keys, "ds", "units", "revenue"), [7], keys)
 
 

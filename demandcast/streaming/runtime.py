@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from demandcast.sources.files import format_of, read_options, read_raw, require_columns
 from demandcast.sources.location import Location
 from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.workspace import is_local
 
 # Gives the rows that a job has stored so far.
 Reader = Callable[[], DataFrame]
@@ -125,7 +126,11 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition is a state store of its own, and Spark's default of 200 swamps a single machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _default_settings(self.spark, settings):
             self.queries.append(writer.start())
 
 

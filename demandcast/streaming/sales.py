@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.columns import all_present
 from demandcast.jobs.sales import revisable_sales
 from demandcast.operators import orders, revisions
-from demandcast.operators.panel import SERIES_DAY, in_period_of
+from demandcast.operators.panel import SERIES_DAY, within_bounds_of
 from demandcast.sources import sales_lines
 from demandcast.sources.schemas import SALES
 from demandcast.streaming.runtime import Reader, StreamJob, first_arrivals
@@ -53,7 +53,7 @@ def apply_revisions(job: StreamJob, delivered: DataFrame, panel: DataFrame) -> R
 
     def merge(changed: DataFrame) -> None:
         latest = in_force.upsert(changed)
-        sales.upsert(revisions.revised_days(sales.read().where(in_period_of(latest)), latest))
+        sales.upsert(revisions.revised_days(sales.read().where(within_bounds_of(latest)), latest))
 
     def revised_days() -> DataFrame:
         counts = in_force.read().select(*SERIES_DAY, "n_revisions")

@@ -1,6 +1,7 @@
 """What the batch jobs store, and that they can be repeated, split and resumed."""
 
 import csv
+import datetime
 import json
 from pathlib import Path
 
@@ -19,6 +20,8 @@ from demandcast.sources.catalog import load
 from demandcast.sources.files import write_table
 from tests.helpers import assert_same_rows, column, day, frame, run_sql, sales_frame, tuples
 
+RECEIVED_AT = datetime.datetime(2024, 4, 1)
+
 
 @pytest.fixture
 def deliveries(spark, awkward_dir):
@@ -65,15 +68,31 @@ def test_features_refresh_in_any_order_and_only_once(spark, awkward_dir, deliver
     assert_same_rows(money_as_double(table), run_sql(feature_plans.REFRESH_FEATURES_INCREMENTAL_SQL, awkward_dir))
 
 
-def test_a_restated_day_rewrites_only_the_rows_that_it_reaches(spark, awkward_tables, tmp_path):
+def test_a_restated_day_rewrites_only_the_rows_that_it_reaches(spark, tmp_path):
     no_params = frame(spark, schemas.SERIES_PARAMS, [])
     features.write_features(sales_frame(spark, {"a": [1] * 80, "b": [1] * 80}), no_params, str(tmp_path))
-    received_at = awkward_tables["sales_revisions"][0][1]
-    revision = frame(spark, schemas.SALES_REVISIONS, [(1, received_at, day(10), "a", None, None, None)])
+    revision = frame(spark, schemas.SALES_REVISIONS, [(1, RECEIVED_AT, day(10), "a", None, None, None)])
     changed = features.refresh_features(revision, no_params, str(tmp_path))
     assert_same_rows(changed.select("series", "ds"), [("a", day(t)) for t in range(10, 46)])
 
 
+def test_a_rebuilt_feature_table_forgets_earlier_revisions(spark, tmp_path):
+    no_params = frame(spark, schemas.SERIES_PARAMS, [])
+    for t in range(2):
+        features.write_features(sales_frame(spark, {"a": [1, 1]}), no_params, str(tmp_path))
+        revision = frame(spark, schemas.SALES_REVISIONS, [(t, RECEIVED_AT, day(t), "a", 9, None, None)])
+        features.refresh_features(revision, no_params, str(tmp_path))
+    table, _ = features.read_features(spark, str(tmp_path))
+    assert column(table, "units") == [1, 9]
+
+
+def test_a_sale_without_a_date_fails_the_feature_job(spark, tmp_path):
+    undated = frame(spark, schemas.SALES, [(None, "a", 1, None, None)])
+    with pytest.raises(Exception, match="has no date"):
+        features.write_features(undated, frame(spark, schemas.SERIES_PARAMS, []), str(tmp_path))
+    assert not features.has_features(spark, str(tmp_path))
+
+
 def test_feature_files_are_in_series_and_date_order(spark, awkward_dir, tmp_path, as_at_scale):
     table = feature_plans.build_features(spark, awkward_dir, str(tmp_path))
     parts = sorted(table.inputFiles())

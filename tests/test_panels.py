@@ -29,7 +29,7 @@ def test_the_spine_covers_exactly_the_period(gappy, start, end, units):
 
 
 def test_filling_turns_a_row_lag_into_a_day_lag(gappy):
-    filled = panel.calendar_spine(gappy, *panel.date_bounds(gappy), panel.NO_SALES)
+    filled = panel.calendar_spine(gappy, *panel.bounds(gappy), panel.NO_SALES)
     assert column(windows.lag_features(gappy, [2]), "lag_2d")[-1] == 5
     assert column(windows.lag_features(filled, [3]), "lag_3d")[-1] == 5
 
