@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.functions import dates
+from demandcast.functions.columns import ColumnOrName
 from demandcast.operators import windows
 from demandcast.operators.encoding import indicator_names, one_hot
 from demandcast.operators.panel import CUTOFF, SERIES, SERIES_DAY, drop_incomplete, series_window, split_name
@@ -103,7 +104,7 @@ class FeatureSpec:
 STANDARD_FEATURES = FeatureSpec()
 
 
-def calendar_features(ds: Column | str = "ds", spec: FeatureSpec = STANDARD_FEATURES) -> dict[str, Column]:
+def calendar_features(ds: ColumnOrName = "ds", spec: FeatureSpec = STANDARD_FEATURES) -> dict[str, Column]:
     """The ``CALENDAR_FEATURES`` of a date, by column name."""
     parts = dates.calendar_parts(ds)
     month_sin, month_cos = dates.cyclic_encoding(parts["month"], 12)
@@ -154,7 +155,8 @@ def restated_features(
     """The feature rows that are affected when ``restated`` days replace or join the ``stored`` ones.
 
     A day with other values reaches the ``spec.depth`` rows after it, and an added day moves all later ones.
-    Which rows those are follows from the sales alone, so the stored features themselves are never read.
+    Which rows those are follows from the sales, so of the stored features only ``cat`` is read, to notice a
+    series that has moved to another department.
     """
     values = F.struct("units", "avg_price", "revenue")
     days = stored.select(*SERIES_DAY, values.alias("_old"), F.col("cat").alias("_old_cat")).join(

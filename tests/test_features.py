@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import encoding, features, windows
 from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec
-from demandcast.operators.panel import drop_incomplete
+from demandcast.operators.panel import NO_SALES, bounds, calendar_spine, drop_incomplete
 from demandcast.plans.inputs import computed_features, sales_panel
 from tests.helpers import assert_same_rows, column, day, frame, sales_frame, tuples
 
@@ -77,6 +77,15 @@ def test_series_may_be_named_by_several_columns(spark):
     assert column(lagged, "lag_1d", order="sold") == [None, 0, None, 10]
 
 
+def test_another_spec_on_a_filled_panel_with_other_keys(spark):
+    keys = ["store", "sku_id"]
+    rows = [("north", 1, day(0), 4, 10.0), ("north", 1, day(364), 6, 15.0), ("south", 1, day(9), 1, 2.5)]
+    daily = frame(spark, "store string, sku_id long, ds date, units long, revenue double", rows)
+    filled = calendar_spine(daily, *bounds(daily), NO_SALES, keys)
+    built = features.build_features(filled, FeatureSpec(lags=(1, 7, 364)), keys).where(F.col("ds") == day(364))
+    assert_same_rows(built.select("store", "lag_364d", "cat"), [("north", 4, []), ("south", 0, [])])
+
+
 def test_the_training_matrix_names_its_inputs(spark, awkward_dir):
     matrix = features.training_matrix(*computed_features(spark, awkward_dir))
     names = matrix.schema["inputs"].metadata["names"]
