@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +90,8 @@ def fit_transcript_model(
     totals = events.groupBy("event").agg(by_state.alias("counts"), F.sum("count").alias("total"))
     commonest = totals.orderBy(~F.col("event").startswith("after="), F.desc("total"), "event").limit(max_features)
     counts = {row.event: np.array(row.counts, float) for row in commonest.collect()}
-    for event, state in _events(*_plain_example(roles), roles):
-        counts.setdefault(event, np.zeros(len(states)))[state] += 1
+    for event, state in _prior_events(roles):
+        counts.setdefault(event, np.zeros(len(states)))[state] += _PRIOR_COUNT
     return _estimated(counts, roles)
 
 
@@ -169,11 +169,11 @@ def _events(transcript: str | None, openings: list[dict] | None, roles: Sequence
             yield from ((event, state) for event in (*seen, f"after={before}"))
 
 
-def _plain_example(roles: Sequence[str]) -> tuple[str, list[dict]]:
-    """A transcript in which every role follows every role under its own name. It acts as a weak prior."""
-    order = [role for first in roles for second in roles for role in (first, second)]
-    openings = [{"line": 2 * turn, "role": role} for turn, role in enumerate(order)]
-    return "\n".join(f"{role}: text\ntext" for role in order), openings
+def _prior_events(roles: Sequence[str]) -> Iterator[tuple[str, int]]:
+    """The events of short transcripts in which every role follows every role, each under its own name."""
+    for pair in product(roles, repeat=2):
+        openings = [{"line": 2 * turn, "role": role} for turn, role in enumerate(pair)]
+        yield from _events("\n".join(f"{role}: text\ntext" for role in pair), openings, roles)
 
 
 def _estimated(counts: dict[str, np.ndarray], roles: Sequence[str]) -> TranscriptModel:
