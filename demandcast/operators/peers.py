@@ -5,10 +5,12 @@ each is compared with its neighbours in that order. The sort key says which of a
 resembles most, for many small sets of pivots; other sets give other orders and so other neighbours.
 
 The search checks itself. For a sample of *probe* series the true best peers are found in one scan, and more
-orders are tried until the probes' peers are as good as those, within the tolerance. Only a catalogue without
-any structure to sort by defeats that, and it is then searched exhaustively, tile by tile.
+orders are tried until the probes' peers are as good as those, within the tolerance. The less structure a
+catalogue has, the more orders that takes; each pass logs how far it still falls short.
 """
 
+import itertools
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -19,16 +21,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.panel import pack_histories
-from demandcast.operators.partitioning import TILE, into_tiles, shuffle_partitions, spread, with_blocks
+from demandcast.operators.partitioning import shuffle_partitions, spread
 from demandcast.sources.files import local_table
 from demandcast.sources.schemas import DOUBLE, INT, STRING, record
 from demandcast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 PEERS = record(series=STRING, rank=INT, peer=STRING, corr=DOUBLE)
 
 _CANDIDATES = "series string, peer string, corr double"
 _ORDERS_PER_PASS = 3
 _MAX_BLOCK_SIZE = 2048
+_ROUNDING_ERROR = 1e-12
 
 # A sort key has this many digits, each the choice among this many pivots.
 _KEY_DIGITS = 24
@@ -49,7 +54,6 @@ def correlated_peers(
     block_size: int = 256,
     n_pivots: int = 64,
     n_probes: int = 256,
-    max_passes: int = 16,
     seed: int = 42,
 ) -> DataFrame:
     """``k`` ranked peers for each series that varies, over the panel's whole period with missing days as 0.
@@ -74,7 +78,7 @@ def correlated_peers(
     probed = F.col("series").isin(list(attainable))
 
     found, size, n_series = local_table(spark, [], PEERS), block_size, histories.count()
-    for attempt in range(max_passes):
+    for attempt in itertools.count():
         # No more tasks than can each be given a full block.
         tasks = min(shuffle_partitions(histories), math.ceil(n_series * _ORDERS_PER_PASS / size))
         ordered = _in_new_orders(histories, pivots, calendar, seed + attempt, tasks)
@@ -82,10 +86,11 @@ def correlated_peers(
         found = materialize(_best(candidates.unionByName(found.drop("rank")), k))
         reached = _mean_corr(found.where(probed))
         shortfall = np.array([attainable[name] - reached[name] for name in attainable])
-        if shortfall.mean() + 3 * shortfall.std() / np.sqrt(len(shortfall)) <= tolerance:
+        bound = shortfall.mean() + 3 * shortfall.std() / np.sqrt(len(shortfall))
+        log.info("pass %d: the peers found are within %.4f of the best (tolerance %g)", attempt + 1, bound, tolerance)
+        if bound <= max(tolerance, _ROUNDING_ERROR):
             return found
         size = max(size, min(2 * size, _MAX_BLOCK_SIZE))
-    return _best(_compare_all(histories, calendar, k, size), k)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -122,8 +127,10 @@ def _in_new_orders(histories: DataFrame, pivots: _Shapes, calendar: range, seed:
 
     keyed = histories.mapInArrow(add_keys, "series string, days array<int>, units array<long>, keys array<long>")
     place = ["order", "key", F.xxhash64("series", "order", F.lit(seed))]
+    # Stored, because the range shuffle reads its input once more to sample it.
     return (
-        keyed.select(*histories.columns, F.posexplode("keys").alias("order", "key"))
+        materialize(keyed)
+        .select(*histories.columns, F.posexplode("keys").alias("order", "key"))
         .repartitionByRange(tasks, *place)
         .sortWithinPartitions(*place)
     )
@@ -141,17 +148,6 @@ def _compare_neighbours(ordered: DataFrame, pivots: _Shapes, calendar: range, k:
     return ordered.mapInArrow(compare, _CANDIDATES)
 
 
-def _compare_all(histories: DataFrame, calendar: range, k: int, size: int) -> DataFrame:
-    """Each series' best peers within every tile, which between them cover the whole catalogue."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        shapes = _shapes(tile, calendar)
-        return pa.table(_closest(shapes, shapes, k))
-
-    tiled = into_tiles(with_blocks(histories, "series", [], size), [])
-    return tiled.groupBy(*TILE).applyInArrow(compare, _CANDIDATES)
-
-
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The rows in tables of ``size``, whatever batches they came in; the last may be shorter."""
     waiting = None

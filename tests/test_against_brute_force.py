@@ -113,8 +113,15 @@ def test_the_peer_search_goes_on_until_it_meets_its_tolerance(spark):
     assert_good_peers(found, panel.toArrow().to_pandas(), tolerance=0.01)
 
 
-def test_the_exhaustive_fallback_finds_the_true_peers(spark, awkward_dir):
-    found = peers.correlated_peers(sales_panel(spark, awkward_dir), block_size=4, max_passes=0)
+def test_the_peer_search_meets_its_tolerance_without_any_structure(spark):
+    noise = np.random.default_rng(4).integers(0, 100, size=(500, 60)).tolist()
+    panel = sales_frame(spark, {str(n): units for n, units in enumerate(noise)})
+    found = peers.correlated_peers(panel, block_size=32).toArrow().to_pandas()
+    assert_good_peers(found, panel.toArrow().to_pandas(), tolerance=0.02)
+
+
+def test_without_a_tolerance_the_search_finds_the_true_peers(spark, awkward_dir):
+    found = peers.correlated_peers(sales_panel(spark, awkward_dir), tolerance=0, block_size=4, n_pivots=6)
     assert_good_peers(found.toArrow().to_pandas(), distinct_rows(awkward_dir, "daily_sales"), tolerance=1e-12)
 
 
