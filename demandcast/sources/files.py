@@ -36,6 +36,12 @@ _READ_OPTIONS = {
 }
 FORMATS = tuple(_READ_OPTIONS)
 
+# A CSV file whose fields may hold line breaks must be read by one task. Set this to true if no delivery has any.
+SPLIT_CSV_SETTING = "spark.demandcast.csv.splittable"
+
+# The relative error that arithmetic in doubles leaves in an amount, which rounding it to cents may remove.
+_FLOAT_NOISE = 1e-15
+
 
 class SchemaError(ValueError):
     """An input does not have the columns that the job needs."""
@@ -52,6 +58,12 @@ def read_options(fmt: str) -> dict:
     return dict(_READ_OPTIONS[fmt])
 
 
+def delivery_options(spark: SparkSession, fmt: str) -> dict:
+    """The same for delivered files, which many tasks can share if ``SPLIT_CSV_SETTING`` allows it."""
+    is_splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
+    return read_options(fmt) | ({"multiLine": False} if is_splittable else {})
+
+
 def require_columns(df: DataFrame, names: list[str], source: str) -> None:
     """Raise ``SchemaError``, naming every one of the columns that ``df`` lacks."""
     present = set(df.columns)
@@ -61,16 +73,16 @@ def require_columns(df: DataFrame, names: list[str], source: str) -> None:
 
 
 def conform(df: DataFrame, schema: T.StructType, source: str = "the input") -> DataFrame:
-    """The schema's columns, matched by name. A value that does not fit its type fails the query."""
+    """The schema's columns, matched by name. A value that its type cannot hold without loss fails the query."""
     require_columns(df, schema.names, source)
-    found = dict(df.dtypes)
+    found = {field.name: field.dataType for field in df.schema}
     return df.select(*[_converted(field, found[field.name]) for field in schema])
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """All columns of a delivery as it is stored; those of CSV and JSON files are text."""
     fmt = fmt or format_of(path)
-    return spark.read.format(fmt).options(**read_options(fmt)).load(path)
+    return spark.read.format(fmt).options(**delivery_options(spark, fmt)).load(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
@@ -92,7 +104,7 @@ def read_predictions(spark: SparkSession, path: str, fmt: str | None = None) ->
 
 
 def write_table(df: DataFrame, path: str, fmt: str | None = None, max_rows_per_file: int | None = None) -> None:
-    """Write the rows to a new folder. ``StoredTable`` is for outputs that later runs replace."""
+    """Write the rows to a new folder. ``publish_table`` is for outputs that later runs replace."""
     fmt = fmt or format_of(path)
     writer = df.write.format(fmt).options(**_WRITE_OPTIONS[fmt])
     if max_rows_per_file:
@@ -106,14 +118,25 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType
     return spark.createDataFrame(table, schema)
 
 
-def _converted(field: T.StructField, found_type: str) -> Column | str:
-    if found_type == field.dataType.simpleString():
+def _converted(field: T.StructField, found: T.DataType) -> Column | str:
+    if found.simpleString() == field.dataType.simpleString():
         return quoted(field.name)
     value = F.col(quoted(field.name))
-    if found_type == "string":
+    if found == schemas.STRING:
         value = F.nullif(value, F.lit(""))
         if field.dataType == schemas.DATE:
             return parse_date(value).alias(field.name)
     complaint = F.format_string("unreadable value '%s' in column %s", value.cast("string"), F.lit(field.name))
-    converted = F.coalesce(value.try_cast(field.dataType), F.raise_error(complaint))
-    return F.when(value.isNotNull(), converted).alias(field.name)
+    converted = value.try_cast(field.dataType)
+    checked = F.when(_is_faithful(value, found, converted, field.dataType), converted)
+    return F.when(value.isNotNull(), checked.otherwise(F.raise_error(complaint))).alias(field.name)
+
+
+def _is_faithful(value: Column, found: T.DataType, converted: Column, wanted: T.DataType) -> Column:
+    """Whether a cast kept the value. Spark silently cuts off fractions, further decimals and times of day."""
+    if isinstance(wanted, T.DecimalType) and found in (schemas.STRING, schemas.DOUBLE):
+        number = value.try_cast("double")
+        return F.abs(converted.cast("double") - number) <= _FLOAT_NOISE * F.abs(number)
+    if isinstance(found, T.NumericType | T.TimestampType | T.TimestampNTZType):
+        return converted.try_cast(found) == value
+    return converted.isNotNull()
