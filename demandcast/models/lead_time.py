@@ -1,100 +1,164 @@
-"""Forecasts one to four weeks ahead, made directly: the horizon is an input, so errors do not compound."""
+"""Forecasts one to four weeks ahead, made directly: each horizon has its own model, so errors do not compound.
+
+The models are ridge regressions shared by all series. They are fitted from summed moments, so every earlier pair
+of an origin and a later day is learnt from, and no such pair is ever stored or shuffled.
+"""
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from demandcast.functions.dates import holiday_flag
+from demandcast.functions.columns import add_up
+from demandcast.functions.dates import holiday_flag, week_of_month
 from demandcast.functions.numeric import clip_lower
-from demandcast.models.trees import ForestSettings, fit_random_forest
-from demandcast.operators.encoding import one_hot, vocabulary
+from demandcast.operators.encoding import vocabulary
 from demandcast.operators.features import with_department
-from demandcast.operators.panel import CUTOFF, SERIES_DAY, series_window, with_units
+from demandcast.operators.panel import CUTOFF, SERIES_DAY, with_units
 from demandcast.operators.partitioning import spread
-from demandcast.sources.workspace import materialize
+from demandcast.sources.files import local_table
+from demandcast.sources.schemas import DOUBLE, INT, STRING, record
 
 ORIGIN = CUTOFF - datetime.timedelta(days=1)
 HORIZONS = range(7, 31)
-LEAD_TIME_FOREST = ForestSettings(trees=20, depth=8, min_leaf_rows=10, inputs_per_split="0.5")
 
 # A series can be forecast from a day if it has units on each of this many days up to it.
 ACTIVE_DAYS = 35
-_LEVEL_DAYS = 28
+_LEVEL_WEEKS = 4
+_WEEKS_PER_MONTH = 5
+
+# The first weight is the intercept, which differs by department.
+LEAD_TIME_WEIGHTS = record(horizon=INT, department=STRING, n_pairs=DOUBLE, weights=T.ArrayType(DOUBLE))
 
 
 def multi_horizon_forecast(
-    panel: DataFrame,
-    series_params: DataFrame,
-    origin: datetime.date = ORIGIN,
-    horizons: range = HORIZONS,
-    settings: ForestSettings = LEAD_TIME_FOREST,
+    panel: DataFrame, series_params: DataFrame, origin: datetime.date = ORIGIN, horizons: range = HORIZONS
 ) -> DataFrame:
     """``pred`` and ``actual`` units for every series that is active at the origin, at every horizon.
 
-    One forest learns from all series how a later day compares with the four weeks before an origin. Every
-    earlier day serves as a training origin, with the horizons taking turns, so the training set is no larger
-    than the panel. Nothing after the origin is seen.
+    Nothing after the origin is seen. Without any earlier pair to learn from, a series is forecast at its level.
     """
     sold = with_units(panel).select(*SERIES_DAY, "units")
     known = sold.where(F.col("ds") <= origin)
-    origins = materialize(with_department(_origins(known), series_params))
-    inputs = _inputs(vocabulary(series_params, "department"))
-    target_day = F.date_add("origin", F.col("horizon"))
-
-    turn = F.pmod(F.xxhash64("series", "origin"), F.lit(len(horizons))).cast("int")
-    examples = (
-        origins.withColumn("horizon", horizons.start + turn * horizons.step)
-        .withColumn("ds", target_day)
-        .join(known, list(SERIES_DAY))
-        .select("series", "origin", inputs.alias("inputs"), _log_ratio(F.col("units")).alias("target"))
-    )
-    forest = fit_random_forest(materialize(examples), settings)
+    season = seasonal_index(known)
+    fitted = fit_horizons(known, series_params, season, horizons)
+
+    def days_from_origin(first: int, last: int) -> DataFrame:
+        return sold.where(F.col("ds").between(*(origin + datetime.timedelta(days) for days in (first, last))))
 
     wanted = (
-        origins.where(F.col("origin") == origin)
+        _origins(days_from_origin(1 - ACTIVE_DAYS, 0), series_params, season, horizons)
         .withColumn("horizon", F.explode(F.lit(list(horizons))))
-        .withColumn("ds", target_day)
-    )
-    pred = clip_lower((F.col("level") + 1) * F.exp("log_ratio") - 1)
-    return (
-        forest.score(wanted, inputs, "log_ratio")
-        .join(sold, list(SERIES_DAY), "left")
-        .select("series", "horizon", "ds", F.col("units").alias("actual"), pred.alias("pred"))
+        .withColumn("ds", F.date_add("origin", F.col("horizon")))
+        .select("*", *_calendar(season))
     )
+    matching = (wanted.horizon == fitted.horizon) & wanted.department.eqNullSafe(fitted.department)
+    log_ratio = add_up(F.col("weights")[place] * value for place, value in enumerate(_inputs()))
+    pred = clip_lower(F.expm1(F.col("log_level") + log_ratio))
+    forecasts = wanted.join(fitted, matching).drop(fitted.horizon).select("series", "horizon", "ds", pred.alias("pred"))
+    compared = forecasts.join(days_from_origin(min(horizons), max(horizons)), list(SERIES_DAY), "left")
+    return compared.select("series", "horizon", "ds", F.col("units").alias("actual"), "pred")
+
+
+def seasonal_index(known: DataFrame) -> list[float]:
+    """For each week of each month, how far log sales lie above their series' mean; 0 for a week never seen."""
+    weeks = known.groupBy("series", _week_of_year().alias("week")).agg(F.avg(_log("units")).alias("sales"))
+    lift = F.col("sales") - F.avg("sales").over(Window.partitionBy("series"))
+    found = dict(weeks.withColumn("lift", lift).groupBy("week").avg("lift").collect())
+    return [found.get(week, 0.0) for week in range(12 * _WEEKS_PER_MONTH)]
 
 
-def _origins(known: DataFrame) -> DataFrame:
-    """The days on which a series is active, with its ``recent`` units, newest first, and their ``level``."""
-    window = series_window()
-    days = spread(known).select(
+def fit_horizons(
+    known: DataFrame, series_params: DataFrame, season: list[float], horizons: range = HORIZONS, penalty: float = 10.0
+) -> DataFrame:
+    """The ``LEAD_TIME_WEIGHTS`` of every horizon and department. One small matrix is collected for each."""
+    pairs = (
+        _origins(known, series_params, season, horizons)
+        .select("*", F.inline("later"))
+        .withColumn("horizon", F.datediff("ds", "origin"))
+    )
+    values = [*_inputs(), F.col("log_units") - F.col("log_level")]
+    upper = np.triu_indices(len(values))
+    sums = F.array(*[F.sum(values[i] * values[j]) for i, j in zip(*upper)])
+    departments = [None, *vocabulary(series_params, "department")]
+    summed = {row[:2]: row[2] for row in pairs.groupBy("horizon", "department").agg(sums).collect()}
+
+    rows = []
+    for horizon in horizons:
+        moments = np.zeros((len(departments), len(values), len(values)))
+        for own, name in zip(moments, departments):
+            own[upper] = own.T[upper] = summed.get((horizon, name), 0)
+        weights = _ridge(moments, penalty).tolist()
+        rows += [(horizon, *fit) for fit in zip(departments, moments[:, 0, 0].tolist(), weights)]
+    return local_table(known.sparkSession, rows, LEAD_TIME_WEIGHTS)
+
+
+def _ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights per department from its moments of (1, inputs, target): shared slopes, and a shrunken intercept."""
+    totals, shrunken_counts = moments[:, 0], moments[:, 0, 0] + penalty
+    centred = moments.sum(axis=0) - (totals.T / shrunken_counts) @ totals
+    shared = np.linalg.solve(centred[:-1, :-1] + penalty * np.eye(len(centred) - 1), centred[:-1, -1])
+    weights = np.tile(shared, (len(moments), 1))
+    weights[:, 0] += (totals[:, -1] - totals[:, :-1] @ shared) / shrunken_counts
+    return weights
+
+
+def _origins(known: DataFrame, series_params: DataFrame, season: list[float], horizons: range) -> DataFrame:
+    """The days on which a series is active, with its recent sales net of the season, and the ``later`` days."""
+    window = Window.partitionBy("series").orderBy("day_number")
+    days = with_department(spread(known), series_params).select("*", *_calendar(season))
+    days = days.withColumns({
+        "day_number": F.unix_date("ds"),
+        "net": F.col("units") / F.exp("season"),
+        "day": F.struct("ds", "season", "is_holiday", "year", _log("units").alias("log_units")),
+    })
+    recent = [f"net_{back}" for back in range(7 * _LEVEL_WEEKS)]
+    looked_around = days.withColumns({
+        "span": F.datediff("ds", F.lag("ds", ACTIVE_DAYS - 1).over(window)),
+        "later": F.collect_list("day").over(window.rangeBetween(min(horizons), max(horizons))),
+        **{name: F.lag("net", back).over(window) for back, name in enumerate(recent)},
+    })
+
+    def log_mean(names: list[str]) -> Column:
+        return _log(F.expr(" + ".join(names)) / len(names))
+
+    return looked_around.where(F.col("span") == ACTIVE_DAYS - 1).select(
         "series",
+        "department",
         F.col("ds").alias("origin"),
-        F.datediff("ds", F.lag("ds", ACTIVE_DAYS - 1).over(window)).alias("span"),
-        F.reverse(F.collect_list("units").over(window.rowsBetween(1 - _LEVEL_DAYS, 0))).alias("recent"),
+        F.col("year").alias("origin_year"),
+        log_mean(recent).alias("log_level"),
+        log_mean(recent[:7]).alias("log_last_week"),
+        F.array(*[log_mean(recent[back::7]) for back in range(7)]).alias("log_weekdays"),
+        "later",
     )
-    return days.where(F.col("span") == ACTIVE_DAYS - 1).withColumn("level", clip_lower(_mean(F.col("recent"))))
-
-
-def _inputs(departments: list[str]) -> Column:
-    """What is known at the origin about the day ``ds``, with all units relative to the series' level."""
-    same_weekday = F.filter("recent", lambda _, days_back: (days_back + F.col("horizon")) % 7 == 0)
-    numbers = F.array(
-        "horizon",
-        F.dayofyear("origin"),
-        F.dayofyear("ds"),
-        F.weekday("ds"),
-        holiday_flag("ds"),
-        F.log1p("level"),
-        _log_ratio(_mean(F.slice("recent", 1, 7))),
-        _log_ratio(_mean(same_weekday)),
-    )
-    return F.concat(numbers, one_hot("department", departments).cast("array<double>"))
 
 
-def _log_ratio(units: Column) -> Column:
-    return F.log1p(clip_lower(units)) - F.log1p("level")
+def _calendar(season: list[float]) -> list[Column]:
+    lift = F.lit(season)[_week_of_year()]
+    return [lift.alias("season"), holiday_flag().alias("is_holiday"), F.year("ds").alias("year")]
+
+
+def _inputs() -> list[Column]:
+    """What is known at the origin about the day ``ds``. Sales are relative to the level of the last four weeks."""
+    level = F.col("log_level")
+    return [
+        F.lit(1.0),
+        F.col("season"),
+        F.col("is_holiday").cast("double"),
+        # The seasonal index takes a year's growth for season, and so drops by that much at the turn of the year.
+        (F.col("year") - F.col("origin_year")).cast("double"),
+        level,
+        F.col("log_last_week") - level,
+        F.col("log_weekdays")[F.pmod(-F.col("horizon"), F.lit(7))] - level,
+    ]
+
+
+def _week_of_year() -> Column:
+    return (F.month("ds") - 1) * _WEEKS_PER_MONTH + week_of_month() - 1
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)
+def _log(units: Column | str) -> Column:
+    return F.log1p(clip_lower(units))

@@ -37,6 +37,11 @@ def series_window(keys: Sequence[str] = SERIES) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ds")
 
 
+def calendar_window(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """The same order by day number, so that ``rangeBetween`` counts calendar days."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("ds"))
+
+
 def drop_resends(df: DataFrame, identity: Sequence[str] = SERIES_DAY) -> DataFrame:
     """One row per ``identity``, given that rows which share it are copies.
 
