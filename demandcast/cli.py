@@ -1,6 +1,7 @@
 """The command line: ``python -m demandcast <plan> --data DIR [--output DIR]``."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from demandcast.plans import (
     planning,
     products,
     sales,
+    stock,
     streams,
 )
 from demandcast.sources.files import write_table
@@ -32,9 +34,21 @@ PLAN_MODULES = (
     dashboard,
     planning,
     products,
+    stock,
     streams,
 )
 
+# The option for each parameter that a plan may have. Left out, the plan's own default applies.
+_OPTIONS = {
+    "sales_path": ("--sales", str, "sales that another job has stored, to use instead of the data folder's"),
+    "training_path": ("--training", str, "stored training run to report on, instead of the data folder's forecasts"),
+    "model_path": ("--model", str, "saved model to use instead of fitting one"),
+    "cutoff": ("--cutoff", datetime.date.fromisoformat, "first day that is held out from training, as YYYY-MM-DD"),
+    "origin": ("--origin", datetime.date.fromisoformat, "last day whose sales the forecast knows, as YYYY-MM-DD"),
+    "bins": ("--bins", int, "number of bins of the histogram"),
+    "top": ("--top", int, "number of model inputs to list"),
+}
+
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the plan modules, by name."""
@@ -80,12 +94,13 @@ def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None
     source.add_argument("--data", dest="data_dir", help="folder that holds the input tables")
     if "features_path" in parameters:
         source.add_argument("--features", dest="features_path", help="stored feature table to start from instead")
-    if "model_path" in parameters:
-        command.add_argument("--model", dest="model_path", help="saved model to use instead of fitting one")
     if "output_dir" in parameters:
         command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
     if "series" in parameters:
         command.add_argument("--series", help="the one series to keep; all of them if omitted")
+    for name, (flag, kind, purpose) in _OPTIONS.items():
+        if name in parameters:
+            command.add_argument(flag, dest=name, type=kind, default=argparse.SUPPRESS, help=purpose)
     if "pace" in parameters:
         command.add_argument("--interval", help="keep running, and look for new files this often, e.g. '1 minute'")
         command.add_argument("--max-files", type=int, help="most files to take into one micro-batch")

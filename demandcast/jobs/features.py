@@ -1,6 +1,5 @@
 """The stored feature table. It carries its own ``FeatureSpec``, so readers need nothing but its path."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,10 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import revisions
 from demandcast.operators.encoding import vocabulary
-from demandcast.operators.features import (
-    STANDARD_FEATURES,
-    FeatureSpec,
-    build_features,
-    restated_features,
-    with_department,
-)
+from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, restated_features, sorted_features
 from demandcast.operators.panel import SERIES_DAY
-from demandcast.sources.schemas import INT, SALES, SALES_REVISIONS, record
+from demandcast.sources import outputs
+from demandcast.sources.schemas import INT, SALES_REVISIONS, record
 from demandcast.sources.stored_table import StoredTable
 
 
@@ -27,65 +21,58 @@ def with_departments(series_params: DataFrame, spec: FeatureSpec = STANDARD_FEAT
 
 def write_features(
     panel: DataFrame, series_params: DataFrame, path: str, fmt: str = "parquet", spec: FeatureSpec = STANDARD_FEATURES
-) -> None:
-    """Replace the feature table by the features of the panel, in series and date order."""
+) -> DataFrame:
+    """Replace the feature table by the features of the panel, in series and date order, and return it as stored.
+
+    Further columns of the panel are stored after the features.
+    """
     spec = with_departments(series_params, spec)
-    dated = panel.withColumn("ds", F.coalesce("ds", F.raise_error("a sales row has no date")))
-    # Ranges of series satisfy the window as well as hashing does, and spare the wide result a second shuffle.
-    features = build_features(with_department(dated, series_params).repartitionByRange("series"), spec)
+    features, schema = sorted_features(panel, series_params, spec), spec.table_schema
     if fmt == "csv":
         features = features.withColumns({name: F.col("cat")[n] for n, name in enumerate(_flat_indicators(spec))})
-    table = _feature_table(panel.sparkSession, path, spec, fmt)
-    table.replace(features.sortWithinPartitions(*SERIES_DAY), spec=spec.to_dict(), format=fmt, build=uuid.uuid4().hex)
+        schema = record(schema[:-1], **dict.fromkeys(_flat_indicators(spec), INT))
+    further = [field for field in panel.schema if field.name not in schema.names]
+    return outputs.publish_table(features, path, record(schema, further), fmt, spec=spec.to_dict())
 
 
 def has_features(spark: SparkSession, path: str) -> bool:
     """Whether a feature table has been completely written to ``path``."""
-    return StoredTable(spark, path, SALES).exists()
+    return outputs.is_published(spark, path)
 
 
 def read_features(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureSpec]:
-    """The stored features under the schema that their spec declares, and that spec."""
-    table, spec = _open(spark, path)
-    features = table.read()
-    if table.fmt == "csv":
+    """The stored features, with any refreshes applied, under the schema that their spec declares; and that spec."""
+    about = outputs.description(spark, path)
+    features, spec = outputs.read_published(spark, path), FeatureSpec.from_dict(about["spec"])
+    if about["format"] == "csv":
         features = features.withColumn("cat", F.array(*_flat_indicators(spec)).cast("array<int>"))
-    return features.select(*spec.table_schema.names), spec
+    features, refreshed = features.select(*spec.table_schema.names), _refreshed_rows(spark, path, spec)
+    if refreshed.exists():
+        features = refreshed.read().unionByName(features.join(refreshed.read(), list(SERIES_DAY), "left_anti"))
+    return features, spec
 
 
 def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str) -> DataFrame:
-    """Bring a Parquet feature table up to date with revisions, and return the rows that this changed.
+    """Bring a feature table up to date with revisions, and return the rows that this changed.
 
-    Only the revised series are recomputed, from the sales that the table itself holds. The revision in force
-    for each day is kept beside the table, so revisions may come in any order, in several runs or twice.
+    Only the revised series are recomputed, from the sales that the table itself holds, and only changed rows are
+    written. The revision in force for each day is kept too, so revisions may come in any order, in several runs
+    or twice. Both lie inside the table's folder, so a rebuilt table starts without them.
     """
     spark = delivered.sparkSession
-    table, spec = _open(spark, path)
-    if table.fmt != "parquet":
-        raise ValueError(f"the feature table at {path} is {table.fmt}; only Parquet tables can be refreshed")
-    # A rebuilt table starts from other sales, so it starts without revisions too.
-    log_path = f"{path}/revisions-{table.properties()['build']}"
-    in_force = StoredTable(spark, log_path, SALES_REVISIONS, SERIES_DAY)
+    features, spec = read_features(spark, path)
+    in_force = StoredTable(spark, f"{path}/_revisions", SALES_REVISIONS, SERIES_DAY)
     winners = revisions.winning_revisions(delivered)
     in_force.upsert(revisions.newer_than(winners, in_force.read()))
 
     # Taken from the delivery rather than from what was new in it, so that a rerun finishes a stopped run.
     touched = winners.select("series").distinct()
-    stored, restated = (rows.join(touched, "series", "left_semi") for rows in (table.read(), in_force.read()))
-    return table.upsert(restated_features(stored, restated, series_params, spec))
-
+    stored, restated = (rows.join(touched, "series", "left_semi") for rows in (features, in_force.read()))
+    return _refreshed_rows(spark, path, spec).upsert(restated_features(stored, restated, series_params, spec))
 
-def _open(spark: SparkSession, path: str) -> tuple[StoredTable, FeatureSpec]:
-    properties = StoredTable(spark, path, SALES).properties()
-    spec = FeatureSpec.from_dict(properties["spec"])
-    return _feature_table(spark, path, spec, properties["format"]), spec
 
-
-def _feature_table(spark: SparkSession, path: str, spec: FeatureSpec, fmt: str) -> StoredTable:
-    schema = spec.table_schema
-    if fmt == "csv":
-        schema = record(schema[:-1], **dict.fromkeys(_flat_indicators(spec), INT))
-    return StoredTable(spark, path, schema, SERIES_DAY, fmt)
+def _refreshed_rows(spark: SparkSession, path: str, spec: FeatureSpec) -> StoredTable:
+    return StoredTable(spark, f"{path}/_refreshed", spec.table_schema, SERIES_DAY)
 
 
 def _flat_indicators(spec: FeatureSpec) -> list[str]:

@@ -3,15 +3,16 @@
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.concurrency import side_by_side
 from demandcast.operators import orders, revisions
 from demandcast.operators.ordering import sort_panel
-from demandcast.operators.panel import SERIES_DAY, within_bounds_of
+from demandcast.operators.panel import SERIES_DAY, drop_resends, within_bounds_of
 from demandcast.sources import sales_lines, schemas
-from demandcast.sources.files import local_table
+from demandcast.sources.files import conform, local_table, read_sales
+from demandcast.sources.outputs import publish_table, read_published
 from demandcast.sources.schemas import LONG, STRING, record
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import materialize
@@ -33,61 +34,70 @@ def ingest_sales_files(lines: DataFrame, output_dir: str) -> tuple[StoredTable,
     return accepted, rejected
 
 
-def roll_up_order_lines(lines: DataFrame, output_dir: str) -> tuple[StoredTable, StoredTable]:
-    """Replace ``daily`` by the feed's daily totals, and ``quarantine`` by the lines that are no sale."""
-    spark = lines.sparkSession
-    daily = StoredTable(spark, f"{output_dir}/daily", schemas.ORDER_DAYS)
-    rejected = StoredTable(spark, f"{output_dir}/quarantine", record(schemas.ORDER_LINES, reject_reason=STRING))
-    side_by_side(spark, [
-        partial(daily.replace, orders.roll_up_order_lines(lines)),
-        partial(rejected.replace, orders.unusable_lines(lines)),
+def roll_up_order_lines(lines: DataFrame, output_dir: str) -> list[DataFrame]:
+    """Replace ``daily`` by the feed's daily totals, and ``quarantine`` by the lines that are no sale; return both."""
+    return side_by_side(lines.sparkSession, [
+        partial(publish_table, orders.roll_up_order_lines(lines), f"{output_dir}/daily", schemas.ORDER_DAYS),
+        partial(publish_table, orders.unusable_lines(lines), f"{output_dir}/quarantine"),
     ])
-    return daily, rejected
 
 
 def revisable_sales(panel: DataFrame, output_dir: str) -> StoredTable:
     """The stored ``sales`` that revisions are merged into. The first run copies them from the panel."""
-    table = StoredTable(panel.sparkSession, f"{output_dir}/sales", revisions.REVISED_SALES, SERIES_DAY)
+    table = StoredTable(panel.sparkSession, f"{output_dir}/sales", revisions.REVISED_SALES, SERIES_DAY, by_month="ds")
     if not table.exists():
-        # In date order, so that merging revisions of recent days skips the older pages of every file.
-        table.replace(revisions.unrevised(panel).sortWithinPartitions("ds"))
+        table.insert_missing(revisions.unrevised(panel))
     return table
 
 
+def merge_revisions(sales: StoredTable, winners: DataFrame) -> DataFrame:
+    """Apply one revision per day, reading only their months and writing only the days that change; return those."""
+    return sales.upsert(revisions.revised_days(sales.read(months_of=winners), winners))
+
+
 def revision_quarantine(spark: SparkSession, output_dir: str) -> StoredTable:
     """The revisions that apply to no day."""
     return StoredTable(spark, f"{output_dir}/quarantine", schemas.SALES_REVISIONS, ["revision_id"])
 
 
-def upsert_daily_sales(panel: DataFrame, delivered: DataFrame, output_dir: str) -> StoredTable:
-    """Merge revisions into the stored sales, writing only the days that change.
+def quarantine_revisions(delivered: DataFrame, output_dir: str) -> None:
+    """Add the revisions that lack a series or a date to the ``revision_quarantine``, each once."""
+    unplaceable = revisions.unplaceable_revisions(delivered).distinct()
+    revision_quarantine(delivered.sparkSession, output_dir).insert_missing(unplaceable)
 
-    Revisions may come in any order, in several runs or twice.
-    """
-    spark = panel.sparkSession
-    sales, quarantine = revisable_sales(panel, output_dir), revision_quarantine(spark, output_dir)
-    stored = sales.read().where(within_bounds_of(delivered))
-    side_by_side(spark, [
-        partial(sales.upsert, revisions.revised_days(stored, revisions.winning_revisions(delivered))),
-        partial(quarantine.insert_missing, revisions.unplaceable_revisions(delivered).distinct()),
+
+def upsert_daily_sales(panel: DataFrame, delivered: DataFrame, output_dir: str) -> StoredTable:
+    """Merge revisions into the stored sales. They may come in any order, in several runs or twice."""
+    sales = revisable_sales(panel, output_dir)
+    side_by_side(panel.sparkSession, [
+        partial(merge_revisions, sales, revisions.winning_revisions(delivered)),
+        partial(quarantine_revisions, delivered, output_dir),
     ])
     return sales
 
 
-def export_sorted_sales(panel: DataFrame, path: str, rows_per_file: int = EXPORT_FILE_ROWS) -> StoredTable:
+def read_sales_panel(spark: SparkSession, path: str) -> DataFrame:
+    """One row per series and day from plain files, or from the sales that any job here has stored at ``path``."""
+    stored = StoredTable.find(spark, path)
+    rows = stored.read() if stored else read_sales(spark, path)
+    if "line_no" in rows.columns:
+        return conform(revisions.prevailing_days({path: rows}), schemas.SALES, path)
+    return conform(rows, schemas.SALES, path) if stored else drop_resends(rows)
+
+
+def export_sorted_sales(panel: DataFrame, path: str, rows_per_file: int = EXPORT_FILE_ROWS) -> None:
     """Replace the CSV export. Its files, taken by name, hold the rows in date and series order."""
-    export = StoredTable(panel.sparkSession, path, schemas.SALES, fmt="csv", max_rows_per_file=rows_per_file)
-    export.replace(sort_panel(panel))
-    return export
+    publish_table(sort_panel(panel), path, schemas.SALES, "csv", rows_per_file)
 
 
-def read_export(export: StoredTable) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export with ``row_no``: the place at which a reader going through its files meets each row."""
-    rows = export.read().withColumns({"_file": F.col("_metadata.file_name"), "_met": F.monotonically_increasing_id()})
+    # One task reads a whole file, so its rows get consecutive ids.
+    met = {"_file": F.col("_metadata.file_name"), "_met": F.monotonically_increasing_id()}
+    rows = materialize(read_published(spark, path).withColumns(met))
     # One row per file, so no more than the listing that planning the scan already holds.
-    sizes = dict(sorted(rows.groupBy("_file").count().collect()))
-    starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
-    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_met")))
-    offsets = local_table(export.spark, starts, record(_file=STRING, _start=LONG))
-    row_no = F.col("_start") + F.col("_place")
-    return placed.join(offsets, "_file").select(row_no.alias("row_no"), *export.schema.names)
+    files = sorted(rows.groupBy("_file").agg(F.min("_met"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in files), initial=1)
+    shifts = [(name, start - first) for (name, first, _), start in zip(files, starts)]
+    shifted = rows.join(local_table(spark, shifts, record(_file=STRING, _shift=LONG)), "_file")
+    return shifted.select((F.col("_met") + F.col("_shift")).alias("row_no"), *schemas.SALES.names)

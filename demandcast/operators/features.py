@@ -12,7 +12,15 @@ from demandcast.functions import dates
 from demandcast.functions.columns import ColumnOrName
 from demandcast.operators import windows
 from demandcast.operators.encoding import indicator_names, one_hot
-from demandcast.operators.panel import CUTOFF, SERIES, SERIES_DAY, drop_incomplete, series_window, split_name
+from demandcast.operators.panel import (
+    CUTOFF,
+    SERIES,
+    SERIES_DAY,
+    drop_incomplete,
+    series_window,
+    split_name,
+    union_panels,
+)
 from demandcast.operators.partitioning import spread
 from demandcast.sources.files import require_columns
 from demandcast.sources.schemas import DOUBLE, INT, LONG, SALES, record
@@ -149,6 +157,29 @@ def build_features(panel: DataFrame, spec: FeatureSpec, keys: Sequence[str] = SE
     )
 
 
+def sorted_features(panel: DataFrame, series_params: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """All features, in series and date order across partitions, from a single shuffle.
+
+    Ranges of series satisfy the windows as well as hashing does. The departments travel in the same shuffle, as
+    undated rows that sort first, so there is no join either.
+    """
+    dated = panel.withColumn("ds", F.coalesce("ds", F.raise_error("a sales row has no date")))
+    stacked = union_panels(dated, series_params.select("series", "department")).repartitionByRange("series")
+    department = F.first("department").over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+    sales = stacked.withColumn("department", department).where(F.col("ds").isNotNull())
+    return build_features(sales, spec).sortWithinPartitions(*SERIES_DAY)
+
+
+def features_of_tails(spec: FeatureSpec) -> dict[str, Column]:
+    """The history features but ``trend_idx`` of the day after arrays of the last ``units`` and ``revenue``."""
+    latest = F.element_at("units", -1)
+    return {
+        **{f"lag_{k}d": F.element_at("units", -k) for k in spec.lags},
+        **{f"diff_{k}d": latest - F.element_at("units", -1 - k) for k in spec.diffs},
+        **{request.name: windows.of_tail(request) for request in spec.rolling},
+    }
+
+
 def restated_features(
     stored: DataFrame, restated: DataFrame, series_params: DataFrame, spec: FeatureSpec
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from demandcast.functions.dates import day_label, week_start
 from demandcast.functions.metrics import error_band, error_pct
 from demandcast.functions.numeric import scaled_money, total, whole_money
 from demandcast.operators.ordering import number_rows
-from demandcast.operators.panel import CUTOFF, SERIES, filter_series
+from demandcast.operators.panel import CUTOFF, SERIES, filter_series, union_panels
 from demandcast.operators.runs import newest_run
 
 # What the dashboard's selector calls all series together.
@@ -119,6 +119,21 @@ def sales_history_payloads(panel: DataFrame) -> DataFrame:
     return json_payload(weekly, ["is_total", "series"], "week_start", fields)
 
 
+def diagnostic_chart_payloads(importances: DataFrame, histogram: DataFrame) -> DataFrame:
+    """The arrays and the JSON ``payload`` of each run's importance ``chart``, and of the chart of residuals."""
+
+    def charts(points: DataFrame, name: Column, order: str, **arrays: str) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct(order, *arrays.values())))
+        drawn = points.groupBy(name.alias("chart")).agg(*[ordered[source].alias(to) for to, source in arrays.items()])
+        return drawn.withColumn("payload", F.to_json(F.struct(*arrays)))
+
+    of_run = F.concat(F.lit("importance/"), F.col("run_id").cast("string"))
+    return union_panels(
+        charts(importances, of_run, "rank", features="label_text", importances="importance_pct"),
+        charts(histogram, F.lit("residuals"), "bin", bins="center", counts="n"),
+    ).select("chart", "features", "importances", "bins", "counts", "payload")
+
+
 def _both_totals(pred: str) -> list[Column]:
     return [total("actual").alias("actual"), total(pred).alias("pred")]
 

@@ -1,10 +1,12 @@
 """Late and restated days. The revision received last wins, and among those the highest id."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import all_present
-from demandcast.operators.panel import SERIES_DAY
+from demandcast.operators.panel import SERIES_DAY, union_panels
 from demandcast.sources.schemas import LOCAL_TIME, LONG, SALES, STRING, record
 
 # Each day remembers the revision in force, so that an older one that arrives later cannot replace it.
@@ -23,6 +25,20 @@ def winning_revisions(revisions: DataFrame, *extra: Column) -> DataFrame:
     return days.select("*", "_newest.*").drop("_newest")
 
 
+def prevailing_days(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One sales row per series and day from several named tables, with the ``source_table`` that supplied it.
+
+    A later table beats an earlier one. Within delivered files the last line of the last file by name wins, and
+    within revisions the usual one. Rows without a series or a date are left out.
+    """
+    ranked = [rows.withColumn("_table", F.lit(place)) for place, rows in enumerate(tables.values())]
+    stacked = union_panels(*ranked).where(all_present(*SERIES_DAY))
+    order = [name for name in ("file_name", "line_no", "received_at", "revision_id") if name in stacked.columns]
+    winner = F.max(F.struct("_table", *order, "units", "avg_price", "revenue"))
+    days = stacked.groupBy(*SERIES_DAY).agg(winner.alias("_winner")).select(*SERIES_DAY, "_winner.*")
+    return days.select(*SALES.names, F.lit(list(tables))[F.col("_table")].alias("source_table"))
+
+
 def unrevised(panel: DataFrame) -> DataFrame:
     """A sales panel in the form of ``REVISED_SALES``, before any revision."""
     blanks = {field.name: F.lit(None).cast(field.dataType) for field in REVISED_SALES[len(SALES) :]}

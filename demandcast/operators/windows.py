@@ -140,6 +140,20 @@ def moving_average(panel: DataFrame, size: int = 7, keys: Sequence[str] = SERIES
     return panel.withColumn(f"ma_{size}d", mean)
 
 
+def of_tail(request: Rolling) -> Column:
+    """The statistic for the row that follows a series' last values, where ``value`` is an array of them."""
+    _, stat, value, size = request
+    recent = F.slice(value, -size, size)
+    if stat in ("max", "min"):
+        return F.array_max(recent) if stat == "max" else F.array_min(recent)
+
+    def finish(total: Column) -> Column:
+        squares = F.aggregate(recent, F.lit(0.0), lambda so_far, x: so_far + (x - total / size) ** 2)
+        return total / size if stat == "mean" else F.sqrt(squares / (size - 1))
+
+    return F.aggregate(recent, F.lit(0.0), lambda so_far, x: so_far + x, finish)
+
+
 def _block_name(value: str, width: int, steps_back: int) -> str:
     return f"_{value}_block{width}_{steps_back}"
 

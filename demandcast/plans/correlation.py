@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import autoregression, correlation, pairs, peers
+from demandcast.operators.panel import filter_series
 from demandcast.plans import sql
 from demandcast.plans.inputs import computed_features, sales_panel
 from demandcast.sources.catalog import load
@@ -57,9 +58,9 @@ LAG_CORRELATION_SQL = "UNION ALL".join(
 )
 
 
-def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' partial autocorrelation up to lag 35, to choose the lags worth using."""
-    return autoregression.pacf(sales_panel(spark, data_dir))
+def pacf(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
+    """The partial autocorrelation up to lag 35 of every series, or of one, to choose the lags worth using."""
+    return autoregression.pacf(filter_series(sales_panel(spark, data_dir), series))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,9 @@ FROM inputs LEFT JOIN (FROM cells UNION ALL FROM indicators) USING (feature) GRO
 """
 
 
-def top_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty model inputs that correlate most strongly with units sold."""
-    return correlation.top_correlated_features(*computed_features(spark, data_dir))
+def top_correlated_features(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
+    """The model inputs that correlate most strongly with units sold."""
+    return correlation.top_correlated_features(*computed_features(spark, data_dir), top)
 
 
 TOP_CORRELATED_FEATURES_SQL = f"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.jobs import dashboard as jobs
+from demandcast.jobs.training import TrainingOutputs
 from demandcast.operators import reports, residuals, runs
-from demandcast.operators.panel import money_as_double
+from demandcast.operators.panel import CUTOFF, money_as_double
 from demandcast.plans import sql
 from demandcast.plans.inputs import sales_panel
 from demandcast.sources.catalog import load
@@ -86,9 +87,9 @@ GROUP BY week_start, ROLLUP (name)
 """
 
 
-def top_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve most important model inputs of every run, with display labels and percentages."""
-    return runs.top_feature_report(load(spark, data_dir, "model_runs"), load(spark, data_dir, "feature_labels"))
+def top_feature_report(spark: SparkSession, data_dir: str, *, top: int = 12) -> DataFrame:
+    """The most important model inputs of every run, with display labels and percentages."""
+    return runs.top_feature_report(load(spark, data_dir, "model_runs"), load(spark, data_dir, "feature_labels"), top)
 
 
 TOP_FEATURE_REPORT_SQL = f"""
@@ -103,9 +104,9 @@ FROM ranked LEFT JOIN feature_labels USING (feature)
 """
 
 
-def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of the forecast errors in 30 bins of equal width."""
-    return residuals.residual_histogram(load(spark, data_dir, "forecasts"))
+def residual_histogram(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
+    """The distribution of the forecast errors in bins of equal width."""
+    return residuals.residual_histogram(load(spark, data_dir, "forecasts"), bins)
 
 
 RESIDUAL_HISTOGRAM_SQL = f"""
@@ -175,12 +176,28 @@ FROM ({WEEKLY_SALES_HISTORY_SQL}) GROUP BY is_total, series
 """
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the seven reports as JSON, and give the row count and a control total of each as stored."""
-    folder = output_folder(spark, output_dir, "dashboard")
-    tables = [load(spark, data_dir, name) for name in ("forecasts", "model_runs", "feature_labels")]
-    jobs.publish_reports(spark, jobs.dashboard_reports(sales_panel(spark, data_dir), *tables), folder)
-    return jobs.control_totals(jobs.read_reports(spark, folder))
+def diagnostic_chart_payloads(spark: SparkSession, data_dir: str, *, top: int = 12, bins: int = 30) -> DataFrame:
+    """The JSON documents that draw every run's importance chart and the chart of forecast errors."""
+    importances = top_feature_report(spark, data_dir, top=top)
+    return reports.diagnostic_chart_payloads(importances, residual_histogram(spark, data_dir, bins=bins))
+
+
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, training_path: str | None = None
+) -> DataFrame:
+    """Publish the seven reports as JSON, and give the row count and a control total of each as stored.
+
+    With a ``training_path`` they show that stored run, in place of the data folder's forecasts and runs.
+    """
+    if training_path:
+        trained = TrainingOutputs(spark, training_path)
+        forecasts, model_runs, since = trained.predictions(), trained.as_model_runs(), trained.cutoff()
+    else:
+        forecasts, model_runs, since = load(spark, data_dir, "forecasts"), load(spark, data_dir, "model_runs"), CUTOFF
+    panel, labels = sales_panel(spark, data_dir), load(spark, data_dir, "feature_labels")
+    path = f"{output_folder(spark, output_dir, 'dashboard')}/dashboard"
+    jobs.publish_reports(spark, jobs.dashboard_reports(panel, forecasts, model_runs, labels, since), path)
+    return jobs.control_totals(jobs.read_reports(spark, path))
 
 
 PUBLISH_DASHBOARD_SQL = "\nUNION ALL\n".join(

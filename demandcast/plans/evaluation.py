@@ -48,7 +48,8 @@ FROM stacked
 def publish_prediction_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the raw scores as a CSV of whole-unit predictions beside the actual sales."""
     scores, sales = load(spark, data_dir, "model_scores"), load(spark, data_dir, "daily_sales")
-    return training.publish_prediction_table(scores, sales, output_folder(spark, output_dir, "predictions"))
+    folder = output_folder(spark, output_dir, "predictions")
+    return training.publish_prediction_table(scores, sales, f"{folder}/predictions")
 
 
 PUBLISH_PREDICTION_TABLE_SQL = f"""

@@ -1,9 +1,11 @@
 """Training, validating and running the forecasting models.
 
 A plan that takes a ``features_path`` reads the feature table stored there. Without one it first builds its own
-from the data folder.
+from the data folder. ``cutoff`` is the first day that a model does not learn from.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ from demandcast.models import demand, lead_time, per_series, rollout
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
 from demandcast.operators import autoregression
 from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_features, complete_rows
-from demandcast.operators.panel import temporal_split
+from demandcast.operators.panel import CUTOFF, temporal_split
 from demandcast.operators.partitioning import spread
 from demandcast.plans import sql
 from demandcast.plans.inputs import sales_panel, stored_features
 from demandcast.sources.catalog import load
-from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.outputs import publish_table
 from demandcast.sources.workspace import output_folder
 
 
@@ -28,6 +30,7 @@ def train_and_evaluate(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     features_path: str | None = None,
     boosting: BoostingSettings = PRODUCTION_BOOSTING,
     forest: ForestSettings = PRODUCTION_FOREST,
@@ -35,7 +38,7 @@ def train_and_evaluate(
     """Train both models on a date split, store them with the run's document, and give their predictions."""
     folder = output_folder(spark, output_dir, "training")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
-    return training.train_and_evaluate(features, spec, folder, boosting=boosting, forest=forest).predictions.read()
+    return training.train_and_evaluate(features, spec, f"{folder}/training", cutoff, boosting, forest).predictions()
 
 
 def forecast_end_to_end(
@@ -43,12 +46,13 @@ def forecast_end_to_end(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     boosting: BoostingSettings = PRODUCTION_BOOSTING,
     forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Build features, train and publish the dashboard in one restartable run, and give its overview."""
     folder = output_folder(spark, output_dir, "end-to-end")
-    reports = end_to_end.forecast_end_to_end(spark, data_dir, folder, boosting=boosting, forest=forest)
+    reports = end_to_end.forecast_end_to_end(spark, data_dir, folder, cutoff, boosting, forest)
     split = ("train_start", "train_end", "n_train", "test_start", "test_end", "n_test")
     return reports["overview"].select(*split, "n_series", "total_actual", "total_pred", *METRICS)
 
@@ -58,15 +62,16 @@ def boosted_feature_importance(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     features_path: str | None = None,
     boosting: BoostingSettings = PRODUCTION_BOOSTING,
 ) -> DataFrame:
     """All model inputs, ranked by how much the boosted model relies on them."""
     folder = output_folder(spark, output_dir, "importance")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
-    train, _ = temporal_split(features)
+    train, _ = temporal_split(features, cutoff)
     demand.save_model(spark, demand.fit_demand_model(train, spec, boosting), f"{folder}/model")
-    return demand.feature_importance(spark, f"{folder}/model", boosting)
+    return demand.feature_importance(spark, f"{folder}/model")
 
 
 def score_with_saved_model(
@@ -74,6 +79,7 @@ def score_with_saved_model(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     features_path: str | None = None,
     model_path: str | None = None,
     forest: ForestSettings = PRODUCTION_FOREST,
@@ -85,7 +91,7 @@ def score_with_saved_model(
     """
     folder = output_folder(spark, output_dir, "saved-model")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
-    train, scored = temporal_split(complete_rows(features, spec))
+    train, scored = temporal_split(complete_rows(features, spec), cutoff)
     if model_path is None:
         model_path, fitted = f"{folder}/model", demand.fit_demand_model(train, spec, forest)
         demand.save_model(spark, fitted, model_path)
@@ -99,14 +105,15 @@ def walk_forward_backtest(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     features_path: str | None = None,
     forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Refit the forest at the start of each held-out month, and forecast that month one day ahead."""
     folder = output_folder(spark, output_dir, "backtest")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
-    predictions, _ = backtest.walk_forward_backtest(features, spec, folder, settings=forest)
-    return predictions.read()
+    predictions, _ = backtest.walk_forward_backtest(features, spec, folder, cutoff, forest)
+    return predictions
 
 
 def incremental_monthly_retraining(
@@ -114,13 +121,14 @@ def incremental_monthly_retraining(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    cutoff: datetime.date = CUTOFF,
     features_path: str | None = None,
     forest: ForestSettings = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Update the forest in service for each month that has ended, and give the record of all its runs."""
     folder = output_folder(spark, output_dir, "retraining")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
-    return retraining.retrain_monthly(features, spec, folder, settings=forest).read()
+    return retraining.retrain_monthly(features, spec, folder, cutoff, forest).read()
 
 
 def quarter_ahead_forecast(
@@ -134,22 +142,25 @@ def quarter_ahead_forecast(
 ) -> DataFrame:
     """Roll the forest 90 days past the end of the history, on features rebuilt from its own forecasts.
 
-    Without a ``model_path`` the forest is first fitted on the whole history.
+    Without a ``model_path`` the forest is first fitted on the whole history. A series that is too short for it, or
+    discontinued, is marked so in ``status``.
     """
     folder = output_folder(spark, output_dir, "quarter-ahead")
     features, spec = _feature_table(spark, data_dir, folder, features_path)
     if model_path is None:
         model_path = f"{folder}/model"
         demand.save_model(spark, demand.fit_demand_model(features, spec, forest), model_path)
-    forecasts = rollout.roll_forward(features, spec, model_path)
-    return StoredTable(spark, f"{folder}/forecasts", forecasts.schema).replace(forecasts)
+    forecasts = rollout.roll_forward(features, demand.load_model(spark, model_path, spec))
+    return publish_table(forecasts, f"{folder}/forecasts")
 
 
-def multi_horizon_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_horizon_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: datetime.date = lead_time.ORIGIN
+) -> DataFrame:
     """Store forecasts 7 to 30 days ahead for every active series: the lead time that replenishment needs."""
-    folder = output_folder(spark, output_dir, "lead-time")
-    forecasts = lead_time.multi_horizon_forecast(sales_panel(spark, data_dir), load(spark, data_dir, "series_params"))
-    return StoredTable(spark, f"{folder}/forecasts", forecasts.schema).replace(forecasts)
+    panel, series_params = sales_panel(spark, data_dir), load(spark, data_dir, "series_params")
+    forecasts = lead_time.multi_horizon_forecast(panel, series_params, origin)
+    return publish_table(forecasts, f"{output_folder(spark, output_dir, 'lead-time')}/forecasts")
 
 
 def per_series_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.jobs.features import read_features, with_departments, write_features
+from demandcast.jobs.sales import read_sales_panel
 from demandcast.operators.features import FeatureSpec, build_features, with_department
 from demandcast.operators.panel import drop_resends
 from demandcast.operators.partitioning import spread
 from demandcast.sources.catalog import load
 
 
-def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales with each resent row once."""
-    return drop_resends(load(spark, data_dir, "daily_sales"))
+def sales_panel(spark: SparkSession, data_dir: str, sales_path: str | None = None) -> DataFrame:
+    """The daily sales with each resent row once: those of the data folder, or those stored at ``sales_path``."""
+    return read_sales_panel(spark, sales_path) if sales_path else drop_resends(load(spark, data_dir, "daily_sales"))
 
 
 def computed_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpec]:
@@ -22,9 +23,9 @@ def computed_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fe
 
 
 def stored_features(
-    spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet", sales_path: str | None = None
 ) -> tuple[DataFrame, FeatureSpec]:
     """The same, written to ``features`` in the output folder and read back."""
     path = f"{output_dir}/features"
-    write_features(sales_panel(spark, data_dir), load(spark, data_dir, "series_params"), path, fmt)
+    write_features(sales_panel(spark, data_dir, sales_path), load(spark, data_dir, "series_params"), path, fmt)
     return read_features(spark, path)

@@ -92,7 +92,7 @@ def roll_up_order_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the order feed as daily sales per series, ready for the feature job."""
     folder = output_folder(spark, output_dir, "order-days")
     daily, _ = jobs.roll_up_order_lines(load(spark, data_dir, "order_lines"), folder)
-    return panel.money_as_double(daily.read())
+    return panel.money_as_double(daily)
 
 
 ROLL_UP_ORDER_LINES_SQL = f"""
@@ -136,8 +136,9 @@ SELECT 'direct' AS channel, * FROM ({ROLL_UP_ORDER_LINES_SQL})
 
 def export_sorted_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the sales as CSV in date and series order, and number the rows as they read back."""
-    export = jobs.export_sorted_sales(sales_panel(spark, data_dir), output_folder(spark, output_dir, "export"))
-    return panel.money_as_double(jobs.read_export(export))
+    path = f"{output_folder(spark, output_dir, 'export')}/export"
+    jobs.export_sorted_sales(sales_panel(spark, data_dir), path)
+    return panel.money_as_double(jobs.read_export(spark, path))
 
 
 EXPORT_SORTED_SALES_SQL = f"""

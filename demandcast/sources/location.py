@@ -1,4 +1,4 @@
-"""Paths on any file system that Spark can reach. Only listings and small marker files go through here."""
+"""Paths on any file system that Spark can reach. Only listings, renames and small files go through here."""
 
 from collections.abc import Iterator
 from contextlib import closing
@@ -17,6 +17,15 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._resolve()[1].getName()
+
+    @property
+    def parent(self) -> "Location":
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).getParent().toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -42,6 +51,18 @@ class Location:
         with closing(file_system.create(path, False)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. An existing target is an error and is left as it is."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def size(self) -> int:
+        """The bytes of all files at or under this location."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when files at or under this location are added, removed or replaced."""
         file_system, path = self._resolve()
@@ -50,5 +71,5 @@ class Location:
         return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -33,6 +33,7 @@ ORDER_LINES = record(
     buyer_note=STRING,
 )
 ORDER_DAYS = record(SALES, n_lines=LONG)
+STOCK_LEVELS = record(ds=DATE, series=STRING, on_hand=LONG, on_order=LONG)
 
 FORECASTS = record(ds=DATE, series=STRING, actual=LONG, pred_gb=LONG, pred_rf=LONG)
 PREDICTIONS = record(FORECASTS, pred_ensemble=LONG)
@@ -74,6 +75,7 @@ INPUT_TABLES = {
     "sales_revisions": SALES_REVISIONS,
     "sales_file_lines": SALES_FILE_LINES,
     "order_lines": ORDER_LINES,
+    "stock_levels": STOCK_LEVELS,
     "forecasts": FORECASTS,
     "model_scores": MODEL_SCORES,
     "model_runs": MODEL_RUNS,

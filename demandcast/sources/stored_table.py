@@ -1,113 +1,147 @@
-"""Output tables that can be replaced, extended and upserted without a table format on the classpath."""
+"""Tables that are extended and upserted, for want of a table format on the classpath."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.sources import versions
-from demandcast.sources.files import conform, read_options, write_table
+from demandcast.sources.files import conform
 from demandcast.sources.location import Location
-from demandcast.sources.versions import Version
 
-_FULL, _INSERT, _UPSERT = "full", "insert", "upsert"
+_MONTH = "_month"
+
+
+class _Layer(NamedTuple):
+    """A Parquet folder with rows of one month. If it ``overrides``, they replace earlier rows with their keys."""
+
+    folder: str
+    size: int
+    overrides: bool
+
+
+_Layers = Mapping[str, list[_Layer]]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The newest full copy of a table plus the changes written since.
+    """Parquet folders, and a manifest of those in use. A change writes only the changed rows.
 
-    A change costs what the changed rows cost, however large the table is. Reading merges the upserts by
-    ``keys``, which must not be null; after ``max_upserts`` of them a new full copy is written.
+    ``keys`` must not be null. With ``by_month``, the name of a date that is fixed for a key, each month is stored
+    apart, and a change neither reads nor rewrites the others. A month's folders are merged when there are
+    ``max_folders`` of them.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    keys: Sequence[str] = ()
-    fmt: str = "parquet"
-    max_rows_per_file: int | None = None
-    max_upserts: int = 64
+    keys: Sequence[str]
+    by_month: str | None = None
+    max_folders: int = 16
 
-    def exists(self) -> bool:
-        """Whether anything has been completely written."""
-        return bool(self._live())
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
+        """The table at ``path`` as its writer declared it, if there is one."""
+        entry = versions.newest(Location(spark, path))
+        return entry and cls(spark, path, T.StructType.fromJson(entry["schema"]), entry["keys"], entry["by_month"])
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the DataFrame. Empty before the first write."""
-        live = self._live()
-        upserts = [version for version in live if version.kind == _UPSERT]
-        rows = self._scan([version for version in live if version.kind != _UPSERT])
-        if not upserts:
-            return rows
-        untouched = rows.join(self._scan(upserts), list(self.keys), "left_anti")
-        return self._newest_per_key(upserts).unionByName(untouched)
+    def exists(self) -> bool:
+        """Whether any row has been completely written."""
+        return bool(versions.count(self._root))
 
-    def properties(self) -> dict:
-        """What the writer of the current full copy recorded with it."""
+    def read(self, months_of: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or those in the months of some other rows. Later writes do not change the DataFrame."""
         live = self._live()
-        if not live:
-            raise FileNotFoundError(f"no completely written table at {self.path}")
-        return live[-1].properties()
-
-    def replace(self, rows: DataFrame, **properties) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(_FULL, rows, properties)
+        if live and self.by_month and months_of is not None:
+            wanted = {month for (month,) in months_of.select(self._month()).distinct().collect()}
+            live = {month: layers for month, layers in live.items() if month in wanted}
+        return self._merged(live)
 
     def insert_missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Append those of the rows (one per key) whose key is new, and return them as read back.
 
-        ``among`` is a condition on the keys that all of the rows meet. It lets the lookup skip other files.
+        ``among`` is a condition on the keys that all of the rows meet; the keys are then looked up by it, and not
+        in the rows' months.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        return self._write(_INSERT, rows.join(stored, list(self.keys), "left_anti"), {})
+        stored = self.read(months_of=rows) if among is None else self.read().where(among)
+        return self._add(rows.join(stored, list(self.keys), "left_anti"), overrides=False)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add the rows (one per key) in place of any with the same key, and return them as read back."""
-        if not self.keys:
-            raise ValueError(f"the table at {self.path} has no keys to upsert by")
-        written = self._write(_UPSERT, rows, {})
-        if sum(version.kind == _UPSERT for version in self._live()) >= self.max_upserts:
-            self.compact()
-        return written
+        return self._add(rows, overrides=True)
 
     def compact(self) -> None:
-        """Fold all changes into a new full copy, so that reading is a plain scan again."""
-        self.replace(self.read(), **self.properties())
+        """Merge each month into one folder, so that reading is a plain scan of ``folders()``."""
+        self._merge({month: layers for month, layers in self._live().items() if len(layers) > 1})
 
     def folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. Any older one may be expired."""
-        return [version.folder.path for version in reversed(self._live())]
-
-    def _live(self) -> list[Version]:
-        live = []
-        for version in versions.committed(Location(self.spark, self.path)):
-            live.append(version)
-            if version.kind == _FULL:
-                break
-        return live
-
-    def _write(self, kind: str, rows: DataFrame, properties: dict) -> DataFrame:
-        typed = conform(rows, self.schema, f"the rows for {self.path}")
-
-        def write(folder: str) -> None:
-            write_table(typed, folder, self.fmt, self.max_rows_per_file)
-
-        return self._scan([versions.commit(Location(self.spark, self.path), kind, write, properties)])
-
-    def _scan(self, parts: list[Version]) -> DataFrame:
-        if not parts:
+        """The folders that make up the table, oldest first."""
+        return sorted((self._root / layer.folder).path for layers in self._live().values() for layer in layers)
+
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _month(self) -> Column:
+        return F.trunc(self.by_month, "month").cast("string") if self.by_month else F.lit("all")
+
+    def _live(self) -> dict[str, list[_Layer]]:
+        entry = versions.newest(self._root) or {"months": {}}
+        return {month: [_Layer(*layer) for layer in layers] for month, layers in entry["months"].items()}
+
+    def _add(self, rows: DataFrame, overrides: bool) -> DataFrame:
+        live, written = self._live(), self._write(rows)
+        for month, layer in written.items():
+            live[month] = [*live[month], layer._replace(overrides=overrides)] if month in live else [layer]
+        if written:
+            self._commit(live)
+        self._merge({month: _worth_merging(live[month]) for month in written if len(live[month]) >= self.max_folders})
+        return self._scan(list(written.values()))
+
+    def _merge(self, newest: _Layers) -> None:
+        """Put one folder in the place of the newest few of some months."""
+        if not newest:
+            return
+        live = self._live()
+        for month, layer in self._write(self._merged(newest)).items():
+            older = live[month][: -len(newest[month])]
+            overrides = bool(older) and any(merged.overrides for merged in newest[month])
+            live[month] = [*older, layer._replace(overrides=overrides)]
+        self._commit(live)
+
+    def _write(self, rows: DataFrame) -> dict[str, _Layer]:
+        name = versions.new_folder_name(self._root)
+        typed = conform(rows, self.schema, f"the rows for {self.path}").withColumn(_MONTH, self._month())
+        typed.write.partitionBy(_MONTH).parquet((self._root / name).path)
+        folders = [f"{name}/{child}" for child in (self._root / name).children() if child.startswith(_MONTH)]
+        return {folder.partition("=")[2]: _Layer(folder, (self._root / folder).size(), False) for folder in folders}
+
+    def _commit(self, live: _Layers) -> None:
+        declared = {"schema": self.schema.jsonValue(), "keys": list(self.keys), "by_month": self.by_month}
+        versions.commit(self._root, {**declared, "months": live})
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.fmt).options(**read_options(self.fmt)).schema(self.schema)
-        return reader.load([version.folder.path for version in parts])
+        return self.spark.read.schema(self.schema).parquet(*[(self._root / layer.folder).path for layer in layers])
 
-    def _newest_per_key(self, upserts: list[Version]) -> DataFrame:
-        changes = self._scan(upserts)
-        if len(upserts) == 1:
-            return changes
+    def _merged(self, by_month: _Layers) -> DataFrame:
+        layers = [layer for of_month in by_month.values() for layer in of_month]
+        rows = self._scan([layer for layer in layers if not layer.overrides])
+        if not any(layer.overrides for layer in layers):
+            return rows
+        changes = self._scan([layer for layer in layers if layer.overrides])
         # Folder numbers have a fixed width, so a later write has the greater path.
-        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
-        return changes.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_metadata.file_path").alias("_row"))
+        return newest.select("_row.*").unionByName(rows.join(changes, list(self.keys), "left_anti"))
+
+
+def _worth_merging(layers: list[_Layer]) -> list[_Layer]:
+    """The newest layers, without old ones that outweigh all later ones: small changes never rewrite a large folder."""
+    while len(layers) > 2 and layers[0].size > sum(layer.size for layer in layers[1:]):
+        layers = layers[1:]
+    return layers

@@ -1,57 +1,42 @@
-"""All-or-nothing writes on a plain file system.
+"""All-or-nothing changes on a plain file system.
 
-Every write goes to a new numbered folder, which counts only once an empty marker file appears in it. A job
-that stops half way leaves a folder that nobody reads, and the previous output stays in force. Nothing is
-ever overwritten or deleted. One job at a time may write to a location.
+A change writes its files to a folder of its own, which counts only once a numbered entry in ``_log`` names it. A
+job that stops half way leaves a folder that nobody reads, and the previous entry stays in force. One job at a
+time may write to a location.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import uuid
+from bisect import bisect_left
 
 from demandcast.sources.location import Location
 
-_FOLDER_NAME = re.compile(r"([0-9]{8})-([a-z]+)")
-_MARKER = "_COMMITTED"
-_PROPERTIES = "_properties.json"
 
+def count(root: Location) -> int:
+    """How many changes have been committed. Entries are numbered without gaps, so a few probes replace a listing."""
+    beyond = 1
+    while _entry(root, beyond).exists():
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not _entry(root, n).exists()) - 1
 
-class Version(NamedTuple):
-    """One numbered folder; ``kind`` is the writer's word for what it holds."""
 
-    number: int
-    kind: str
-    folder: Location
+def newest(root: Location) -> dict | None:
+    """The last entry, if there is one."""
+    number = count(root)
+    return json.loads(_entry(root, number).read_text()) if number else None
 
-    def properties(self) -> dict:
-        """The facts that were committed together with the files."""
-        return json.loads((self.folder / _PROPERTIES).read_text())
 
+def new_folder_name(root: Location) -> str:
+    """A name for the files of the next change. It sorts after those of all committed ones."""
+    return f"{count(root) + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-def commit(root: Location, kind: str, write: Callable[[str], None] | None, properties: dict) -> Version:
-    """Let ``write`` fill the next folder under ``root``, then make that folder count."""
-    number = 1 + max((version.number for version in _started(root)), default=0)
-    version = Version(number, kind, root / f"{number:08d}-{kind}")
-    if write is not None:
-        write(version.folder.path)
-    (version.folder / _PROPERTIES).create(json.dumps(properties, ensure_ascii=False))
-    (version.folder / _MARKER).create()
-    return version
 
+def commit(root: Location, entry: dict) -> None:
+    """Make ``entry`` the newest."""
+    draft = root / "_log" / f"_draft-{uuid.uuid4().hex}"
+    draft.create(json.dumps(entry, ensure_ascii=False))
+    draft.move_to(_entry(root, count(root) + 1))
 
-def committed(root: Location) -> Iterator[Version]:
-    """The completely written versions, newest first."""
-    return (version for version in reversed(_started(root)) if (version.folder / _MARKER).exists())
 
-
-def newest(root: Location) -> Version:
-    """The last completely written version. Raises ``FileNotFoundError`` if there is none."""
-    for version in committed(root):
-        return version
-    raise FileNotFoundError(f"nothing has been completely written to {root.path}")
-
-
-def _started(root: Location) -> list[Version]:
-    names = filter(None, map(_FOLDER_NAME.fullmatch, sorted(root.children())))
-    return [Version(int(name[1]), name[2], root / name[0]) for name in names]
+def _entry(root: Location, number: int) -> Location:
+    return root / "_log" / f"{number:08d}.json"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.alerts import BASELINE_DAYS, demand_alerts
-from demandcast.operators.panel import SERIES_DAY, with_units, within_bounds_of
+from demandcast.operators.panel import SERIES_DAY, with_units
 from demandcast.sources.schemas import DATE, DOUBLE, LONG, STRING, record
 from demandcast.streaming.runtime import Reader, StreamJob
 
@@ -32,7 +32,8 @@ def raise_demand_alerts(job: StreamJob, sales: DataFrame, threshold: float = 3)
         days = changed.select("series", "block", F.inline("days"))
         found = demand_alerts(days, threshold, keys=["series", "block"]).persist()
         try:
-            alerts.insert_missing(found, among=within_bounds_of(found))
+            if found.count():
+                alerts.insert_missing(found)
         finally:
             found.unpersist()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from demandcast.sources.files import format_of, read_options, read_raw, require_columns
+from demandcast.sources.files import delivery_options, format_of, read_raw, require_columns
 from demandcast.sources.location import Location
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import is_local
@@ -97,15 +97,16 @@ class StreamJob:
         location, fmt = Location(self.spark, path), format_of(path)
         if any(not name.startswith(("_", ".")) for name in location.children()):
             require_columns(read_raw(self.spark, path), schema.names, path)
-        reader = self.spark.readStream.format(fmt).options(**read_options(fmt)).schema(schema)
+        reader = self.spark.readStream.format(fmt).options(**delivery_options(self.spark, fmt)).schema(schema)
         if self.pace.max_files:
             reader = reader.option("maxFilesPerTrigger", self.pace.max_files)
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         return reader.load(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
 
     def table(self, name: str, schema: T.StructType, keys: Sequence[str]) -> StoredTable:
-        """The stored table of that name in the output folder."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        """The stored table of that name in the output folder. If a key is a date, the table is kept by its month."""
+        by_month = next((key for key in keys if schema[key].dataType == T.DateType()), None)
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, keys, by_month)
 
     def on_changes(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Hand the new and changed rows of each micro-batch to ``handle``, which must be safe to repeat."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import all_present
-from demandcast.jobs.sales import revisable_sales
+from demandcast.jobs.sales import merge_revisions, revisable_sales
 from demandcast.operators import orders, revisions
-from demandcast.operators.panel import SERIES_DAY, within_bounds_of
+from demandcast.operators.panel import SERIES_DAY
 from demandcast.sources import sales_lines
 from demandcast.sources.schemas import SALES
 from demandcast.streaming.runtime import Reader, StreamJob, first_arrivals
@@ -52,8 +52,7 @@ def apply_revisions(job: StreamJob, delivered: DataFrame, panel: DataFrame) -> R
     in_force = job.table("revisions", winners.schema, SERIES_DAY)
 
     def merge(changed: DataFrame) -> None:
-        latest = in_force.upsert(changed)
-        sales.upsert(revisions.revised_days(sales.read().where(within_bounds_of(latest)), latest))
+        merge_revisions(sales, in_force.upsert(changed))
 
     def revised_days() -> DataFrame:
         counts = in_force.read().select(*SERIES_DAY, "n_revisions")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from demandcast.sources import schemas
+from demandcast.sources import schemas, versions
 from demandcast.sources.files import local_table
+from demandcast.sources.location import Location
 
 START = datetime.date(2022, 1, 1)
 
@@ -87,6 +88,11 @@ def sql_of(plan: Callable) -> str | None:
     return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)
 
 
+def commits(spark: SparkSession, path: Path) -> int:
+    """How often a stored table or model has been changed."""
+    return versions.count(Location(spark, str(path)))
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

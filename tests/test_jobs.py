@@ -3,6 +3,7 @@
 import csv
 import datetime
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,27 @@ from demandcast import cli
 from demandcast.jobs import dashboard, features, sales
 from demandcast.operators.panel import money_as_double
 from demandcast.plans import dashboard as dashboard_plans
+from demandcast.plans import evaluation, sql, stock
 from demandcast.plans import features as feature_plans
 from demandcast.plans import sales as sales_plans
 from demandcast.plans.inputs import sales_panel
 from demandcast.sources import schemas
 from demandcast.sources.catalog import load
-from demandcast.sources.files import write_table
-from tests.helpers import assert_same_rows, column, day, frame, run_sql, sales_frame, tuples
+from demandcast.sources.files import read_options, write_table
+from demandcast.sources.stored_table import StoredTable
+from tests import awkward_shop
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    day,
+    frame,
+    physical_plan,
+    run_sql,
+    sales_frame,
+    sales_rows,
+    sql_of,
+    tuples,
+)
 
 RECEIVED_AT = datetime.datetime(2024, 4, 1)
 
@@ -42,22 +57,85 @@ def test_loading_files_again_adds_nothing(spark, awkward_dir, tmp_path):
 def test_every_order_line_is_counted_or_quarantined(spark, awkward_dir, tmp_path):
     lines = load(spark, awkward_dir, "order_lines")
     daily, rejected = sales.roll_up_order_lines(lines, str(tmp_path))
-    assert sum(column(daily.read(), "n_lines")) + rejected.read().count() == lines.distinct().count()
-    assert all(row[row.reject_reason] is None for row in rejected.read().collect())
+    assert sum(column(daily, "n_lines")) + rejected.count() == lines.distinct().count()
+    assert all(row[row.reject_reason] is None for row in rejected.collect())
 
 
 def test_revisions_merge_in_any_order_and_only_once(spark, awkward_dir, deliveries, tmp_path):
+    folders = []
     for delivery in [*deliveries, deliveries[0]]:
         table = sales.upsert_daily_sales(sales_panel(spark, awkward_dir), delivery, str(tmp_path))
+        folders.append(table.folders())
     merged = money_as_double(table.read().select(*schemas.SALES.names, "revision_id", "outcome"))
     assert_same_rows(merged, run_sql(sales_plans.UPSERT_DAILY_SALES_SQL, awkward_dir))
-    assert spark.read.parquet(table.folders()[-1]).isEmpty()
+    assert folders[0] != folders[1] == folders[2]
     assert_same_rows(
         sales.revision_quarantine(spark, str(tmp_path)).read(),
         run_sql("SELECT DISTINCT * FROM sales_revisions WHERE ds IS NULL OR series IS NULL", awkward_dir),
     )
 
 
+def test_a_revision_reads_and_rewrites_only_its_month(spark, tmp_path):
+    table = replace(sales.revisable_sales(sales_frame(spark, {"a": [1] * 90}), str(tmp_path)), max_folders=2)
+    january, february, march = table.folders()
+    for month in (january, march):
+        for part in Path(month).glob("*.parquet"):
+            part.write_text("corrupted on purpose, so that reading it fails")
+    sales.merge_revisions(table, frame(spark, schemas.SALES_REVISIONS, [(1, RECEIVED_AT, day(31), "a", 9, None, None)]))
+    assert table.folders()[:2] == [january, march] and february not in table.folders()
+    assert column(spark.read.parquet(*table.folders()[2:]), "units") == [9] + [1] * 27
+
+
+@pytest.mark.parametrize(
+    ("plan", "output", "fmt"),
+    [
+        (sales_plans.roll_up_order_lines, "daily", "parquet"),
+        (feature_plans.build_features, "features", "parquet"),
+        (evaluation.publish_prediction_table, "predictions", "csv"),
+        (dashboard_plans.publish_dashboard, "dashboard/series_scorecard", "json"),
+        (stock.replenishment_orders, "orders", "parquet"),
+    ],
+)
+def test_after_two_runs_a_plain_reader_finds_one_copy(spark, awkward_dir, tmp_path, plan, output, fmt):
+    def run_and_read():
+        plan(spark, awkward_dir, str(tmp_path))
+        return spark.read.load(str(tmp_path / output), fmt, recursiveFileLookup=True, **read_options(fmt)).toArrow()
+
+    first = run_and_read()
+    assert len(first)
+    assert_same_rows(run_and_read(), first)
+
+
+@pytest.mark.parametrize(
+    ("plan", "output"), [(sales_plans.roll_up_order_lines, "daily"), (sales_plans.upsert_daily_sales, "sales")]
+)
+def test_features_are_built_from_what_a_sales_job_stored(spark, awkward_dir, tmp_path, plan, output):
+    plan(spark, awkward_dir, str(tmp_path))
+    built = feature_plans.build_features(spark, awkward_dir, str(tmp_path), sales_path=str(tmp_path / output))
+    assert_same_rows(built, run_sql(sql.features(f"({sql_of(plan)})"), awkward_dir))
+
+
+def test_a_revision_beats_the_last_file_and_that_beats_the_reported_day(spark, tmp_path):
+    lines = [("b.csv", 2, 2, 20), ("b.csv", 3, 2, 21), ("a.csv", 9, 2, 22), ("b.csv", 4, 3, 30), ("b.csv", 5, 1, "?")]
+    data_dir = awkward_shop.write(tmp_path / "data", {
+        "daily_sales": sales_rows({"a": [1, 2, 3]}),
+        "sales_file_lines": [(name, number, f"2022-01-0{dom},a,{units},,") for name, number, dom, units in lines],
+        "sales_revisions": [(1, RECEIVED_AT, day(2), "a", None, None, None), (2, RECEIVED_AT, None, "a", 1, 1.0, 1)],
+        "order_lines": [(n, 1, RECEIVED_AT, RECEIVED_AT, 1, "a", units, 2, None) for n, units in enumerate([5, None])],
+    })
+    built = feature_plans.sales_feeds_to_features(spark, data_dir, str(tmp_path))
+    assert tuples(built.orderBy("ds").select("channel", "source_table", "units", "lag_1d")) == [
+        ("reported", "daily_sales", 1, None),
+        ("reported", "sales_file_lines", 21, 1),
+        ("reported", "sales_revisions", None, 21),
+        ("direct", "order_lines", 5, None),
+    ]
+    for quarantine in ("reported/files/quarantine", "reported/revisions/quarantine"):
+        assert StoredTable.find(spark, str(tmp_path / quarantine)).read().count() == 1
+    assert spark.read.parquet(str(tmp_path / "direct/quarantine")).count() == 1
+    assert column(sales.read_sales_panel(spark, str(tmp_path / "reported/files/sales")), "units") == [21, 30]
+
+
 def test_features_refresh_in_any_order_and_only_once(spark, awkward_dir, deliveries, tmp_path):
     series_params, path = load(spark, awkward_dir, "series_params"), str(tmp_path)
     features.write_features(sales_panel(spark, awkward_dir), series_params, path)
@@ -102,13 +180,15 @@ def test_feature_files_are_in_series_and_date_order(spark, awkward_dir, tmp_path
 
 def test_any_csv_reader_meets_the_export_in_order(spark, awkward_dir, tmp_path, as_at_scale):
     panel = sales_panel(spark, awkward_dir)
-    export = sales.export_sorted_sales(panel, str(tmp_path), rows_per_file=250)
+    for _ in range(2):
+        sales.export_sorted_sales(panel, str(tmp_path / "export"), rows_per_file=250)
     keys = []
-    for part in sorted(Path(export.folders()[0]).glob("*.csv")):
+    for part in sorted((tmp_path / "export").rglob("*.csv")):
         with part.open(encoding="utf-8", newline="") as lines:
             keys += [(row["ds"], row["series"]) for row in csv.DictReader(lines)]
     assert keys == sorted((str(ds), series) for ds, series in tuples(panel.select("ds", "series")))
-    numbered = money_as_double(sales.read_export(export))
+    numbered = money_as_double(sales.read_export(spark, str(tmp_path / "export")))
+    assert "Window" not in physical_plan(numbered)
     assert_same_rows(numbered, run_sql(sales_plans.EXPORT_SORTED_SALES_SQL, awkward_dir))
 
 
@@ -116,8 +196,8 @@ def test_a_failed_publication_leaves_all_previous_reports(spark, awkward_dir, tm
     dashboard_plans.publish_dashboard(spark, awkward_dir, str(tmp_path))
     failing = {"overview": spark.range(1), "series_scorecard": spark.range(1).where(F.raise_error("lost").isNull())}
     with pytest.raises(Exception, match="lost"):
-        dashboard.publish_reports(spark, failing, str(tmp_path))
-    published = dashboard.read_reports(spark, str(tmp_path))
+        dashboard.publish_reports(spark, failing, str(tmp_path / "dashboard"))
+    published = dashboard.read_reports(spark, str(tmp_path / "dashboard"))
     assert set(published) >= set(dashboard.CONTROL_COLUMNS)
     for name, rows in published.items():
         assert_same_rows(rows, run_sql(getattr(dashboard_plans, f"{name.upper()}_SQL"), awkward_dir))
@@ -138,6 +218,22 @@ def test_the_command_line_saves_a_result(spark, awkward_dir, tmp_path):
     assert [json.loads(line)["units"] for line in lines] == [5]
 
 
+@pytest.mark.parametrize(
+    ("command", "summary", "expected"),
+    [
+        (["residual_histogram", "--bins", "40"], "count(*)", 40),
+        (["top_feature_report", "--top", "15"], "max(rank)", 15),
+        (["top_correlated_features", "--top", "3"], "count(*)", 3),
+        (["pacf", "--series", "returns"], "collect_set(series)", ["returns"]),
+        (["split_summary", "--cutoff", "2023-12-01"], "string(max(first_ds))", "2023-12-01"),
+        (["multi_horizon_forecast", "--origin", "2023-11-30", "--output", "{}"], "string(min(ds))", "2023-12-07"),
+    ],
+)
+def test_the_command_line_passes_options_on(spark, awkward_dir, tmp_path, command, summary, expected):
+    cli.main([*(word.format(tmp_path) for word in command), "--data", awkward_dir, "--save", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).selectExpr(summary).first()[0] == expected
+
+
 def test_the_command_line_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -4,6 +4,7 @@ import datetime
 import json
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -15,15 +16,21 @@ from demandcast.jobs import backtest, dashboard, retraining, training
 from demandcast.jobs.features import read_features
 from demandcast.models import demand, lead_time, per_series, rollout
 from demandcast.models.trees import BoostingSettings, ForestSettings, fit_gbt
-from demandcast.operators.features import build_features, complete_rows, with_department
+from demandcast.operators.features import (
+    build_features,
+    complete_rows,
+    features_of_tails,
+    next_day_features,
+    with_department,
+)
 from demandcast.operators.panel import CUTOFF, temporal_split
 from demandcast.plans import forecasting, products
-from demandcast.plans.inputs import sales_panel, stored_features
+from demandcast.plans.inputs import computed_features, sales_panel, stored_features
 from demandcast.sources import schemas
 from demandcast.sources.catalog import load
 from demandcast.sources.files import SchemaError
 from tests import awkward_shop
-from tests.helpers import assert_same_rows, column, day, frame, sales_rows, tuples
+from tests.helpers import assert_same_rows, column, commits, day, frame, sales_frame, sales_rows, tuples
 
 SMALL_FOREST = ForestSettings(trees=8, depth=6, trees_per_grove=3)
 SMALL_BOOSTING = BoostingSettings(trees=4, learning_rate=0.3, depth=4)
@@ -87,7 +94,7 @@ def test_importance_is_the_share_of_the_error_that_was_removed(spark, table, tmp
     before, by_weekend, after = demand.predict(model, rows).agg(
         F.var_pop("units"), F.var_pop(100 * F.col("is_weekend")), metrics.rmse("units", "pred") ** 2
     ).first()
-    ranked = tuples(demand.feature_importance(spark, str(tmp_path), settings).orderBy("rank"))
+    ranked = tuples(demand.feature_importance(spark, str(tmp_path)).orderBy("rank"))
     assert [share for _, share, _ in ranked[:2]] == pytest.approx(
         [by_weekend / (before - after), 1 - by_weekend / (before - after)]
     )
@@ -117,6 +124,18 @@ def test_fitting_does_not_depend_on_the_layout_of_the_rows(spark, table, saved_f
     assert_same_rows(demand.predict(refitted, features), demand.predict(original, features))
 
 
+@pytest.mark.parametrize("settings", [SMALL_FOREST, SMALL_BOOSTING])
+def test_fitting_does_not_depend_on_the_size_of_the_cluster(spark, table, tmp_path, monkeypatch, settings):
+    settings, predictions = replace(settings, rows_per_task=200), []
+    for slots in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        model = demand.fit_demand_model(*table, settings)
+        predictions.append(demand.predict(model, table[0]).select("series", "ds", "pred"))
+    assert_same_rows(*predictions)
+    demand.save_model(spark, model, str(tmp_path))
+    assert demand.load_model(spark, str(tmp_path)).settings == settings
+
+
 def test_scoring_refuses_rows_that_do_not_fit_the_model(spark, table, saved_forest):
     features, model = table[0], demand.load_model(spark, saved_forest)
     with pytest.raises(SchemaError, match="lag_7d"):
@@ -156,8 +175,8 @@ def test_the_whole_run_resumes_after_a_failure(spark, shop, table, tmp_path, mon
         patched.setattr(dashboard, "write_table", fail)
         run()
     overview = run().first()
-    for stored in ("features", "training/model_gb", "training/model_rf", "training/predictions", "training/run"):
-        assert len(list((tmp_path / stored).iterdir())) == 1
+    assert not (tmp_path / "_replaced").exists()
+    assert [commits(spark, tmp_path / "progress" / stage) for stage in ("features", "training")] == [2, 2]
 
     outputs = training.TrainingOutputs(spark, str(tmp_path / "training"))
     _, test = temporal_split(complete_rows(*read_features(spark, str(tmp_path / "features"))))
@@ -179,16 +198,31 @@ def test_all_three_predictions_beat_the_rolling_mean(spark, shop, table):
         assert error(predictions, f"pred_{model}") < 0.3 * baseline_error(table)
 
 
+def test_a_run_is_stored_as_one_unit_for_the_dashboard_to_read(spark, shop, tmp_path, monkeypatch):
+    february, run = datetime.date(2024, 2, 1), tmp_path / "training"
+    forecasting.train_and_evaluate(spark, shop, str(tmp_path), cutoff=february, **SMALL_MODELS)
+    files = set(run.rglob("*"))
+    monkeypatch.setattr(training, "write_run_metadata", Mock(side_effect=OSError("storage is away")))
+    with pytest.raises(OSError, match="storage is away"):
+        forecasting.train_and_evaluate(spark, shop, str(tmp_path), **SMALL_MODELS)
+    assert set(run.rglob("*")) == files
+
+    cli.main(["publish_dashboard", "--data", shop, "--training", str(run), "--output", str(tmp_path)])
+    overview = spark.read.json(str(tmp_path / "dashboard" / "overview")).first()
+    assert (overview.test_start, overview.n_test) == (february.isoformat(), 87)
+    assert overview.total_pred == sum(column(spark.read.parquet(str(run / "predictions")), "pred_rf"))
+
+
 def test_no_month_influences_its_own_fold(table, tmp_path):
     features, spec = table
     february = datetime.date(2024, 2, 1)
     predictions, by_fold = backtest.walk_forward_backtest(features, spec, str(tmp_path / "a"), settings=SMALL_FOREST)
-    assert_same_rows(by_fold.read().select("fold_start", "n_train", "n_test"), [(CUTOFF, 537, 93), (february, 630, 87)])
-    assert max(column(by_fold.read(), "mae", "fold_start")) < 0.2 * baseline_error(table)
+    assert_same_rows(by_fold.select("fold_start", "n_train", "n_test"), [(CUTOFF, 537, 93), (february, 630, 87)])
+    assert max(column(by_fold, "mae", "fold_start")) < 0.2 * baseline_error(table)
 
     tampered = features.withColumn("units", F.when(F.col("ds") >= february, 9999).otherwise(F.col("units")))
     again, _ = backtest.walk_forward_backtest(tampered, spec, str(tmp_path / "b"), settings=SMALL_FOREST)
-    assert_same_rows(again.read().drop("actual"), predictions.read().drop("actual"))
+    assert_same_rows(again.drop("actual"), predictions.drop("actual"))
 
 
 def test_retraining_takes_each_ended_month_once_and_retires_the_oldest_grove(spark, table, tmp_path):
@@ -215,10 +249,53 @@ def test_retraining_takes_each_ended_month_once_and_retires_the_oldest_grove(spa
     assert max(column(runs, "mae", "run_no")[1:]) < 0.2 * baseline_error(table)
 
 
+def test_every_update_learns_from_the_whole_history(spark, tmp_path):
+    first_day = datetime.date(2022, 6, 1)
+    units = [5 + t % 7 for t in range((LAST_DAY - first_day).days + 1)]
+    shop = awkward_shop.write(tmp_path, {"daily_sales": sales_rows({"a": units}, first_day)})
+    runs = forecasting.incremental_monthly_retraining(spark, shop, forest=ForestSettings(trees=2, depth=3)).collect()
+    assert len(runs) == 3 and all(run.n_train == (run.serves_from - first_day).days - 35 for run in runs)
+
+
+def test_the_rollout_starts_from_the_next_day_features(spark, awkward_dir):
+    features, spec = computed_features(spark, awkward_dir)
+    states = rollout.final_states(features, spec, FIRST_DAY).where(F.col("status") == rollout.LIVE)
+    expected = {row.series: row for row in next_day_features(sales_panel(spark, awkward_dir)).collect()}
+    n_filled = 0
+    for row in states.withColumns(features_of_tails(spec)).collect():
+        assert row.ds == expected[row.series].ds
+        for name in spec.history_schema.names:
+            known = expected[row.series][name]
+            n_filled += known is None
+            assert row[name] is not None if known is None else row[name] == pytest.approx(known)
+    assert n_filled
+
+
+def test_every_series_gets_a_status(spark, table, saved_forest):
+    features, spec = table
+    ends = {"small": day(-3, LAST_DAY), "medium": day(-29, LAST_DAY)}
+    for name, last_day in ends.items():
+        features = features.where((F.col("series") != name) | (F.col("ds") <= last_day))
+    recent = sales_frame(spark, {"new": [2, None, 4], "blank": [None] * 3}, day(-2, LAST_DAY))
+    features = features.unionByName(build_features(recent.withColumn("department", F.lit("a.b")), spec))
+    rolled = rollout.roll_forward(features, demand.load_model(spark, saved_forest), days=1).collect()
+    friday = {name: pytest.approx(level * WEEK[4], rel=0.1) for name, level in LEVELS.items()}
+    assert {(row.horizon, row.ds) for row in rolled} == {(1, day(1, LAST_DAY))}
+    assert sorted((row.series, row.status, row.forecast) for row in rolled) == [
+        ("blank", "too_short", None),
+        ("large", "live", friday["large"]),
+        ("medium", "discontinued", None),
+        ("new", "too_short", 3),
+        ("short", "discontinued", None),
+        ("small", "live", friday["small"]),
+        ("unknown", "discontinued", None),
+    ]
+
+
 def test_the_rollout_equals_rebuilding_the_features_day_by_day(spark, shop, table, saved_forest):
     features, spec = table
-    rolled = rollout.roll_forward(features, spec, saved_forest, days=40).toArrow()
-    future = [(ds, series, units, 2.5, units * 2.5) for series, _, ds, units, _ in tuples(rolled)]
+    rolled = rollout.roll_forward(features, demand.load_model(spark, saved_forest), days=40).dropna().toArrow()
+    future = [(ds, series, units, 2.5, units * 2.5) for series, _, ds, units, *_ in tuples(rolled)]
     past = [(*row[:4], None if row[4] is None else float(row[4])) for row in seasonal_sales()]
     panel = frame(spark, "ds date, series string, units double, avg_price double, revenue double", past + future)
     rebuilt = build_features(with_department(panel, load(spark, shop, "series_params")), spec)
@@ -228,7 +305,7 @@ def test_the_rollout_equals_rebuilding_the_features_day_by_day(spark, shop, tabl
 
 
 def test_the_quarter_ahead_keeps_the_weekday_pattern(spark, shop):
-    rows = forecasting.quarter_ahead_forecast(spark, shop, forest=SMALL_FOREST).collect()
+    rows = forecasting.quarter_ahead_forecast(spark, shop, forest=SMALL_FOREST).where("status = 'live'").collect()
     assert {(row.series, row.ds) for row in rows} == {(name, day(h, LAST_DAY)) for name in LEVELS for h in range(1, 91)}
     assert np.mean([abs(row.forecast / (LEVELS[row.series] * WEEK[row.ds.weekday()]) - 1) for row in rows]) < 0.1
 
@@ -245,6 +322,12 @@ def test_lead_time_forecasts_beat_the_last_four_weeks_without_seeing_the_future(
     assert_same_rows(blind.drop("actual"), forecasts.drop("actual"))
 
 
+def test_every_origin_teaches_every_horizon(spark):
+    known = sales_frame(spark, {"a": [3] * 100, "b": [5] * 80})
+    fitted = lead_time.fit_horizons(known, frame(spark, schemas.SERIES_PARAMS, []), lead_time.seasonal_index(known))
+    assert tuples(fitted.select("horizon", "n_pairs")) == [(h, 180 - 2 * (34 + h)) for h in range(7, 31)]
+
+
 def test_only_active_series_get_lead_time_forecasts(spark, awkward_dir, awkward_tables):
     sold = {(series, ds) for ds, series, units, *_ in awkward_tables["daily_sales"] if units is not None}
     active = {name for name, _ in sold if all((name, day(-t, lead_time.ORIGIN)) in sold for t in range(35))}

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from demandcast.jobs.features import write_features
+from demandcast.models.lead_time import multi_horizon_forecast
 from demandcast.operators import features, orders
 from demandcast.operators.panel import CUTOFF
-from demandcast.plans import correlation, dashboard, evaluation, exploration, planning, products, sales
+from demandcast.plans import correlation, dashboard, evaluation, exploration, planning, products, sales, stock
 from demandcast.plans.inputs import sales_panel
-from demandcast.sources import schemas
+from demandcast.sources import outputs, schemas
+from demandcast.sources.catalog import load
 from tests.helpers import frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
@@ -32,6 +35,8 @@ def shuffle_keys(df) -> list[set[str]]:
         products.sku_features,
         products.sku_forecast_allocation,
         sales.calendar_spine,
+        stock.excess_stock,
+        stock.stockout_spells,
     ],
 )
 def test_no_cross_join_forced_broadcast_or_row_wise_python(spark, sample_dir, plan):
@@ -44,6 +49,25 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, sample_dir):
     assert (physical_plan(built).count(" Sort ["), physical_plan(built).count(" Window [")) == (1, 2)
 
 
+def test_the_feature_job_shuffles_the_sales_twice_and_joins_nothing(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "publish_table", lambda rows, *_, **__: rows)
+    written = write_features(sales_panel(spark, sample_dir), load(spark, sample_dir, "series_params"), "unused")
+    assert re.findall(r"Exchange (\w+)partitioning|Join", physical_plan(written)) == ["range", "hash"]
+    assert physical_plan(written).count(" Sort [") == 1
+
+
+def test_lead_time_forecasts_scan_only_the_days_around_the_origin(spark, sample_dir):
+    forecasts = multi_horizon_forecast(sales_panel(spark, sample_dir), load(spark, sample_dir, "series_params"))
+    plan = forecasts._sc._jvm.PythonSQLUtils.explainString(forecasts._jdf.queryExecution(), "formatted")
+    assert plan.count("daily_sales.parquet") == 2
+    assert "GreaterThanOrEqual(ds,2023-11-27)" in plan and "GreaterThanOrEqual(ds,2024-01-07)" in plan
+
+
+def test_shipments_are_summed_by_day_before_they_meet_their_part(spark, sample_dir):
+    shipped = orders.shipment_days(load(spark, sample_dir, "lineitem"), load(spark, sample_dir, "part"))
+    assert shuffle_keys(shipped)[1:3] == [{"l_partkey"}, {"l_partkey", "ds"}]
+
+
 def test_products_are_summed_by_day_before_their_rows_meet(spark, sample_dir):
     by_product, by_day, by_line = shuffle_keys(products.sku_features(spark, sample_dir))
     assert (by_product, by_day) == ({"sku_id"}, {"sku_id", "ds"}) and "line_id" in by_line

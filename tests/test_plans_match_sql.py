@@ -25,7 +25,9 @@ SENSITIVE_TO_EMPTINESS = [
     "lag_correlation",
     "model_comparison",
     "publish_dashboard",
+    "replenishment_orders",
     "residual_summary",
+    "sales_feeds_to_features",
     "stream_demand_alerts",
 ]
 

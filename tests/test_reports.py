@@ -8,8 +8,9 @@ import pytest
 
 from demandcast.operators import accuracy, alerts, reports, residuals, runs
 from demandcast.operators.panel import CUTOFF
+from demandcast.plans import dashboard
 from demandcast.sources import schemas
-from tests.helpers import assert_same_rows, day, frame, sales_frame, tuples
+from tests.helpers import assert_same_rows, day, frame, run_sql, sales_frame, tuples
 
 
 def forecasts_with(spark, errors):
@@ -88,10 +89,39 @@ def test_a_wrongly_typed_field_spoils_only_itself(spark):
 
 def test_only_one_whole_json_object_is_a_valid_document(spark):
     broken = ["{} {}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', '"{}"', "[]", " "]
+    broken += ['{"n_train":7},"end of document"', '{},"end of document"]', '{"a": 1, "a": 2', '{"a": "\\x"}']
     found = runs.parse_runs(registry(spark, "{}", *broken), "target")
     assert [row.is_valid for row in found.collect()] == [True] + [False] * len(broken)
 
 
+def test_a_repeated_key_leaves_a_document_valid(spark):
+    documents = [
+        '{"target":"units","n_train":6,"note":1,"note":2}',
+        '{"target":5,"n_train":1,"n_train":7,"metrics_rf":{"x":1,"x":2,"mae":1.5},"top_features":[{"feature":"dow"}]}',
+    ]
+    found = runs.read_run_metadata(registry(spark, *documents))
+    assert tuples(found.select("is_valid", "target", "n_train", "rf_mae", "top_feature")) == [
+        (True, "units", 6, None, None),
+        (True, None, 7, 1.5, "dow"),
+    ]
+
+
+def test_diagnostic_payloads_give_back_their_reports(spark, awkward_dir, empty_dir):
+    ranked = run_sql(f"{dashboard.TOP_FEATURE_REPORT_SQL} ORDER BY rank", awkward_dir).to_pylist()
+    bins = run_sql(f"{dashboard.RESIDUAL_HISTOGRAM_SQL} ORDER BY bin", awkward_dir).to_pydict()
+    expected = {"residuals": {"bins": bins["center"], "counts": bins["n"]}}
+    for row in ranked:
+        chart = expected.setdefault(f"importance/{row['run_id']}", {"features": [], "importances": []})
+        chart["features"].append(row["label_text"])
+        chart["importances"].append(row["importance_pct"])
+
+    charts = dashboard.diagnostic_chart_payloads(spark, awkward_dir).collect()
+    assert {row.chart: json.loads(row.payload) for row in charts} == expected
+    for row in charts:
+        assert list(row[1:5]) == [expected[row.chart].get(name) for name in row.__fields__[1:5]]
+    assert dashboard.diagnostic_chart_payloads(spark, empty_dir).isEmpty()
+
+
 def test_top_features_break_ties_by_name(spark):
     importances = frame(spark, "feature string, importance double", [("c", 0.2), ("b", 0.4), ("a", 0.4)])
     assert tuples(runs.top_features(importances, 2)) == [(1, "a", 0.4), (2, "b", 0.4)]

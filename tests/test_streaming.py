@@ -21,8 +21,9 @@ from demandcast.sources import schemas
 from demandcast.sources.files import SchemaError
 from demandcast.sources.stored_table import StoredTable
 from demandcast.streaming import forecasts
+from demandcast.streaming.features import SalesHistory
 from demandcast.streaming.runtime import Pace, StreamJob, collapse_copies
-from tests.helpers import assert_same_rows, day, run_sql, sales_rows, sql_of, write_parquet
+from tests.helpers import assert_same_rows, commits, day, run_sql, sales_frame, sales_rows, sql_of, write_parquet
 
 PIECES = 3
 
@@ -33,10 +34,10 @@ def deliver(data_dir: Path, table: str, piece: int, rows: list[tuple]) -> None:
 
 def forget_last_commits(output_dir: Path) -> None:
     """Make each query look as if it had been killed after writing its last batch, but before noting that."""
-    for commits in output_dir.glob("progress/*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+    for log in output_dir.glob("progress/*/commits"):
+        last = max(int(path.name) for path in log.iterdir() if path.name.isdigit())
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
 
 
 def run_in_pieces(spark, plan, tables, tmp_path):
@@ -71,7 +72,7 @@ def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, awkward_tables, tmp
         deliver(tmp_path, "forecasts", piece, awkward_tables["forecasts"][piece::PIECES])
     folders = ["--data", str(tmp_path), "--output", str(tmp_path / "out"), "--save", str(tmp_path / "result")]
     cli.main(["stream_weekly_error_monitor", *folders, "--max-files", "1"])
-    assert len(list((tmp_path / "out" / "weekly_errors").iterdir())) == PIECES
+    assert commits(spark, tmp_path / "out" / "weekly_errors") == PIECES
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(result, run_sql(streams.STREAM_WEEKLY_ERROR_MONITOR_SQL, tmp_path))
 
@@ -135,7 +136,26 @@ def test_live_scores_equal_batch_scores_after_late_rows(spark, awkward_tables, a
     _, test = temporal_split(complete_rows(features, spec))
     in_batch = demand.predict(model, test).select("series", "ds", F.col("units").alias("actual"), "pred")
     assert_same_rows(live, in_batch, tolerance=0)
-    assert len(list((tmp_path / "out" / "model").iterdir())) == 1
+    assert commits(spark, tmp_path / "out" / "model") == 1
+
+
+def test_the_first_scoring_run_fits_and_saves_the_forest(spark, awkward_dir, tmp_path):
+    live = streams.stream_model_scoring(spark, awkward_dir, str(tmp_path), forest=ForestSettings(trees=2, depth=3))
+    _, test = temporal_split(complete_rows(*computed_features(spark, awkward_dir)))
+    in_batch = demand.predict(demand.load_model(spark, str(tmp_path / "model")), test)
+    assert_same_rows(live, in_batch.select("series", "ds", F.col("units").alias("actual"), "pred"), tolerance=0)
+
+
+def test_an_arrival_writes_two_rows_and_reads_only_the_months_in_reach(spark, tmp_path):
+    history = SalesHistory(StreamJob(spark, str(tmp_path)))
+    history.absorb(sales_frame(spark, {"a": [1] * 365, "b": [1] * 365}), depth=35)
+    before = {*history.days.folders(), *history.counts.folders()}
+    stretch = history.absorb(sales_frame(spark, {"a": [2]}, day(365)), depth=35)
+
+    written = {*history.days.folders(), *history.counts.folders()} - before
+    assert [spark.read.parquet(folder).count() for folder in written] == [1, 1]
+    assert_same_rows(stretch.select("series", "ds", "n_earlier"), [("a", day(t), 304) for t in range(304, 366)])
+    assert len({Path(file).parent for file in stretch.inputFiles()}) == 3
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
