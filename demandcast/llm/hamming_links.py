@@ -4,74 +4,97 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import lookup_table
-from demandcast.llm.pigeonhole import bucket_entries, fit_partitions
+from demandcast.llm.frames import broadcast_if_small
+from demandcast.llm.pigeonhole import BITS, bucket_entries, fit_partitions
+from demandcast.operators.panel import union_panels
 from demandcast.operators.partitioning import spread
 from demandcast.sources.workspace import materialize
 
-_BUCKET = ["part", "value"]
-_TILE = [*_BUCKET, "row", "column"]
 _COMPARISONS_AT_ONCE = 1 << 20
+_CROWD_ROW_BYTES = 128
 
 
 def hamming_links(
-    codes: DataFrame, max_distance: int, n_partitions: int | None = None, tile_size: int = 1024
+    codes: DataFrame, max_distance: int, n_partitions: int | None = None, bucket_size: int = 1024
 ) -> DataFrame:
     """Links ``a``-``b`` that connect the stored, distinct values of ``code`` just as all pairs within the distance do.
 
-    Candidates are compared inside tasks and never become rows. A bucket of more than ``tile_size`` entries is
-    cut into tiles that go to different tasks, and all of them are compared.
+    Candidates are compared inside tasks and never become rows. A bucket of more than ``bucket_size`` entries is
+    split without losing a pair, so the work per code is bounded however many codes look alike.
     """
     n_codes = max(codes.count(), 1)
-    entries = materialize(bucket_entries(codes, n_codes, fit_partitions(codes, n_codes, max_distance, n_partitions)))
+    entries = bucket_entries(codes, n_codes, fit_partitions(codes, n_codes, max_distance, n_partitions))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, rows in _whole_tiles(batches):
-            code = rows["code"].to_numpy()
-            roots = _local_roots(tiles, code, rows["is_member"].to_numpy(), rows["is_probe"].to_numpy(), max_distance)
+        for rows in _whole_buckets(batches):
+            columns = {name: rows[name].to_numpy() for name in rows.column_names}
+            code, roots = columns["code"], _local_roots(**columns, max_distance=max_distance)
             linked = roots != np.arange(len(code))
             yield pa.record_batch({"a": code[linked], "b": code[roots[linked]]})
 
-    return spread(_tiled(entries, tile_size), _TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, "a long, b long")
+    buckets = spread(_split_crowds(entries, max_distance, bucket_size).drop("free_bits"), ["bucket"])
+    return buckets.sortWithinPartitions("bucket").mapInArrow(verify, "a long, b long")
 
 
-def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Deal a bucket's entries into blocks, and copy each to the tiles that pair its block with another or itself."""
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
-    crowded = lookup_table(sizes.where(F.col("blocks") > 1), row_bytes=64)
-    blocks = F.coalesce("blocks", F.lit(1))
-    paired = entries.join(crowded, _BUCKET, "left").select(
-        "*", F.pmod(F.xxhash64("code"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    )
-    tile = [F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")]
-    return paired.select(*entries.columns, *tile)
+def _split_crowds(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Apply the pigeonhole principle again to the bits that a crowded bucket leaves free, until none is crowded.
 
+    Those bits are dealt into one more part than the distance, so a near pair agrees in all bits of some part. Codes
+    are distinct, so a bucket is small at the latest when few bits are left.
+    """
+    n_parts, settled = max_distance + 1, []
+    free = F.filter(
+        F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))"),
+        lambda bit: bit.bitwiseAND(F.col("free_bits")) != 0,
+    )
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """Sorted rows, regrouped so that no tile is divided, each time with the number of every row's tile."""
+    def dealt_to(part: int) -> Column:
+        own = F.filter(free, lambda _, place: place % n_parts == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    # A crowd that nobody probes, or that holds only probes, has no candidates and so needs no parts.
+    parts = F.when(F.col("has_candidates"), F.array(*map(dealt_to, range(n_parts)))).alias("parts")
+    while True:
+        entries = materialize(entries)
+        sizes = entries.groupBy("bucket", "free_bits").agg(
+            F.count("*").alias("size"), (F.bool_or("is_member") & F.bool_or("is_probe")).alias("has_candidates")
+        )
+        crowds = sizes.where((F.col("size") > bucket_size) & (F.bit_count("free_bits") >= n_parts))
+        crowds = materialize(crowds.select("bucket", "free_bits", parts))
+        if not (n_crowds := crowds.count()):
+            return union_panels(*settled, entries)
+        crowds = broadcast_if_small(crowds, n_crowds * _CROWD_ROW_BYTES)
+        settled.append(entries.join(crowds, ["bucket", "free_bits"], "left_anti"))
+        dealt = entries.join(crowds, ["bucket", "free_bits"]).withColumn("part", F.explode("parts"))
+        entries = dealt.withColumns({
+            "bucket": F.xxhash64("bucket", "part", F.col("code").bitwiseAND(F.col("part"))),
+            "free_bits": F.col("free_bits").bitwiseXOR(F.col("part")),
+        }).select(*entries.columns)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows, regrouped so that no bucket is divided."""
     held = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*held, batch])
-        keys = np.stack([rows[name].to_numpy() for name in _TILE])
-        tiles = np.cumsum(np.r_[False, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-        last_starts = np.searchsorted(tiles, tiles[-1])
-        yield tiles[:last_starts], rows[:last_starts]
+        buckets = rows["bucket"].to_numpy()
+        last_starts = np.searchsorted(buckets, buckets[-1])
+        yield rows[:last_starts]
         held = rows[last_starts:].to_batches()
     if held:
-        rows = pa.Table.from_batches(held)
-        yield np.zeros(len(rows), int), rows
+        yield pa.Table.from_batches(held)
 
 
 def _local_roots(
-    tiles: np.ndarray, code: np.ndarray, is_member: np.ndarray, is_probe: np.ndarray, max_distance: int
+    bucket: np.ndarray, code: np.ndarray, is_member: np.ndarray, is_probe: np.ndarray, max_distance: int
 ) -> np.ndarray:
-    """For each row, the first row of its tile that verified pairs connect it to."""
+    """For each row, the first row of its bucket that verified pairs connect it to."""
     members, probes = np.flatnonzero(is_member), np.flatnonzero(is_probe)
-    firsts = np.searchsorted(tiles[members], tiles[probes], "left")
-    counts = np.searchsorted(tiles[members], tiles[probes], "right") - firsts
+    firsts = np.searchsorted(bucket[members], bucket[probes], "left")
+    counts = np.searchsorted(bucket[members], bucket[probes], "right") - firsts
     portions = np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_AT_ONCE)) + 1
 
     roots = np.arange(len(code))

@@ -103,28 +103,32 @@ def allocate_thresholds(costs: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def bucket_entries(codes: DataFrame, n_codes: int, partitions: Sequence[Partition]) -> DataFrame:
-    """Each ``code`` in its own bucket (``part``, ``value``) of every partition, and in the buckets that it probes.
+    """Each ``code`` in its own ``bucket`` of every partition, and in the buckets that it probes.
 
-    ``is_member`` and ``is_probe`` say which. Any two codes within the distance meet as member and probe.
+    ``is_member`` and ``is_probe`` say which, and ``free_bits`` marks the bits outside the partition. Any two codes
+    within the distance meet as member and probe.
     """
 
-    def rows(part: int, values: np.ndarray, batch: np.ndarray, is_member: bool, is_probe) -> pa.RecordBatch:
-        columns = {"part": np.int32(part), "value": values.view(np.int64), "code": batch.view(np.int64)}
+    def rows(mask: np.uint64, values: np.ndarray, batch: np.ndarray, is_member: bool, is_probe) -> pa.RecordBatch:
+        numbers = {"free_bits": ~mask, "value": values & mask, "code": batch}
+        columns = {name: cells.view(np.int64) for name, cells in numbers.items()}
         columns |= {"is_member": is_member, "is_probe": is_probe}
         return pa.record_batch({name: np.broadcast_to(cells, values.shape).ravel() for name, cells in columns.items()})
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _code_arrays(batches):
             allocation = allocate_thresholds([partition.costs(batch, n_codes) for partition in partitions])
-            for part, (partition, thresholds) in enumerate(zip(partitions, allocation)):
-                values = batch & np.uint64(_mask(partition.bits))
-                yield rows(part, values, batch, True, thresholds >= 0)
+            for partition, thresholds in zip(partitions, allocation):
+                mask = np.uint64(_mask(partition.bits))
+                yield rows(mask, batch, batch, True, thresholds >= 0)
                 for threshold in np.unique(thresholds[thresholds > 0]):
-                    wide = thresholds == threshold
-                    yield rows(part, values[wide, None] ^ partition.flips(threshold), batch[wide, None], False, True)
+                    wide = batch[thresholds == threshold, None]
+                    yield rows(mask, wide ^ partition.flips(threshold), wide, False, True)
 
-    schema = "part int, value long, code long, is_member boolean, is_probe boolean"
-    return codes.select("code").mapInArrow(entries, schema)
+    schema = "free_bits long, value long, code long, is_member boolean, is_probe boolean"
+    placed = codes.select("code").mapInArrow(entries, schema)
+    # Should two buckets share a hash, that only adds candidates.
+    return placed.withColumn("bucket", F.xxhash64("free_bits", "value")).drop("value")
 
 
 def _cheapest_count(n_codes: int, max_distance: int) -> int:

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from demandcast.llm import frames, pigeonhole, plans
 from demandcast.llm.components import connected_components
-from demandcast.llm.hamming_links import hamming_links
+from demandcast.llm.hamming_links import _split_crowds, hamming_links
 from demandcast.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.helpers import assert_same_rows, column, frame, tuples
 from tests.llm.corpus import corpus, document, prose, unruly
@@ -63,15 +63,22 @@ def test_chains_crowds_and_copies_are_grouped_without_broadcasts(spark, monkeypa
 
 
 @pytest.mark.parametrize(("distance", "n_partitions"), [(0, None), (2, 2), (2, 3), (2, 5), (4, 3)])
-def test_no_link_is_lost_to_partitions_tiles_or_batches(spark, configure, monkeypatch, distance, n_partitions):
+def test_no_link_is_lost_to_partitions_splits_or_batches(spark, configure, monkeypatch, distance, n_partitions):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     monkeypatch.setattr(pigeonhole, "PROBE_COST", 1)
     codes = awkward_codes()
-    links = tuples(hamming_links(frame(spark, "code long", zip(codes)), distance, n_partitions, tile_size=60))
+    links = tuples(hamming_links(frame(spark, "code long", zip(codes)), distance, n_partitions, bucket_size=250))
     expected = near_pairs(dict(zip(codes, codes)), distance)
     assert smallest_reachable(codes, links) == smallest_reachable(codes, expected)
 
 
+def test_a_dense_crowd_is_split_until_every_bucket_is_small(spark):
+    codes = spark.range(1 << 13).toDF("code")
+    entries = codes.selectExpr("*", "0L AS bucket", "-1L AS free_bits", "true AS is_member", "true AS is_probe")
+    sizes = [size for _, size in _split_crowds(entries, 2, bucket_size=128).groupBy("bucket").count().collect()]
+    assert max(sizes) <= 128 and sum(sizes) == 9 << 13
+
+
 def test_a_crowd_spends_its_thresholds_where_its_members_differ(spark):
     rng = random.Random(2)
     varying = sorted(rng.sample(range(63), 21))
