@@ -34,8 +34,8 @@ def fit_dictionaries(
     Each is learnt from at most ``sample_size`` different texts, chosen by hash, and ``excerpt_chars`` from the middle
     of each. More than ``MAX_LANGUAGES`` languages is an error, which bounds the model.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
+    labelled = labelled.where(F.col("lang").isNotNull())
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not sizes:
@@ -45,7 +45,7 @@ def fit_dictionaries(
     rates = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, 2 * sample_size / size)])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
     middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int")
-    drawn = usable.where(draw < rates[F.col("lang")])
+    drawn = labelled.where((draw < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
     excerpts = drawn.select("lang", F.substring("text", middle + 1, excerpt_chars).alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_size)
