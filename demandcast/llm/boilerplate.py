@@ -21,31 +21,34 @@ _TRUSTED_BEYOND = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = 10
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", spare_mirrors: bool = False
 ) -> DataFrame:
     """Take every line that ``min_sites`` or more sites print out of ``text``; add ``n_lines`` and ``n_removed``.
 
     Lines are compared without the white space around them. Blank lines always stay, and so do the order and the
-    exact characters of the other remaining lines. A null text stays null and has no lines. A document that
-    consists of such lines, like a page mirrored on that many sites, comes out empty. All null sites count as one
-    site, and repeated rows add no site. ``doc_id`` may be null or repeated.
+    exact characters of the other remaining lines. A null text stays null and has no lines. All null sites count as
+    one site, and repeated rows add no site. ``doc_id`` may be null or repeated.
+
+    A page that is mirrored on that many sites loses all its lines, everywhere. ``spare_mirrors`` leaves a document
+    whole if it would keep no word, so that deduplicating documents afterwards can keep one copy.
 
     Only hashes are shuffled to find the lines. The texts are shuffled at most once, to meet their edits.
     """
     hashed = materialize(hashed_lines(docs, site))
     occurrences = hashed.select("key", "site", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
-    widespread = site_spread(occurrences, min_sites, sketch_bits).where(F.col("n_sites") >= min_sites)
+    widespread = site_spread(occurrences, min_sites).where(F.col("n_sites") >= min_sites)
     doomed = occurrences.join(lookup_table(widespread.select("line"), row_bytes=32), "line", "left_semi")
     edits = doomed.groupBy("key").agg(F.collect_set("place").alias("removed"))
 
     edited = set_aside(docs, "doc_id", "text").withColumn("key", _row_key()).join(edits, "key", "left")
-    edited = computed_once(edited, lines=text.lines(F.col("text")))
     remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(remaining, lambda place: F.col("lines")[place]), "\n")
+    edited = computed_once(edited, lines=text.lines(F.col("text")), cleaned=cleaned)
+    is_edited = text.has_word(F.col("cleaned")) if spare_mirrors else F.col("cleaned").isNotNull()
     results = {
-        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(cleaned),
+        "text": F.when(is_edited, F.col("cleaned")).otherwise(F.col("text")),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        "n_removed": F.when(is_edited, F.array_size("removed")).otherwise(0).cast("long"),
     }
     return restore(edited.withColumns(results), docs, *results)
 

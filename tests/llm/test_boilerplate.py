@@ -43,6 +43,12 @@ def test_sites_count_and_occurrences_do_not(spark):
     )
 
 
+def test_mirrored_pages_can_be_left_to_document_deduplication(spark):
+    mirrors = [document(n, "Menu\n\nstory", source=str(n)) for n in range(3)]
+    cleaned = remove_boilerplate(corpus(spark, [*mirrors, document(3, "Menu\nown")]), 3, spare_mirrors=True)
+    assert_same_rows(cleaned.select("text", "n_removed"), [("Menu\n\nstory", 0)] * 3 + [("own", 1)])
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     lines = spark.range(20, 800, 4).toDF("line").withColumn("site", F.explode(F.sequence(F.lit(1), "line")))
     spread = site_spread(lines.withColumn("site", F.xxhash64("line", "site")), min_sites=400, sketch_bits=8).collect()
