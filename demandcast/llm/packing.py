@@ -20,7 +20,6 @@ from demandcast.llm.text import whole_text
 from demandcast.llm.vocabularies import broadcast_file
 from demandcast.operators.partitioning import shuffle_partitions
 from demandcast.sources.schemas import record
-from demandcast.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 
@@ -30,6 +29,11 @@ _DOCUMENTS_AT_ONCE = 512
 _SEQUENCES_PER_LANE = 1 << 32
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
+    """The pieces of all documents with their tokens and their places: ``split_into_pieces``, then ``pack_pieces``."""
+    return pack_pieces(split_into_pieces(docs, tokenizer_path, capacity, end_id), docs.count(), capacity)
+
+
 def split_into_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
 ) -> DataFrame:
@@ -62,17 +66,18 @@ def split_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = 4096, lane_size: int = 12_000
+    pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 4096, lane_size: int = 12_000
 ) -> DataFrame:
     """Add the ``sequence_id`` and the ``offset`` of each piece, given its ``doc_id``, ``piece`` and ``length``.
 
-    Offsets start at 0 and leave no gaps. Pieces of equal length are taken by ``doc_id`` and ``piece``, and a repeated
-    piece gets a place of its own. A length that is null or outside 1 to ``capacity`` is an error. Drop ``token_ids``
-    first if only the layout is wanted, and they are neither stored nor shuffled.
+    There is a lane for every ``lane_size`` of the ``n_documents``, each of which has at most one piece that is not
+    full. Offsets start at 0 and leave no gaps. Pieces of equal length are taken by ``doc_id`` and ``piece``, and a
+    repeated piece gets a place of its own. A length that is null or outside 1 to ``capacity`` is an error. Drop
+    ``token_ids`` first if only the layout is wanted, and they are not shuffled.
     """
-    stored = set_aside(materialize(pieces), "doc_id", "piece", "length")
-    lanes = max(1, math.ceil(stored.count() / lane_size))
-    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).cast("int"))
+    lanes = max(1, math.ceil(n_documents / lane_size))
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).cast("int")
+    dealt = set_aside(pieces, "doc_id", "piece", "length").withColumn("lane", lane)
     queued = dealt.repartitionById(min(lanes, shuffle_partitions(dealt)), F.col("lane"))
     queued = queued.sortWithinPartitions("lane", F.desc("length"), "doc_id", "piece")
 

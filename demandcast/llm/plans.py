@@ -100,13 +100,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The same for any corpus. Checksums stand in for the tokens, which are then neither stored nor shuffled."""
+    docs = read_documents(spark, data_dir)
     pieces = split_into_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), docs.count())
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
