@@ -11,8 +11,9 @@ from demandcast.llm import plans
 from demandcast.llm.boilerplate import remove_boilerplate
 from demandcast.llm.language import fit_dictionaries, identify_language
 from demandcast.llm.mixing import apply_mix, repeat_copies
+from demandcast.llm.packing import pack_documents
 from demandcast.llm.simhash import drop_near_duplicates
-from demandcast.llm.text import has_word
+from demandcast.llm.vocabularies import vocabulary_path
 from demandcast.sources.workspace import output_folder
 
 # All stages but the last return these columns and ignore any others. All accept an empty corpus.
@@ -30,14 +31,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources print, and the documents that this leaves without a word.
+    """Remove the lines that many sources print. ``n_chars`` follows an edited text; null and empty texts pass.
 
-    ``n_chars`` follows an edited text. A document that loses no line passes unchanged, even if null or empty.
+    A document that has no other lines is a page mirrored on many sources. It is left whole for the next stage, which
+    keeps one copy.
     """
-    cleaned = remove_boilerplate(docs.select(*COLUMNS))
-    untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(untouched | has_word(F.col("text"))).withColumn("n_chars", n_chars).select(*COLUMNS)
+    cleaned = remove_boilerplate(docs.select(*COLUMNS), spare_mirrors=True)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences. A null or empty text is one end token."""
-    return plans.packing_layout(docs)
+    """The tokens of every row, repeats included, in placed pieces. A null or empty text is one end token."""
+    packed = pack_documents(docs, vocabulary_path(plans.PACKING_VOCABULARY))
+    return packed.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
