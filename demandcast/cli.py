@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,11 +60,11 @@ def available_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(plans: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """A subcommand per plan, with the options that the plan takes."""
     parser = argparse.ArgumentParser("demandcast", description="Demand forecasting and sales analytics on Spark.")
     commands = parser.add_subparsers(title="plans", metavar="PLAN", required=True)
-    for name, plan in available_plans().items():
+    for name, plan in plans.items():
         summary = inspect.getdoc(plan).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(plan=plan)
@@ -72,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, plans: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one plan, and show the start of its result or save all of it. A failure ends with a non-zero status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(plans or available_plans()).parse_args(argv))
     plan, save_path = arguments.pop("plan"), arguments.pop("save")
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("max_files"))

@@ -39,7 +39,11 @@ def test_series_trend_keeps_the_length_of_gaps(run):
 def test_calendar_factors_are_taken_out_of_the_units(run):
     assert_same_rows(
         run(planning.apply_calendar_factors, daily_sales=sold({0: 30, 2: 7, 8: 20}), **FACTORS),
-        [("a", day(0), 30, 1, 2, 1.5, 1, 10), ("a", day(2), 7, 1, 2, None, 1, None), ("a", day(8), 20, 2, 2, 0.5, 4, 5)],
+        [
+            ("a", day(0), 30, 1, 2, 1.5, 1, 10),
+            ("a", day(2), 7, 1, 2, None, 1, None),
+            ("a", day(8), 20, 2, 2, 0.5, 4, 5),
+        ],
     )
 
 
