@@ -32,6 +32,7 @@ def remove_boilerplate(
     A page that is mirrored on that many sites loses all its lines, everywhere. ``spare_mirrors`` leaves a document
     whole if it would keep no word, so that deduplicating documents afterwards can keep one copy.
 
+    Every row comes back with its other columns; any named like the two counts are replaced.
     Only hashes are shuffled to find the lines. The texts are shuffled at most once, to meet their edits.
     """
     hashed = materialize(hashed_lines(docs, site))

@@ -68,6 +68,9 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     share of bytes it saves over the runner-up, or 1 if there is only one language. A text is ``rejected`` if that is
     below ``min_margin``. A null text, one without a letter, or any text if there are no dictionaries is ``und``,
     scores 0 and is rejected.
+
+    All of a text counts, however long. Every row comes back, repeated ones too, with its other columns; any named
+    like the three results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

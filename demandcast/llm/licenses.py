@@ -42,6 +42,8 @@ def scan_licenses(
     That share must reach ``min_coverage``. Words and later key phrases may be ``slack`` places off. Case and
     ASCII punctuation are ignored. Matches may overlap; those at one position are in template order. A null or empty
     text has no words and no matches.
+
+    Every row comes back, repeated ones too, with its other columns; any named like the two results are replaced.
     """
     idf = inverse_document_frequencies(docs, {word for template in templates for word in _split(template.text)})
     indexes = [_postings(templates, idf, rank) for rank in range(_ANCHORS_PER_TEMPLATE)]

@@ -33,7 +33,11 @@ _PARAGRAPHS_PER_SECTION = 8
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add the ``tree`` of each text, and its root as ``fingerprint``. Nothing is shuffled."""
+    """Add the ``tree`` of each whole text, and its root as ``fingerprint``. Null counts as the empty text.
+
+    Every row comes back, repeated ones too, with its other columns; any named like the two results are replaced.
+    Nothing is shuffled.
+    """
     return docs.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.root"))
 
 

@@ -57,7 +57,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """Add the ``source_size`` and ``target`` of each document's source, and how many ``copies`` of it the mix takes.
 
     Only ``doc_id`` and ``source`` decide, so reruns agree. Rows with the same id, or with none, are taken together.
-    A source that the plan does not know gets no copies.
+    A source that the plan does not know gets no copies. Every row comes back with its other columns; any named like
+    the three results are replaced.
     """
     chosen = plan.where(F.col("budget") == budget).select(_source_key(), "*").drop("source")
     chosen = broadcast_if_small(chosen, chosen.count() * _PLAN_ROW_BYTES)

@@ -10,6 +10,7 @@ from demandcast.llm.boilerplate import MIN_SITES, remove_boilerplate
 from demandcast.llm.language import fit_dictionaries, identify_language
 from demandcast.llm.license_templates import NAMES
 from demandcast.llm.licenses import LICENSE_WORD, scan_licenses
+from demandcast.llm.merkle import fingerprint_documents
 from demandcast.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from demandcast.llm.packing import pack_pieces, split_into_pieces
 from demandcast.llm.quality import judge_quality
@@ -105,6 +106,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), docs.count())
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle tree and its root for every document, to keep for comparison with a later version of the corpus."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint", "tree")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them so that the rest can score it."""
     docs = read_documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
@@ -145,3 +151,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+PLANS = (
+    license_scan,
+    boilerplate_removal,
+    quality_verdicts,
+    packed_pieces,
+    document_fingerprints,
+    language_predictions,
+    token_counts,
+    source_mix,
+    near_duplicates,
+)

@@ -38,7 +38,7 @@ def judge_quality(
     - ``kept``: it passed them, and is no further out than normal points are at ``false_alarm_rate``.
 
     A null language or source is a value like any other. Equal rows get equal verdicts, and each counts in the
-    estimate. The texts are read once and never shuffled.
+    estimate. An empty corpus gives no rows. The texts are read once, to their end, and never shuffled.
     """
     counts = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

@@ -47,7 +47,7 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that links lead to. Texts without words are thus one group. A row without an id links like any other; its
-    ``component_id`` is null only if nothing in its group has one.
+    ``component_id`` is null only if nothing in its group has one. A repeated row comes back repeated.
     """
     hashed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("code")))
     return group_fingerprints(hashed, max_distance).withColumnRenamed("code", "fingerprint")

@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``: the length of the model's encoding of ``text``, without begin and end marks.
 
     It is 0 for a null or empty text. Strings such as ``<s>`` are ordinary text. The model must be a BPE model with
-    byte fallback whose pieces do not span words. Nothing is shuffled.
+    byte fallback whose pieces do not span words. Texts of any length are counted whole, and nothing is shuffled.
+    Every row comes back, repeated ones too, with its other columns; an existing ``n_tokens`` is replaced.
     """
     model = broadcast_file(docs.sparkSession, model_path)
 

@@ -99,8 +99,9 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     """Add the ``turns`` of each ``transcript``, each a ``role`` and its ``content``, and their rendering ``chat``.
 
     Speaker labels, and empty lines around a turn, are dropped; every other line is in exactly one turn. A null or
-    blank transcript has no turns and an empty chat. Between equally likely paths, the earlier role wins. Nothing is
-    shuffled.
+    blank transcript has no turns and an empty chat. Between equally likely paths, the earlier role wins. Every row
+    comes back, repeated ones too, with its other columns; any named like the two results are replaced. Time and
+    memory are linear in a transcript's length, and nothing is shuffled.
     """
 
     @F.arrow_udf(from_arrow_type(TURNS))

@@ -1,18 +1,21 @@
 """Roots tell texts apart, and trees locate the edits between them."""
 
 import random
+import runpy
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.llm import plans
 from demandcast.llm.merkle import compare_trees, fingerprint_documents, merkle_tree
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, assert_passes_through, numbered, prose, unruly
 
 
 def compared(spark, pairs: list[tuple]) -> list:
-    trees = frame(spark, "old string, new string", pairs).withColumns({"a": merkle_tree("old"), "b": merkle_tree("new")})
+    texts = frame(spark, "old string, new string", pairs)
+    trees = texts.withColumns({"a": merkle_tree("old"), "b": merkle_tree("new")})
     return trees.withColumn("difference", compare_trees("a", "b")).select("*", "difference.*").collect()
 
 
@@ -45,6 +48,16 @@ def test_descending_the_trees_finds_what_comparing_all_paragraphs_does(spark, co
         assert Counter(line for start, end in row.added for line in row.new[start:end].split("\n")) == new - old
 
 
+def test_trees_saved_from_the_command_line_can_be_compared_later(spark, sample_dir, tmp_path, monkeypatch):
+    path = str(tmp_path / "trees")
+    monkeypatch.setattr("sys.argv", ["llm", "document_fingerprints", "--data", sample_dir, "--save", path])
+    runpy.run_module("demandcast.llm", run_name="__main__")
+    extended = plans.read_documents(spark, sample_dir).withColumn("text", F.concat("text", F.lit("\nnew")))
+    both = spark.read.parquet(path).join(extended, "doc_id")
+    rows = both.select("n_chars", compare_trees("tree", merkle_tree("text"))).collect()
+    assert rows and all(difference[1:] == ([], [(n_chars + 1, n_chars + 4)]) for n_chars, difference in rows)
+
+
 def test_a_missing_tree_has_no_difference(spark):
     trees = fingerprint_documents(numbered(spark, ["a", "b"]))
     found = trees.orderBy("doc_id").select(compare_trees("tree", F.when(F.col("doc_id") == 1, F.col("tree"))))
