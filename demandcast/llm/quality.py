@@ -13,13 +13,14 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 # What describes a document, transformed to be roughly normal, with the smallest deviation that means anything.
-# Length is left out on purpose: a long document is unusual, but no worse for it.
+# Length is left out on purpose: a long document is unusual, but no worse for it. The shares of repetition are damped,
+# because a single repeated line would dominate them in a short text.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.10,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.15,
+    "sqrt(n_repeat_words / (n_words + 100))": 0.10,
 }
 
 # Whom a document is compared with: the first of these groups that is large enough.
