@@ -25,17 +25,22 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer = definition, None
         self._encoding = _as_ranks(json.loads(definition))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text. The string of a special token becomes that token."""
         if self._encoding is None or (len(text) >= _LONGEST_GAP and _HUGE_GAP.search(text)):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+            return np.array(self._library().encode(text, add_special_tokens=False).ids, TOKEN_ID)
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype(TOKEN_ID, copy=False)
 
+    def _library(self) -> Tokenizer:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_buffer(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
+
 
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
     if not _is_plain_byte_bpe(definition):

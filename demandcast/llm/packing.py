@@ -12,14 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandcast.llm.byte_bpe import TOKEN_ID, Encoder
 from demandcast.llm.frames import restore, set_aside
 from demandcast.llm.text import whole_text
 from demandcast.llm.vocabularies import broadcast_file
 from demandcast.operators.partitioning import shuffle_partitions
-from demandcast.sources.schemas import record
 
 SEQUENCE_LENGTH = 2048
 
@@ -81,18 +79,20 @@ def pack_pieces(
     queued = dealt.repartitionById(min(lanes, shuffle_partitions(dealt)), F.col("lane"))
     queued = queued.sortWithinPartitions("lane", F.desc("length"), "doc_id", "piece")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current_lane, bins = None, None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (lane, length) in enumerate(zip(batch["lane"].to_pylist(), batch["length"].to_pylist())):
-                if lane != current_lane:
-                    current_lane, bins = lane, OpenBins(capacity, open_bins, lane * _SEQUENCES_PER_LANE)
+        for lane_numbers, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (number, length) in enumerate(zip(lane_numbers.to_pylist(), lengths.to_pylist())):
+                if number != current_lane:
+                    current_lane, bins = number, OpenBins(capacity, open_bins, number * _SEQUENCES_PER_LANE)
                 places[:, row] = bins.place(length)
-            yield batch.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-    packed = queued.mapInArrow(pack, record(queued.schema, sequence_id=T.LongType(), offset=T.LongType()))
-    return restore(packed, pieces, "sequence_id", "offset")
+    # A place depends on the pieces before it. Calling it nondeterministic keeps later filters from moving ahead of it.
+    placed = queued.withColumn("place", place.asNondeterministic()("lane", "length"))
+    return restore(placed.select("*", "place.*"), pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
