@@ -64,7 +64,7 @@ def split_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 4096, lane_size: int = 12_000
+    pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 8192, lane_size: int = 12_000
 ) -> DataFrame:
     """Add the ``sequence_id`` and the ``offset`` of each piece, given its ``doc_id``, ``piece`` and ``length``.
 
