@@ -1,12 +1,13 @@
-"""Document fingerprints as Merkle trees: a root over sections, and sections over paragraphs.
+"""Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, paragraphs over sentences.
 
-Equal roots mean equal texts. Where roots differ, sections with equal digests are skipped unread, and the
-paragraphs of the others locate the edits. So two versions can be compared from their trees alone.
+Equal roots mean equal texts. Where roots differ, sections and then paragraphs with equal digests are skipped unread,
+and the sentences of the others locate the edits. So two versions can be compared from their trees alone.
 
 A paragraph is a line. A section ends at a blank line, or after a paragraph whose digest happens to be a multiple
 of eight. Since both depend on content only, an inserted paragraph changes no section but its own.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -20,16 +21,19 @@ from pyspark.sql.pandas.types import from_arrow_type
 from demandcast.functions.columns import ColumnOrName, as_column
 
 # The root is a whole SHA-256 over whole digests; of the branches, 64 bits each are stored.
-_SECTION = pa.struct({"digest": pa.int64(), "first": pa.int32(), "end": pa.int32()})
-_PARAGRAPH = pa.struct({"digest": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-TREE = pa.struct({"root": pa.string(), "sections": pa.list_(_SECTION), "paragraphs": pa.list_(_PARAGRAPH)})
+_BRANCHES = pa.list_(pa.struct({"digest": pa.int64(), "first": pa.int32(), "end": pa.int32()}))
+_LEAVES = pa.list_(pa.struct({"digest": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+TREE = pa.struct({"root": pa.string(), "sections": _BRANCHES, "paragraphs": _BRANCHES, "sentences": _LEAVES})
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 # Each level hashes under its own prefix, so that no text can pose as a list of digests.
-_AS_PARAGRAPH, _AS_SECTION, _AS_ROOT = b"\x00", b"\x01", b"\x02"
+_AS_SENTENCE, _AS_PARAGRAPH, _AS_SECTION, _AS_ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
 _PARAGRAPHS_PER_SECTION = 8
+# Exactly one space parts two sentences, as one line feed does two paragraphs, so the leaves determine the text.
+_SENTENCE_GAP = re.compile(" (?<=[.!?] )")
+_TREES_AT_ONCE = 256
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -42,14 +46,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: ColumnOrName) -> Column:
-    """The text's ``root`` in hex, its ``sections`` (ranges of paragraphs) and ``paragraphs`` (ranges of code points).
+    """The text's ``root`` in hex, and its ``sections``, ``paragraphs`` and ``sentences``.
 
-    A null text has the tree of the empty text, which is one empty paragraph.
+    Each is a digest and a range of the level below, which for a sentence is the text's code points. A null text has
+    the tree of the empty text, which is one empty sentence.
     """
 
     @F.arrow_udf(from_arrow_type(TREE))
     def build(texts: pa.Array) -> pa.Array:
-        return pa.array([_tree(text.as_py() or "") for text in texts], TREE)
+        slices = (texts.slice(first, _TREES_AT_ONCE) for first in range(0, len(texts), _TREES_AT_ONCE))
+        trees = [pa.array([_tree(text.as_py() or "") for text in some], TREE) for some in slices]
+        return pa.chunked_array(trees, TREE).combine_chunks()
 
     return build(as_column(text))
 
@@ -57,8 +64,8 @@ def merkle_tree(text: ColumnOrName) -> Column:
 def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
     """The spans ``removed`` from the old text and ``added`` to the new one, and their ``likeness``; null without both.
 
-    Likeness is the share of both texts, line ends included, that lies in paragraphs they have in common. Moving a
-    paragraph changes the root, but removes and adds nothing. Of equal paragraphs, the earliest are matched first.
+    Likeness is the share of both texts, gaps included, that lies in sentences they have in common. Moving a sentence
+    or a paragraph changes the root, but removes and adds nothing. Of equal branches, the earliest are matched first.
     """
 
     @F.arrow_udf(from_arrow_type(DIFFERENCE))
@@ -70,17 +77,21 @@ def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
 
 def _tree(text: str) -> tuple:
     root, section = sha256(_AS_ROOT), sha256(_AS_SECTION)
-    sections, paragraphs, first, start = [], [], 0, 0
+    sections, paragraphs, sentences, first, end = [], [], [], 0, -1
     for paragraph in text.split("\n"):
-        digest, end = sha256(_AS_PARAGRAPH + paragraph.encode()).digest(), start + len(paragraph)
-        paragraphs.append((_shortened(digest), start, end))
+        leaves = []
+        for sentence in _SENTENCE_GAP.split(paragraph):
+            start, end = end + 1, end + 1 + len(sentence)
+            leaves.append(sha256(_AS_SENTENCE + sentence.encode()).digest())
+            sentences.append((_shortened(leaves[-1]), start, end))
+        digest = sha256(_AS_PARAGRAPH + b"".join(leaves)).digest()
+        paragraphs.append((_shortened(digest), len(sentences) - len(leaves), len(sentences)))
         section.update(digest)
         if digest[-1] % _PARAGRAPHS_PER_SECTION == 0 or not paragraph.strip() or end == len(text):
             root.update(section.digest())
             sections.append((_shortened(section.digest()), first, len(paragraphs)))
             section, first = sha256(_AS_SECTION), len(paragraphs)
-        start = end + 1
-    return root.hexdigest(), sections, paragraphs
+    return root.hexdigest(), sections, paragraphs, sentences
 
 
 def _shortened(digest: bytes) -> int:
@@ -95,21 +106,26 @@ def _unpacked(trees: pa.StructArray) -> Iterator[tuple]:
         for first, end in pairwise(lists.offsets.to_numpy().tolist()):
             yield list(zip(*[field[first:end].tolist() for field in fields]))
 
-    roots, sections, paragraphs = trees.flatten()
-    return zip(roots.to_pylist(), branches(sections), branches(paragraphs))
+    roots, *levels = trees.flatten()
+    return zip(roots.to_pylist(), *map(branches, levels))
 
 
 def _difference(old: tuple, new: tuple) -> tuple | None:
-    (old_root, old_sections, old_paragraphs), (new_root, new_sections, new_paragraphs) = old, new
+    (old_root, ours, *old_levels), (new_root, theirs, *new_levels) = old, new
     if old_root is None or new_root is None:
         return None
     if old_root == new_root:
         return 1.0, [], []
-    ours = [leaf for _, first, end in _unmatched(old_sections, new_sections) for leaf in old_paragraphs[first:end]]
-    theirs = [leaf for _, first, end in _unmatched(new_sections, old_sections) for leaf in new_paragraphs[first:end]]
+    for old_level, new_level in zip(old_levels, new_levels):
+        ours, theirs = _children(_unmatched(ours, theirs), old_level), _children(_unmatched(theirs, ours), new_level)
     removed, added = _spans(_unmatched(ours, theirs)), _spans(_unmatched(theirs, ours))
     changed = sum(end + 1 - start for start, end in removed + added)
-    return 1 - changed / (old_paragraphs[-1][2] + new_paragraphs[-1][2] + 2), removed, added
+    total = sum(sentences[-1][2] + 1 for *_, sentences in (old, new))
+    return 1 - changed / total, removed, added
+
+
+def _children(branches: Iterator[tuple], below: list[tuple]) -> list[tuple]:
+    return [child for _, first, end in branches for child in below[first:end]]
 
 
 def _unmatched(branches: list[tuple], others: list[tuple]) -> Iterator[tuple]:
@@ -122,9 +138,9 @@ def _unmatched(branches: list[tuple], others: list[tuple]) -> Iterator[tuple]:
             yield branch
 
 
-def _spans(paragraphs: Iterator[tuple]) -> list[tuple[int, int]]:
+def _spans(sentences: Iterator[tuple]) -> list[tuple[int, int]]:
     spans = []
-    for _, start, end in paragraphs:
+    for _, start, end in sentences:
         if spans and spans[-1][1] + 1 == start:
             start = spans.pop()[0]
         spans.append((start, end))

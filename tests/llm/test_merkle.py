@@ -48,6 +48,28 @@ def test_descending_the_trees_finds_what_comparing_all_paragraphs_does(spark, co
         assert Counter(line for start, end in row.added for line in row.new[start:end].split("\n")) == new - old
 
 
+def test_an_edit_inside_a_paragraph_is_narrowed_to_its_sentence(spark):
+    old = "First one. Is it the second 🎁? A third! The last, v1.2."
+    new = old.replace("A third!", "Something else.")
+    (row,) = compared(spark, [(old, new)])
+    assert [old[start:end] for start, end in row.removed] == ["A third!"]
+    assert [new[start:end] for start, end in row.added] == ["Something else."]
+
+
+def test_descending_the_trees_finds_what_comparing_all_sentences_does(spark):
+    rng = random.Random(4)
+    stock = ["a.", "b!", "c d?", "é 1.5 🎁.", " e."]
+    drawn = [rng.choices(stock, k=rng.randint(1, 25)) for _ in range(3000)]
+    texts = ["".join(sentence + rng.choice("  \n") for sentence in sentences)[:-1] for sentences in drawn]
+    counts = dict(zip(texts, map(Counter, drawn)))
+    rows = compared(spark, list(zip(texts, texts[1:])))
+    assert len({row.a.root for row in rows}) == len({row.old for row in rows})
+    for row in rows:
+        old, new = counts[row.old], counts[row.new]
+        shared, total = (sum(len(sentence) + 1 for sentence in both.elements()) for both in (old & new, old + new))
+        assert row.likeness == pytest.approx(2 * shared / total)
+
+
 def test_trees_saved_from_the_command_line_can_be_compared_later(spark, sample_dir, tmp_path, monkeypatch):
     path = str(tmp_path / "trees")
     monkeypatch.setattr("sys.argv", ["llm", "document_fingerprints", "--data", sample_dir, "--save", path])
