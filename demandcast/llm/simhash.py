@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from demandcast.functions.columns import ColumnOrName, as_column
 from demandcast.llm.components import connected_components
-from demandcast.llm.frames import lookup_table
+from demandcast.llm.frames import lookup_table, restore, set_aside
 from demandcast.llm.hamming_links import hamming_links
 from demandcast.operators.partitioning import group_totals
 from demandcast.sources.workspace import materialize
@@ -49,42 +49,64 @@ def near_duplicate_groups(
     that links lead to. Texts without words are thus one group. A row without an id links like any other; its
     ``component_id`` is null only if nothing in its group has one. A repeated row comes back repeated.
     """
-    hashed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("code")))
-    return group_fingerprints(hashed, max_distance).withColumnRenamed("code", "fingerprint")
+    return group_fingerprints(_hashed(docs, shingle_words), max_distance).withColumnRenamed("code", "fingerprint")
 
 
 def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and a 64-bit ``code``."""
-    codes = materialize(hashed.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
-    roots = connected_components(hamming_links(codes, max_distance)).withColumnRenamed("node", "code")
-
-    rooted = codes.join(lookup_table(roots, row_bytes=64), "code", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "code"))
-    groups = group_totals(rooted, ["root"], F.min("first_id").alias("component_id"), F.sum("rows").alias("size"))
-    # Most documents are alone in their group and need no label.
-    labels = rooted.join(groups.where(F.col("size") > 1), "root").select("code", "component_id")
-    labelled = hashed.join(lookup_table(labels, row_bytes=64), "code", "left")
-    return labelled.select("doc_id", "code", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _with_leaders(hashed, max_distance).select("doc_id", "code", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of every group of near duplicates, the document with the smallest id, with all its columns.
+    """Exactly one row of every group of near duplicates, with all its columns: that with the smallest id.
 
-    Rows that share an id are one document, of which one row stays if any of them leads its group. Rows without an
-    id cannot be told apart, and all stay.
+    A null id counts as the largest. Rows that share an id are judged by their own texts, and ties are broken by
+    content, so reruns agree. Only such rows are fingerprinted a second time; the id alone decides for all others.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    verdicts = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
+    labelled = _with_leaders(_hashed(docs, shingle_words), max_distance)
+    labelled = labelled.select(_id_key(), "leader", (_member() == F.col("leader")).alias("leads"))
+    verdicts = labelled.groupBy("id").agg(F.bool_or("leads").alias("leads"), F.count("*").alias("rows"))
     affected = materialize(verdicts.where(~F.col("leads") | (F.col("rows") > 1)))
 
-    def having(ids: DataFrame, how: str) -> DataFrame:
-        ids = lookup_table(ids.select("doc_id"), row_bytes=32)
-        return docs.alias("docs").join(ids.alias("ids"), F.col("docs.doc_id") == F.col("ids.doc_id"), how)
+    rows = set_aside(docs, "doc_id", "text").select("*", _id_key())
+    sole_leaders = rows.join(lookup_table(affected.select("id"), row_bytes=64), "id", "left_anti")
+
+    shared_ids = lookup_table(affected.where("leads").select("id"), row_bytes=64)
+    row = F.struct(*rows.drop("text").columns)
+    contenders = rows.join(shared_ids, "id", "left_semi").withColumn("code", simhash("text", shingle_words))
+    contenders = contenders.groupBy(_member().alias("leader")).agg(F.min_by(row, F.md5(F.to_json(row))).alias("row"))
+    winners = contenders.join(labelled.where("leads").join(shared_ids, "id", "left_semi").distinct(), "leader")
+    return restore(sole_leaders, docs).union(restore(winners.select("row.*"), docs))
+
+
+def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(docs.select("doc_id", simhash("text", shingle_words).alias("code")))
+
+
+def _with_leaders(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """Add the ``leader`` of each row's group: its smallest ``doc_id``, with the smallest ``code`` under that id."""
+    codes = materialize(hashed.groupBy("code").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
+    roots = connected_components(hamming_links(codes, max_distance)).withColumnRenamed("node", "code")
+
+    rooted = codes.join(lookup_table(roots, row_bytes=64), "code", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "code"))
+    leader = F.min_by(_member(), F.struct(F.isnull("doc_id"), "doc_id", "code"))
+    groups = group_totals(rooted, ["root"], leader.alias("leader"), F.sum("rows").alias("size"))
+    # Most documents are alone in their group and need no label.
+    labels = rooted.join(groups.where(F.col("size") > 1), "root").select("code", "leader")
+    labelled = hashed.join(lookup_table(labels, row_bytes=96), "code", "left")
+    return labelled.withColumn("leader", F.coalesce("leader", _member()))
+
+
+def _member() -> Column:
+    return F.struct("doc_id", "code")
+
 
-    return having(affected, "left_anti").union(having(affected.where("leads"), "left_semi").dropDuplicates(["doc_id"]))
+def _id_key() -> Column:
+    """Null fields of structs join as equal."""
+    return F.struct("doc_id").alias("id")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

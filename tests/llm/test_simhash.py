@@ -110,7 +110,14 @@ def test_one_document_of_each_group_stays(spark):
     assert (fingerprint(original) ^ fingerprint(edited)).bit_count() <= 2
     texts = {4: edited, 2: original, 3: original.upper(), 5: prose(2, 100), 6: None, 7: " "}
     rows = [document(*pair) for pair in [*texts.items(), (5, texts[5]), (None, original)]]
-    assert column(drop_near_duplicates(corpus(spark, rows)), "doc_id", "doc_id") == [None, 2, 5, 6]
+    assert column(drop_near_duplicates(corpus(spark, rows)), "doc_id", "doc_id") == [2, 5, 6]
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    leaders = [document(1, a), document(5, b), document(5, c), document(None, d)]
+    followers = [document(5, a), document(5, b), document(6, c), document(None, b), document(None, d)]
+    assert_same_rows(drop_near_duplicates(corpus(spark, followers + leaders)), leaders)
 
 
 def test_unruly_and_empty_corpora(spark):
@@ -118,5 +125,8 @@ def test_unruly_and_empty_corpora(spark):
     assert len(groups) == unruly(spark).count()
     kept = drop_near_duplicates(unruly(spark))
     assert kept.columns == unruly(spark).columns
-    assert column(kept, "doc_id", "doc_id") == [None, None, *sorted({row.component_id for row in groups} - {None})]
+    codes = {row.fingerprint % 2**64: row.component_id for row in groups}
+    roots = smallest_reachable(set(codes), [(a, b) for a, b in product(codes, codes) if (a ^ b).bit_count() <= 2])
+    found = sorted((roots[fingerprint(row.text or "")], row.doc_id) for row in kept.collect())
+    assert found == sorted((root, codes[root]) for root in set(roots.values()))
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
