@@ -16,41 +16,54 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _LONGEST_GAP = 100_000
 _HUGE_GAP = re.compile(rf"(?<!\s)\s{{{_LONGEST_GAP}}}")
 
+# A vocabulary writes the printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
+_AS_LATIN = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 0x100))
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE vocabulary is run on tiktoken, which finds the same ids in a fifth of the time. Any other
-    kind of tokenizer is left to the ``tokenizers`` library.
+    kind of tokenizer is left to the ``tokenizers`` library. The string of a special token becomes that token, unless
+    ``special_as_text`` is set.
     """
 
-    def __init__(self, definition: bytes):
-        self._definition, self._tokenizer = definition, None
+    def __init__(self, definition: bytes, special_as_text: bool = False):
+        self._definition, self._special_as_text, self._tokenizer = definition, special_as_text, None
         self._encoding = _as_ranks(json.loads(definition))
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of the whole text. The string of a special token becomes that token."""
+        """The ids of the whole text."""
         if self._encoding is None or (len(text) >= _LONGEST_GAP and _HUGE_GAP.search(text)):
             return np.array(self._library().encode(text, add_special_tokens=False).ids, TOKEN_ID)
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(TOKEN_ID, copy=False)
+        allowed = set() if self._special_as_text else "all"
+        ids = self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        return ids.astype(TOKEN_ID, copy=False)
 
     def _library(self) -> Tokenizer:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_buffer(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+            self._tokenizer.encode_special_tokens = self._special_as_text
         return self._tokenizer
 
 
+def token_bytes(definition: bytes) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    spelt = {number: _decoded(token) for token, number in json.loads(definition)["model"]["vocab"].items()}
+    return [spelt.get(number, b"") for number in range(max(spelt) + 1)]
+
+
+def _decoded(token: str) -> bytes:
+    return token.translate(_AS_LATIN).encode("latin-1")
+
+
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
     if not _is_plain_byte_bpe(definition):
         return None
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    # The vocabulary writes the printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    as_latin = dict(enumerate(hidden, 0x100))
-    tokens = definition["model"]["vocab"].items()
-    ranks = {token.translate(as_latin).encode("latin-1"): rank for token, rank in tokens if token not in special}
+    ranks = {_decoded(token): rank for token, rank in definition["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
