@@ -1,4 +1,7 @@
-"""The corpus operators with their production settings, each a function of ``(spark, data_dir)`` over ``documents``."""
+"""The corpus operators with their production settings, each a function of ``(spark, data_dir)``.
+
+The data folder holds ``documents``, ``conversations`` or ``embeddings``, whichever the operator works on.
+"""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 
 from demandcast.llm import text
 from demandcast.llm.boilerplate import MIN_SITES, remove_boilerplate
+from demandcast.llm.conversation_repair import repair_conversations, repaired_turns
+from demandcast.llm.embedding_dedup import MIN_COSINE, embedding_groups
 from demandcast.llm.language import fit_dictionaries, identify_language
 from demandcast.llm.license_templates import NAMES
 from demandcast.llm.licenses import LICENSE_WORD, scan_licenses
@@ -15,14 +20,17 @@ from demandcast.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from demandcast.llm.packing import pack_pieces, split_into_pieces
 from demandcast.llm.quality import judge_quality
 from demandcast.llm.simhash import near_duplicate_groups
+from demandcast.llm.token_alignment import TokenizerPair, count_links, summarise_alignments, tokenize_both
 from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.vocabularies import vocabulary_path
 from demandcast.sources.catalog import table_path
-from demandcast.sources.files import read_table
+from demandcast.sources.files import read_raw, read_table, require_columns
 from demandcast.sources.schemas import LONG, STRING, record
 from demandcast.sources.workspace import materialize
 
 DOCUMENTS = record(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG)
+CONVERSATIONS = record(conv_id=LONG, turn=LONG, role=STRING, text=STRING)
+EMBEDDING_COLUMNS = ["vec_id", "embedding", "label"]
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -37,6 +45,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(spark, data_dir, "documents"), DOCUMENTS)
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat turns of a data folder."""
+    return read_table(spark, table_path(spark, data_dir, "conversations"), CONVERSATIONS)
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors of a data folder, in the precision in which they are stored."""
+    path = table_path(spark, data_dir, "embeddings")
+    vectors = read_raw(spark, path)
+    require_columns(vectors, EMBEDDING_COLUMNS, path)
+    return vectors.select(*EMBEDDING_COLUMNS)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names the MIT, Apache or GPL licence, and the labels and best score of all matches."""
     scanned = scan_licenses(read_documents(spark, data_dir))
@@ -149,6 +170,51 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_conversations(spark, data_dir)))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many of its label point nearly the same way, the smallest id of its group, and if it is that."""
+    return embedding_groups(read_embeddings(spark, data_dir)).select("vec_id", "n_links", "component_id", "kept")
+
+
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= {MIN_COSINE} END),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id) WHERE origin < other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level BPE tokens and its SentencePiece tokens line up, and how usual that is."""
+    return summarise_alignments(read_documents(spark, data_dir), production_tokenizers(spark, tokenizer_dir))
+
+
+def vocabulary_map(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every SentencePiece id in the corpus, the byte-level BPE ids that it overlaps most often."""
+    tokenizers = production_tokenizers(spark, tokenizer_dir)
+    counts = count_links(tokenize_both(read_documents(spark, data_dir), tokenizers), tokenizers)
+    return counts.where("is_best").select("id_b", "id_a", "count")
+
+
+def production_tokenizers(spark: SparkSession, tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The vocabulary that sequences are packed in, and the one that tokens are counted in."""
+    paths = [vocabulary_path(name, tokenizer_dir) for name in (PACKING_VOCABULARY, COUNTING_VOCABULARY)]
+    return TokenizerPair(spark, *paths)
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
@@ -163,4 +229,8 @@ PLANS = (
     token_counts,
     source_mix,
     near_duplicates,
+    repaired_conversations,
+    embedding_duplicates,
+    token_alignments,
+    vocabulary_map,
 )
