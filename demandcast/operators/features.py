@@ -20,9 +20,11 @@ from demandcast.operators.panel import (
     series_window,
     split_name,
     union_panels,
+    with_next_day,
 )
 from demandcast.operators.partitioning import spread
 from demandcast.sources.files import require_columns
+from demandcast.sources.layout import BUCKET, Layout
 from demandcast.sources.schemas import DOUBLE, INT, LONG, SALES, record
 
 CALENDAR_FEATURES = record(
@@ -157,17 +159,20 @@ def build_features(panel: DataFrame, spec: FeatureSpec, keys: Sequence[str] = SE
     )
 
 
-def sorted_features(panel: DataFrame, series_params: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """All features, in series and date order across partitions, from a single shuffle.
+def sorted_features(
+    panel: DataFrame, series_params: DataFrame, spec: FeatureSpec, layout: Layout | None = None
+) -> DataFrame:
+    """All features from a single shuffle: in series and date order across partitions, or dealt into a layout's buckets.
 
-    Ranges of series satisfy the windows as well as hashing does. The departments travel in the same shuffle, as
-    undated rows that sort first, so there is no join either.
+    Ranges or buckets of series satisfy the windows as well as hashing does. The departments travel in the same
+    shuffle, as undated rows that sort first, so there is no join either.
     """
     dated = panel.withColumn("ds", F.coalesce("ds", F.raise_error("a sales row has no date")))
-    stacked = union_panels(dated, series_params.select("series", "department")).repartitionByRange("series")
-    department = F.first("department").over(series_window().rowsBetween(Window.unboundedPreceding, 0))
-    sales = stacked.withColumn("department", department).where(F.col("ds").isNotNull())
-    return build_features(sales, spec).sortWithinPartitions(*SERIES_DAY)
+    stacked = union_panels(dated, series_params.select("series", "department"))
+    keys, together = ((BUCKET, *SERIES), layout.deal(stacked)) if layout else (SERIES, stacked.repartitionByRange(*SERIES))
+    department = F.first("department").over(series_window(keys).rowsBetween(Window.unboundedPreceding, 0))
+    sales = together.withColumn("department", department).where(F.col("ds").isNotNull())
+    return build_features(sales, spec, keys).sortWithinPartitions(*keys, "ds")
 
 
 def features_of_tails(spec: FeatureSpec) -> dict[str, Column]:
@@ -216,15 +221,7 @@ def next_day_features(
     panel: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """Per series, the history features of the day after its last row. Other columns repeat that last row."""
-    is_last = F.col("ds") == F.max("ds").over(Window.partitionBy(*keys))
-    steps = F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0]))
-    extended = (
-        panel.withColumn("_steps", steps)
-        .withColumn("_step", F.explode("_steps"))
-        .withColumn("ds", F.date_add("ds", F.col("_step")))
-        .drop("_steps")
-    )
-    return history_features(extended, spec, keys).where(F.col("_step") == 1).drop("_step")
+    return history_features(with_next_day(panel, keys=keys), spec, keys).where("is_next").drop("is_next")
 
 
 def complete_rows(features: DataFrame, spec: FeatureSpec) -> DataFrame:

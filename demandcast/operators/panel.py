@@ -133,6 +133,19 @@ def calendar_spine(
     return days.select(F.col("_day").alias("ds"), *keys, *values, is_filled.alias("is_filled"))
 
 
+def with_next_day(panel: DataFrame, unknown: Sequence[str] = (), keys: Sequence[str] = SERIES) -> DataFrame:
+    """The panel with a row for the day after each series' last one, marked ``is_next``.
+
+    That row is null in the ``unknown`` columns, and repeats the last row in the others.
+    """
+    is_last, is_next = F.lead("ds").over(series_window(keys)).isNull(), F.col("is_next")
+    marked = panel.withColumn("is_next", F.when(is_last, F.lit([False, True])).otherwise(F.lit([False])))
+    return marked.withColumn("is_next", F.explode("is_next")).withColumns({
+        "ds": F.date_add("ds", is_next.cast("int")),
+        **{name: F.when(~is_next, F.col(name)) for name in unknown},
+    })
+
+
 def pack_histories(panel: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with its known ``units`` and their ``days`` (since 1970) as arrays in date order."""
     day = F.struct(F.unix_date("ds").alias("days"), "units")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from demandcast.functions.columns import quoted
 from demandcast.functions.dates import parse_date
 from demandcast.sources import schemas
+from demandcast.sources.layout import FOLDER_COLUMNS, Layout
 
 # RFC 4180 CSV. Spark's defaults would trim spaces and treat backslashes as escapes.
 _CSV_DIALECT = {
@@ -103,10 +104,18 @@ def read_predictions(spark: SparkSession, path: str, fmt: str | None = None) ->
     return read_table(spark, path, schemas.PREDICTIONS, fmt)
 
 
-def write_table(df: DataFrame, path: str, fmt: str | None = None, max_rows_per_file: int | None = None) -> None:
-    """Write the rows to a new folder. ``publish_table`` is for outputs that later runs replace."""
-    fmt = fmt or format_of(path)
-    writer = df.write.format(fmt).options(**_WRITE_OPTIONS[fmt])
+def table_writer(df: DataFrame, fmt: str) -> DataFrameWriter:
+    """A writer whose files read back exactly under ``read_options``."""
+    return df.write.format(fmt).options(**_WRITE_OPTIONS[fmt])
+
+
+def write_table(
+    df: DataFrame, path: str, fmt: str | None = None, max_rows_per_file: int | None = None, layout: Layout | None = None
+) -> None:
+    """Write the rows to a new folder, a panel optionally in a layout. ``publish_table`` is for what later runs replace."""
+    writer = table_writer(layout.arrange(df) if layout else df, fmt or format_of(path))
+    if layout:
+        writer = writer.partitionBy(*FOLDER_COLUMNS.names)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.save(path)

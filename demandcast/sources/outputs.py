@@ -1,7 +1,8 @@
 """Outputs that every run replaces as a whole: plain folders at fixed paths, which any tool can read.
 
 A run writes beside the path and then swaps its folder in, so the path never holds a half-written output, and a
-run that fails leaves the previous one. That previous output is kept in ``_replaced`` beside the path.
+run that fails while it writes leaves the previous one. That previous output is kept in ``_replaced`` beside the
+path. The swap is two renames; a stop between them leaves the path empty until the job is run again.
 """
 
 import datetime
@@ -9,12 +10,18 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from demandcast.sources.files import conform, format_of, read_options, write_table
+from demandcast.sources.files import conform, format_of, local_table, read_options, write_table
+from demandcast.sources.layout import BUCKET, EVERYTHING, FOLDER_COLUMNS, Layout, Selection
 from demandcast.sources.location import Location
+from demandcast.sources.schemas import record
+
+# Folders beside an output, and the file inside a table that lists the renames of an unfinished change.
+STAGING, REPLACED, JOURNAL = "_staging", "_replaced", "_JOURNAL"
 
 _DESCRIPTION = "_DESCRIPTION"
 
@@ -28,16 +35,21 @@ def replacing(spark: SparkSession, path: str, **facts) -> Iterator[str]:
     target = Location(spark, path)
     if any(target.children()) and not is_published(spark, path):
         raise FileExistsError(f"{path} holds something else than an earlier output; choose another location")
-    run = f"{target.name}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = target.parent / "_staging" / run
+    run = new_run_name(target)
+    staged = target.parent / STAGING / run
     yield staged.path
     (staged / _DESCRIPTION).create(json.dumps(facts, ensure_ascii=False))
     if target.exists():
-        target.move_to(target.parent / "_replaced" / run)
+        target.move_to(target.parent / REPLACED / run)
     staged.move_to(target)
     spark.catalog.refreshByPath(path)
 
 
+def new_run_name(target: Location) -> str:
+    """A name for what one run stages for the target, and for what it replaces there."""
+    return f"{target.name}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a complete output stands at ``path``."""
     return (Location(spark, path) / _DESCRIPTION).exists()
@@ -56,17 +68,54 @@ def publish_table(
     schema: T.StructType | None = None,
     fmt: str | None = None,
     max_rows_per_file: int | None = None,
+    layout: Layout | None = None,
     **facts,
 ) -> DataFrame:
     """Make the rows, under ``schema`` if one is given, the table at ``path``, and return them as read back."""
-    typed, fmt = conform(rows, schema or rows.schema, f"the rows for {path}"), fmt or format_of(path)
-    with replacing(rows.sparkSession, path, schema=typed.schema.jsonValue(), format=fmt, **facts) as folder:
-        write_table(typed, folder, fmt, max_rows_per_file)
+    dealt = [field for field in rows.schema if layout and field.name == BUCKET]
+    declared = schema or record([field for field in rows.schema if field not in dealt])
+    typed, fmt = conform(rows, record(declared, dealt), f"the rows for {path}"), fmt or format_of(path)
+    about = {"schema": typed.schema[: len(declared)].jsonValue(), "format": fmt, "buckets": layout and layout.buckets}
+    with replacing(rows.sparkSession, path, **about, **facts) as folder:
+        write_table(typed, folder, fmt, max_rows_per_file, layout)
     return read_published(rows.sparkSession, path)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """A published table under the schema that it was written with."""
-    about = description(spark, path)
-    reader = spark.read.format(about["format"]).options(**read_options(about["format"]))
-    return reader.schema(T.StructType.fromJson(about["schema"])).load(path)
+def read_published(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """A published table, or a selection from a published panel, under the schema that it was written with."""
+    return PublishedTable.at(spark, path).read(selection)
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """Where and how a table was published."""
+
+    root: Location
+    schema: T.StructType
+    format: str
+    layout: Layout | None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "PublishedTable":
+        """The table at ``path``. One that is in the middle of a change is refused, since parts may be old or absent."""
+        root, about = Location(spark, path), description(spark, path)
+        if (root / JOURNAL).exists():
+            raise OSError(f"a change to {path} has not finished; if its job has stopped, run that job again")
+        buckets = about.get("buckets")
+        return cls(root, T.StructType.fromJson(about["schema"]), about["format"], buckets and Layout(buckets))
+
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected rows, from a plain scan of those folders that can hold any."""
+        if not self.layout:
+            return selection.of(self._reader(self.schema).load(self.root.path))
+        rows = self._reader(record(self.schema, FOLDER_COLUMNS)).load(self.root.path)
+        return selection.of(rows, self.layout).drop(*FOLDER_COLUMNS.names)
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """The rows of some files or folders, given by their paths within the table."""
+        if not parts:
+            return local_table(self.root.spark, [], self.schema)
+        return self._reader(self.schema).load([(self.root / part).path for part in parts])
+
+    def _reader(self, schema: T.StructType) -> DataFrameReader:
+        return self.root.spark.read.format(self.format).options(**read_options(self.format)).schema(schema)
