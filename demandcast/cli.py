@@ -43,6 +43,8 @@ _OPTIONS = {
     "sales_path": ("--sales", str, "sales that another job has stored, to use instead of the data folder's"),
     "training_path": ("--training", str, "stored training run to report on, instead of the data folder's forecasts"),
     "model_path": ("--model", str, "saved model to use instead of fitting one"),
+    "forecaster_path": ("--forecaster", str, "saved forecaster to score with; with --sales, --data is not needed"),
+    "buckets": ("--buckets", int, "number of buckets of series in which a new table is stored"),
     "cutoff": ("--cutoff", datetime.date.fromisoformat, "first day that is held out from training, as YYYY-MM-DD"),
     "origin": ("--origin", datetime.date.fromisoformat, "last day whose sales the forecast knows, as YYYY-MM-DD"),
     "bins": ("--bins", int, "number of bins of the histogram"),
@@ -90,7 +92,7 @@ def main(argv: Sequence[str] | None = None, plans: Mapping[str, Callable[..., Da
 
 
 def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None:
-    source = command.add_mutually_exclusive_group(required=True)
+    source = command.add_mutually_exclusive_group(required="forecaster_path" not in parameters)
     source.add_argument("--data", dest="data_dir", help="folder that holds the input tables")
     if "features_path" in parameters:
         source.add_argument("--features", dest="features_path", help="stored feature table to start from instead")
@@ -101,6 +103,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None
     for name, (flag, kind, purpose) in _OPTIONS.items():
         if name in parameters:
             command.add_argument(flag, dest=name, type=kind, default=argparse.SUPPRESS, help=purpose)
+    if "keep_positions" in parameters:
+        command.add_argument("--keep-positions", action="store_true", help="extend the stored dictionary, if any")
     if "pace" in parameters:
         command.add_argument("--interval", help="keep running, and look for new files this often, e.g. '1 minute'")
         command.add_argument("--max-files", type=int, help="most files to take into one micro-batch")

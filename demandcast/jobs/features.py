@@ -1,5 +1,7 @@
-"""The stored feature table. It carries its own ``FeatureSpec``, so readers need nothing but its path."""
+"""The stored feature table: plain files that any tool can read, and its ``FeatureSpec``, so that a path is enough."""
 
+import datetime
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,14 @@ from pyspark.sql import functions as F
 from demandcast.operators import revisions
 from demandcast.operators.encoding import vocabulary
 from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, restated_features, sorted_features
-from demandcast.operators.panel import SERIES_DAY
+from demandcast.operators.panel import CUTOFF, SERIES_DAY
 from demandcast.sources import outputs
+from demandcast.sources.copy_on_write import finish_interrupted_change, upsert_published
+from demandcast.sources.layout import EVERYTHING, Layout, Selection
+from demandcast.sources.location import Location
 from demandcast.sources.schemas import INT, SALES_REVISIONS, record
 from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.workspace import materialize
 
 
 def with_departments(series_params: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> FeatureSpec:
@@ -20,19 +26,25 @@ def with_departments(series_params: DataFrame, spec: FeatureSpec = STANDARD_FEAT
 
 
 def write_features(
-    panel: DataFrame, series_params: DataFrame, path: str, fmt: str = "parquet", spec: FeatureSpec = STANDARD_FEATURES
+    panel: DataFrame,
+    series_params: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    spec: FeatureSpec = STANDARD_FEATURES,
+    layout: Layout | None = None,
 ) -> DataFrame:
-    """Replace the feature table by the features of the panel, in series and date order, and return it as stored.
+    """Replace the feature table by the features of the panel, and return it as stored.
 
-    Further columns of the panel are stored after the features.
+    The rows are in series and date order across the files, or with a ``layout`` within each folder. Further columns
+    of the panel are stored after the features.
     """
     spec = with_departments(series_params, spec)
-    features, schema = sorted_features(panel, series_params, spec), spec.table_schema
+    features, schema = _as_stored(sorted_features(panel, series_params, spec, layout), spec, fmt), spec.table_schema
     if fmt == "csv":
-        features = features.withColumns({name: F.col("cat")[n] for n, name in enumerate(_flat_indicators(spec))})
         schema = record(schema[:-1], **dict.fromkeys(_flat_indicators(spec), INT))
-    further = [field for field in panel.schema if field.name not in schema.names]
-    return outputs.publish_table(features, path, record(schema, further), fmt, spec=spec.to_dict())
+    schema = record(schema, [field for field in panel.schema if field.name not in schema.names])
+    facts = {"spec": spec.to_dict(), "build": uuid.uuid4().hex}
+    return outputs.publish_table(features, path, schema, fmt, layout=layout, **facts)
 
 
 def has_features(spark: SparkSession, path: str) -> bool:
@@ -40,39 +52,50 @@ def has_features(spark: SparkSession, path: str) -> bool:
     return outputs.is_published(spark, path)
 
 
-def read_features(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureSpec]:
-    """The stored features, with any refreshes applied, under the schema that their spec declares; and that spec."""
+def read_features(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> tuple[DataFrame, FeatureSpec]:
+    """The stored features, or a selection from them, under the schema that their spec declares; and that spec."""
     about = outputs.description(spark, path)
-    features, spec = outputs.read_published(spark, path), FeatureSpec.from_dict(about["spec"])
+    features, spec = outputs.read_published(spark, path, selection), FeatureSpec.from_dict(about["spec"])
     if about["format"] == "csv":
         features = features.withColumn("cat", F.array(*_flat_indicators(spec)).cast("array<int>"))
-    features, refreshed = features.select(*spec.table_schema.names), _refreshed_rows(spark, path, spec)
-    if refreshed.exists():
-        features = refreshed.read().unionByName(features.join(refreshed.read(), list(SERIES_DAY), "left_anti"))
-    return features, spec
+    return features.select(*spec.table_schema.names), spec
+
+
+def read_split(
+    spark: SparkSession, path: str, cutoff: datetime.date = CUTOFF
+) -> tuple[DataFrame, DataFrame, FeatureSpec]:
+    """The stored features before the cutoff, those from it on, and their spec. Each side reads only its months."""
+    (train, spec), (test, _) = (read_features(spark, path, Selection(**{side: cutoff})) for side in ("before", "since"))
+    return train, test, spec
 
 
 def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str) -> DataFrame:
     """Bring a feature table up to date with revisions, and return the rows that this changed.
 
-    Only the revised series are recomputed, from the sales that the table itself holds, and only changed rows are
-    written. The revision in force for each day is kept too, so revisions may come in any order, in several runs
-    or twice. Both lie inside the table's folder, so a rebuilt table starts without them.
+    Only the revised series are recomputed, from the sales that the table itself holds, and only the files or folders
+    with a changed row are rewritten. The revision in force for each day is kept in ``_revisions`` beside the table, so
+    revisions may come in any order, in several runs or twice. A rebuilt table starts without them.
     """
     spark = delivered.sparkSession
-    features, spec = read_features(spark, path)
-    in_force = StoredTable(spark, f"{path}/_revisions", SALES_REVISIONS, SERIES_DAY)
-    winners = revisions.winning_revisions(delivered)
-    in_force.upsert(revisions.newer_than(winners, in_force.read()))
+    finish_interrupted_change(spark, path)
+    about = outputs.description(spark, path)
+    kept_at = Location(spark, path).parent / "_revisions" / about["build"]
+    in_force = StoredTable(spark, kept_at.path, SALES_REVISIONS, SERIES_DAY, buckets=about["buckets"] or 1)
+    winners = materialize(revisions.winning_revisions(delivered))
+    in_force.upsert(revisions.newer_than(winners, in_force.read(parts_of=winners)))
 
     # Taken from the delivery rather than from what was new in it, so that a rerun finishes a stopped run.
-    touched = winners.select("series").distinct()
-    stored, restated = (rows.join(touched, "series", "left_semi") for rows in (features, in_force.read()))
-    return _refreshed_rows(spark, path, spec).upsert(restated_features(stored, restated, series_params, spec))
+    touched = Selection(series=winners.select("series").distinct())
+    stored, spec = read_features(spark, path, touched)
+    restated = touched.of(in_force.read(parts_of=winners))
+    changes = materialize(restated_features(stored, restated, series_params, spec))
+    upsert_published(_as_stored(changes, spec, about["format"]), path)
+    return changes
 
 
-def _refreshed_rows(spark: SparkSession, path: str, spec: FeatureSpec) -> StoredTable:
-    return StoredTable(spark, f"{path}/_refreshed", spec.table_schema, SERIES_DAY)
+def _as_stored(features: DataFrame, spec: FeatureSpec, fmt: str) -> DataFrame:
+    flat = _flat_indicators(spec) if fmt == "csv" else []
+    return features.withColumns({name: F.col("cat")[place] for place, name in enumerate(flat)})
 
 
 def _flat_indicators(spec: FeatureSpec) -> list[str]:

@@ -52,7 +52,7 @@ def revisable_sales(panel: DataFrame, output_dir: str) -> StoredTable:
 
 def merge_revisions(sales: StoredTable, winners: DataFrame) -> DataFrame:
     """Apply one revision per day, reading only their months and writing only the days that change; return those."""
-    return sales.upsert(revisions.revised_days(sales.read(months_of=winners), winners))
+    return sales.upsert(revisions.revised_days(sales.read(parts_of=winners), winners))
 
 
 def revision_quarantine(spark: SparkSession, output_dir: str) -> StoredTable:

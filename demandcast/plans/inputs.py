@@ -8,6 +8,7 @@ from demandcast.operators.features import FeatureSpec, build_features, with_depa
 from demandcast.operators.panel import drop_resends
 from demandcast.operators.partitioning import spread
 from demandcast.sources.catalog import load
+from demandcast.sources.layout import Layout
 
 
 def sales_panel(spark: SparkSession, data_dir: str, sales_path: str | None = None) -> DataFrame:
@@ -23,9 +24,19 @@ def computed_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fe
 
 
 def stored_features(
-    spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet", sales_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    fmt: str = "parquet",
+    sales_path: str | None = None,
+    layout: Layout | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """The same, written to ``features`` in the output folder and read back."""
-    path = f"{output_dir}/features"
-    write_features(sales_panel(spark, data_dir, sales_path), load(spark, data_dir, "series_params"), path, fmt)
+    path, series_params = f"{output_dir}/features", load(spark, data_dir, "series_params")
+    write_features(sales_panel(spark, data_dir, sales_path), series_params, path, fmt, layout=layout)
     return read_features(spark, path)
+
+
+def sales_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> Layout:
+    """The layout with that many buckets, or else one that suits the size of the data folder's sales."""
+    return Layout.for_rows(load(spark, data_dir, "daily_sales").count()) if buckets is None else Layout(buckets)

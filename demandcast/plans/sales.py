@@ -7,8 +7,9 @@ from demandcast.jobs import sales as jobs
 from demandcast.operators import orders, panel, profile
 from demandcast.operators.windows import rolling_mean
 from demandcast.plans import sql
-from demandcast.plans.inputs import sales_panel
+from demandcast.plans.inputs import sales_layout, sales_panel
 from demandcast.sources.catalog import load
+from demandcast.sources.outputs import publish_table
 from demandcast.sources.schemas import SALES
 from demandcast.sources.workspace import materialize, output_folder
 
@@ -146,6 +147,17 @@ SELECT row_number() OVER (ORDER BY ds, series) AS row_no, * REPLACE (revenue::DO
 """
 
 
+def export_partitioned_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Export the sales as Parquet by month and bucket of series, so that any tool reads a period or a series alone."""
+    path, layout = f"{output_folder(spark, output_dir, 'export')}/partitioned", sales_layout(spark, data_dir, buckets)
+    return panel.money_as_double(publish_table(sales_panel(spark, data_dir), path, SALES, layout=layout))
+
+
+EXPORT_PARTITIONED_SALES_SQL = f"SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM {sql.SALES}"
+
+
 def shipment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free panel of shipments per brand and product type, with a seven-day mean as baseline forecast."""
     keys = ["brand", "product_type"]

@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 
 from demandcast.sources import versions
 from demandcast.sources.files import conform
+from demandcast.sources.layout import series_bucket
 from demandcast.sources.location import Location
 
-_MONTH = "_month"
+_PART = "_part"
 
 
 class _Layer(NamedTuple):
-    """A Parquet folder with rows of one month. If it ``overrides``, they replace earlier rows with their keys."""
+    """A Parquet folder with rows of one part. If it ``overrides``, they replace earlier rows with their keys."""
 
     folder: str
     size: int
@@ -30,9 +31,9 @@ _Layers = Mapping[str, list[_Layer]]
 class StoredTable:
     """Parquet folders, and a manifest of those in use. A change writes only the changed rows.
 
-    ``keys`` must not be null. With ``by_month``, the name of a date that is fixed for a key, each month is stored
-    apart, and a change neither reads nor rewrites the others. A month's folders are merged when there are
-    ``max_folders`` of them.
+    ``keys`` must not be null. The table is stored in *parts*, and a change neither reads nor rewrites any but its own.
+    With ``by_month``, the name of a date that is fixed for a key, each month is a part. With several ``buckets``, each
+    bucket of series is, or each month of it. A part's folders are merged when there are ``max_folders`` of them.
     """
 
     spark: SparkSession
@@ -40,33 +41,37 @@ class StoredTable:
     schema: T.StructType
     keys: Sequence[str]
     by_month: str | None = None
+    buckets: int = 1
     max_folders: int = 16
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
         """The table at ``path`` as its writer declared it, if there is one."""
         entry = versions.newest(Location(spark, path))
-        return entry and cls(spark, path, T.StructType.fromJson(entry["schema"]), entry["keys"], entry["by_month"])
+        if entry is None:
+            return None
+        schema = T.StructType.fromJson(entry["schema"])
+        return cls(spark, path, schema, entry["keys"], entry["by_month"], entry.get("buckets", 1))
 
     def exists(self) -> bool:
         """Whether any row has been completely written."""
         return bool(versions.count(self._root))
 
-    def read(self, months_of: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, or those in the months of some other rows. Later writes do not change the DataFrame."""
+    def read(self, parts_of: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or those in the parts of some other rows. Later writes do not change the DataFrame."""
         live = self._live()
-        if live and self.by_month and months_of is not None:
-            wanted = {month for (month,) in months_of.select(self._month()).distinct().collect()}
-            live = {month: layers for month, layers in live.items() if month in wanted}
+        if live and (self.by_month or self.buckets > 1) and parts_of is not None:
+            wanted = {part for (part,) in parts_of.select(self._part()).distinct().collect()}
+            live = {part: layers for part, layers in live.items() if part in wanted}
         return self._merged(live)
 
     def insert_missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Append those of the rows (one per key) whose key is new, and return them as read back.
 
         ``among`` is a condition on the keys that all of the rows meet; the keys are then looked up by it, and not
-        in the rows' months.
+        in the rows' parts.
         """
-        stored = self.read(months_of=rows) if among is None else self.read().where(among)
+        stored = self.read(parts_of=rows) if among is None else self.read().where(among)
         return self._add(rows.join(stored, list(self.keys), "left_anti"), overrides=False)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -74,8 +79,8 @@ class StoredTable:
         return self._add(rows, overrides=True)
 
     def compact(self) -> None:
-        """Merge each month into one folder, so that reading is a plain scan of ``folders()``."""
-        self._merge({month: layers for month, layers in self._live().items() if len(layers) > 1})
+        """Merge each part into one folder, so that reading is a plain scan of ``folders()``."""
+        self._merge({part: layers for part, layers in self._live().items() if len(layers) > 1})
 
     def folders(self) -> list[str]:
         """The folders that make up the table, oldest first."""
@@ -85,43 +90,46 @@ class StoredTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _month(self) -> Column:
-        return F.trunc(self.by_month, "month").cast("string") if self.by_month else F.lit("all")
+    def _part(self) -> Column:
+        period = F.trunc(self.by_month, "month").cast("string") if self.by_month else F.lit("all")
+        return F.concat_ws("_", period, series_bucket(self.buckets)) if self.buckets > 1 else period
 
     def _live(self) -> dict[str, list[_Layer]]:
         entry = versions.newest(self._root) or {"months": {}}
-        return {month: [_Layer(*layer) for layer in layers] for month, layers in entry["months"].items()}
+        return {part: [_Layer(*layer) for layer in layers] for part, layers in entry["months"].items()}
 
     def _add(self, rows: DataFrame, overrides: bool) -> DataFrame:
         live, written = self._live(), self._write(rows)
-        for month, layer in written.items():
-            live[month] = [*live[month], layer._replace(overrides=overrides)] if month in live else [layer]
+        for part, layer in written.items():
+            live[part] = [*live[part], layer._replace(overrides=overrides)] if part in live else [layer]
         if written:
             self._commit(live)
-        self._merge({month: _worth_merging(live[month]) for month in written if len(live[month]) >= self.max_folders})
+        self._merge({part: _worth_merging(live[part]) for part in written if len(live[part]) >= self.max_folders})
         return self._scan(list(written.values()))
 
     def _merge(self, newest: _Layers) -> None:
-        """Put one folder in the place of the newest few of some months."""
+        """Put one folder in the place of the newest few of some parts."""
         if not newest:
             return
         live = self._live()
-        for month, layer in self._write(self._merged(newest)).items():
-            older = live[month][: -len(newest[month])]
-            overrides = bool(older) and any(merged.overrides for merged in newest[month])
-            live[month] = [*older, layer._replace(overrides=overrides)]
+        for part, layer in self._write(self._merged(newest)).items():
+            older = live[part][: -len(newest[part])]
+            overrides = bool(older) and any(merged.overrides for merged in newest[part])
+            live[part] = [*older, layer._replace(overrides=overrides)]
         self._commit(live)
 
     def _write(self, rows: DataFrame) -> dict[str, _Layer]:
         name = versions.new_folder_name(self._root)
-        typed = conform(rows, self.schema, f"the rows for {self.path}").withColumn(_MONTH, self._month())
-        typed.write.partitionBy(_MONTH).parquet((self._root / name).path)
-        folders = [f"{name}/{child}" for child in (self._root / name).children() if child.startswith(_MONTH)]
+        typed = conform(rows, self.schema, f"the rows for {self.path}").withColumn(_PART, self._part())
+        if self.buckets > 1:
+            typed = typed.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.keys)
+        typed.write.partitionBy(_PART).parquet((self._root / name).path)
+        folders = [f"{name}/{child}" for child in (self._root / name).children() if child.startswith(_PART)]
         return {folder.partition("=")[2]: _Layer(folder, (self._root / folder).size(), False) for folder in folders}
 
     def _commit(self, live: _Layers) -> None:
         declared = {"schema": self.schema.jsonValue(), "keys": list(self.keys), "by_month": self.by_month}
-        versions.commit(self._root, {**declared, "months": live})
+        versions.commit(self._root, {**declared, "buckets": self.buckets, "months": live})
 
     def _scan(self, layers: list[_Layer]) -> DataFrame:
         if not layers:
@@ -129,8 +137,8 @@ class StoredTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*[(self._root / layer.folder).path for layer in layers])
 
-    def _merged(self, by_month: _Layers) -> DataFrame:
-        layers = [layer for of_month in by_month.values() for layer in of_month]
+    def _merged(self, by_part: _Layers) -> DataFrame:
+        layers = [layer for of_part in by_part.values() for layer in of_part]
         rows = self._scan([layer for layer in layers if not layer.overrides])
         if not any(layer.overrides for layer in layers):
             return rows

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandcast.sources.files import delivery_options, format_of, read_raw, require_columns
 from demandcast.sources.location import Location
+from demandcast.sources.schemas import DATE
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import is_local
 
@@ -103,10 +105,16 @@ class StreamJob:
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         return reader.load(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
 
-    def table(self, name: str, schema: T.StructType, keys: Sequence[str]) -> StoredTable:
-        """The stored table of that name in the output folder. If a key is a date, the table is kept by its month."""
-        by_month = next((key for key in keys if schema[key].dataType == T.DateType()), None)
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, keys, by_month)
+    def table(self, name: str, schema: T.StructType, keys: Sequence[str], **parts) -> StoredTable:
+        """The stored table of that name in the output folder.
+
+        ``parts`` may say how a new one is divided; by default, by the month of a key that is a date. One that exists
+        stays as it was declared, since its rows would not be found otherwise.
+        """
+        path, by_month = f"{self.output_dir}/{name}", next((key for key in keys if schema[key].dataType == DATE), None)
+        declared = StoredTable(self.spark, path, schema, keys, **{"by_month": by_month, **parts})
+        found = StoredTable.find(self.spark, path) or declared
+        return replace(declared, by_month=found.by_month, buckets=found.buckets)
 
     def on_changes(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Hand the new and changed rows of each micro-batch to ``handle``, which must be safe to repeat."""

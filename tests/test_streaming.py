@@ -2,6 +2,7 @@
 
 import datetime
 import time
+import zlib
 from pathlib import Path
 
 import pytest
@@ -158,6 +159,21 @@ def test_an_arrival_writes_two_rows_and_reads_only_the_months_in_reach(spark, tm
     assert len({Path(file).parent for file in stretch.inputFiles()}) == 3
 
 
+def test_an_arrival_reads_only_its_series_bucket(spark, tmp_path):
+    names = [f"series {number}" for number in range(12)]
+    deliver(tmp_path, "daily_sales", 0, sales_rows(dict.fromkeys(names, [1] * 60)))
+    streams.stream_next_day_features(spark, str(tmp_path), str(tmp_path / "out"), buckets=4)
+    own = f"_{zlib.crc32(names[0].encode()) % 4}"
+    others = [file for file in tmp_path.glob("out/days*/*/*/*.parquet") if not file.parent.name.endswith(own)]
+    assert len({file.parent.name for file in others}) == 3 * 4
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it fails")
+
+    deliver(tmp_path, "daily_sales", 1, sales_rows({names[0]: [8]}, day(60)))
+    result = streams.stream_next_day_features(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result, run_sql(streams.STREAM_NEXT_DAY_FEATURES_SQL, tmp_path))
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     feed = tmp_path / "forecasts.parquet"
     feed.mkdir()
