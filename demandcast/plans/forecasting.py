@@ -5,14 +5,16 @@ from the data folder. ``cutoff`` is the first day that a model does not learn fr
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.concurrency import side_by_side
 from demandcast.functions.metrics import METRICS
-from demandcast.jobs import backtest, end_to_end, retraining, training
-from demandcast.jobs.features import read_features
-from demandcast.models import demand, lead_time, per_series, rollout
+from demandcast.jobs import backtest, end_to_end, feeds, retraining, scoring, training
+from demandcast.jobs.features import read_features, read_split, with_departments
+from demandcast.models import demand, forecaster, importance, lead_time, per_series, rollout
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
 from demandcast.operators import autoregression
 from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_features, complete_rows
@@ -68,8 +70,7 @@ def boosted_feature_importance(
 ) -> DataFrame:
     """All model inputs, ranked by how much the boosted model relies on them."""
     folder = output_folder(spark, output_dir, "importance")
-    features, spec = _feature_table(spark, data_dir, folder, features_path)
-    train, _ = temporal_split(features, cutoff)
+    train, _, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
     demand.save_model(spark, demand.fit_demand_model(train, spec, boosting), f"{folder}/model")
     return demand.feature_importance(spark, f"{folder}/model")
 
@@ -90,8 +91,8 @@ def score_with_saved_model(
     before it was saved.
     """
     folder = output_folder(spark, output_dir, "saved-model")
-    features, spec = _feature_table(spark, data_dir, folder, features_path)
-    train, scored = temporal_split(complete_rows(features, spec), cutoff)
+    train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
+    scored = complete_rows(test, spec)
     if model_path is None:
         model_path, fitted = f"{folder}/model", demand.fit_demand_model(train, spec, forest)
         demand.save_model(spark, fitted, model_path)
@@ -100,6 +101,81 @@ def score_with_saved_model(
     return scored.select("series", "ds", F.col("units").alias("actual"), scored.colRegex("`score_.*`"))
 
 
+def resumable_forest_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    features_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
+) -> DataFrame:
+    """Fit and save the forest grove by grove, and show how each grove lowers the error on the held-out days.
+
+    Run again with the same ``output_dir``, after a failure or with more trees, it fits only the missing groves and
+    marks the others as ``resumed``.
+    """
+    folder = output_folder(spark, output_dir, "forest")
+    train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
+    journal = training.fit_journal(spark, folder)
+    model = demand.fit_demand_model(train, spec, forest, journal)
+    demand.save_model(spark, model, f"{folder}/model")
+    resumed = F.lit([grove.uid in journal.resumed for grove in model.trees.members])
+    return demand.error_by_size(model, test).withColumn("resumed", F.element_at(resumed, F.col("grove")))
+
+
+def forest_permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    features_path: str | None = None,
+    model_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
+) -> DataFrame:
+    """All model inputs, ranked by how much the error on the held-out days grows when each one is shuffled.
+
+    Without a ``model_path``, which may also hold a boosted model, the forest is first fitted.
+    """
+    folder = output_folder(spark, output_dir, "permutation-importance")
+    train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
+    if model_path:
+        return importance.permutation_importance(demand.load_model(spark, model_path, spec), test)
+    model = demand.fit_demand_model(train, spec, forest, training.fit_journal(spark, folder))
+    return importance.permutation_importance(model, test)
+
+
+def forecast_from_delivered_sales(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    forecaster_path: str | None = None,
+    model_path: str | None = None,
+    sales_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
+) -> DataFrame:
+    """Score raw sales from the cutoff on, and each series' next day, with one saved and self-contained forecaster.
+
+    Without a ``forecaster_path`` one is saved first: of the model at ``model_path``, or else of a forest fitted on the
+    data folder's daily sales. Without a ``sales_path`` the sales are those as delivered files and revisions correct
+    them. Given both paths, the job needs no data folder.
+    """
+    if not data_dir and not (forecaster_path and sales_path):
+        raise ValueError("without a data folder, both a forecaster and sales are needed")
+    folder, preparations = output_folder(spark, output_dir, "forecaster"), []
+    if not forecaster_path:
+        forecaster_path = f"{folder}/forecaster"
+        preparations.append(partial(_save_forecaster, spark, data_dir, folder, model_path, forest, cutoff))
+    if not sales_path:
+        sales_path = f"{folder}/reported/daily"
+        preparations.append(partial(feeds.store_reported_sales, spark, data_dir, f"{folder}/reported"))
+    side_by_side(spark, preparations, at_once=2)
+    return scoring.score_sales(spark, forecaster_path, sales_path, f"{folder}/scores", cutoff)
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -193,3 +269,25 @@ SELECT series, horizon, ds, latest[7] AS forecast FROM steps WHERE horizon > 0
 
 def _feature_table(spark: SparkSession, data_dir: str, folder: str, path: str | None) -> tuple[DataFrame, FeatureSpec]:
     return read_features(spark, path) if path else stored_features(spark, data_dir, folder)
+
+
+def _split_table(
+    spark: SparkSession, data_dir: str, folder: str, path: str | None, cutoff: datetime.date
+) -> tuple[DataFrame, DataFrame, FeatureSpec]:
+    if path:
+        return read_split(spark, path, cutoff)
+    features, spec = stored_features(spark, data_dir, folder)
+    return *temporal_split(features, cutoff), spec
+
+
+def _save_forecaster(
+    spark: SparkSession, data_dir: str, folder: str, model_path: str | None, forest: ForestSettings, cutoff: datetime.date
+) -> None:
+    series_params = load(spark, data_dir, "series_params")
+    if model_path:
+        fitted = forecaster.as_forecaster(demand.load_model(spark, model_path), series_params)
+    else:
+        spec, journal = with_departments(series_params), training.fit_journal(spark, folder)
+        pipeline = forecaster.forecasting_pipeline(series_params, spec, forest, cutoff, journal.folder)
+        fitted = pipeline.fit(load(spark, data_dir, "daily_sales"))
+    forecaster.save_forecaster(spark, fitted, f"{folder}/forecaster")
