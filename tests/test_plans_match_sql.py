@@ -25,9 +25,11 @@ SENSITIVE_TO_EMPTINESS = [
     "lag_correlation",
     "model_comparison",
     "publish_dashboard",
+    "refresh_features_incremental",
     "replenishment_orders",
     "residual_summary",
     "sales_feeds_to_features",
+    "sku_sparse_encoding",
     "stream_demand_alerts",
 ]
 
