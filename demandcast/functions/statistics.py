@@ -1,14 +1,19 @@
 """Aggregates that stay right where Spark's own raise an error or drift: constant columns and exact ties."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import ColumnOrName, as_column
+from demandcast.functions.columns import ColumnOrName, add_up, as_column
 from demandcast.functions.numeric import round_ratio
 
 # Relative error that a floating-point deviation may carry; differences below it count as a tie.
 _TIE_SLACK = 1e-11
 
+# Beyond this many deviations, a normal tail is smaller than the rounding error of a double.
+_NORMAL_REACH = 8.5
+
 
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: true if there are two different values. A merged variance can miss zero by a hair."""
@@ -40,5 +45,17 @@ def is_outlier(deviation: Column, spread: Column, threshold: float) -> Column:
     return F.abs(deviation) > spread * (threshold * (1 + _TIE_SLACK))
 
 
+def normal_cdf(z: ColumnOrName) -> Column:
+    """The standard normal probability of at most ``z``, to within 1e-15.
+
+    Spark has no error function. This is the Fourier series of a square wave, blurred by the normal density (Moran,
+    1980), so it is a short sum of sines that stays in generated code.
+    """
+    z, step = as_column(z), math.pi / _NORMAL_REACH
+    harmonics = [k + 0.5 for k in range(math.ceil(_NORMAL_REACH / step))]
+    wave = add_up(F.sin(z * (k * step)) * (math.exp(-((k * step) ** 2) / 2) / (math.pi * k)) for k in harmonics)
+    return F.when(z < -_NORMAL_REACH, 0.0).when(z > _NORMAL_REACH, 1.0).otherwise(0.5 + wave)
+
+
 def _wide(value: ColumnOrName) -> Column:
     return as_column(value).cast("decimal(19,0)")

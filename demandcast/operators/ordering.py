@@ -1,10 +1,10 @@
-"""Global order without a global window: sorting, row numbers, top-k and exact quantiles.
+"""Global order without a global window: sorting, row numbers, running sums, top-k and exact quantiles.
 
 A window without a partition moves the whole table through one task. Here the rows are split into sorted
 ranges, and only the size of each range is shared between them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +50,37 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return ranges.withColumn(name, start + F.col("_place")).drop("_range", "_place")
 
 
+class SortedRanges:
+    """Stored ``rows``, cut into ranges by group and value, for windows over groups that no task could hold.
+
+    Each range is summarised on its own, and only those summaries, one per group and range, meet in a real window.
+    The methods take these rows with any columns added.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], value: str) -> None:
+        self._keys, self._value = list(keys), value
+        self.rows = materialize(df.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+
+    def with_totals(self, rows: DataFrame, combine: Callable[[ColumnOrName], Column], **terms: Column) -> DataFrame:
+        """Add each term's total over the row's group, where ``combine`` is ``sum``, ``min`` or ``max``."""
+        partial = rows.groupBy(*self._keys, "_range").agg(*[combine(term).alias(name) for name, term in terms.items()])
+        whole_group = Window.partitionBy(*self._keys)
+        return self._joined(rows, partial, {name: combine(name).over(whole_group) for name in terms})
+
+    def with_running_sum(self, rows: DataFrame, weight: str, name: str) -> DataFrame:
+        """Add the sum of a stored column over the rows of the group whose value is at most the row's own."""
+        sizes = self.rows.groupBy(*self._keys, "_range").agg(F.sum(weight).alias("_size"))
+        earlier = F.sum("_size").over(Window.partitionBy(*self._keys).orderBy("_range")) - F.col("_size")
+        within = F.sum(weight).over(Window.partitionBy(*self._keys, "_range").orderBy(self._value))
+        return self._joined(rows, sizes, {name: earlier}).withColumn(name, F.col(name) + within)
+
+    def _joined(self, rows: DataFrame, summaries: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        # Null fields of structs join as equal, so null is a group like any other.
+        cell = F.struct(*self._keys, "_range").alias("_cell")
+        wanted = summaries.select(cell, *[column.alias(name) for name, column in columns.items()])
+        return rows.select("*", cell).join(wanted, "_cell").drop("_cell")
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, a column for each named quantile of the non-null values, interpolated linearly.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.jobs import training
-from demandcast.operators import accuracy, runs
+from demandcast.operators import accuracy, bootstrap, normality, runs
 from demandcast.operators import residuals as errors
 from demandcast.plans import sql
 from demandcast.sources.catalog import load
@@ -76,6 +76,11 @@ MODEL_COMPARISON_SQL = "UNION ALL".join(
 )
 
 
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model really beats another: 95% intervals for their difference in MAE, resampling whole series."""
+    return bootstrap.model_difference_intervals(_scored(spark, data_dir))
+
+
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's error grows with the number of days between scoring and the day forecast."""
     return accuracy.accuracy_by_horizon(_scored(spark, data_dir))
@@ -112,6 +117,11 @@ FROM ({RESIDUALS_SQL})
 """
 
 
+def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forecast errors are free of bias and close to normal, for each series and for all together."""
+    return normality.residual_normality(load(spark, data_dir, "forecasts"))
+
+
 def forecast_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a series missed its forecast far more than it usually does."""
     return errors.forecast_anomaly_alerts(load(spark, data_dir, "forecasts"))
