@@ -3,15 +3,16 @@
 A language's model is nothing but its commonest words, used as a Zstandard raw-content dictionary.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import restore, set_aside, with_fields
+from demandcast.llm.frames import lookup_table, restore, set_aside, with_fields
+from demandcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -26,39 +27,47 @@ _SECOND_LOOK_BELOW = 0.08
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
-def fit_dictionaries(
-    labelled: DataFrame, sample_size: int = 1000, excerpt_chars: int = 4000, dictionary_bytes: int = 64 << 10
-) -> dict[str, bytes]:
-    """A dictionary for every language, commonest first, from rows with a ``lang`` and a ``text`` that has a letter.
+def fit_dictionaries(labelled: DataFrame, sample_size: int = 1000, dictionary_bytes: int = 64 << 10) -> dict[str, bytes]:
+    """A dictionary for every language, from rows with a ``lang`` and a ``text`` that has a letter.
 
-    Each is learnt from at most ``sample_size`` different texts, chosen by hash, and ``excerpt_chars`` from the middle
-    of each. More than ``MAX_LANGUAGES`` languages is an error, which bounds the model.
+    Each is learnt from the whole of at most ``sample_size`` different texts, those with the smallest hashes, so
+    neither unusable rows nor copies take up the sample. It holds the words that most of them use, as many as fit into
+    ``dictionary_bytes``. The language with most different texts comes first. More than ``MAX_LANGUAGES`` languages is
+    an error, which bounds the model.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
+    draws = materialize(usable.drop("text").distinct())
+    sizes = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    if not sizes:
-        return {}
-
-    # Tasks thin each language out to about twice the sample first, so no language is ever gathered whole.
-    rates = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, 2 * sample_size / size)])
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
-    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int")
-    drawn = labelled.where((draw < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
-    excerpts = drawn.select("lang", F.substring("text", middle + 1, excerpt_chars).alias("text")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_size)
-
-    def dictionary(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = Counter(word for text in texts["text"] for word in set(_words(text)))
-        # The commonest words come last, where references to them are shortest.
-        content = b" ".join(sorted(counts, key=lambda word: (counts[word], -len(word), word[::-1]))) + b" "
-        return pd.DataFrame({"lang": texts["lang"][:1], "content": [content[-dictionary_bytes:]]})
-
-    fitted = sample.groupBy("lang").applyInPandas(dictionary, "lang string, content binary").collect()
-    contents = dict(fitted)
-    return {lang: bytes(contents[lang]) for lang, _ in sizes if lang in contents}
+
+    @F.arrow_udf("array<binary>")
+    def vocabulary(texts: pa.Array) -> pa.Array:
+        return pa.array([list(set(_words(text.as_py()))) for text in texts], pa.list_(pa.binary()))
+
+    chosen = lookup_table(_first_of_each_language(draws, ["draw"], sample_size).drop("place"), row_bytes=64)
+    sample = usable.join(chosen, ["lang", "draw"], "left_semi").distinct()
+    counts = sample.select("lang", F.explode(vocabulary("text")).alias("word")).groupBy("lang", "word").count()
+
+    # Ties go by the ending, so that words which share one stand together.
+    commonest_first = [F.desc("count"), F.length("word"), F.reverse(F.hex("word"))]
+    fitting = counts.where(F.length("word") < dictionary_bytes)
+    ranked = _first_of_each_language(fitting, commonest_first, dictionary_bytes // 2)
+    bytes_so_far = F.sum(F.length("word") + 1).over(Window.partitionBy("lang").orderBy("place"))
+    listed = ranked.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= dictionary_bytes)
+    # The commonest words come last, where references to them are shortest.
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.col("word").cast("string").alias("word"))), asc=False)
+    contents = dict(listed.groupBy("lang").agg(F.array_join(in_order["word"], " ").cast("binary")).collect())
+    return {lang: bytes(contents.get(lang, b"")) + b" " for lang, _ in sizes}
+
+
+def _first_of_each_language(rows: DataFrame, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows with their ``place``. Each partition is cut to its own first, so no language is gathered."""
+    for group in (["lang", "partition"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("partition", F.spark_partition_id()).withColumn("place", place).where(F.col("place") <= n)
+    return rows.drop("partition")
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:

@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from demandcast.llm import plans
@@ -57,9 +58,34 @@ def test_only_texts_without_a_letter_are_undetermined(spark, corpus_dir, texts):
     assert all(found[n].rejected and found[n].score == 0 for n in letterless)
 
 
+def test_predictions_are_those_of_plain_compression(spark, dictionaries):
+    def size(text: str, lang: str) -> int:
+        dictionary = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(level=5, dict_data=dictionary).compress(text.encode()))
+
+    mixes = [(first, second, share) for first in SYLLABLES for second in SYLLABLES for share in (0, 10, 25)]
+    texts = [f"{prose(n, 100, a, 100)} {prose(n, share, b, 100)}" for n, (a, b, share) in enumerate(mixes, 500)]
+    for row in identify_language(numbered(spark, texts), dictionaries).collect():
+        (best, lang), (runner_up, _), _ = sorted((size(row.text, lang), lang) for lang in dictionaries)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(1 - best / runner_up, abs=0.1))
+
+
+def test_a_word_at_the_end_of_a_long_text_is_learnt(spark):
+    assert b"finale" in fit_dictionaries(numbered(spark, [prose(1, 30_000) + " finale"]))["en"].split()
+
+
+@pytest.mark.parametrize("flood", [None, "404", "Page not found"])
+def test_a_flood_of_nulls_or_copies_costs_no_language(spark, labelled, flood):
+    copies = spark.range(200_000).select("id", F.lit(flood).cast("string"), F.lit("de"), F.lit("web"), "id")
+    rows = [document(n, prose(300 + n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
+    found = identify_language(corpus(spark, rows), fit_dictionaries(labelled.union(copies), sample_size=12)).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in found)
+
+
 def test_the_model_is_bounded(spark, labelled):
-    small = fit_dictionaries(labelled, sample_size=4, excerpt_chars=100)
-    assert set(small) == set(SYLLABLES) and len(small["en"]) <= 4 * 101
+    small = fit_dictionaries(labelled, sample_size=4, dictionary_bytes=400)
+    assert set(small) == set(SYLLABLES) and 380 < len(small["en"]) <= 400
+    assert len(fit_dictionaries(numbered(spark, list("abcdefgh")), sample_size=3)["en"].split()) == 3
     with pytest.raises(ValueError, match="more than"):
         fit_dictionaries(corpus(spark, [document(n, "text", str(n)) for n in range(MAX_LANGUAGES + 1)]))
 
