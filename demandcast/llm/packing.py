@@ -1,7 +1,8 @@
 """Packing documents into training sequences by bounded-space online best fit.
 
-Pieces are dealt by hash into *lanes* of a fixed expected size, and each lane is packed on its own, longest pieces
-first. The result depends on the rows alone, not on the cluster, and a task that is run again repeats it exactly.
+Pieces are dealt by hash into *lanes* of a fixed expected size, and each lane is packed on its own. Its pieces arrive
+in the order of their hashes, whatever their lengths, and each is placed at once and for good. The result depends on the
+rows alone, not on the cluster, and a task that is run again repeats it exactly.
 """
 
 import math
@@ -10,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.byte_bpe import TOKEN_ID, Encoder
@@ -20,6 +21,10 @@ from demandcast.llm.vocabularies import broadcast_file
 from demandcast.operators.partitioning import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
+OPEN_BINS = 128
+
+# So many copies of a piece are sure to land in different sequences.
+SEPARATE_COPIES = 4
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -64,20 +69,31 @@ def split_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 8192, lane_size: int = 12_000
+    pieces: DataFrame,
+    n_documents: int,
+    capacity: int = SEQUENCE_LENGTH,
+    open_bins: int = OPEN_BINS,
+    lane_size: int = 24_000,
+    longest_first: bool = False,
 ) -> DataFrame:
-    """Add the ``sequence_id`` and the ``offset`` of each piece, given its ``doc_id``, ``piece`` and ``length``.
+    """Add the ``sequence_id``, ``offset`` and ``copy`` of each piece, given its ``doc_id``, ``piece`` and ``length``.
 
     There is a lane for every ``lane_size`` of the ``n_documents``, each of which has at most one piece that is not
-    full. Offsets start at 0 and leave no gaps. Pieces of equal length are taken by ``doc_id`` and ``piece``, and a
-    repeated piece gets a place of its own. A length that is null or outside 1 to ``capacity`` is an error. Drop
-    ``token_ids`` first if only the layout is wanted, and they are not shuffled.
+    full. Offsets start at 0 and leave no gaps. Rows that share ``doc_id`` and ``piece`` are numbered from 0 in ``copy``,
+    and go to lanes of their own, so that a document is not packed beside itself. A length that is null or outside 1 to
+    ``capacity`` is an error. Drop ``token_ids`` first if only the layout is wanted, and they are not shuffled.
+
+    ``longest_first`` gives up the online order. With thousands of ``open_bins`` it saves about one sequence in a hundred.
     """
-    lanes = max(1, math.ceil(n_documents / lane_size))
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).cast("int")
-    dealt = set_aside(pieces, "doc_id", "piece", "length").withColumn("lane", lane)
-    queued = dealt.repartitionById(min(lanes, shuffle_partitions(dealt)), F.col("lane"))
-    queued = queued.sortWithinPartitions("lane", F.desc("length"), "doc_id", "piece")
+    shares = max(1, math.ceil(n_documents / lane_size))
+    parked = set_aside(pieces, "doc_id", "piece", "length")
+    dealt = parked.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)).cast("int"))
+    dealt = dealt.repartitionById(min(shares, shuffle_partitions(dealt)), F.col("share"))
+    twins = Window.partitionBy("share", "doc_id", "piece").orderBy(F.xxhash64(*parked.columns))
+    numbered = dealt.withColumn("copy", F.row_number().over(twins) - 1)
+    queued = numbered.withColumn("lane", SEPARATE_COPIES * F.col("share") + F.col("copy") % SEPARATE_COPIES)
+    arrival = F.desc("length") if longest_first else F.xxhash64("doc_id", "piece", "copy")
+    queued = queued.sortWithinPartitions("lane", arrival, "doc_id", "piece", "copy")
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -92,7 +108,7 @@ def pack_pieces(
 
     # A place depends on the pieces before it. Calling it nondeterministic keeps later filters from moving ahead of it.
     placed = queued.withColumn("place", place.asNondeterministic()("lane", "length"))
-    return restore(placed.select("*", "place.*"), pieces, "sequence_id", "offset")
+    return restore(placed.select("*", "place.*"), pieces, "sequence_id", "offset", "copy")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
