@@ -10,54 +10,68 @@ A step never sorts or gathers a group. Tasks sum the moments of the points in ea
 the inner rings are added up. So every point takes part, and a hot group costs no more than its rows.
 """
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import broadcast_if_small
+from demandcast.operators.panel import union_panels
 from demandcast.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
+ESTIMATE_BYTES = 1024
 
 _RINGS_PER_DOUBLING = 8
-_ESTIMATE_BYTES = 512
 
 
 @dataclass(frozen=True)
 class Mcd:
     """An estimator for points with a ``group`` and an array ``x``.
 
-    ``floors`` has, for each coordinate, a deviation that is added in quadrature to the measured one. Steps end
-    when no group's log determinant falls by more than ``tolerance``.
+    ``floors`` has, for each coordinate, a deviation that is added in quadrature to the measured one. A group's steps
+    end when its log determinant falls by no more than ``tolerance``. The floors bound it from below, so they always do.
     """
 
     floors: Sequence[float]
     support: float = 0.75
     tolerance: float = 0.02
-    max_steps: int = 30
 
-    def fit(self, points: DataFrame, min_points: int = 1) -> DataFrame:
-        """Per group of ``min_points`` or more: ``n``, ``centre``, ``factor`` and ``log_det``, ready to be joined.
+    def fit(self, points: DataFrame) -> DataFrame:
+        """Per group, stored: its size ``n``, its ``centre``, and its covariance ``scatter`` as a lower triangle.
 
-        ``factor`` holds the rows of the covariance's lower Cholesky factor. The points are read once per step.
+        The points are read once per step. A group's estimate does not depend on the other groups.
         """
-        estimates = materialize(self._starts(points, min_points))
-        size = estimates.count() * _ESTIMATE_BYTES
-        for _ in range(self.max_steps):
-            estimates = materialize(self._concentrate(points.join(broadcast_if_small(estimates, size), "group")))
-            if not estimates.where(F.col("log_det_before") - F.col("log_det") > self.tolerance).count():
-                break
-        else:
-            log.warning("some covariance determinants were still falling after %d steps", self.max_steps)
+        is_falling = F.col("log_det_before") - F.col("log_det") > self.tolerance
+        moving, settled = materialize(self._starts(points)), []
+        n_moving = moving.count()
+        while n_moving or not settled:
+            measured = points.join(broadcast_if_small(moving, n_moving * ESTIMATE_BYTES), "group")
+            stepped = materialize(self._concentrate(measured))
+            settled.append(stepped.where(~is_falling))
+            moving = stepped.where(is_falling)
+            n_moving = moving.count()
 
         best = F.min_by(F.struct("n", "centre", "scatter"), F.struct(F.round("log_det", 9), "start"))
-        winners = estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
-        fitted = self._factored(winners, self._consistency()).select("group", "n", "centre", "factor", "log_det")
-        return broadcast_if_small(materialize(fitted), size)
+        winners = union_panels(*settled).groupBy("group").agg(best.alias("best")).select("group", "best.*")
+        consistent = self._triangle(f"{self._consistency()}D * scatter[{{i}}][{{j}}]")
+        return materialize(winners.withColumn("scatter", consistent))
+
+    def shrunk(self, own: Column, parent: Column, centre_points: float, scatter_points: float) -> Column:
+        """A struct of an estimate's columns, drawn towards another as if that had been seen in so many more points.
+
+        Any few points fit a covariance perfectly, outliers too, so a group counts by those beyond its dimensions.
+        """
+        n = F.greatest(own.n - len(self.floors), F.lit(0))
+
+        def blend(points: float) -> Callable[[Column, Column], Column]:
+            return lambda mine, theirs: F.zip_with(mine, theirs, lambda a, b: (n * a + points * b) / (n + points))
+
+        return F.struct(
+            blend(centre_points)(own.centre, parent.centre).alias("centre"),
+            F.zip_with(own.scatter, parent.scatter, blend(scatter_points)).alias("scatter"),
+        )
 
     def with_squared_distance(self, points: DataFrame) -> DataFrame:
         """Add ``squared_distance`` (Mahalanobis) to points that carry an estimate's ``centre`` and ``factor``."""
@@ -79,21 +93,21 @@ class Mcd:
         """The same for every row ``{i}`` and column ``{j}`` of a lower triangle."""
         return F.array(*[F.array(*[F.expr(entry.format(i=i, j=j)) for j in range(i + 1)]) for i in self._axes])
 
-    def _starts(self, points: DataFrame, min_points: int) -> DataFrame:
+    def _starts(self, points: DataFrame) -> DataFrame:
         """The classical estimate, and a ball of the floors' size around the coordinates' medians."""
         moments = points.groupBy("group").agg(
             F.count("*").alias("n"),
             self._vector("avg(x[{i}])").alias("centre"),
             self._triangle("avg(x[{i}] * x[{j}]) - avg(x[{i}]) * avg(x[{j}])").alias("scatter"),
         )
-        ball = self._medians(points).withColumn("scatter", self._triangle("0D"))
+        ball = self.medians(points).withColumn("scatter", self._triangle("0D"))
         starts = moments.withColumn("start", F.lit(0)).unionByName(ball.withColumn("start", F.lit(1)))
         # A start is no subset's covariance, so its determinant says nothing about convergence.
-        return self._factored(starts.where(F.col("n") >= min_points)).withColumn("log_det", F.lit(math.inf))
+        return self.factored(starts).withColumn("log_det", F.lit(math.inf))
 
-    def _medians(self, points: DataFrame) -> DataFrame:
-        """Medians to a quarter of the floor, from histograms: unlike a sketch, they ignore the order of rows."""
-        step = F.lit([floor / 4 for floor in self.floors])[F.col("axis")]
+    def medians(self, points: DataFrame) -> DataFrame:
+        """Per group, its ``n`` and a ``centre`` of medians to four floors. Histograms ignore the order of the rows."""
+        step = F.lit([4 * floor for floor in self.floors])[F.col("axis")]
         values = points.select("group", F.posexplode("x").alias("axis", "value"))
         counts = values.groupBy("group", "axis", (F.rint(F.col("value") / step) * step).alias("value")).count()
         axis, total = Window.partitionBy("group", "axis"), F.sum("count")
@@ -122,14 +136,14 @@ class Mcd:
             self._triangle("sum(weight * products[{i}][{j}])").alias("products"),
         )
         scatter = self._triangle("products[{i}][{j}] - centre[{i}] * centre[{j}]")
-        return self._factored(moments.withColumn("scatter", scatter).drop("products"))
+        return self.factored(moments.withColumn("scatter", scatter).drop("products"))
 
-    def _factored(self, estimates: DataFrame, inflation: float = 1.0) -> DataFrame:
-        """Add the Cholesky ``factor`` and the ``log_det`` of ``inflation * scatter`` plus the floors."""
+    def factored(self, estimates: DataFrame) -> DataFrame:
+        """Add the rows of the lower Cholesky ``factor``, and the ``log_det``, of ``scatter`` plus the floors."""
         columns = estimates.columns
         for j in self._axes:
             rest = {
-                i: F.expr(f"{inflation}D * scatter[{i}][{j}]" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)))
+                i: F.expr(f"scatter[{i}][{j}]" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)))
                 for i in self._axes[j:]
             }
             estimates = estimates.withColumn(f"l{j}_{j}", F.sqrt(rest.pop(j) + self.floors[j] ** 2))

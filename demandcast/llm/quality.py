@@ -1,42 +1,45 @@
 """Quality filter: fixed rules, then robust outlier detection among documents of the same language and source."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.mcd import Mcd, chi_squared_quantile
+from demandcast.llm.frames import computed_once, lookup_table
+from demandcast.llm.mcd import ESTIMATE_BYTES, Mcd
 from demandcast.llm.text_statistics import text_statistics
 from demandcast.sources.workspace import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# What describes a document, transformed to be roughly normal, with the smallest deviation that means anything.
-# Length is left out on purpose: a long document is unusual, but no worse for it. The shares of repetition are damped,
-# because a single repeated line would dominate them in a short text.
+# What describes a document, transformed to be roughly normal. Each varies in ordinary prose, by about the deviation
+# given, which stands in only while a corpus is too small to show its own. Length is left out on purpose: a long
+# document is unusual, but no worse for it.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
-    "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / (n_lines + 10))": 0.15,
-    "sqrt(n_repeat_words / (n_words + 100))": 0.10,
+    "sqrt(n_marks / word_chars)": 0.02,
+    "sqrt(n_capitals / word_chars)": 0.02,
+    "ln(n_distinct_words) / ln(n_words)": 0.02,
+    "ln(n_words / n_lines)": 0.5,
 }
 
-# Whom a document is compared with: the first of these groups that is large enough.
-PEER_GROUPS = (("lang", "source"), ("lang",), ())
+# The share of those deviations that keeps a covariance invertible.
+RIDGE = 0.01
+
+# As how many documents a wider group counts in a narrower one's centre, and in its covariance, which needs far more.
+PRIOR_DOCUMENTS = (3, 50)
 
+# One normal point in 10,000 lies beyond 5. The statistics of the shortest texts scatter about twice as widely.
+MAX_DISTANCE = 10.0
 
-def judge_quality(
-    docs: DataFrame, false_alarm_rate: float = 1e-4, support: float = 0.75, min_peers: int = 50
-) -> DataFrame:
+
+def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE, support: float = 0.75) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``source``, its ``text_statistics``, and the verdict. Other columns are dropped.
 
     - ``base_failed``: it has under 50 words, as a null or empty text has, or over half of them are repeated.
-    - ``distance``: its Mahalanobis distance from the MCD estimate of its ``peers``, the documents that pass the
-      fixed rules in its language and source. With fewer than ``min_peers`` of those, its language stands in, and
-      then the corpus. It is null if it failed those rules or even the corpus is too small.
-    - ``kept``: it passed them, and is no further out than normal points are at ``false_alarm_rate``.
+    - ``distance``: its Mahalanobis distance from the MCD estimate of the documents that pass those rules in its
+      language and source; null if it failed them. That estimate is drawn towards the language's, and that towards the
+      corpus's, by a weight that fades as the group grows. So one rule serves groups of every size.
+    - ``kept``: it passed the rules, and lies within ``max_distance``.
 
     A null language or source is a value like any other. Equal rows get equal verdicts, and each counts in the
     estimate. An empty corpus gives no rows. The texts are read once, to their end, and never shuffled.
@@ -46,22 +49,49 @@ def judge_quality(
     counts = materialize(counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive))
     described = counts.withColumn("x", F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))))
 
-    mcd = Mcd(tuple(FEATURES.values()), support)
-    groups = [_group_name(columns) for columns in PEER_GROUPS]
-    points = described.where(~F.col("base_failed")).select(F.explode(F.array(*groups)).alias("group"), "x")
-    estimates = mcd.fit(materialize(points), min_peers).select(F.struct("group", "centre", "factor").alias("fit"))
+    mcd = Mcd([RIDGE * deviation for deviation in FEATURES.values()], support)
+    estimates = lookup_table(_estimates(described.where(~F.col("base_failed")), mcd), ESTIMATE_BYTES)
+    compared = described.withColumn("group", _group("lang", "source")).join(estimates, "group", "left")
+    measured = mcd.with_squared_distance(compared).withColumn("distance", F.sqrt("squared_distance"))
+    kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
+    return measured.select(*counts.columns, "distance", kept.alias("kept"))
+
 
-    choices = [f"fit_{level}" for level in range(len(groups))]
-    for choice, group in zip(choices, groups):
-        described = described.join(estimates.toDF(choice), F.col(choice).group == group, "left")
-    chosen = described.withColumn("fit", F.coalesce(*choices)).select(*counts.columns, "x", "fit.*")
+def _estimates(passed: DataFrame, mcd: Mcd) -> DataFrame:
+    """The shrunk ``centre`` and ``factor`` of each ``group`` of a language and a source."""
+    levels = {"own": _group("lang", "source"), "language": _group("lang"), "corpus": _group()}
+    points = F.arrays_zip(F.array(*levels.values()), F.array("x", "pooled", "pooled"))
+    fits = mcd.fit(materialize(_with_pooled(passed, mcd).select(F.inline(points)).toDF("group", "x")))
+    fits = fits.select("group", F.struct("n", "centre", "scatter").alias("fit"))
 
-    limit = math.sqrt(chi_squared_quantile(1 - false_alarm_rate, len(FEATURES)))
-    measured = mcd.with_squared_distance(chosen).withColumn("distance", F.sqrt("squared_distance"))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return measured.select(*counts.columns, F.col("group").alias("peers"), "distance", kept.alias("kept"))
+    groups = passed.select("lang", "source").distinct()
+    for level in ("own", "language"):
+        groups = groups.withColumn("group", levels[level]).join(fits.withColumnRenamed("fit", level), "group")
+    usual = [[0.0] * axis + [deviation**2] for axis, deviation in enumerate(FEATURES.values())]
+    chained = computed_once(
+        groups.withColumn("corpus", fits.where(F.col("group") == levels["corpus"]).select("fit").scalar()),
+        widest=mcd.shrunk(F.col("corpus"), F.col("corpus").withField("scatter", F.lit(usual)), *PRIOR_DOCUMENTS),
+        wider=mcd.shrunk(F.col("language"), F.col("widest"), *PRIOR_DOCUMENTS),
+        estimate=mcd.shrunk(F.col("own"), F.col("wider"), *PRIOR_DOCUMENTS),
+    )
+    return mcd.factored(chained.select(levels["own"].alias("group"), "estimate.*")).select("group", "centre", "factor")
+
+
+def _with_pooled(passed: DataFrame, mcd: Mcd) -> DataFrame:
+    """Add ``pooled``, the point less its source's offset from its language.
+
+    A wider group is to tell how documents scatter within a source, not how far the sources lie apart.
+    """
+    narrow, wide = _group("lang", "source"), _group("lang")
+    medians = mcd.medians(passed.select(F.explode(F.array(narrow, wide)).alias("group"), "x"))
+    medians = lookup_table(medians.select("group", F.struct("n", "centre").alias("median")), ESTIMATE_BYTES)
+    for name, group in (("narrow", narrow), ("wide", wide)):
+        passed = passed.withColumn("group", group).join(medians.withColumnRenamed("median", name), "group")
+    trust = F.col("narrow.n") / (F.col("narrow.n") + PRIOR_DOCUMENTS[0])
+    offsets = [F.col("narrow.centre")[axis] - F.col("wide.centre")[axis] for axis in range(len(FEATURES))]
+    return passed.withColumn("pooled", F.array(*[F.col("x")[axis] - trust * by for axis, by in enumerate(offsets)]))
 
 
-def _group_name(columns: tuple[str, ...]) -> Column:
+def _group(*columns: str) -> Column:
     """The values as a JSON list, in which null differs from every text."""
     return F.to_json(F.array(*columns).cast("array<string>"))

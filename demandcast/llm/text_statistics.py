@@ -18,8 +18,9 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add these counts, all 0 for a null or empty text:
 
-    - ``n_words`` and ``word_chars``, the code points in them;
-    - ``n_symbols``, the characters of ``SYMBOLS``, and ``n_capitals``, the letters A to Z that follow another;
+    - ``n_words``, ``n_distinct_words`` and ``word_chars``, the code points in the words;
+    - ``n_marks``, the ASCII punctuation, and ``n_symbols``, those of them that are ``SYMBOLS``;
+    - ``n_capitals``, the upper-case letters;
     - ``n_lines`` with a word, and ``n_dup_lines``, those of them that equal an earlier line;
     - ``n_repeat_words``, the words that lie in a run of three which the text has more than once.
     """
@@ -32,13 +33,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         suspects=F.sort_array(F.transform(_with_twin("hashed", _hash_of), _window_and_place)),
         repeated=F.sort_array(_with_twin("suspects", lambda suspect: suspect.window).place),
         lines=F.filter(text.lines(content), text.has_word),
+        marks=F.array_join(text.words(content, r"\p{Punct}+"), ""),
     )
     newly_covered = F.transform("repeated", lambda at, i: F.least(at - F.get("repeated", i - 1), F.lit(WINDOW)))
     counts = {
         "n_words": F.size("words"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count(content, F.lit(SYMBOLS)),
-        "n_capitals": _capitals_after_capitals(content),
+        "n_marks": F.length("marks"),
+        "n_symbols": F.regexp_count("marks", F.lit(SYMBOLS)),
+        "n_capitals": F.regexp_count(content, F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more),
@@ -75,8 +79,3 @@ def _with_twin(ordered: str, key: Callable[[Column], Column]) -> Column:
         return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
 
     return F.filter(ordered, has_twin)
-
-
-def _capitals_after_capitals(content: Column) -> Column:
-    runs = text.words(content, "[A-Z][A-Z]+")
-    return F.aggregate(runs, F.lit(0), lambda total, run: total + F.length(run) - 1)

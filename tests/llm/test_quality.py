@@ -1,15 +1,19 @@
 """Text statistics against plain counting, and robust estimates against planted outliers."""
 
+import math
+import random
 import re
+import string
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from demandcast.llm import plans
-from demandcast.llm.mcd import Mcd, chi_squared_quantile
-from demandcast.llm.quality import judge_quality
+from demandcast.llm.mcd import Mcd, chi_squared_cdf, chi_squared_quantile
+from demandcast.llm.quality import FEATURES, MAX_DISTANCE, PRIOR_DOCUMENTS, RIDGE, judge_quality
 from demandcast.llm.text_statistics import text_statistics
 from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpus import assert_passes_through, by_id, corpus, document, prose, unruly
@@ -42,7 +46,7 @@ def test_a_fifth_of_outliers_moves_neither_centre_nor_covariance(spark):
     planted = rng.normal([7, -2, -3], 0.8, (1000, 3))
     points = frame(spark, POINTS, [("g", x) for x in np.vstack([clean, planted]).tolist()] + [("tiny", [0.0] * 3)])
     mcd = Mcd([0.01] * 3)
-    estimates = mcd.fit(points, min_points=2)
+    estimates = mcd.factored(mcd.fit(points)).where("group = 'g'")
     (fit,) = estimates.collect()
     factor = np.array([row + [0] * (3 - len(row)) for row in fit.factor])
     found = factor @ factor.T
@@ -76,7 +80,81 @@ def test_documents_are_judged_among_their_peers(spark):
     verdicts = by_id(judge_quality(corpus(spark, rows)))
     assert {n for n, row in verdicts.items() if not row.kept} == set(junk)
     assert not any(row.base_failed for row in verdicts.values())
-    assert [verdicts[n].peers for n in (0, 100, 400, 401)] == ['["en","essays"]', '["en",null]', "[null]", "[]"]
+
+
+def sentences(seed: int, words_each: int, capitals_every: int | None = None) -> str:
+    """Prose with a stop after every so many words, and a capital as often unless told otherwise."""
+    rng = random.Random(seed)
+    words = prose(seed, rng.randint(300, 400), line_words=rng.randint(15, 40)).split(" ")
+    words = [word.capitalize() if n % (capitals_every or words_each) == 0 else word for n, word in enumerate(words)]
+    return " ".join(word + "." * (n % words_each == 0) for n, word in enumerate(words, 1))
+
+
+def test_a_text_that_only_breaks_a_correlation_is_rejected_in_groups_of_any_size(spark):
+    sizes = {"a": 48, "b": 49, "c": 50, "d": 400}
+    rows = [document(n, sentences(n, 5 + n % 20), source=name) for name, size in sizes.items() for n in range(size)]
+    # As many stops as short sentences have, and as few capitals as long ones.
+    rows += [document(-1, sentences(0, 6, capitals_every=23), source=name) for name in sizes]
+    verdicts = judge_quality(corpus(spark, rows)).collect()
+    ordinary, odd = np.array([features(row[1]) for row in rows[: -len(sizes)]]), features(rows[-1][1])
+    assert ((ordinary.min(axis=0) < odd) & (odd < ordinary.max(axis=0))).all()
+    assert all(row.kept == (row.doc_id >= 0) for row in verdicts)
+    distances = [row.distance for row in verdicts if row.doc_id < 0 and row.source != "d"]
+    assert max(distances) < 1.1 * min(distances)
+
+
+def features(text: str) -> list[float]:
+    words = text.split()
+    chars = sum(map(len, words))
+    counts = [sum(map(test, text)) for test in (string.punctuation.__contains__, str.isupper)]
+    variety = math.log(len(set(words)), len(words))
+    per_line = len(words) / sum(bool(line.strip()) for line in text.split("\n"))
+    return [math.log(chars / len(words)), *(math.sqrt(count / chars) for count in counts), variety, math.log(per_line)]
+
+
+def test_verdicts_match_concentration_steps_in_numpy(spark, data_root):
+    ridge = np.diag(np.square(list(FEATURES.values()))) * RIDGE**2
+
+    def distances(points, centre, scatter):
+        return np.sqrt(((points - centre) @ np.linalg.inv(scatter + ridge) * (points - centre)).sum(axis=1))
+
+    def concentrated(points, *estimate):
+        for _ in range(30):
+            inner = points[np.argsort(distances(points, *estimate))[: math.ceil(0.75 * len(points))]]
+            estimate = inner.mean(axis=0), np.cov(inner.T, bias=True)
+        return estimate
+
+    def median(rows):
+        return np.median(np.stack(rows.x), axis=0)
+
+    def shrunk(rows, parent=None):
+        points = np.stack(rows)
+        starts = [(points.mean(axis=0), np.cov(points.T, bias=True)), (np.median(points, axis=0), 0)]
+        centre, scatter = min((concentrated(points, *start) for start in starts), key=lambda e: np.linalg.det(e[1] + ridge))
+        own = centre, scatter * 0.75 / chi_squared_cdf(chi_squared_quantile(0.75, 5), 7)
+        parent = parent or (centre, ridge / RIDGE**2)
+        n = max(len(rows) - len(FEATURES), 0)
+        return [(n * a + k * b) / (n + k) for a, b, k in zip(own, parent, PRIOR_DOCUMENTS)]
+
+    docs = plans.read_documents(spark, str(data_root / "sf0.01"))
+    found = judge_quality(docs).where("NOT base_failed").join(docs.select("doc_id", "text"), "doc_id").toPandas()
+    found["x"] = found.text.map(features)
+    found["pooled"] = pd.Series({
+        place: x - (median(group) - median(language)) * len(group) / (len(group) + PRIOR_DOCUMENTS[0])
+        for _, language in found.groupby("lang")
+        for _, group in language.groupby("source")
+        for place, x in group.x.items()
+    })
+    widest = shrunk(found.pooled)
+    for _, language in found.groupby("lang"):
+        wider = shrunk(language.pooled, widest)
+        for _, group in language.groupby("source"):
+            found.loc[group.index, "expected"] = distances(np.stack(group.x), *shrunk(group.x, wider))
+    # Rings count a boundary in part where a sort takes whole points, so the distances agree closely but not exactly.
+    assert np.median(np.abs(found.distance / found.expected - 1)) < 0.05
+    clear = found[np.abs(found.expected - MAX_DISTANCE) > 1]
+    assert list(clear.kept) == list(clear.expected <= MAX_DISTANCE) and len(clear) > 0.98 * len(found)
+    assert 0.9 < found.kept.mean() < 1
 
 
 def test_chi_squared_quantiles_match_the_printed_tables():
@@ -85,11 +163,12 @@ def test_chi_squared_quantiles_match_the_printed_tables():
 
 
 def test_unruly_and_empty_corpora(spark):
-    added = "n_words word_chars n_symbols n_capitals n_lines n_dup_lines n_repeat_words".split()
+    added = "n_words n_distinct_words word_chars n_marks n_symbols n_capitals".split()
+    added += ["n_lines", "n_dup_lines", "n_repeat_words"]
     assert_passes_through(text_statistics(unruly(spark)), unruly(spark), *added)
     assert not re.search("Python|Arrow|Exchange", physical_plan(text_statistics(unruly(spark))))
 
-    too_few_for_an_estimate = judge_quality(unruly(spark)).collect()
-    assert len(too_few_for_an_estimate) == unruly(spark).count()
-    assert all(row.distance is None and row.kept != row.base_failed for row in too_few_for_an_estimate)
+    verdicts = judge_quality(unruly(spark)).collect()
+    assert len(verdicts) == unruly(spark).count()
+    assert all((row.distance is None) == row.base_failed != row.kept for row in verdicts if row.n_words < 1000)
     assert judge_quality(corpus(spark, [])).isEmpty()
