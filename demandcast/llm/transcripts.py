@@ -1,15 +1,18 @@
 """Turning plain-text chat transcripts into canonical turns, with a hidden Markov model over their lines.
 
 Patterns alone cannot tell a speaker's label from ``Note:`` in an answer, say who ``Sam:`` is, or find a turn whose
-label is missing. So every line has a hidden state, which is a role and whether the line opens a turn, and shows a
-few features. The model is counted from labelled transcripts, and the Viterbi path gives the turns.
+label is missing. So every line has a hidden state, which is a role and whether the line opens a turn with a label,
+opens one without, or continues one. It shows a few features. The model is counted from labelled transcripts, and the
+Viterbi path gives the turns.
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from demandcast.functions.columns import ColumnOrName
+from demandcast.operators.encoding import vocabulary
 
-ROLES = ("user", "assistant", "system")
+# A model knows these roles from the start, and learns any others from its transcripts.
+ROLES = ("user", "assistant", "system", "tool")
+MAX_ROLES = 32
+# Speakers' names are counted in this many buckets, which bounds the model without leaving any count out.
+NAME_BUCKETS = 1 << 16
+
+LABELLED, UNLABELLED, CONTINUING = KINDS = range(3)
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
 
@@ -40,43 +50,68 @@ _COUNTS = pa.schema({"event": pa.string(), "state": pa.int32(), "count": pa.int6
 _PRIOR_COUNT = 0.5
 
 
+class _Label(NamedTuple):
+    style: str
+    name: str
+
+    @property
+    def feature(self) -> str:
+        return f"name={zlib.crc32(self.name.encode()) % NAME_BUCKETS}"
+
+
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities. State ``2 * r`` opens a turn of role ``r``, and state ``2 * r + 1`` continues it."""
+    """Log probabilities of the states ``len(KINDS) * role + kind``, and the name features that ``speakers`` had."""
 
     roles: Sequence[str]
     initial: np.ndarray
     transitions: np.ndarray
     emissions: dict[str, np.ndarray]
+    speakers: frozenset[str]
 
     def evidence(self, lines: Sequence[str]) -> np.ndarray:
         """Per line and state, the log probability of its features. One never seen favours no state."""
-        nothing = np.zeros_like(self.initial)
-        return np.array([sum(self.emissions.get(name, nothing) for name in seen) for seen in line_features(lines)])
+        nothing, labels = np.zeros_like(self.initial), _labels(lines)
+        seen = line_features(lines, labels)
+        evidence = np.array([sum(self.emissions.get(name, nothing) for name in names) for names in seen])
+        evidence[~self._may_name_a_speaker(labels), LABELLED :: len(KINDS)] = -np.inf
+        return evidence
 
     def parse(self, transcript: str | None) -> list[tuple[str, str]]:
         """The role and the content of each turn."""
         if not transcript or transcript.isspace():
             return []
         lines = _LINE_END.split(transcript.strip("\r\n"))
+        return self.turns(lines, viterbi(self.initial, self.transitions, self.evidence(lines)))
+
+    def turns(self, lines: Sequence[str], states: Sequence[int]) -> list[tuple[str, str]]:
+        """The turns that the lines form in these states."""
         turns = []
-        for line, state in zip(lines, viterbi(self.initial, self.transitions, self.evidence(lines))):
-            if state % 2:
-                turns[-1][1].append(line)
-            else:
-                marker = _MARKER.match(line)
-                turns.append((self.roles[state // 2], [line[marker.end() :] if marker else line]))
+        for line, state in zip(lines, states):
+            role, kind = divmod(state, len(KINDS))
+            if kind != CONTINUING:
+                turns.append((self.roles[role], []))
+            turns[-1][1].append(line[_MARKER.match(line).end() :] if kind == LABELLED else line)
         return [(role, "\n".join(content).strip("\n")) for role, content in turns]
 
+    def _may_name_a_speaker(self, labels: list[_Label | None]) -> np.ndarray:
+        """Words before a colon are ordinary prose too, so they need to be known, to recur, or to be among strangers."""
+        heard = Counter(filter(None, labels))
+        known = {label for label in heard if label.feature in self.speakers}
+        are_strangers = len(heard) > 1 and not known
+        likely = {label for label, n in heard.items() if label.style != "colon" or n > 1 or are_strangers} | known
+        return np.array([label in likely for label in labels])
+
 
-def fit_transcript_model(
-    labelled: DataFrame, roles: Sequence[str] = ROLES, max_features: int = 20_000
-) -> TranscriptModel:
+def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
     """Count a model from each row's ``transcript`` and ``openings``, the ``line`` (from 0) and ``role`` of its turns.
 
-    All rows are counted, and the ``max_features`` commonest features are kept. Turns of a null or unlisted role teach
-    nothing, and nor do null transcripts or openings. Without any rows, a label that names a role is believed.
+    An opening may also say that it ``has_label``; if that is false, whatever looks like one is part of its content. All
+    rows and features are counted. More than ``MAX_ROLES`` roles is an error. Turns of a null role teach nothing, and
+    nor do null transcripts or openings. Without any rows, a label that names one of the ``roles`` is believed.
     """
+    found = vocabulary(labelled.select(F.explode("openings.role").alias("role")), "role", MAX_ROLES)
+    roles = tuple(dict.fromkeys([*roles, *found]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,14 +119,11 @@ def fit_transcript_model(
             rows = [{"event": event, "state": state, "count": n} for (event, state), n in events.items()]
             yield pa.RecordBatch.from_pylist(rows, _COUNTS)
 
-    states = range(2 * len(roles))
-    by_state = F.array(*[F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)) for state in states])
     events = labelled.select("transcript", "openings").mapInArrow(count, from_arrow_schema(_COUNTS))
-    totals = events.groupBy("event").agg(by_state.alias("counts"), F.sum("count").alias("total"))
-    commonest = totals.orderBy(~F.col("event").startswith("after="), F.desc("total"), "event").limit(max_features)
-    counts = {row.event: np.array(row.counts, float) for row in commonest.collect()}
-    for event, state in _prior_events(roles):
-        counts.setdefault(event, np.zeros(len(states)))[state] += _PRIOR_COUNT
+    totals = events.groupBy("event", "state").sum("count").collect()
+    counts = {}
+    for event, state, n in [*totals, *((*prior, _PRIOR_COUNT) for prior in _prior_events(roles))]:
+        counts.setdefault(event, np.zeros(len(KINDS) * len(roles)))[state] += n
     return _estimated(counts, roles)
 
 
@@ -134,38 +166,43 @@ def viterbi(initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray)
     return path[::-1]
 
 
-def line_features(lines: Sequence[str]) -> Iterator[list[str]]:
+def line_features(lines: Sequence[str], labels: Sequence[_Label | None]) -> Iterator[list[str]]:
     """What the model sees of each line."""
-    markers = [_MARKER.match(line) for line in lines]
-    labels = [marker and (marker.lastgroup, marker[marker.lastgroup].lower()) for marker in markers]
-    house_style = next((label[0] for label in labels if label), None)
+    house_style = next((label.style for label in labels if label and label.style != "colon"), "colon")
     recent = []
-    for number, (line, marker, label) in enumerate(zip(lines, markers, labels)):
-        length = len(line[marker.end() :] if marker else line.strip())
+    for number, (line, label) in enumerate(zip(lines, labels)):
+        length = len(line[_MARKER.match(line).end() :] if label else line.strip())
         follows = "nothing" if not number else "text" if lines[number - 1].strip() else "gap"
         seen = [f"length={length.bit_length()}", f"follows={follows}", f"question={line.rstrip().endswith('?')}"]
         if label:
             # Two speakers alternate, whatever they are called; a heading in an answer does not.
             last_heard = recent.index(label) if label in recent else "never"
-            style = "usual" if label[0] == house_style else "other"
-            seen += [f"marker={style},{last_heard}", f"name={label[1]}"]
+            style = "usual" if label.style == house_style else "other"
+            seen += [f"marker={style},{last_heard}", label.feature]
             recent = [label, *recent[:2]]
         else:
             seen.append("marker=none")
         yield seen
 
 
+def _labels(lines: Sequence[str]) -> list[_Label | None]:
+    """What looks like a speaker's label on each line."""
+    return [found and _Label(found.lastgroup, found[found.lastgroup].lower()) for found in map(_MARKER.match, lines)]
+
+
 def _events(transcript: str | None, openings: list[dict] | None, roles: Sequence[str]) -> Iterator[tuple[str, int]]:
     """Each feature and each predecessor, beside the state that it was seen with."""
     if transcript is None:
         return
     lines = _LINE_END.split(transcript)
-    opened = {opening["line"]: opening["role"] for opening in openings or [] if opening}
-    states, role = [], None
-    for number in range(len(lines)):
-        role = opened.get(number, role)
-        states.append(2 * roles.index(role) + (number not in opened) if role in roles else None)
-    for (before, state), seen in zip(pairwise(["start", *states]), line_features(lines)):
+    opened = {opening["line"]: opening for opening in openings or [] if opening}
+    labels, states, role = _labels(lines), [], None
+    for number, label in enumerate(labels):
+        kind = CONTINUING
+        if opening := opened.get(number):
+            role, kind = opening["role"], LABELLED if label and opening.get("has_label", True) else UNLABELLED
+        states.append(len(KINDS) * roles.index(role) + kind if role in roles else None)
+    for (before, state), seen in zip(pairwise(["start", *states]), line_features(lines, labels)):
         if state is not None:
             yield from ((event, state) for event in (*seen, f"after={before}"))
 
@@ -178,10 +215,11 @@ def _prior_events(roles: Sequence[str]) -> Iterator[tuple[str, int]]:
 
 
 def _estimated(counts: dict[str, np.ndarray], roles: Sequence[str]) -> TranscriptModel:
-    states = np.arange(2 * len(roles))
+    states = np.arange(len(KINDS) * len(roles))
+    role_of, kind_of = np.divmod(states, len(KINDS))
 
     def next_state(before: int | str) -> np.ndarray:
-        possible = (states % 2 == 0) | (before != "start" and states // 2 == before // 2)
+        possible = (kind_of != CONTINUING) | (before != "start" and role_of == role_of[before])
         smoothed = (counts.pop(f"after={before}", 0) + _PRIOR_COUNT) * possible
         return np.log(smoothed / smoothed.sum(), where=possible, out=np.full(len(states), -np.inf))
 
@@ -195,4 +233,5 @@ def _estimated(counts: dict[str, np.ndarray], roles: Sequence[str]) -> Transcrip
         total = totals[event.partition("=")[0]]
         # Smoothing leans on the feature's overall share, so that a rare state does not attract rare features.
         emissions[event] = np.log((by_state + _PRIOR_COUNT * by_state.sum() / total.sum()) / (total + _PRIOR_COUNT))
-    return TranscriptModel(tuple(roles), initial, transitions, emissions)
+    speakers = {event for event, n in counts.items() if event.startswith("name=") and n[kind_of == LABELLED].any()}
+    return TranscriptModel(tuple(roles), initial, transitions, emissions, frozenset(speakers))
