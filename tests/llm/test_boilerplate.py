@@ -1,5 +1,7 @@
 """Lines go if, and only if, enough different sites print them."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from demandcast.llm import frames, plans
@@ -19,6 +21,15 @@ def test_shuffled_joins_give_the_same_as_broadcast_ones(spark, data_root, monkey
     assert any(cleaned["n_removed"].to_pylist())
 
 
+def test_removal_matches_counting_sites_in_plain_python(spark, data_root):
+    docs = plans.read_documents(spark, str(data_root / "sf0.01")).collect()
+    printed = {(line.strip(" \t\r"), row.source) for row in docs for line in row.text.split("\n")}
+    sites = Counter(line for line, _ in printed if line)
+    kept = {row.doc_id: [line for line in row.text.split("\n") if sites[line.strip(" \t\r")] < 8] for row in docs}
+    cleaned = plans.boilerplate_removal(spark, str(data_root / "sf0.01"))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(doc_id, "\n".join(lines)) for doc_id, lines in kept.items()])
+
+
 def test_sites_count_and_occurrences_do_not(spark):
     rows = [
         document(1, "Menu\nrefrain\n\nrefrain\ntwo sites\nMenu", source="a"),

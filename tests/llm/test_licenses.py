@@ -1,7 +1,9 @@
 """The licence scan finds every place that reading each text word by word would."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -30,6 +32,37 @@ def test_the_index_misses_nothing_in_a_soup_of_licence_words(spark, tmp_path):
         assert set(row["base_labels"].split(",")) <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
 
 
+def test_labels_and_scores_are_those_of_trying_every_template_at_every_word(spark, tmp_path):
+    def split(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def garbled(template: Template) -> str:
+        return " ".join(rng.choices([word, "", f"{word} extra"], [10, 1, 1])[0] for word in split(template.text))
+
+    rng = random.Random(2)
+    texts = [" and ".join(map(garbled, rng.sample(TEMPLATES, n % 3))) for n in range(90)]
+    held_by = Counter(word for text in texts for word in set(split(text)))
+
+    def score(words: list[str], start: int, template: Template) -> float:
+        def stands(phrase: list[str], offset: int, slack: int) -> bool:
+            places = range(max(start + offset - slack, 0), start + offset + slack + 1)
+            return any(words[at : at + len(phrase)] == phrase for at in places)
+
+        for number, key in enumerate(re.finditer("{(.*?)}", template.text)):
+            if not stands(split(key[1]), len(split(template.text[: key.start()])), 2 if number else 0):
+                return 0.0
+        weights = [(1 + math.log(91 / (1 + held_by[word])), word, at) for at, word in enumerate(split(template.text))]
+        share = sum(weight * stands([word], at, 2) for weight, word, at in weights) / sum(row[0] for row in weights)
+        return template.certainty * share * (share >= 0.6)
+
+    expected = []
+    for doc_id, words in enumerate(map(split, texts)):
+        scores = [(score(words, start, t), t.label) for t in TEMPLATES for start in range(-30, len(words))]
+        expected.append((doc_id, ",".join(sorted({label for found, label in scores if found})), max(scores)[0]))
+    write_parquet(tmp_path / "documents.parquet", plans.DOCUMENTS, [document(*pair) for pair in enumerate(texts)])
+    assert_same_rows(plans.license_scan(spark, str(tmp_path)).select("doc_id", "labels", "score"), expected)
+
+
 def test_every_template_finds_itself(spark):
     found = by_id(scan_licenses(numbered(spark, [template.text for template in TEMPLATES])))
     for number, template in enumerate(TEMPLATES):
