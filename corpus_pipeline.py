@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back as the next
-stage's documents, so that a lost executor never costs more than part of one stage.
+stage's documents, so that a lost executor never costs more than part of one stage, and a failed run no more than one.
+
+Every stage reads its texts to their end, however long they are, and gives no rows for an empty corpus.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,12 @@ from demandcast.llm.mixing import apply_mix, repeat_copies
 from demandcast.llm.packing import pack_documents
 from demandcast.llm.simhash import drop_near_duplicates
 from demandcast.llm.vocabularies import vocabulary_path
+from demandcast.sources import outputs
+from demandcast.sources.catalog import table_path
+from demandcast.sources.location import Location
 from demandcast.sources.workspace import output_folder
 
-# All stages but the last return these columns and ignore any others. All accept an empty corpus.
+# All stages but the last return these columns, and all ignore any others.
 COLUMNS = plans.DOCUMENTS.names
 
 
@@ -24,7 +31,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents whose language is unclear, which includes null texts and those without a letter.
 
     Languages are learnt from the documents that have a ``lang``, and the others get the one predicted. If none has
-    one, nothing can be identified and nothing stays.
+    one, nothing can be identified and nothing stays. Repeated rows stay or go together, and count once in learning.
     """
     accepted = identify_language(docs, fit_dictionaries(docs)).where(~F.col("rejected"))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
@@ -34,7 +41,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources print. ``n_chars`` follows an edited text; null and empty texts pass.
 
     A document that has no other lines is a page mirrored on many sources. It is left whole for the next stage, which
-    keeps one copy.
+    keeps one copy. Repeated rows stay repeated, and add no source to a line; null sources count as one.
     """
     cleaned = remove_boilerplate(docs.select(*COLUMNS), spare_mirrors=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -42,18 +49,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every SimHash group. Null and empty texts are one group."""
+    """Keep the document with the smallest id of every SimHash group. Null and empty texts are one group.
+
+    Of repeated rows one stays. A null id counts as the largest, and rows that share an id are judged by their texts.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero, one or two times, under its own id, so that every source meets its target in words."""
+    """Give each document zero, one or two times, under its own id, so that every source meets its target in words.
+
+    A null or empty text has no words, and is drawn like any other. Null sources are one source, which comes last.
+    Repeated rows each count towards their source, and are drawn together.
+    """
     plan = plans.production_mix(plans.word_sizes(docs))
     return repeat_copies(apply_mix(docs, plan, plans.MIX_BUDGET)).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The tokens of every row, repeats included, in placed pieces. A null or empty text is one end token."""
+    """The tokens of every row, repeats included, in placed pieces. A null or empty text is one end token.
+
+    ``doc_id``, ``copy`` and ``piece`` are the key, and the two copies of a document never share a sequence.
+    """
     packed = pack_documents(docs, vocabulary_path(plans.PACKING_VOCABULARY))
     return packed.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -70,12 +87,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
-    Each result is kept under its stage's name in ``output_dir``, which must not hold an earlier run. By default
-    that is a new folder under ``spark.checkpoint.dir``.
+    Each result is kept under its stage's name in ``output_dir``, by default a new folder under
+    ``spark.checkpoint.dir``. Run again with the same folder, it skips the stages that finished on the same input.
     """
     output_dir = output_folder(spark, output_dir, "corpus")
     docs = plans.read_documents(spark, sf_dir)
+    version = Location(spark, table_path(spark, sf_dir, "documents")).fingerprint()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        path = f"{output_dir}/{name}"
+        if not outputs.is_published(spark, path) or outputs.description(spark, path)["made_from"] != version:
+            outputs.publish_table(stage(spark, docs, sf_dir), path, made_from=version, version=uuid.uuid4().hex)
+        docs, version = outputs.read_published(spark, path), outputs.description(spark, path)["version"]
     return docs
