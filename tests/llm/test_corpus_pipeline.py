@@ -1,6 +1,9 @@
 """Every stage's decisions reach the next one."""
 
 from collections import Counter
+from unittest.mock import Mock
+
+import pytest
 
 import corpus_pipeline
 from demandcast.llm.plans import DOCUMENTS
@@ -26,11 +29,38 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert distinct == stripped[:-1]
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == 2 and abs(len(mixed) - 135) <= 4
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
+    assert len({(row.doc_id, row["copy"], row.piece) for row in packed}) == len(packed)
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed)
+
+
+def test_a_rerun_skips_the_stages_that_finished_on_the_same_input(spark, tmp_path, monkeypatch):
+    first, last = (Mock(side_effect=lambda _, docs, __: docs) for _ in range(2))
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [document(1, "text")])
+
+    def run(*stages) -> int:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "last"], stages)))
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    with pytest.raises(OSError, match="storage is away"):
+        run(first, Mock(side_effect=OSError("storage is away")))
+    assert (run(first, last), run(first, last), first.call_count, last.call_count) == (1, 1, 1, 1)
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [document(1, "text"), document(2, "more")])
+    assert (run(first, last), first.call_count, last.call_count) == (2, 2, 2)
 
 
 def test_every_stage_takes_an_unruly_corpus(spark):
+    def words(text: str | None) -> tuple:
+        return tuple((text or "").encode().lower().split())
+
     *filters, packed = (stage(spark, unruly(spark), "") for _, stage in corpus_pipeline.STAGES)
     assert all(kept.columns == DOCUMENTS.names and kept.collect() for kept in filters)
+    given = Counter(row[:5] for row in unruly(spark).collect())
+    identified, stripped, distinct, mixed = (Counter(map(tuple, kept.collect())) for kept in filters)
+    has_letter = Counter((n, text, "en", *rest) for n, text, _, *rest in given.elements() if any(map(str.isalpha, text or "")))
+    assert identified == has_letter and stripped == given
+    assert distinct <= given and len(distinct) == distinct.total()
+    assert sorted(words(row[1]) for row in distinct) == sorted({words(row[1]) for row in given})
+    assert mixed <= given + given and all(mixed[row] % given[row] == 0 for row in mixed)
     assert sum(row.piece == 0 for row in packed.collect()) == unruly(spark).count()
 
 
