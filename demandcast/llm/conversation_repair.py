@@ -22,6 +22,7 @@ from demandcast.llm.frames import lookup_table
 from demandcast.llm.text import WHITE_SPACE, whole_text
 from demandcast.llm.turn_automaton import DELETE, END, FAULTS, INITIALS, INSERT, KEEP, REROLE, START, EditCosts, Way
 from demandcast.operators.ordering import number_rows
+from demandcast.operators.panel import union_panels
 from demandcast.operators.partitioning import group_totals
 from demandcast.sources.workspace import materialize
 
@@ -56,13 +57,15 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = STANDARD_COSTS, bl
     rows = turns.select(
         F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
-    rows = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("conv_id", "role", "text")), 256)))
+    content = F.concat_ws(":", F.isnull("conv_id"), "conv_id", F.length("role"), "role", "text")
+    rows = rows.withColumn("digest", F.unhex(F.sha2(content, 256)))
     stretches = materialize(_stretches(_diagnosed(rows), block_turns))
     edits = materialize(_edits(_with_crossings(stretches, costs, block_turns), costs))
 
-    # Duplicates are deleted, so a digest occurs once on either side, however often its turn was repeated.
+    # Duplicates are deleted, so a digest occurs once on either side, however often its turn was repeated. The join is
+    # an outer one so that Spark drops it for a caller who reads no text.
     stays = F.col("edit").isin(KEEP, REROLE)
-    kept = edits.where(stays).join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    kept = edits.where(stays).join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest", "left")
     others = edits.where(~stays).withColumn("text", F.when(F.col("edit") == INSERT, ""))
     return kept.unionByName(others).drop("digest")
 
@@ -93,20 +96,18 @@ def repair_report(edits: DataFrame) -> DataFrame:
 
 def _diagnosed(rows: DataFrame) -> DataFrame:
     """The rows without their texts, with their ``place`` from 1 in the order of all turns, and their ``fault``."""
+    described = rows.withColumns({
+        "slot": F.xxhash64("conv_id", "turn", "role"),
+        "salt": F.spark_partition_id(),
+        "last": F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1)),
+    })
+    light = materialize(described.drop("text"))
+
     # Only where a text decides the order does it take part in the sort.
-    slotted = rows.withColumn("slot", F.xxhash64("conv_id", "turn", "role"))
-    contested = slotted.groupBy("slot").agg((F.count_distinct("digest") > 1).alias("contested")).where("contested")
-    last_character = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    described = slotted.join(lookup_table(contested, row_bytes=64), "slot", "left").select(
-        "conv_id",
-        "turn",
-        "role",
-        F.when(F.col("contested"), F.col("text")).alias("tie"),
-        F.spark_partition_id().alias("salt"),
-        "digest",
-        last_character.alias("last"),
-    )
-    placed = number_rows(described, ["conv_id", "turn", "role", "tie", "salt"], "place")
+    contested = light.groupBy("slot").agg((F.count_distinct("digest") > 1).alias("contested")).where("contested")
+    contested = lookup_table(contested, row_bytes=64)
+    sortable = union_panels(light.join(contested, "slot", "left_anti"), described.join(contested, "slot", "left_semi"))
+    placed = number_rows(sortable, ["conv_id", "turn", "role", "text", "salt"], "place")
 
     occurrences = group_totals(placed, ["digest"], F.min("place").alias("first_place"), F.count("*").alias("copies"))
     fault = (
