@@ -56,7 +56,7 @@ def embedding_groups(
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    """Add whether a row ``is_usable``, the ``space`` of those it may link with, and a ``key`` that only copies share."""
+    """Add whether a row ``is_usable``, the ``space`` that it may link in, and a ``key`` that only copies share."""
     # Spark orders NaN above infinity.
     lowest, highest = F.array_min("embedding"), F.array_max("embedding")
     is_usable = (

@@ -6,7 +6,7 @@ import numpy as np
 
 
 class Alignment(NamedTuple):
-    """Group ``g`` starts at tokens ``group_a[g]`` and ``group_b[g]``; link ``k`` joins ``link_a[k]`` and ``link_b[k]``."""
+    """Places of tokens on either side: those that open each group, and the two that each link joins."""
 
     group_a: np.ndarray
     group_b: np.ndarray

@@ -27,7 +27,9 @@ _SECOND_LOOK_BELOW = 0.08
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
-def fit_dictionaries(labelled: DataFrame, sample_size: int = 1000, dictionary_bytes: int = 64 << 10) -> dict[str, bytes]:
+def fit_dictionaries(
+    labelled: DataFrame, sample_size: int = 1000, dictionary_bytes: int = 64 << 10
+) -> dict[str, bytes]:
     """A dictionary for every language, from rows with a ``lang`` and a ``text`` that has a letter.
 
     Each is learnt from the whole of at most ``sample_size`` different texts, those with the smallest hashes, so
@@ -64,9 +66,10 @@ def fit_dictionaries(labelled: DataFrame, sample_size: int = 1000, dictionary_by
 
 def _first_of_each_language(rows: DataFrame, order: list, n: int) -> DataFrame:
     """The first ``n`` rows with their ``place``. Each partition is cut to its own first, so no language is gathered."""
+    rows = rows.withColumn("partition", F.spark_partition_id())
     for group in (["lang", "partition"], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("partition", F.spark_partition_id()).withColumn("place", place).where(F.col("place") <= n)
+        rows = rows.withColumn("place", place).where(F.col("place") <= n)
     return rows.drop("partition")
 
 

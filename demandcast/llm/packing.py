@@ -79,11 +79,11 @@ def pack_pieces(
     """Add the ``sequence_id``, ``offset`` and ``copy`` of each piece, given its ``doc_id``, ``piece`` and ``length``.
 
     There is a lane for every ``lane_size`` of the ``n_documents``, each of which has at most one piece that is not
-    full. Offsets start at 0 and leave no gaps. Rows that share ``doc_id`` and ``piece`` are numbered from 0 in ``copy``,
-    and go to lanes of their own, so that a document is not packed beside itself. A length that is null or outside 1 to
-    ``capacity`` is an error. Drop ``token_ids`` first if only the layout is wanted, and they are not shuffled.
+    full. Offsets start at 0 and leave no gaps. Rows that share ``doc_id`` and ``piece`` are numbered from 0 in
+    ``copy``, and go to lanes of their own, so that a document is not packed beside itself. A length that is null or
+    outside 1 to ``capacity`` is an error. Drop ``token_ids`` first if only the layout is wanted, so they stay put.
 
-    ``longest_first`` gives up the online order. With thousands of ``open_bins`` it saves about one sequence in a hundred.
+    ``longest_first`` gives up the online order. With thousands of ``open_bins`` it saves about 1% of the sequences.
     """
     shares = max(1, math.ceil(n_documents / lane_size))
     parked = set_aside(pieces, "doc_id", "piece", "length")

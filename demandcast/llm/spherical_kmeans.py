@@ -112,7 +112,7 @@ def fit_centroids(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def nearby_centroids(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of vectors and of centroids: each vector's nearest, and any whose border with that is within the margin."""
+    """Places of vectors and of centroids: each vector's nearest, and any whose border is within the margin."""
     apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
     found = []
     for first in range(0, len(vectors), _VECTORS_AT_ONCE):

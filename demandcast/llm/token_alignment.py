@@ -1,4 +1,4 @@
-"""Aligning the tokens of two tokenizers by the bytes they cover, to distil across vocabularies or to map one to another.
+"""Aligning the tokens of two tokenizers by the bytes they cover, to distil or map across vocabularies.
 
 Side A is a byte-level BPE file of ``tokenizers``, and side B a SentencePiece model. B puts a space before a text, so A
 is given one too. A *group* is a shortest run of tokens on either side that covers the same bytes, and a *link* is a
@@ -107,7 +107,7 @@ def align_tokens(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 
 def count_links(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """Per ``id_a`` and ``id_b``: the ``count`` of their links, and whether that ``is_best`` for the B id, ties included.
+    """Per ``id_a`` and ``id_b``: the ``count`` of their links, and ``is_best`` if none of the B id is higher.
 
     Each task adds up its own links first, so a pair that is in every text is shuffled about once per task.
     """
@@ -123,9 +123,8 @@ def count_links(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         yield from _added_up(pending).to_batches()
 
     totals = tokens.mapInArrow(count, from_arrow_schema(_COUNTS)).groupBy("pair").agg(F.sum("count").alias("count"))
-    ids = totals.select(
-        (F.col("pair") % (1 << 32)).cast("int").alias("id_a"), F.shiftright("pair", 32).cast("int").alias("id_b"), "count"
-    )
+    halves = {"id_a": F.col("pair") % (1 << 32), "id_b": F.shiftright("pair", 32)}
+    ids = totals.select(*[half.cast("int").alias(name) for name, half in halves.items()], "count")
     # A B id has at most one row for each entry of A's vocabulary.
     return ids.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("id_b")))
 
@@ -174,7 +173,7 @@ def summarise_alignments(
 
 
 class _Run:
-    """Some documents laid end to end and aligned. Document ``d`` has the items from ``bounds[d]`` to ``bounds[d + 1]``."""
+    """Some documents laid end to end and aligned. Each has the items between two neighbouring ``bounds``."""
 
     def __init__(self, portion: pa.RecordBatch, tokenizers: TokenizerPair):
         self.doc_ids = portion["doc_id"]

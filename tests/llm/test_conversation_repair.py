@@ -37,8 +37,8 @@ def conversations() -> dict:
     listed = [[(n, role, text.format(n)) for n, (role, text) in enumerate(shape)] for shape in short]
     listed += [random_turns(rng, rng.randint(1, 12)) for _ in range(150)] + [random_turns(rng, 1500)]
     listed += [
-        [(None, None, None)] * 2,
-        [(None, "user", "B?"), (None, "user", "A?"), (7, "assistant", "Ｋ."), (7, "assistant", "🎁."), (-3, "", "x.")],
+        [(None, None, None), (None, None, None), (-3, "", "No role.")],
+        [(None, "user", "B?"), (None, "user", "A?"), (7, "assistant", "Ｋ."), (7, "assistant", "🎁.")],
         [(0, "user", "Hello?")] * 700 + [(1, "assistant", "Hello.")],
         [(n, rng.choice([*ROLES, None, "agent", "User"]), text) for n, text in enumerate(ODD_TEXTS)],
     ]

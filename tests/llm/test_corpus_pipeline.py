@@ -56,8 +56,8 @@ def test_every_stage_takes_an_unruly_corpus(spark):
     assert all(kept.columns == DOCUMENTS.names and kept.collect() for kept in filters)
     given = Counter(row[:5] for row in unruly(spark).collect())
     identified, stripped, distinct, mixed = (Counter(map(tuple, kept.collect())) for kept in filters)
-    has_letter = Counter((n, text, "en", *rest) for n, text, _, *rest in given.elements() if any(map(str.isalpha, text or "")))
-    assert identified == has_letter and stripped == given
+    with_letters = [row for row in given.elements() if any(map(str.isalpha, row[1] or ""))]
+    assert identified == Counter((n, text, "en", *rest) for n, text, _, *rest in with_letters) and stripped == given
     assert distinct <= given and len(distinct) == distinct.total()
     assert sorted(words(row[1]) for row in distinct) == sorted({words(row[1]) for row in given})
     assert mixed <= given + given and all(mixed[row] % given[row] == 0 for row in mixed)

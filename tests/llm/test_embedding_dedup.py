@@ -53,8 +53,8 @@ def planted() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(3)
     base = unit(rng.normal(size=(700, 64)))
     chain = np.pad([[math.cos(step / 6), math.sin(step / 6)] for step in range(30)], [(0, 0), (0, 62)])
-    crowd = turned(base[[0] * 600], 0.991, rng)
-    vectors = np.vstack([base, turned(base, 0.9801, rng), turned(base[:300], 0.9799, rng), chain, crowd, base[[0] * 250]])
+    crowd = np.vstack([turned(base[[0] * 600], 0.991, rng), base[[0] * 250]])
+    vectors = np.vstack([base, turned(base, 0.9801, rng), turned(base[:300], 0.9799, rng), chain, crowd])
     labels = (np.arange(len(vectors)) % 700 == 5).astype(int)
     order = rng.permutation(len(vectors))
     return vectors[order], labels[order]
@@ -74,7 +74,7 @@ def test_the_usual_reach_finds_nearly_all_pairs_at_the_threshold_and_none_below(
 
 
 def test_cells_spare_most_comparisons_and_a_crowd_is_entered_once(spark, planted):
-    points = as_frame(spark, *planted).selectExpr("vec_id AS node", "xxhash64(vec_id) AS draw", "'' AS space", "embedding")
+    points = as_frame(spark, *planted).selectExpr("vec_id node", "xxhash64(vec_id) draw", "'' space", "embedding")
     sizes = np.array([size for _, size in CellIndex(32).assign(points, 0.2).groupBy("cell").count().collect()])
     assert (sizes > 400).sum() == 1 and sizes.sum() < 2 * len(planted[0]) and np.median(sizes) < 64
 
@@ -83,7 +83,8 @@ def test_the_plan_matches_its_sql_on_odd_vectors(spark, planted, tmp_path):
     rows = [*ODD_VECTORS, *zip(planted[0][:900].tolist(), planted[1].tolist())]
     schema = T.DataType.fromDDL(VECTORS.replace("double", "float"))
     write_parquet(tmp_path / "embeddings.parquet", schema, [(2**62 - n, *row) for n, row in enumerate(rows)])
-    assert_same_rows(plans.embedding_duplicates(spark, str(tmp_path)), run_sql(plans.EMBEDDING_DUPLICATES_SQL, tmp_path))
+    expected = run_sql(plans.EMBEDDING_DUPLICATES_SQL, tmp_path)
+    assert_same_rows(plans.embedding_duplicates(spark, str(tmp_path)), expected)
 
 
 def test_unruly_and_empty_tables(spark):

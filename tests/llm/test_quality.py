@@ -130,7 +130,8 @@ def test_verdicts_match_concentration_steps_in_numpy(spark, data_root):
     def shrunk(rows, parent=None):
         points = np.stack(rows)
         starts = [(points.mean(axis=0), np.cov(points.T, bias=True)), (np.median(points, axis=0), 0)]
-        centre, scatter = min((concentrated(points, *start) for start in starts), key=lambda e: np.linalg.det(e[1] + ridge))
+        ends = [concentrated(points, *start) for start in starts]
+        centre, scatter = min(ends, key=lambda end: np.linalg.det(end[1] + ridge))
         own = centre, scatter * 0.75 / chi_squared_cdf(chi_squared_quantile(0.75, 5), 7)
         parent = parent or (centre, ridge / RIDGE**2)
         n = max(len(rows) - len(FEATURES), 0)
