@@ -2,7 +2,8 @@
 
 A run writes beside the path and then swaps its folder in, so the path never holds a half-written output, and a
 run that fails while it writes leaves the previous one. That previous output is kept in ``_replaced`` beside the
-path. The swap is two renames; a stop between them leaves the path empty until the job is run again.
+path. The swap is two renames. A stop between them leaves the path empty, until the next job that asks for the output
+finishes the swap.
 """
 
 import datetime
@@ -33,16 +34,14 @@ def replacing(spark: SparkSession, path: str, **facts) -> Iterator[str]:
     A path that holds anything but an earlier output is refused.
     """
     target = Location(spark, path)
+    _swap_in(target)
     if any(target.children()) and not is_published(spark, path):
         raise FileExistsError(f"{path} holds something else than an earlier output; choose another location")
-    run = new_run_name(target)
-    staged = target.parent / STAGING / run
+    staged = target.parent / STAGING / new_run_name(target)
     yield staged.path
     (staged / _DESCRIPTION).create(json.dumps(facts, ensure_ascii=False))
-    if target.exists():
-        target.move_to(target.parent / REPLACED / run)
-    staged.move_to(target)
-    spark.catalog.refreshByPath(path)
+    staged.move_to(_ready(target))
+    _swap_in(target)
 
 
 def new_run_name(target: Location) -> str:
@@ -52,7 +51,10 @@ def new_run_name(target: Location) -> str:
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a complete output stands at ``path``."""
-    return (Location(spark, path) / _DESCRIPTION).exists()
+    target = Location(spark, path)
+    if not target.exists():
+        _swap_in(target)
+    return (target / _DESCRIPTION).exists()
 
 
 def description(spark: SparkSession, path: str) -> dict:
@@ -119,3 +121,23 @@ class PublishedTable:
 
     def _reader(self, schema: T.StructType) -> DataFrameReader:
         return self.root.spark.read.format(self.format).options(**read_options(self.format)).schema(schema)
+
+
+def _ready(target: Location) -> Location:
+    """Where a complete output waits for its place. Its arrival there commits the run."""
+    return target.parent / STAGING / f"{target.name}.ready"
+
+
+def _swap_in(target: Location) -> None:
+    ready = _ready(target)
+    if not ready.exists():
+        return
+    if target.exists():
+        target.move_to(target.parent / REPLACED / new_run_name(target))
+    try:
+        ready.move_to(target)
+    except OSError:
+        # Another job that found the path empty may just have done it.
+        if ready.exists():
+            raise
+    target.spark.catalog.refreshByPath(target.path)
