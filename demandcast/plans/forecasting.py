@@ -15,6 +15,7 @@ from demandcast.functions.metrics import METRICS
 from demandcast.jobs import backtest, end_to_end, feeds, retraining, scoring, training
 from demandcast.jobs.features import read_features, read_split, with_departments
 from demandcast.models import demand, forecaster, importance, lead_time, per_series, rollout
+from demandcast.models.journal import FitJournal
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
 from demandcast.operators import autoregression
 from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_features, complete_rows
@@ -117,7 +118,7 @@ def resumable_forest_fit(
     """
     folder = output_folder(spark, output_dir, "forest")
     train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
-    journal = training.fit_journal(spark, folder)
+    journal = FitJournal.of_output(spark, folder)
     model = demand.fit_demand_model(train, spec, forest, journal)
     demand.save_model(spark, model, f"{folder}/model")
     resumed = F.lit([grove.uid in journal.resumed for grove in model.trees.members])
@@ -142,7 +143,7 @@ def forest_permutation_importance(
     train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
     if model_path:
         return importance.permutation_importance(demand.load_model(spark, model_path, spec), test)
-    model = demand.fit_demand_model(train, spec, forest, training.fit_journal(spark, folder))
+    model = demand.fit_demand_model(train, spec, forest, FitJournal.of_output(spark, folder))
     return importance.permutation_importance(model, test)
 
 
@@ -281,13 +282,18 @@ def _split_table(
 
 
 def _save_forecaster(
-    spark: SparkSession, data_dir: str, folder: str, model_path: str | None, forest: ForestSettings, cutoff: datetime.date
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    model_path: str | None,
+    forest: ForestSettings,
+    cutoff: datetime.date,
 ) -> None:
     series_params = load(spark, data_dir, "series_params")
     if model_path:
         fitted = forecaster.as_forecaster(demand.load_model(spark, model_path), series_params)
     else:
-        spec, journal = with_departments(series_params), training.fit_journal(spark, folder)
+        spec, journal = with_departments(series_params), FitJournal.of_output(spark, folder)
         pipeline = forecaster.forecasting_pipeline(series_params, spec, forest, cutoff, journal.folder)
         fitted = pipeline.fit(load(spark, data_dir, "daily_sales"))
     forecaster.save_forecaster(spark, fitted, f"{folder}/forecaster")

@@ -62,6 +62,20 @@ def test_boosted_feature_importance(run):
     assert found[found.feature.str.match("lag|roll|diff")].importance.sum() > 0.5
 
 
+def test_forest_permutation_importance(run, held_out):
+    found = run(forecasting.forest_permutation_importance).set_index("feature").sort_values("rank")
+    assert set(found.n_test) == {len(held_out)} and found.base_mae.max() < mae(held_out.units, held_out.roll_mean_28d)
+    assert found.index[0].startswith(("lag", "roll")) and found.importance.iloc[0] > 0.3 * found.base_mae.max()
+    assert found.importance[["dow", "dow_sin", "dow_cos", "is_weekend"]].sum() > 0
+
+
+def test_forecast_from_delivered_sales(run):
+    found = run(forecasting.forecast_from_delivered_sales)
+    known = found.dropna()
+    assert found.is_next.sum() == found.series.nunique() and found.actual[found.is_next].isna().all()
+    assert mae(known.actual, known.pred) < mae(known.actual, known.roll_mean_28d)
+
+
 @pytest.mark.parametrize(
     ("plan", "pred"),
     [

@@ -118,6 +118,7 @@ def test_live_scores_equal_batch_scores_after_late_rows(spark, awkward_tables, a
     features, spec = computed_features(spark, awkward_dir)
     model = demand.fit_demand_model(features.where(F.col("series") != "spike"), spec, ForestSettings(trees=3))
     demand.save_model(spark, model, str(tmp_path / "out" / "model"))
+    saved_files = set((tmp_path / "out" / "model").rglob("*"))
     deliver(tmp_path / "data", "series_params", 0, awkward_tables["series_params"])
 
     def lateness(row) -> int:
@@ -137,7 +138,7 @@ def test_live_scores_equal_batch_scores_after_late_rows(spark, awkward_tables, a
     _, test = temporal_split(complete_rows(features, spec))
     in_batch = demand.predict(model, test).select("series", "ds", F.col("units").alias("actual"), "pred")
     assert_same_rows(live, in_batch, tolerance=0)
-    assert commits(spark, tmp_path / "out" / "model") == 1
+    assert set((tmp_path / "out" / "model").rglob("*")) == saved_files
 
 
 def test_the_first_scoring_run_fits_and_saves_the_forest(spark, awkward_dir, tmp_path):
