@@ -12,7 +12,8 @@ from demandcast.operators.ordering import sort_panel
 from demandcast.operators.panel import SERIES_DAY, drop_resends, within_bounds_of
 from demandcast.sources import sales_lines, schemas
 from demandcast.sources.files import conform, local_table, read_sales
-from demandcast.sources.outputs import publish_table, read_published
+from demandcast.sources.layout import EVERYTHING, Selection
+from demandcast.sources.outputs import is_published, publish_table, read_published
 from demandcast.sources.schemas import LONG, STRING, record
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import materialize
@@ -76,13 +77,17 @@ def upsert_daily_sales(panel: DataFrame, delivered: DataFrame, output_dir: str)
     return sales
 
 
-def read_sales_panel(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_panel(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per series and day from plain files, or from the sales that any job here has stored at ``path``."""
     stored = StoredTable.find(spark, path)
-    rows = stored.read() if stored else read_sales(spark, path)
+    if is_published(spark, path):
+        rows = read_published(spark, path, selection)
+    else:
+        rows = selection.of(stored.read() if stored else read_sales(spark, path))
     if "line_no" in rows.columns:
         return conform(revisions.prevailing_days({path: rows}), schemas.SALES, path)
-    return conform(rows, schemas.SALES, path) if stored else drop_resends(rows)
+    typed = conform(rows, schemas.SALES, path)
+    return typed if stored else drop_resends(typed)
 
 
 def export_sorted_sales(panel: DataFrame, path: str, rows_per_file: int = EXPORT_FILE_ROWS) -> None:

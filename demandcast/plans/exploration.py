@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.jobs.sales import read_sales_panel
 from demandcast.operators import ordering, panel, profile, seasonality, windows
 from demandcast.operators.features import with_department
 from demandcast.plans import sql
 from demandcast.plans.inputs import sales_panel
 from demandcast.sources.catalog import load, table_path
 from demandcast.sources.files import read_raw
+from demandcast.sources.layout import Selection
 
 # The series that is shown unless another is chosen.
 DEFAULT_SERIES = "Fones & Acessórios 0"
@@ -82,9 +84,16 @@ FROM {sql.SALES} QUALIFY row_no <= 10
 """
 
 
-def filter_series(spark: SparkSession, data_dir: str, series: str | None = DEFAULT_SERIES) -> DataFrame:
-    """The whole daily history of one series, or of all if none is chosen."""
-    return panel.money_as_double(panel.filter_series(sales_panel(spark, data_dir), series))
+def filter_series(
+    spark: SparkSession, data_dir: str, series: str | None = DEFAULT_SERIES, *, sales_path: str | None = None
+) -> DataFrame:
+    """The whole daily history of one series, or of all if none is chosen.
+
+    From sales that are stored by bucket at ``sales_path``, only the series' own bucket is read.
+    """
+    chosen = Selection(series=None if series is None else [series])
+    history = read_sales_panel(spark, sales_path, chosen) if sales_path else sales_panel(spark, data_dir)
+    return panel.money_as_double(panel.filter_series(history, series))
 
 
 FILTER_SERIES_SQL = f"""

@@ -12,14 +12,24 @@ from pyspark.sql import functions as F
 from demandcast import cli
 from demandcast.jobs import features
 from demandcast.operators.panel import CUTOFF, money_as_double
+from demandcast.plans import exploration
 from demandcast.plans import features as feature_plans
 from demandcast.plans.inputs import sales_panel
 from demandcast.sources import copy_on_write, files, outputs, schemas
 from demandcast.sources.catalog import load
 from demandcast.sources.layout import Layout, Selection
-from demandcast.sources.location import Location
 from tests.awkward_shop import ORDINARY
-from tests.helpers import assert_same_rows, day, frame, physical_plan, run_sql, sales_frame, sales_rows, tuples
+from tests.helpers import (
+    assert_same_rows,
+    day,
+    failing_renames,
+    frame,
+    physical_plan,
+    run_sql,
+    sales_frame,
+    sales_rows,
+    tuples,
+)
 
 LAYOUT = Layout(buckets=4)
 HISTORY = {name: list(range(number, number + 90)) for number, name in enumerate(ORDINARY)}
@@ -70,7 +80,8 @@ def test_a_selection_opens_no_other_folder(spark, tmp_path, since, before, serie
     path = tmp_path / "sales"
     outputs.publish_table(sales_frame(spark, HISTORY), str(path), layout=LAYOUT)
     names = ORDINARY if series is None else series
-    wanted = [row for row in sales_rows(HISTORY) if (since or day(0)) <= row[0] < (before or day(99)) and row[1] in names]
+    in_period = [row for row in sales_rows(HISTORY) if (since or day(0)) <= row[0] < (before or day(99))]
+    wanted = [row for row in in_period if row[1] in names]
     for file in data_files(path):
         if str(file.parent) not in {folder(*row[:2]) for row in wanted}:
             (path / file).write_text("corrupted on purpose, so that reading it fails")
@@ -90,6 +101,13 @@ def test_a_date_split_and_one_series_become_partition_filters(spark, awkward_dir
     assert_same_rows(money_as_double(train.union(test)), run_sql(feature_plans.BUILD_FEATURES_SQL, awkward_dir))
 
 
+def test_one_series_is_pulled_from_one_bucket_of_the_exported_sales(spark, awkward_dir, tmp_path):
+    cli.main(["export_partitioned_sales", "--data", awkward_dir, "--output", str(tmp_path), "--buckets", "4"])
+    pulled = exploration.filter_series(spark, awkward_dir, series="returns", sales_path=str(tmp_path / "partitioned"))
+    assert re.search(rf"series_bucket#\d+ = {bucket('returns')}\)", partition_filters(pulled))
+    assert_same_rows(pulled, exploration.filter_series(spark, awkward_dir, series="returns"))
+
+
 def test_the_layout_costs_the_feature_job_no_further_shuffle(spark, sample_dir, tmp_path, monkeypatch, as_at_scale):
     written, table_writer = [], files.table_writer
     monkeypatch.setattr(files, "table_writer", lambda rows, fmt: written.append(rows) or table_writer(rows, fmt))
@@ -108,7 +126,7 @@ def test_buckets_grow_with_the_table_and_odd_panels_are_handled(spark, tmp_path)
 @pytest.mark.parametrize("layout", [LAYOUT, None], ids=["by folder", "by file"])
 def test_an_upsert_rewrites_only_the_parts_that_it_changes(spark, tmp_path, layout):
     path = tmp_path / "sales"
-    noted = sales_frame(spark, HISTORY).withColumn("note", F.lit("kept")).coalesce(1).sortWithinPartitions("series", "ds")
+    noted = sales_frame(spark, HISTORY).withColumn("note", F.lit("kept")).coalesce(1)
     outputs.publish_table(noted, str(path), max_rows_per_file=None if layout else 50, layout=layout)
     before = data_files(path)
     changes = [(day(3), "Café", None, None, None), (day(200), "Café", 1, 1.0, 1), (day(3), "new", 2, 2.0, 4)]
@@ -157,15 +175,7 @@ def test_a_change_that_stops_at_any_rename_is_finished_by_the_next_run(spark, tm
     path, rows = str(tmp_path / "sales"), sales_rows({"a": [1] * 40})
     outputs.publish_table(frame(spark, schemas.SALES, rows), path, layout=LAYOUT)
     changed = [(ds, series, 9, None, None) for ds, series, *_ in (rows[0], rows[-1])]
-    renames, move_to = iter(range(99)), Location.move_to
-
-    def unreliable(source, target):
-        if next(renames) >= failing_rename:
-            raise OSError("storage is away")
-        move_to(source, target)
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="storage is away"):
-        patched.setattr(Location, "move_to", unreliable)
+    with failing_renames(monkeypatch, failing_rename):
         copy_on_write.upsert_published(frame(spark, schemas.SALES, changed), path)
     if failing_rename:
         with pytest.raises(OSError, match="has not finished"):
