@@ -68,7 +68,7 @@ def model_difference_intervals(
 
 
 def with_poisson_weights(units: DataFrame, keys: Sequence[str], draws: range, seed: int) -> DataFrame:
-    """Each row once per ``draw``, with a Poisson(1) ``weight`` that depends on its keys, the draw and the seed alone."""
+    """Each row once per ``draw``, with a Poisson(1) ``weight`` that its keys, the draw and the seed determine."""
     # The distribution function, scaled to the range of a 64-bit hash, for as long as a double can tell it from 1.
     shares = takewhile(lambda share: share < 1 - 1e-15, accumulate(math.exp(-1) / math.factorial(k) for k in count()))
     steps = [int((share - 0.5) * 2**64) for share in shares]

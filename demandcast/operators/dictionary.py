@@ -26,7 +26,7 @@ def build_dictionary(df: DataFrame, column: str) -> DataFrame:
 
 
 def extend_dictionary(dictionary: DataFrame, df: DataFrame, column: str) -> DataFrame:
-    """The dictionary followed by the values that it lacks. No position moves, so a model's weights keep their meaning."""
+    """The dictionary followed by the values that it lacks. No position moves, so fitted models stay valid."""
     added = build_dictionary(df.select(column).distinct().join(dictionary, column, "left_anti"), column)
     return dictionary.unionByName(added.withColumn(POSITION, F.col(POSITION) + dictionary.count()))
 

@@ -7,39 +7,40 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import residual
 from demandcast.functions.statistics import normal_cdf
-from demandcast.operators.ordering import SortedRanges
+from demandcast.operators.ordering import SortedRanges, WholeGroups
 from demandcast.operators.reports import ALL_SERIES
 
 
 def residual_normality(forecasts: DataFrame, pred: str = "pred_rf") -> DataFrame:
     """``normality`` of the residuals of each series, and of all together in the row that ``is_total``."""
     errors = forecasts.select("series", residual(F.col("actual").cast("decimal(20,0)"), pred).alias("residual"))
-    twice = errors.withColumn("is_total", F.explode(F.lit([False, True])))
-    labelled = twice.withColumn("series", F.when(F.col("is_total"), ALL_SERIES).otherwise(F.col("series")))
-    tested = normality(labelled, ["is_total", "series"], "residual")
+    # A series has one forecast a day, so only the total has to span tasks.
+    by_series = normality(errors.repartition("series"), ["series"], "residual", groups_are_small=True)
+    overall = normality(errors.withColumn("series", F.lit(ALL_SERIES)), ["series"], "residual")
+    tested = by_series.select(F.lit(False).alias("is_total"), "*").union(overall.select(F.lit(True), "*"))
     return tested.withColumnsRenamed({"mean": "mean_residual", "std": "std_residual"})
 
 
-def normality(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def normality(df: DataFrame, keys: Sequence[str], value: str, groups_are_small: bool = False) -> DataFrame:
     """Per group that has values: their number ``n``, ``mean`` and sample ``std``, and two statistics.
 
     ``bias_t`` is the mean in standard errors. ``ks`` is the largest gap between the share of values up to any point
     and that of the normal distribution with their mean and deviation; it is met just before or at a value. Both are
     null unless the values vary.
 
-    Equal values are counted before anything is shuffled, and a group may span any number of tasks.
+    Equal values are counted first. A group may span any number of tasks, unless ``groups_are_small`` spares that work.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    ranges, weight = SortedRanges(counts, keys, value), F.col("_count")
+    groups, weight = (WholeGroups if groups_are_small else SortedRanges)(counts, keys, value), F.col("_count")
 
     # Values are measured from their group's least, in their own type, so that a huge common offset costs no digits.
     offset = (F.col(value) - F.col("_least")).cast("double")
-    rows = ranges.with_totals(ranges.rows, F.min, _least=F.col(value)).withColumn("_x", offset)
+    rows = groups.with_totals(groups.rows, F.min, _least=F.col(value)).withColumn("_x", offset)
     x, n = F.col("_x"), F.col("n")
-    rows = ranges.with_totals(rows, F.sum, n=weight, _sum=weight * x, _squares=weight * x * x)
+    rows = groups.with_totals(rows, F.sum, n=weight, _sum=weight * x, _squares=weight * x * x)
     centre = F.col("_sum") / n
     variance = F.try_divide(F.greatest(F.col("_squares") - F.col("_sum") * centre, F.lit(0.0)), n - 1)
-    rows = ranges.with_running_sum(rows, "_count", "_so_far").withColumn("std", F.sqrt(variance))
+    rows = groups.with_running_sum(rows, "_count", "_so_far").withColumn("std", F.sqrt(variance))
 
     rows = rows.withColumn("_z", F.try_divide(x - centre, "std")).withColumn("_expected", normal_cdf("_z"))
     gap = F.greatest(F.col("_so_far") / n - F.col("_expected"), F.col("_expected") - (F.col("_so_far") - weight) / n)
@@ -49,4 +50,5 @@ def normality(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.max("std").alias("std"),
         F.max(gap).alias("ks"),
     )
-    return tested.select(*keys, "n", "mean", "std", F.try_divide(F.col("mean") * F.sqrt(n), "std").alias("bias_t"), "ks")
+    bias_t = F.try_divide(F.col("mean") * F.sqrt(n), "std")
+    return tested.select(*keys, "n", "mean", "std", bias_t.alias("bias_t"), "ks")

@@ -50,11 +50,26 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return ranges.withColumn(name, start + F.col("_place")).drop("_range", "_place")
 
 
+class WholeGroups:
+    """Windows over groups that are known to be small. The methods take its ``rows``, with any columns added."""
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], value: str) -> None:
+        self.rows, self._group, self._value = df, Window.partitionBy(*keys), value
+
+    def with_totals(self, rows: DataFrame, combine: Callable[[ColumnOrName], Column], **terms: Column) -> DataFrame:
+        """Add each term's total over the row's group, where ``combine`` is ``sum``, ``min`` or ``max``."""
+        return rows.withColumns({name: combine(term).over(self._group) for name, term in terms.items()})
+
+    def with_running_sum(self, rows: DataFrame, weight: str, name: str) -> DataFrame:
+        """Add the sum of one of the original columns over the group's rows whose value is at most the row's own."""
+        return rows.withColumn(name, F.sum(weight).over(self._group.orderBy(self._value)))
+
+
 class SortedRanges:
-    """Stored ``rows``, cut into ranges by group and value, for windows over groups that no task could hold.
+    """The same as ``WholeGroups`` for groups that no task could hold.
 
-    Each range is summarised on its own, and only those summaries, one per group and range, meet in a real window.
-    The methods take these rows with any columns added.
+    The rows are cut into ranges by group and value, and stored. Each range is summarised on its own, and only those
+    summaries, one per group and range, meet in a real window.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], value: str) -> None:
@@ -62,13 +77,11 @@ class SortedRanges:
         self.rows = materialize(df.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
 
     def with_totals(self, rows: DataFrame, combine: Callable[[ColumnOrName], Column], **terms: Column) -> DataFrame:
-        """Add each term's total over the row's group, where ``combine`` is ``sum``, ``min`` or ``max``."""
         partial = rows.groupBy(*self._keys, "_range").agg(*[combine(term).alias(name) for name, term in terms.items()])
         whole_group = Window.partitionBy(*self._keys)
         return self._joined(rows, partial, {name: combine(name).over(whole_group) for name in terms})
 
     def with_running_sum(self, rows: DataFrame, weight: str, name: str) -> DataFrame:
-        """Add the sum of a stored column over the rows of the group whose value is at most the row's own."""
         sizes = self.rows.groupBy(*self._keys, "_range").agg(F.sum(weight).alias("_size"))
         earlier = F.sum("_size").over(Window.partitionBy(*self._keys).orderBy("_range")) - F.col("_size")
         within = F.sum(weight).over(Window.partitionBy(*self._keys, "_range").orderBy(self._value))

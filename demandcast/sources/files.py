@@ -112,7 +112,7 @@ def table_writer(df: DataFrame, fmt: str) -> DataFrameWriter:
 def write_table(
     df: DataFrame, path: str, fmt: str | None = None, max_rows_per_file: int | None = None, layout: Layout | None = None
 ) -> None:
-    """Write the rows to a new folder, a panel optionally in a layout. ``publish_table`` is for what later runs replace."""
+    """Write the rows to a new folder, a panel optionally in a layout. Use ``publish_table`` to replace one."""
     writer = table_writer(layout.arrange(df) if layout else df, fmt or format_of(path))
     if layout:
         writer = writer.partitionBy(*FOLDER_COLUMNS.names)

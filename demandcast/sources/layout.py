@@ -104,4 +104,4 @@ EVERYTHING = Selection()
 
 
 def _month() -> Column:
-    return month_start(F.coalesce("ds", F.raise_error("a row without a date has no place in a table laid out by month")))
+    return month_start(F.coalesce("ds", F.raise_error("a row without a date has no month to be stored in")))

@@ -42,7 +42,8 @@ def test_texts_are_exact_and_unknown_values_have_no_indicator(spark):
 
 
 def test_mllib_learns_from_the_stored_vectors(spark, tmp_path):
-    _, encoded = encode_products(frame(spark, LINES, [(n, 10 * (n % 3)) for n in range(30)]), str(tmp_path / "products"))
+    lines = frame(spark, LINES, [(n, 10 * (n % 3)) for n in range(30)])
+    _, encoded = encode_products(lines, str(tmp_path / "products"))
     fitted = LinearRegression(featuresCol="indicators", labelCol="sku_id", fitIntercept=False).fit(encoded)
     assert list(fitted.coefficients) == pytest.approx([0, 10, 20], abs=1e-6)
 
