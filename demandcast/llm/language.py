@@ -43,12 +43,17 @@ def fit_dictionaries(
     sizes = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    if not sizes:
+        return {}
 
     @F.arrow_udf("array<binary>")
     def vocabulary(texts: pa.Array) -> pa.Array:
         return pa.array([list(set(_words(text.as_py()))) for text in texts], pa.list_(pa.binary()))
 
-    chosen = lookup_table(_first_of_each_language(draws, ["draw"], sample_size).drop("place"), row_bytes=64)
+    # Tasks first drop the hashes that are far too large for the sample, so no language is ever gathered whole.
+    rates = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, (2 * sample_size + 100) / size)])
+    lowest = draws.where(F.col("draw") / 2.0**64 + 0.5 < rates[F.col("lang")])
+    chosen = lookup_table(_first_of_each_language(lowest, ["draw"], sample_size).drop("place"), row_bytes=64)
     sample = usable.join(chosen, ["lang", "draw"], "left_semi").distinct()
     counts = sample.select("lang", F.explode(vocabulary("text")).alias("word")).groupBy("lang", "word").count()
 
@@ -64,15 +69,6 @@ def fit_dictionaries(
     return {lang: bytes(contents.get(lang, b"")) + b" " for lang, _ in sizes}
 
 
-def _first_of_each_language(rows: DataFrame, order: list, n: int) -> DataFrame:
-    """The first ``n`` rows with their ``place``. Each partition is cut to its own first, so no language is gathered."""
-    rows = rows.withColumn("partition", F.spark_partition_id())
-    for group in (["lang", "partition"], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("place", place).where(F.col("place") <= n)
-    return rows.drop("partition")
-
-
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from ``text`` alone.
 
@@ -97,6 +93,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return restore(classified.withColumn("rejected", rejected), docs, "lang_pred", "score", "rejected")
 
 
+def _first_of_each_language(rows: DataFrame, order: list, n: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+
 def _words(text: str) -> list[bytes]:
     """Lower-case words without ASCII digits and punctuation, which say little about the language."""
     return text.lower().encode().translate(_LETTERS_ONLY).split()
