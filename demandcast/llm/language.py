@@ -5,13 +5,14 @@ A language's model is nothing but its commonest words, used as a Zstandard raw-c
 
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from demandcast.llm.frames import lookup_table, restore, set_aside, with_fields
+from demandcast.llm.text import words
 from demandcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -24,7 +25,10 @@ _PADDING = bytes(64)
 # Compression level and shortest match of the first look, and of the second that a narrow margin earns.
 _QUICK, _THOROUGH = (5, 4), (16, 3)
 _SECOND_LOOK_BELOW = 0.08
+# Words are ended by any ASCII character but a letter: as a pattern for Spark, and as a table for ``bytes.translate``.
+_WORD = "[a-z\u0080-\U0010ffff]+"
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 def fit_dictionaries(
@@ -46,25 +50,22 @@ def fit_dictionaries(
     if not sizes:
         return {}
 
-    @F.arrow_udf("array<binary>")
-    def vocabulary(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(_words(text.as_py()))) for text in texts], pa.list_(pa.binary()))
-
     # Tasks first drop the hashes that are far too large for the sample, so no language is ever gathered whole.
-    rates = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, (2 * sample_size + 100) / size)])
+    rates = F.create_map(*[F.lit(value) for lang, n in sizes for value in (lang, (2 * sample_size + 100) / n)])
     lowest = draws.where(F.col("draw") / 2.0**64 + 0.5 < rates[F.col("lang")])
     chosen = lookup_table(_first_of_each_language(lowest, ["draw"], sample_size).drop("place"), row_bytes=64)
     sample = usable.join(chosen, ["lang", "draw"], "left_semi").distinct()
-    counts = sample.select("lang", F.explode(vocabulary("text")).alias("word")).groupBy("lang", "word").count()
+    vocabulary = F.array_distinct(words(F.lower("text"), _WORD))
+    counts = sample.select("lang", F.explode(vocabulary).alias("word")).groupBy("lang", "word").count()
 
     # Ties go by the ending, so that words which share one stand together.
-    commonest_first = [F.desc("count"), F.length("word"), F.reverse(F.hex("word"))]
-    fitting = counts.where(F.length("word") < dictionary_bytes)
-    ranked = _first_of_each_language(fitting, commonest_first, dictionary_bytes // 2)
-    bytes_so_far = F.sum(F.length("word") + 1).over(Window.partitionBy("lang").orderBy("place"))
+    size = F.octet_length("word")
+    commonest_first = [F.desc("count"), size, F.reverse("word")]
+    ranked = _first_of_each_language(counts.where(size < dictionary_bytes), commonest_first, dictionary_bytes // 2)
+    bytes_so_far = F.sum(size + 1).over(Window.partitionBy("lang").orderBy("place"))
     listed = ranked.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= dictionary_bytes)
     # The commonest words come last, where references to them are shortest.
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.col("word").cast("string").alias("word"))), asc=False)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)
     contents = dict(listed.groupBy("lang").agg(F.array_join(in_order["word"], " ").cast("binary")).collect())
     return {lang: bytes(contents.get(lang, b"")) + b" " for lang, _ in sizes}
 
@@ -82,11 +83,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(from_arrow_type(_PREDICTION))
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         looks = [_compressors(shared.value, *effort) for effort in (_QUICK, _THOROUGH)]
         for texts in batches:
-            yield pd.DataFrame([_classify(text, *looks) for text in texts], columns=["lang_pred", "score"])
+            yield pa.array([_classify(text.as_py(), *looks) for text in texts], _PREDICTION)
 
     classified = with_fields(set_aside(docs, "text"), classify("text"))
     rejected = (F.col("score") < min_margin) | (F.col("lang_pred") == UNDETERMINED)
@@ -122,7 +123,7 @@ def _compressors(dictionaries: Mapping[str, bytes], level: int, min_match: int)
 
 
 def _classify(text: str | None, quick: dict, thorough: dict) -> tuple[str, float]:
-    if not quick or not isinstance(text, str) or not any(map(str.isalpha, text)):
+    if not quick or text is None or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     if len(quick) == 1:
         return next(iter(quick)), 1.0
