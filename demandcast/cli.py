@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.models.trees import ForestSettings
 from demandcast.plans import (
     correlation,
     dashboard,
@@ -45,6 +46,7 @@ _OPTIONS = {
     "model_path": ("--model", str, "saved model to use instead of fitting one"),
     "forecaster_path": ("--forecaster", str, "saved forecaster to score with; with --sales, --data is not needed"),
     "buckets": ("--buckets", int, "number of buckets of series in which a new table is stored"),
+    "forest": ("--trees", lambda trees: ForestSettings(trees=int(trees)), "number of trees in a forest that is fitted"),
     "cutoff": ("--cutoff", datetime.date.fromisoformat, "first day that is held out from training, as YYYY-MM-DD"),
     "origin": ("--origin", datetime.date.fromisoformat, "last day whose sales the forecast knows, as YYYY-MM-DD"),
     "bins": ("--bins", int, "number of bins of the histogram"),

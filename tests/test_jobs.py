@@ -226,6 +226,7 @@ def test_the_command_line_saves_a_result(spark, awkward_dir, tmp_path):
         (["top_correlated_features", "--top", "3"], "count(*)", 3),
         (["pacf", "--series", "returns"], "collect_set(series)", ["returns"]),
         (["split_summary", "--cutoff", "2023-12-01"], "string(max(first_ds))", "2023-12-01"),
+        (["resumable_forest_fit", "--trees", "2", "--output", "{}"], "max(n_trees)", 2),
         (["multi_horizon_forecast", "--origin", "2023-11-30", "--output", "{}"], "string(min(ds))", "2023-12-07"),
     ],
 )
