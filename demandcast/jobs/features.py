@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import revisions
 from demandcast.operators.encoding import vocabulary
-from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, restated_features, sorted_features
+from demandcast.operators.features import (
+    STANDARD_FEATURES,
+    FeatureSpec,
+    history_to_restate,
+    restated_features,
+    sorted_features,
+)
 from demandcast.operators.panel import CUTOFF, SERIES_DAY
 from demandcast.sources import outputs
 from demandcast.sources.copy_on_write import finish_interrupted_change, upsert_published
-from demandcast.sources.layout import EVERYTHING, Layout, Selection
+from demandcast.sources.layout import EVERYTHING, Layout, Selection, Tails
 from demandcast.sources.location import Location
 from demandcast.sources.schemas import INT, SALES_REVISIONS, record
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.workspace import materialize
 
+# A series with a row on at least every second day is refreshed without a look at its older months.
+_DAYS_PER_ROW = 2
+
 
 def with_departments(series_params: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> FeatureSpec:
     """The spec with an indicator for each department on the planners' sheet."""
@@ -72,9 +81,10 @@ def read_split(
 def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str) -> DataFrame:
     """Bring a feature table up to date with revisions, and return the rows that this changed.
 
-    Only the revised series are recomputed, from the sales that the table itself holds, and only the files or folders
-    with a changed row are rewritten. The revision in force for each day is kept in ``_revisions`` beside the table, so
-    revisions may come in any order, in several runs or twice. A rebuilt table starts without them.
+    Only the revised series are recomputed, from shortly before their first revised day and from the sales that the
+    table itself holds. Only the files or folders with a changed row are rewritten. The revision in force for each day
+    is kept in ``_revisions`` beside the table, so revisions may come in any order, in several runs or twice. A rebuilt
+    table starts without them.
     """
     spark = delivered.sparkSession
     finish_interrupted_change(spark, path)
@@ -85,14 +95,25 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
     in_force.upsert(revisions.newer_than(winners, in_force.read(parts_of=winners)))
 
     # Taken from the delivery rather than from what was new in it, so that a rerun finishes a stopped run.
-    touched = Selection(series=winners.select("series").distinct())
-    stored, spec = read_features(spark, path, touched)
-    restated = touched.of(in_force.read(parts_of=winners))
+    first_days = materialize(winners.groupBy("series").agg(F.min("ds").alias("since")))
+    restated = Tails(first_days).of(in_force.read(parts_of=winners))
+    spec = FeatureSpec.from_dict(about["spec"])
+    stored = _history_in_reach(first_days, series_params, path, spec)
     changes = materialize(restated_features(stored, restated, series_params, spec))
     upsert_published(_as_stored(changes, spec, about["format"]), path)
     return changes
 
 
+def _history_in_reach(first_days: DataFrame, series_params: DataFrame, path: str, spec: FeatureSpec) -> DataFrame:
+    """The stored rows that restating each series from its first day needs. The weeks before that day tell which."""
+    spark = first_days.sparkSession
+    weeks_before = first_days.withColumn("since", F.date_sub("since", _DAYS_PER_ROW * spec.depth))
+    recent, _ = read_features(spark, path, Selection(series=Tails(weeks_before)))
+    needed = materialize(history_to_restate(recent, first_days, series_params, spec))
+    stored, _ = read_features(spark, path, Selection(series=Tails(needed)))
+    return stored
+
+
 def _as_stored(features: DataFrame, spec: FeatureSpec, fmt: str) -> DataFrame:
     flat = _flat_indicators(spec) if fmt == "csv" else []
     return features.withColumns({name: F.col("cat")[place] for place, name in enumerate(flat)})

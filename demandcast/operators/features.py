@@ -186,24 +186,44 @@ def features_of_tails(spec: FeatureSpec) -> dict[str, Column]:
     }
 
 
+def history_to_restate(
+    recent: DataFrame, first_days: DataFrame, series_params: DataFrame, spec: FeatureSpec
+) -> DataFrame:
+    """Per series, ``since`` when its stored features are needed to restate it from its day in ``first_days`` on.
+
+    ``recent`` is the stored rows of each series from some earlier date on. They suffice if they begin with the series,
+    or hold ``spec.depth`` rows before that day. Otherwise, and for a series that has moved to another department, the
+    date is null: all of the history is needed.
+    """
+    seen = recent.groupBy("series").agg(
+        F.slice(F.sort_array(F.collect_list("ds")), 1, spec.depth).alias("_earliest"),
+        F.min("trend_idx").alias("_skipped"),
+        F.first("cat").alias("_cat"),
+    )
+    known = with_department(first_days, series_params).join(seen, "series", "left")
+    is_deep_enough = (F.col("_skipped") == 0) | (F.get("_earliest", spec.depth - 1) < F.col("since"))
+    has_stayed = F.col("_cat") == one_hot("department", spec.departments)
+    return known.select("series", F.when(is_deep_enough & has_stayed, F.get("_earliest", 0)).alias("since"))
+
+
 def restated_features(
     stored: DataFrame, restated: DataFrame, series_params: DataFrame, spec: FeatureSpec
 ) -> DataFrame:
     """The feature rows that are affected when ``restated`` days replace or join the ``stored`` ones.
 
     A day with other values reaches the ``spec.depth`` rows after it, and an added day moves all later ones.
-    Which rows those are follows from the sales, so of the stored features only ``cat`` is read, to notice a
-    series that has moved to another department.
+    Which rows those are follows from the sales, so only two stored features are read: ``cat``, to notice a series that
+    has moved to another department, and ``trend_idx``, so that ``stored`` need hold only the ``history_to_restate``.
     """
     values = F.struct("units", "avg_price", "revenue")
-    days = stored.select(*SERIES_DAY, values.alias("_old"), F.col("cat").alias("_old_cat")).join(
+    days = stored.select(*SERIES_DAY, values.alias("_old"), F.struct("cat", "trend_idx").alias("_stored")).join(
         restated.select(*SERIES_DAY, values.alias("_new")), list(SERIES_DAY), "full"
     )
     sales = days.withColumn("_now", F.coalesce("_new", "_old")).select(
         "ds",
         "series",
         "_now.*",
-        "_old_cat",
+        "_stored",
         F.col("_old").isNull().alias("_added"),
         (F.col("_now") != F.col("_old")).alias("_changed"),
     )
@@ -212,10 +232,12 @@ def restated_features(
     is_affected = (
         F.bool_or("_added").over(so_far)
         | (F.col("trend_idx") - last_change <= spec.depth)
-        | (F.col("cat") != F.col("_old_cat"))
+        | (F.col("cat") != F.col("_stored.cat"))
     )
+    skipped = F.coalesce(F.first("_stored.trend_idx").over(so_far), F.lit(0))
     fresh = build_features(with_department(spread(sales), series_params), spec)
-    return fresh.withColumn("_affected", is_affected).where("_affected").select(*spec.table_schema.names)
+    marked = fresh.withColumns({"_affected": is_affected, "trend_idx": F.col("trend_idx") + skipped})
+    return marked.where("_affected").select(*spec.table_schema.names)
 
 
 def next_day_features(

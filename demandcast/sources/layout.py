@@ -6,13 +6,14 @@ series' bucket is the CRC-32 of its name in UTF-8, modulo the number of buckets,
 
 import datetime
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import ColumnOrName, as_column
+from demandcast.functions.columns import ColumnOrName, any_of, as_column
 from demandcast.functions.dates import month_start
 from demandcast.sources.schemas import DATE, INT, record
 
@@ -23,6 +24,10 @@ MONTH, BUCKET = FOLDER_COLUMNS.names
 ROWS_PER_BUCKET = 16_000_000
 MIN_BUCKETS = 8
 
+MAX_BROADCAST_BYTES = 32 << 20
+# What a series and its date take in a broadcast, beside the name itself.
+_BYTES_PER_START = 64
+
 
 def series_bucket(buckets: int, series: ColumnOrName = "series") -> Column:
     """The series' bucket, from 0."""
@@ -63,16 +68,47 @@ class Layout:
         return F.format_string(f"{MONTH}=%s/{BUCKET}=%d", _month().cast("string"), series_bucket(self.buckets))
 
 
+@dataclass(frozen=True)
+class Tails:
+    """Any number of series, each from a day of its own on.
+
+    ``starts`` has the columns ``series`` and ``since``, where null stands for the whole history. It is read more than
+    once, so store it first.
+    """
+
+    starts: DataFrame
+
+    def of(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """The rows of the tails. With a layout, each bucket is opened only from the earliest month that it needs.
+
+        The starts are measured. If they are small enough to broadcast, other rows are dropped before any shuffle.
+        """
+        since = F.greatest("since", F.lit(datetime.date.min.isoformat()).cast(DATE))
+        starts = self.starts.select(F.col("series").alias("_series"), since.alias("_since"))
+        by_bucket = starts.groupBy(series_bucket(layout.buckets if layout else 1, "_series").alias("bucket"))
+        size = F.sum(F.coalesce(F.octet_length("_series"), F.lit(0)) + _BYTES_PER_START)
+        needs = by_bucket.agg(month_start(F.min("_since")).cast("string").alias("month"), size.alias("size")).collect()
+        if layout:
+            buckets_from = defaultdict(list)
+            for need in needs:
+                buckets_from[need.month].append(need.bucket)
+            wanted = [(F.col(MONTH) >= month) & F.col(BUCKET).isin(buckets) for month, buckets in buckets_from.items()]
+            rows = rows.where(any_of(wanted))
+        if sum(need.size for need in needs) <= MAX_BROADCAST_BYTES:
+            starts = F.broadcast(starts)
+        return rows.join(starts, (F.col("series") == F.col("_series")) & (F.col("ds") >= F.col("_since")), "left_semi")
+
+
 @dataclass(frozen=True)
 class Selection:
     """A part of a panel: the days from ``since`` and ``before`` a date, of some ``series``. What is left out is all.
 
-    The series are a few names, or any number as the ``series`` column of a DataFrame.
+    The series are a few names, any number as the ``series`` column of a DataFrame, or ``Tails``.
     """
 
     since: datetime.date | None = None
     before: datetime.date | None = None
-    series: Sequence[str] | DataFrame | None = None
+    series: Sequence[str] | DataFrame | Tails | None = None
 
     def of(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """The selected rows. If they have the ``FOLDER_COLUMNS`` of a layout, other folders are not opened."""
@@ -83,7 +119,9 @@ class Selection:
         if self.before:
             rows = rows.where(F.col("ds") < self.before)
         if isinstance(self.series, DataFrame):
-            return rows.join(self.series.select("series"), "series", "left_semi").select(*rows.columns)
+            return Tails(self.series.select("series", F.lit(None).cast(DATE).alias("since"))).of(rows, layout)
+        if isinstance(self.series, Tails):
+            return self.series.of(rows, layout)
         return rows if self.series is None else rows.where(F.col("series").isin(*self.series))
 
     def _folders(self, layout: Layout) -> Column:
@@ -92,10 +130,7 @@ class Selection:
             wanted &= F.col(MONTH) >= self.since.replace(day=1)
         if self.before:
             wanted &= F.col(MONTH) < self.before
-        if isinstance(self.series, DataFrame):
-            touched = self.series.select(series_bucket(layout.buckets)).distinct().collect()
-            wanted &= F.col(BUCKET).isin(*[bucket for (bucket,) in touched])
-        elif self.series is not None:
+        if isinstance(self.series, Sequence):
             wanted &= F.col(BUCKET).isin(*[series_bucket(layout.buckets, F.lit(name)) for name in self.series])
         return wanted
 
