@@ -63,11 +63,12 @@ def has_features(spark: SparkSession, path: str) -> bool:
 
 def read_features(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> tuple[DataFrame, FeatureSpec]:
     """The stored features, or a selection from them, under the schema that their spec declares; and that spec."""
-    about = outputs.description(spark, path)
-    features, spec = outputs.read_published(spark, path, selection), FeatureSpec.from_dict(about["spec"])
-    if about["format"] == "csv":
-        features = features.withColumn("cat", F.array(*_flat_indicators(spec)).cast("array<int>"))
-    return features.select(*spec.table_schema.names), spec
+    return _as_features(outputs.read_published(spark, path, selection), outputs.description(spark, path))
+
+
+def read_feature_files(spark: SparkSession, path: str, files: list[str]) -> tuple[DataFrame, FeatureSpec]:
+    """The same for some of the table's files, given by their paths within it."""
+    return _as_features(outputs.PublishedTable.at(spark, path).read_parts(files), outputs.description(spark, path))
 
 
 def read_split(
@@ -114,6 +115,13 @@ def _history_in_reach(first_days: DataFrame, series_params: DataFrame, path: str
     return stored
 
 
+def _as_features(stored: DataFrame, about: dict) -> tuple[DataFrame, FeatureSpec]:
+    spec = FeatureSpec.from_dict(about["spec"])
+    if about["format"] == "csv":
+        stored = stored.withColumn("cat", F.array(*_flat_indicators(spec)).cast("array<int>"))
+    return stored.select(*spec.table_schema.names), spec
+
+
 def _as_stored(features: DataFrame, spec: FeatureSpec, fmt: str) -> DataFrame:
     flat = _flat_indicators(spec) if fmt == "csv" else []
     return features.withColumns({name: F.col("cat")[place] for place, name in enumerate(flat)})

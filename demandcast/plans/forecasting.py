@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from demandcast.concurrency import side_by_side
 from demandcast.functions.metrics import METRICS
-from demandcast.jobs import backtest, end_to_end, feeds, retraining, scoring, training
-from demandcast.jobs.features import read_features, read_split, with_departments
+from demandcast.jobs import backtest, end_to_end, feeds, rescoring, retraining, scoring, training
+from demandcast.jobs.features import read_features, read_split, refresh_features, with_departments
 from demandcast.models import demand, forecaster, importance, lead_time, per_series, rollout
 from demandcast.models.journal import FitJournal
 from demandcast.models.trees import PRODUCTION_BOOSTING, PRODUCTION_FOREST, BoostingSettings, ForestSettings
@@ -22,9 +22,9 @@ from demandcast.operators.features import STANDARD_FEATURES, FeatureSpec, build_
 from demandcast.operators.panel import CUTOFF, temporal_split
 from demandcast.operators.partitioning import spread
 from demandcast.plans import sql
-from demandcast.plans.inputs import sales_panel, stored_features
+from demandcast.plans.inputs import laid_out_features, sales_panel, stored_features
 from demandcast.sources.catalog import load
-from demandcast.sources.outputs import publish_table
+from demandcast.sources.outputs import is_published, publish_table, read_published
 from demandcast.sources.workspace import output_folder
 
 
@@ -102,6 +102,36 @@ def score_with_saved_model(
     return scored.select("series", "ds", F.col("units").alias("actual"), scored.colRegex("`score_.*`"))
 
 
+def rescore_revised_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    model_path: str | None = None,
+    buckets: int | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
+) -> DataFrame:
+    """Carry revised sales through the stored features into the stored scores, scoring only the days that they reach.
+
+    The result is every day from the cutoff on, with its current ``pred`` and its ``first_pred`` from before any
+    revision. What the output folder lacks is made first: the features, the scores, and without a ``model_path`` the
+    forest.
+    """
+    folder = output_folder(spark, output_dir, "rescoring")
+    features_path, scores_path = laid_out_features(spark, data_dir, folder, buckets), f"{folder}/current_scores"
+    if not model_path and not demand.has_model(spark, f"{folder}/model"):
+        train, _, spec = read_split(spark, features_path, cutoff)
+        fitted = demand.fit_demand_model(train, spec, forest, FitJournal.of_output(spark, folder))
+        demand.save_model(spark, fitted, f"{folder}/model")
+    paths = model_path or f"{folder}/model", features_path, scores_path
+    if not is_published(spark, scores_path):
+        rescoring.refresh_scores(spark, *paths, cutoff)
+    refresh_features(load(spark, data_dir, "sales_revisions"), load(spark, data_dir, "series_params"), features_path)
+    rescoring.refresh_scores(spark, *paths, cutoff)
+    return read_published(spark, scores_path).drop("digest")
+
+
 def resumable_forest_fit(
     spark: SparkSession,
     data_dir: str,

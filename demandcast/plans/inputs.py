@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.jobs.features import read_features, with_departments, write_features
+from demandcast.jobs.features import has_features, read_features, with_departments, write_features
 from demandcast.jobs.sales import read_sales_panel
 from demandcast.operators.features import FeatureSpec, build_features, with_department
 from demandcast.operators.panel import drop_resends
@@ -40,3 +40,12 @@ def stored_features(
 def sales_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> Layout:
     """The layout with that many buckets, or else one that suits the size of the data folder's sales."""
     return Layout.for_rows(load(spark, data_dir, "daily_sales").count()) if buckets is None else Layout(buckets)
+
+
+def laid_out_features(spark: SparkSession, data_dir: str, output_dir: str, buckets: int | None = None) -> str:
+    """The path of the output folder's feature table. If there is none yet, it is built by month and bucket."""
+    path = f"{output_dir}/features"
+    if not has_features(spark, path):
+        series_params, layout = load(spark, data_dir, "series_params"), sales_layout(spark, data_dir, buckets)
+        write_features(sales_panel(spark, data_dir), series_params, path, layout=layout)
+    return path

@@ -113,6 +113,11 @@ class PublishedTable:
         rows = self._reader(record(self.schema, FOLDER_COLUMNS)).load(self.root.path)
         return selection.of(rows, self.layout).drop(*FOLDER_COLUMNS.names)
 
+    def files(self) -> list[str]:
+        """The paths of the data files within the table, which planning any scan of it has to list as well."""
+        depth = len(FOLDER_COLUMNS) + 1 if self.layout else 1
+        return sorted("/".join(file.split("/")[-depth:]) for file in self.read().inputFiles())
+
     def read_parts(self, parts: list[str]) -> DataFrame:
         """The rows of some files or folders, given by their paths within the table."""
         if not parts:
