@@ -22,6 +22,7 @@ SENSITIVE_TO_EMPTINESS = [
     "distinct_series",
     "export_sorted_sales",
     "feature_correlation",
+    "feature_drift",
     "lag_correlation",
     "model_comparison",
     "publish_dashboard",
