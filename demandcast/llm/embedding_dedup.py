@@ -1,8 +1,9 @@
 """Near duplicates by meaning: vectors of nearly the same direction, compared within k-means cells (Abbas et al., 2023).
 
-Equal vectors are collapsed first, so a group of copies of any size is one point to the search. A cell is compared in
-tiles of two blocks, so a dense group of near copies is shared by many tasks. A tile gives out a count per vector and
-just enough links to connect its groups, never the pairs themselves.
+Equal vectors are collapsed first, so a group of copies of any size is one point to the search. The links within a
+tight crowd of near copies follow from its size. All other pairs of a cell are compared in tiles of two blocks, so a
+looser crowd is shared by many tasks. A tile gives out a count per vector and just enough links to connect its groups,
+never the pairs themselves.
 """
 
 import math
@@ -13,15 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.llm.cliques import find_cliques
 from demandcast.llm.components import connected_components
-from demandcast.llm.frames import lookup_table, restore, set_aside
+from demandcast.llm.frames import broadcast_if_small, lookup_table, restore, set_aside
 from demandcast.llm.spherical_kmeans import CELL, CellIndex, unit_vectors
-from demandcast.operators.partitioning import TILE, group_totals, into_tiles, with_blocks
+from demandcast.operators.partitioning import TILE, group_totals, into_tiles
 from demandcast.sources.workspace import materialize
 
 MIN_COSINE = 0.98
 STANDARD_INDEX = CellIndex()
 
+# A smaller cell is compared sooner than it is searched for a clique. The result is the same either way.
+_BLOCKS_WORTH_A_CLIQUE = 4
+
 
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, index: CellIndex = STANDARD_INDEX, block_size: int = 1024
@@ -77,13 +82,44 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def _compare_within_cells(members: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """Per tile and linked ``node``: how many rows it ``reaches`` there, and the ``leader`` of its group there."""
+    """Per tile or clique, and linked ``node``: how many rows it ``reaches`` there, and its group's ``leader`` there."""
+    cliques = find_cliques(members, min_cosine, min_cell_size=_BLOCKS_WORTH_A_CLIQUE * block_size)
+    sizes = group_totals(cliques, ["space", "clique"], F.sum("copies").alias("size"), F.min("node").alias("leader"))
+    counted = cliques.join(sizes, ["space", "clique"]).withColumn("reaches", F.col("size") - F.col("copies"))
+
+    tiles = cell_tiles(members, cliques, block_size).groupBy(*CELL, *TILE)
+    compared = tiles.applyInArrow(lambda tile: _compare(tile, min_cosine), "node long, reaches long, leader long")
+    return compared.union(counted.select(*compared.columns))
+
+
+def cell_tiles(members: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """The stored members in tiles, where any two of a cell meet once unless both are of its largest clique.
+
+    A pair is counted elsewhere if its ``earlier`` lists share a cell, or a clique, which is a negative number there.
+    """
     listed = members.groupBy("node").agg(F.collect_list("cell").alias("cells")).where(F.size("cells") > 1)
-    entries = members.join(lookup_table(listed, row_bytes=256), "node", "left").select(
-        *CELL, "node", "embedding", "copies", F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier")
+    clique_of = broadcast_if_small(cliques.select("node", "clique"), 32 * cliques.count())
+    entries = members.join(lookup_table(listed, row_bytes=256), "node", "left").join(clique_of, "node", "left")
+
+    shares = members.join(clique_of, "node", "left").groupBy(*CELL, "clique").count()
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    sized = entries.join(group_totals(shares, CELL, F.sum("count").alias("size"), largest.alias("largest")), CELL)
+
+    # The clique's blocks come last, and are paired only with those before them.
+    n_inside, is_inside = F.coalesce("largest.count", F.lit(0)), F.col("clique") == F.col("largest.clique")
+    inner, outer = F.ceil(n_inside / block_size), F.ceil((F.col("size") - n_inside) / block_size)
+    draw = F.xxhash64("node")
+    places = F.array_append(F.coalesce("cells", F.array("cell")), -1 - F.col("clique"))
+    blocked = sized.select(
+        *CELL,
+        "node",
+        "embedding",
+        "copies",
+        F.filter(places, lambda place: place < F.col("cell")).alias("earlier"),
+        F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("_block"),
+        F.when(is_inside, outer).otherwise(outer + inner).alias("_blocks"),
     )
-    tiles = into_tiles(with_blocks(entries, "node", CELL, block_size), CELL).groupBy(*CELL, *TILE)
-    return tiles.applyInArrow(lambda tile: _compare(tile, min_cosine), "node long, reaches long, leader long")
+    return into_tiles(blocked.where(F.col("_blocks") > 0), CELL)
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.llm import plans
-from demandcast.llm.embedding_dedup import embedding_groups
+from demandcast.llm.cliques import find_cliques
+from demandcast.llm.embedding_dedup import cell_tiles, embedding_groups
 from demandcast.llm.spherical_kmeans import CellIndex
 from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_parquet
 from tests.llm.corpus import assert_passes_through
@@ -79,6 +80,31 @@ def test_cells_spare_most_comparisons_and_a_crowd_is_entered_once(spark, planted
     assert (sizes > 400).sum() == 1 and sizes.sum() < 2 * len(planted[0]) and np.median(sizes) < 64
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e300])
+def test_tight_crowds_with_fringes_and_copies_are_counted_exactly(spark, scale):
+    rng = np.random.default_rng(8)
+    base = unit(rng.normal(size=(200, 16)))
+    neighbour = turned(base[:1], 0.975, rng)
+    crowds = [turned(base[[0] * 120], cosine, rng) for cosine in (0.9999, 0.996, 0.995, 0.985)]
+    vectors = np.vstack([base, *crowds, crowds[0][:40], turned(neighbour[[0] * 300], 0.998, rng)])
+    labels, index = np.arange(len(vectors)) % 9 // 8, CellIndex(cell_size=100, branching=16, reach=math.inf)
+    groups = embedding_groups(as_frame(spark, vectors * scale, labels), index=index, block_size=50)
+    assert_same_rows(groups.select(*RESULTS), by_all_pairs(vectors, labels))
+
+
+@pytest.mark.parametrize("n_others", [0, 30])
+def test_the_tiles_of_a_tight_crowd_grow_with_its_size_and_not_with_its_square(spark, n_others):
+    rng = np.random.default_rng(9)
+    base = unit(rng.normal(size=(1 + n_others, 16)))
+    vectors = np.vstack([turned(base[[0] * 2000], 0.999, rng), base[1:]])
+    members = as_frame(spark, vectors, np.zeros(len(vectors), int)).selectExpr(
+        "vec_id node", "xxhash64(vec_id) draw", "'' space", "0L cell", "embedding", "1L copies"
+    )
+    cliques = find_cliques(members, 0.98, min_cell_size=100)
+    assert sorted(node for (node,) in cliques.select("node").collect()) == list(range(2000))
+    assert cell_tiles(members, cliques, block_size=50).count() == (n_others and 2000 + n_others * (2000 // 50 + 1))
+
+
 def test_the_plan_matches_its_sql_on_odd_vectors(spark, planted, tmp_path):
     rows = [*ODD_VECTORS, *zip(planted[0][:900].tolist(), planted[1].tolist())]
     schema = T.DataType.fromDDL(VECTORS.replace("double", "float"))
