@@ -10,9 +10,11 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -88,7 +90,8 @@ def repair_report(edits: DataFrame) -> DataFrame:
         F.count_if("illegal").alias("illegal"),
         F.sum("cost").alias("cost"),
     )
-    lines = edits.select("conv_id", "step", "edit", F.concat("role", F.lit(":"), "text").cast("binary").alias("line"))
+    line = F.concat(F.lit("\n"), "role", F.lit(":"), "text").cast("binary")
+    lines = edits.select("conv_id", "step", "edit", line.alias("line"))
     in_order = lines.repartition("conv_id").sortWithinPartitions("conv_id", "step").drop("step")
     digests = in_order.mapInArrow(_digests, from_arrow_schema(_DIGESTS)).withColumnRenamed("conv_id", "digested")
     return totals.join(digests, F.col("conv_id").eqNullSafe(F.col("digested"))).drop("digested")
@@ -217,17 +220,30 @@ def _script(transfer: automaton.Transfer, entry: int, end: int) -> pa.Array:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edits = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     reports = []
-    for conv_id, of_conversation in groupby(edits, key=lambda row: row[0]):
-        audit, sha, separator = bytearray(), hashlib.sha256(), b""
-        for _, edit, line in of_conversation:
-            audit.append(ord(edit))
-            if line is not None:
-                sha.update(separator + line)
-                separator = b"\n"
+    for conv_id, runs in groupby((run for batch in batches for run in _runs(batch)), key=lambda run: run[0]):
+        audit, sha, skipped = bytearray(), hashlib.sha256(), len("\n")
+        for _, letters, lines in runs:
+            audit += letters
+            if lines:
+                sha.update(lines[skipped:])
+                skipped = 0
         reports.append({"conv_id": conv_id, "audit": audit.decode(), "repaired_sha256": sha.hexdigest()})
         if len(reports) == _REPORTS_AT_ONCE:
             yield pa.RecordBatch.from_pylist(reports, _DIGESTS)
             reports = []
     yield pa.RecordBatch.from_pylist(reports, _DIGESTS)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int | None, memoryview, memoryview]]:
+    """Each conversation's part of the batch: its id, and its letters and lines end to end, as Arrow holds them."""
+    runs = pc.run_end_encode(batch["conv_id"])
+    bounds = np.append(0, runs.run_ends)
+
+    def joined(name: str) -> Iterator[memoryview]:
+        values = batch[name].cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = values.buffers()
+        cuts, content = np.frombuffer(offsets, np.int64)[values.offset + bounds], memoryview(data or b"")
+        return (content[first:last] for first, last in pairwise(cuts.tolist()))
+
+    return zip(runs.values.to_pylist(), joined("edit"), joined("line"))

@@ -74,6 +74,11 @@ def test_repairs_are_the_cheapest_wherever_conversations_are_cut(turns, expected
     assert_same_rows(repair_report(repair_conversations(clashing, block_turns=block_turns)), expected)
 
 
+def test_digests_do_not_depend_on_where_batches_end(turns, expected, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    assert_same_rows(repair_report(repair_conversations(turns)), expected)
+
+
 def test_edits_say_what_became_of_each_turn(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi?"), (1, 2, "user", "Hi?"), (1, 4, "user", "Hello")]
     edits = repair_conversations(frame(spark, plans.CONVERSATIONS, rows), EditCosts(delete=9))
