@@ -21,12 +21,14 @@ _BYTES_PER_CELL = 256
 # Keeps a rounding error from admitting a vector that lies just outside.
 _SAFETY = 1e-9
 
+_CENTRES = "space string, cell long, size long, centre array<double>"
+
 
 def find_cliques(members: DataFrame, min_cosine: float, min_cell_size: int) -> DataFrame:
     """``space``, ``node``, ``copies`` and ``clique`` of the stored members that lie in the densest spot of a cell.
 
-    Only cells with more than ``min_cell_size`` members are looked at. A clique has its cell's number, and a node that
-    qualifies in several cells belongs to the first.
+    Only cells with more than ``min_cell_size`` members are looked at. A clique has its cell's number. A node that
+    qualifies in several cells belongs to the largest, so that a crowd which reaches over a border stays one clique.
     """
     sizes = members.groupBy(*CELL).agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("length"))
     crowded = materialize(sizes.where(F.col("size") > min_cell_size))
@@ -36,11 +38,11 @@ def find_cliques(members: DataFrame, min_cosine: float, min_cell_size: int) -> D
 
     def place_centre(sample: pa.Table) -> pa.Table:
         centre = _densest_direction(unit_vectors(sample.sort_by("draw")["embedding"]), min_cosine)
-        return sample.slice(0, 1).select(CELL).append_column("centre", [[centre.tolist()]])
+        return sample.slice(0, 1).select([*CELL, "size"]).append_column("centre", [[centre.tolist()]])
 
     counted = members.join(broadcast_if_small(crowded, n_bytes), CELL)
     samples = counted.where(F.pmod(F.xxhash64("draw"), "size") < _SAMPLE_PER_CELL).groupBy(*CELL)
-    centres = materialize(samples.applyInArrow(place_centre, "space string, cell long, centre array<double>"))
+    centres = materialize(samples.applyInArrow(place_centre, _CENTRES))
     placed = computed_once(
         members.join(broadcast_if_small(centres, n_bytes), CELL),
         scale=F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double"),
@@ -48,7 +50,8 @@ def find_cliques(members: DataFrame, min_cosine: float, min_cell_size: int) -> D
     )
     cosine = _dot("scaled", "centre") / F.sqrt(_dot("scaled", "scaled"))
     inside = placed.where(cosine >= math.sqrt((1 + min_cosine) / 2) + _SAFETY)
-    return materialize(inside.groupBy("space", "node", "copies").agg(F.min("cell").alias("clique")))
+    largest = F.max(F.struct("size", "cell"))["cell"]
+    return materialize(inside.groupBy("space", "node", "copies").agg(largest.alias("clique")))
 
 
 def _densest_direction(vectors: np.ndarray, min_cosine: float) -> np.ndarray:

@@ -100,6 +100,8 @@ def test_the_tiles_of_a_tight_crowd_grow_with_its_size_and_not_with_its_square(s
     members = as_frame(spark, vectors, np.zeros(len(vectors), int)).selectExpr(
         "vec_id node", "xxhash64(vec_id) draw", "'' space", "0L cell", "embedding", "1L copies"
     )
+    over_the_border = members.where("node < 800")
+    members = members.withColumn("cell", F.col("cell") + 1).union(over_the_border)
     cliques = find_cliques(members, 0.98, min_cell_size=100)
     assert sorted(node for (node,) in cliques.select("node").collect()) == list(range(2000))
     assert cell_tiles(members, cliques, block_size=50).count() == (n_others and 2000 + n_others * (2000 // 50 + 1))
