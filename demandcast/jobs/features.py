@@ -85,15 +85,13 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
     Only the revised series are recomputed, from shortly before their first revised day and from the sales that the
     table itself holds. Only the files or folders with a changed row are rewritten. The revision in force for each day
     is kept in ``_revisions`` beside the table, so revisions may come in any order, in several runs or twice. A rebuilt
-    table starts without them.
+    table starts without them. Of two refreshes that overlap, one fails and can be run again.
     """
     spark = delivered.sparkSession
     finish_interrupted_change(spark, path)
-    about = outputs.description(spark, path)
-    kept_at = Location(spark, path).parent / "_revisions" / about["build"]
-    in_force = StoredTable(spark, kept_at.path, SALES_REVISIONS, SERIES_DAY, buckets=about["buckets"] or 1)
+    based_on, about = outputs.PublishedTable.at(spark, path).version, outputs.description(spark, path)
     winners = materialize(revisions.winning_revisions(delivered))
-    in_force.upsert(revisions.newer_than(winners, in_force.read(parts_of=winners)))
+    in_force = _put_in_force(winners, Location(spark, path).parent / "_revisions" / about["build"], about["buckets"])
 
     # Taken from the delivery rather than from what was new in it, so that a rerun finishes a stopped run.
     first_days = materialize(winners.groupBy("series").agg(F.min("ds").alias("since")))
@@ -101,10 +99,19 @@ def refresh_features(delivered: DataFrame, series_params: DataFrame, path: str)
     spec = FeatureSpec.from_dict(about["spec"])
     stored = _history_in_reach(first_days, series_params, path, spec)
     changes = materialize(restated_features(stored, restated, series_params, spec))
-    upsert_published(_as_stored(changes, spec, about["format"]), path)
+    upsert_published(_as_stored(changes, spec, about["format"]), path, based_on)
     return changes
 
 
+def _put_in_force(winners: DataFrame, kept_at: Location, buckets: int | None) -> StoredTable:
+    """The revisions in force, with those winners that beat them. They keep their buckets when the features move."""
+    spark, path = kept_at.spark, kept_at.path
+    kept = StoredTable.find(spark, path) or StoredTable(spark, path, SALES_REVISIONS, SERIES_DAY, buckets=buckets or 1)
+    based_on = kept.version()
+    kept.upsert(revisions.newer_than(winners, kept.read(parts_of=winners)), based_on)
+    return kept
+
+
 def _history_in_reach(first_days: DataFrame, series_params: DataFrame, path: str, spec: FeatureSpec) -> DataFrame:
     """The stored rows that restating each series from its first day needs. The weeks before that day tell which."""
     spark = first_days.sparkSession

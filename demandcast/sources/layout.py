@@ -45,9 +45,13 @@ class Layout:
             raise ValueError("a layout needs at least one bucket")
 
     @classmethod
-    def for_rows(cls, n_rows: int) -> "Layout":
-        """A layout whose folders stay about the same size however many series there are."""
-        return cls(max(MIN_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET)))
+    def for_rows(cls, n_rows: int, present: "Layout | None" = None) -> "Layout":
+        """A layout whose folders stay about the same size however many series there are.
+
+        The ``present`` one will do until it is off by a factor of two, so a growing table moves only as it doubles.
+        """
+        buckets = max(MIN_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET))
+        return present if present and buckets / 2 < present.buckets < buckets * 2 else cls(buckets)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``BUCKET``, and give each a partition. Windows over bucket and series then need no other shuffle."""

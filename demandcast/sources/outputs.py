@@ -23,6 +23,8 @@ from demandcast.sources.schemas import record
 
 # Folders beside an output, and the file inside a table that lists the renames of an unfinished change.
 STAGING, REPLACED, JOURNAL = "_staging", "_replaced", "_JOURNAL"
+# The file inside an output that names the run which last wrote or changed it.
+VERSION = "_VERSION"
 
 _DESCRIPTION = "_DESCRIPTION"
 
@@ -34,14 +36,15 @@ def replacing(spark: SparkSession, path: str, **facts) -> Iterator[str]:
     A path that holds anything but an earlier output is refused.
     """
     target = Location(spark, path)
-    _swap_in(target)
+    finish_swap(target)
     if any(target.children()) and not is_published(spark, path):
         raise FileExistsError(f"{path} holds something else than an earlier output; choose another location")
     staged = target.parent / STAGING / new_run_name(target)
     yield staged.path
+    (staged / VERSION).create(staged.name)
     (staged / _DESCRIPTION).create(json.dumps(facts, ensure_ascii=False))
     staged.move_to(_ready(target))
-    _swap_in(target)
+    finish_swap(target)
 
 
 def new_run_name(target: Location) -> str:
@@ -53,7 +56,7 @@ def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a complete output stands at ``path``."""
     target = Location(spark, path)
     if not target.exists():
-        _swap_in(target)
+        finish_swap(target)
     return (target / _DESCRIPTION).exists()
 
 
@@ -64,6 +67,11 @@ def description(spark: SparkSession, path: str) -> dict:
     return json.loads((Location(spark, path) / _DESCRIPTION).read_text())
 
 
+def version(root: Location) -> str | None:
+    """The run that last wrote or changed the output, if it is named there."""
+    return (root / VERSION).read_text() if (root / VERSION).exists() else None
+
+
 def publish_table(
     rows: DataFrame,
     path: str,
@@ -90,21 +98,24 @@ def read_published(spark: SparkSession, path: str, selection: Selection = EVERYT
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """Where and how a table was published."""
+    """Where and how a table was published, and its ``version`` when it was looked up."""
 
     root: Location
     schema: T.StructType
     format: str
     layout: Layout | None
+    version: str | None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "PublishedTable":
         """The table at ``path``. One that is in the middle of a change is refused, since parts may be old or absent."""
-        root, about = Location(spark, path), description(spark, path)
+        root = Location(spark, path)
+        # The version is read first, so that it is never newer than anything else that is read.
+        seen, about = version(root) if is_published(spark, path) else None, description(spark, path)
         if (root / JOURNAL).exists():
             raise OSError(f"a change to {path} has not finished; if its job has stopped, run that job again")
         buckets = about.get("buckets")
-        return cls(root, T.StructType.fromJson(about["schema"]), about["format"], buckets and Layout(buckets))
+        return cls(root, T.StructType.fromJson(about["schema"]), about["format"], buckets and Layout(buckets), seen)
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows, from a plain scan of those folders that can hold any."""
@@ -133,7 +144,8 @@ def _ready(target: Location) -> Location:
     return target.parent / STAGING / f"{target.name}.ready"
 
 
-def _swap_in(target: Location) -> None:
+def finish_swap(target: Location) -> None:
+    """Put a committed output in its place, if one is waiting. A change to the one that it replaces would be lost."""
     ready = _ready(target)
     if not ready.exists():
         return

@@ -55,7 +55,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any row has been completely written."""
-        return bool(versions.count(self._root))
+        return bool(self.version())
+
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return versions.count(self._root)
 
     def read(self, parts_of: DataFrame | None = None) -> DataFrame:
         """The rows as of now, or those in the parts of some other rows. Later writes do not change the DataFrame."""
@@ -71,16 +75,20 @@ class StoredTable:
         ``among`` is a condition on the keys that all of the rows meet; the keys are then looked up by it, and not
         in the rows' parts.
         """
+        version = self.version()
         stored = self.read(parts_of=rows) if among is None else self.read().where(among)
-        return self._add(rows.join(stored, list(self.keys), "left_anti"), overrides=False)
+        return self._add(rows.join(stored, list(self.keys), "left_anti"), overrides=False, based_on=version)
+
+    def upsert(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
+        """Add the rows (one per key) in place of any with the same key, and return them as read back.
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add the rows (one per key) in place of any with the same key, and return them as read back."""
-        return self._add(rows, overrides=True)
+        Rows that were derived from the table are refused unless it still has the ``version`` they are ``based_on``.
+        """
+        return self._add(rows, overrides=True, based_on=self.version() if based_on is None else based_on)
 
     def compact(self) -> None:
         """Merge each part into one folder, so that reading is a plain scan of ``folders()``."""
-        self._merge({part: layers for part, layers in self._live().items() if len(layers) > 1})
+        self._merge(self.version(), {part: layers for part, layers in self._live().items() if len(layers) > 1})
 
     def folders(self) -> list[str]:
         """The folders that make up the table, oldest first."""
@@ -98,16 +106,17 @@ class StoredTable:
         entry = versions.newest(self._root) or {"months": {}}
         return {part: [_Layer(*layer) for layer in layers] for part, layers in entry["months"].items()}
 
-    def _add(self, rows: DataFrame, overrides: bool) -> DataFrame:
+    def _add(self, rows: DataFrame, overrides: bool, based_on: int) -> DataFrame:
         live, written = self._live(), self._write(rows)
         for part, layer in written.items():
             live[part] = [*live[part], layer._replace(overrides=overrides)] if part in live else [layer]
         if written:
-            self._commit(live)
-        self._merge({part: _worth_merging(live[part]) for part in written if len(live[part]) >= self.max_folders})
+            self._commit(live, based_on)
+        crowded = {part: _worth_merging(live[part]) for part in written if len(live[part]) >= self.max_folders}
+        self._merge(based_on + 1, crowded)
         return self._scan(list(written.values()))
 
-    def _merge(self, newest: _Layers) -> None:
+    def _merge(self, based_on: int, newest: _Layers) -> None:
         """Put one folder in the place of the newest few of some parts."""
         if not newest:
             return
@@ -116,7 +125,7 @@ class StoredTable:
             older = live[part][: -len(newest[part])]
             overrides = bool(older) and any(merged.overrides for merged in newest[part])
             live[part] = [*older, layer._replace(overrides=overrides)]
-        self._commit(live)
+        self._commit(live, based_on)
 
     def _write(self, rows: DataFrame) -> dict[str, _Layer]:
         name = versions.new_folder_name(self._root)
@@ -127,9 +136,9 @@ class StoredTable:
         folders = [f"{name}/{child}" for child in (self._root / name).children() if child.startswith(_PART)]
         return {folder.partition("=")[2]: _Layer(folder, (self._root / folder).size(), False) for folder in folders}
 
-    def _commit(self, live: _Layers) -> None:
+    def _commit(self, live: _Layers, based_on: int) -> None:
         declared = {"schema": self.schema.jsonValue(), "keys": list(self.keys), "by_month": self.by_month}
-        versions.commit(self._root, {**declared, "buckets": self.buckets, "months": live})
+        versions.commit(self._root, {**declared, "buckets": self.buckets, "months": live}, after=based_on)
 
     def _scan(self, layers: list[_Layer]) -> DataFrame:
         if not layers:

@@ -2,7 +2,7 @@
 
 A change writes its files to a folder of its own, which counts only once a numbered entry in ``_log`` names it. A
 job that stops half way leaves a folder that nobody reads, and the previous entry stays in force. One job at a
-time may write to a location.
+time may write to a location; one that finds itself overtaken fails instead of undoing the other's change.
 """
 
 import json
@@ -12,6 +12,13 @@ from bisect import bisect_left
 from demandcast.sources.location import Location
 
 
+class ConcurrentChangeError(OSError):
+    """Another job changed a table after this one had read it. Running this one again is safe."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"another job has changed {path} meanwhile; run this one again")
+
+
 def count(root: Location) -> int:
     """How many changes have been committed. Entries are numbered without gaps, so a few probes replace a listing."""
     beyond = 1
@@ -31,11 +38,14 @@ def new_folder_name(root: Location) -> str:
     return f"{count(root) + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(root: Location, entry: dict) -> None:
-    """Make ``entry`` the newest."""
+def commit(root: Location, entry: dict, after: int | None = None) -> None:
+    """Make ``entry`` the newest. If it was made from the state ``after`` so many changes, there must be no more."""
     draft = root / "_log" / f"_draft-{uuid.uuid4().hex}"
     draft.create(json.dumps(entry, ensure_ascii=False))
-    draft.move_to(_entry(root, count(root) + 1))
+    number = count(root)
+    if after not in (None, number):
+        raise ConcurrentChangeError(root.path)
+    draft.move_to(_entry(root, number + 1))
 
 
 def _entry(root: Location, number: int) -> Location:

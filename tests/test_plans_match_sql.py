@@ -27,6 +27,7 @@ SENSITIVE_TO_EMPTINESS = [
     "model_comparison",
     "publish_dashboard",
     "refresh_features_incremental",
+    "relayout_features",
     "replenishment_orders",
     "residual_summary",
     "sales_feeds_to_features",
