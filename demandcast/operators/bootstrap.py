@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import add_up, all_present
+from demandcast.functions.metrics import METRICS, residual
 from demandcast.operators.panel import SERIES
 from demandcast.operators.partitioning import spread
+from demandcast.operators.runs import MODELS
+from demandcast.sources.workspace import materialize
 
 # Each challenger beside the model that it has to beat.
 MODEL_PAIRS = (("gb", "rf"), ("ensemble", "rf"), ("ensemble", "gb"))
@@ -22,6 +25,9 @@ MODEL_PAIRS = (("gb", "rf"), ("ensemble", "rf"), ("ensemble", "gb"))
 # A draw in which every weight is 0 is void. Even for a single series, about 2,500 of these remain.
 DRAWS = 4000
 
+# This draw weighs every series once, and so gives the observed figures from the same pass.
+_OBSERVED = 0
+
 
 def model_difference_intervals(
     scored: DataFrame,
@@ -41,32 +47,62 @@ def model_difference_intervals(
     gaps = {f"gap_{number}": errors[a] - errors[b] for number, (a, b) in enumerate(pairs)}
     comparable = scored.where(all_present("actual", *[f"score_{model}" for model in models]))
     totals = comparable.groupBy(*keys).agg(F.count("*").alias("n"), *[F.sum(gap).alias(n) for n, gap in gaps.items()])
-
-    # Draw 0 weighs every series once, and so gives the observed figures from the same pass.
-    is_observed = F.col("draw") == 0
-    weighted = with_poisson_weights(spread(totals, keys), keys, range(draws + 1), seed)
-    weight = F.when(is_observed, 1).otherwise(F.col("weight"))
-    by_draw = weighted.groupBy("draw").agg(
-        F.count("*").alias("n_series"), *[F.sum(weight * F.col(name)).alias(name) for name in ("n", *gaps)]
-    )
+    by_draw = _resampled(totals, keys, draws, seed, _weighted_sums("n", *gaps))
 
     def interval(gap: str, a: str, b: str) -> Column:
-        difference = F.try_divide(gap, "n")
-        bounds = F.percentile(F.when(~is_observed, difference), [(1 - confidence) / 2, (1 + confidence) / 2])
-        return F.struct(
-            F.lit(a).alias("model_a"),
-            F.lit(b).alias("model_b"),
-            *[F.coalesce(F.max(F.when(is_observed, F.col(n))), F.lit(0)).alias(n) for n in ("n", "n_series")],
-            F.max(F.when(is_observed, difference)).alias("mae_diff"),
-            bounds[0].alias("lo"),
-            bounds[1].alias("hi"),
-            F.when(bounds[1] < 0, a).when(bounds[0] > 0, b).alias("better"),
-        )
+        *observed, lo, hi = _estimate(F.try_divide(gap, "n"), "mae_diff", confidence)
+        better = F.when(hi < 0, a).when(lo > 0, b).alias("better")
+        return F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), *observed, lo, hi, better)
 
     rows = F.array(*[interval(gap, *pair) for gap, pair in zip(gaps, pairs)])
     return by_draw.agg(rows.alias("_rows")).select(F.inline("_rows"))
 
 
+def model_metric_intervals(
+    scored: DataFrame,
+    models: Sequence[str] = MODELS,
+    keys: Sequence[str] = SERIES,
+    confidence: float = 0.95,
+    draws: int = DRAWS,
+    seed: int = 42,
+) -> DataFrame:
+    """Per ``model`` and each ``metric`` of the model comparison: its unrounded ``value``, within ``lo`` to ``hi``.
+
+    ``share_best`` is the share of the draws in which no model is better by that metric. The rows are those of
+    ``model_difference_intervals``. A draw counts only for the metrics that it defines: MAPE needs an actual that is
+    not 0, and R² two that differ.
+    """
+    totals = materialize(_error_totals(scored, models, keys))
+    # Squares are taken about the observed mean, so that large actuals cost R² no digits.
+    centre = totals.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0] or 0.0
+    n, offset, is_drawn = F.col("n"), F.col("mean") - centre, F.col("weight") > 0
+    totals = totals.withColumns({"offsets": n * offset, "squares": n * (F.col("variance") + offset * offset)})
+    sums = _weighted_sums(*totals.drop(*keys, "mean", "variance", "least", "most").columns)
+    varies = F.min(F.when(is_drawn, F.col("least"))) < F.max(F.when(is_drawn, F.col("most")))
+    by_draw = _resampled(totals, keys, draws, seed, [*sums, varies.alias("varies")])
+
+    variation = F.when(F.col("varies"), F.col("squares") - F.try_divide(F.pow("offsets", 2), n))
+    values = {
+        "mae": [F.try_divide(f"absolute_{model}", n) for model in models],
+        "rmse": [F.sqrt(F.try_divide(f"squared_{model}", n)) for model in models],
+        "mape": [100 * F.try_divide(f"relative_{model}", "n_nonzero") for model in models],
+        "r2": [1 - F.try_divide(f"squared_{model}", variation) for model in models],
+    }
+    measured = by_draw.select("draw", "n", "n_series", *[F.array(*values[name]).alias(name) for name in METRICS])
+
+    def interval(place: int, metric: str) -> Column:
+        value, best = F.col(metric)[place], F.array_max(metric) if metric == "r2" else F.array_min(metric)
+        return F.struct(
+            F.lit(models[place]).alias("model"),
+            F.lit(metric).alias("metric"),
+            *_estimate(value, "value", confidence),
+            F.avg(F.when(F.col("draw") != _OBSERVED, (value == best).cast("int"))).alias("share_best"),
+        )
+
+    rows = F.array(*[interval(place, metric) for place in range(len(models)) for metric in METRICS])
+    return measured.agg(rows.alias("_rows")).select(F.inline("_rows"))
+
+
 def with_poisson_weights(units: DataFrame, keys: Sequence[str], draws: range, seed: int) -> DataFrame:
     """Each row once per ``draw``, with a Poisson(1) ``weight`` that its keys, the draw and the seed determine."""
     # The distribution function, scaled to the range of a 64-bit hash, for as long as a double can tell it from 1.
@@ -78,3 +114,42 @@ def with_poisson_weights(units: DataFrame, keys: Sequence[str], draws: range, se
         .withColumn("_hash", F.xxhash64("_hash", "draw"))
     )
     return drawn.withColumn("weight", add_up((F.col("_hash") >= step).cast("int") for step in steps)).drop("_hash")
+
+
+def _error_totals(scored: DataFrame, models: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per series, all that the metrics need to know of its rows."""
+    actual = F.col("actual").cast("double")
+    totals = {
+        "n": F.count("*"),
+        "n_nonzero": F.count_if(actual != 0),
+        "mean": F.avg(actual),
+        "variance": F.var_pop(actual),
+        "least": F.min(actual),
+        "most": F.max(actual),
+    }
+    for model in models:
+        error = residual(actual, f"score_{model}")
+        totals[f"absolute_{model}"] = F.sum(F.abs(error))
+        totals[f"squared_{model}"] = F.sum(error * error)
+        totals[f"relative_{model}"] = F.sum(F.abs(F.try_divide(error, actual)))
+    comparable = scored.where(all_present("actual", *[f"score_{model}" for model in models]))
+    return comparable.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def _weighted_sums(*names: str) -> list[Column]:
+    return [F.sum(F.col("weight") * F.col(name)).alias(name) for name in names]
+
+
+def _resampled(totals: DataFrame, keys: Sequence[str], draws: int, seed: int, aggregates: list[Column]) -> DataFrame:
+    """Per ``draw``, the observed one included: ``n_series``, and aggregates of the series' totals and ``weight``."""
+    weighted = with_poisson_weights(spread(totals, keys), keys, range(draws + 1), seed)
+    weighted = weighted.withColumn("weight", F.when(F.col("draw") == _OBSERVED, 1).otherwise(F.col("weight")))
+    return weighted.groupBy("draw").agg(F.count("*").alias("n_series"), *aggregates)
+
+
+def _estimate(value: Column, name: str, confidence: float) -> list[Column]:
+    """Aggregates over the draws: the observed ``n``, ``n_series`` and value, and the interval ``lo`` to ``hi``."""
+    is_observed = F.col("draw") == _OBSERVED
+    bounds = F.percentile(F.when(~is_observed, value), [(1 - confidence) / 2, (1 + confidence) / 2])
+    counts = [F.coalesce(F.max(F.when(is_observed, F.col(n))), F.lit(0)).alias(n) for n in ("n", "n_series")]
+    return [*counts, F.max(F.when(is_observed, value)).alias(name), bounds[0].alias("lo"), bounds[1].alias("hi")]

@@ -81,6 +81,11 @@ def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.model_difference_intervals(_scored(spark, data_dir))
 
 
+def model_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's MAE, RMSE, MAPE and R² with 95% intervals, and how often it is best in resampled series."""
+    return bootstrap.model_metric_intervals(_scored(spark, data_dir))
+
+
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's error grows with the number of days between scoring and the day forecast."""
     return accuracy.accuracy_by_horizon(_scored(spark, data_dir))

@@ -47,16 +47,31 @@ def by_sorting(values: list) -> tuple:
     return n, float(mean), std, mean / (std / math.sqrt(n)), max(gaps)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_intervals_match_a_plain_bootstrap_with_the_same_weights(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    rows = run_sql(
+def scored_rows(data_dir: str):
+    return run_sql(
         """SELECT DISTINCT run_id, ds, series, units, greatest(score_gb, 0) AS gb, greatest(score_rf, 0) AS rf,
                   (gb + rf) / 2 AS ensemble
            FROM model_scores JOIN daily_sales USING (series, ds)
            WHERE isfinite(score_gb) AND isfinite(score_rf) AND units IS NOT NULL""",
         data_dir,
     ).to_pandas()
+
+
+def weighted_metrics(actual: np.ndarray, scores: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """Each metric of each column of scores, on the rows repeated by their weights; none that they do not define."""
+    actual, errors = np.repeat(actual, weights), np.repeat(actual[:, None] - scores, weights, axis=0)
+    found = {"mae": np.abs(errors).mean(axis=0), "rmse": np.sqrt((errors**2).mean(axis=0))} if len(actual) else {}
+    if actual.any():
+        found["mape"] = 100 * np.abs(errors[actual != 0] / actual[actual != 0, None]).mean(axis=0)
+    if len(actual) and np.ptp(actual):
+        found["r2"] = 1 - (errors**2).mean(axis=0) / actual.var()
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_intervals_match_a_plain_bootstrap_with_the_same_weights(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = scored_rows(data_dir)
     by_series = {series: poisson_weights(series, bootstrap.DRAWS) for series in set(rows.series)}
     weights = np.array([by_series[series] for series in rows.series])
     weights = weights[:, weights.any(axis=0)]
@@ -69,6 +84,31 @@ def test_intervals_match_a_plain_bootstrap_with_the_same_weights(spark, request,
     assert_same_rows(evaluation.model_difference_intervals(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_metric_intervals_match_resampling_the_rows(spark, request, folder):
+    data_dir, models = request.getfixturevalue(folder), ["gb", "rf", "ensemble"]
+    rows = scored_rows(data_dir)
+    actual, scores = rows.units.to_numpy(float), rows[models].to_numpy()
+    by_series = {series: poisson_weights(series, bootstrap.DRAWS) for series in set(rows.series)}
+    draws = [weighted_metrics(actual, scores, draw) for draw in np.array([by_series[name] for name in rows.series]).T]
+    expected = []
+    for metric, observed in weighted_metrics(actual, scores, np.ones(len(rows), int)).items():
+        values = np.array([draw[metric] for draw in draws if metric in draw])
+        is_best = values == (values.max if metric == "r2" else values.min)(axis=1, keepdims=True)
+        columns = zip(models, observed, *np.quantile(values, [0.025, 0.975], axis=0), is_best.mean(axis=0))
+        expected += [(model, metric, len(rows), len(by_series), *figures) for model, *figures in columns]
+    assert_same_rows(evaluation.model_metric_intervals(spark, data_dir), expected)
+
+
+def test_a_metric_that_the_rows_do_not_define_has_no_interval(spark, empty_dir):
+    nothing_sold = frame(spark, SCORED, [("a", 0, 2.0, 2.0), (None, 0, 2.0, 2.0), ("b", 5, None, 1.0)])
+    found = bootstrap.model_metric_intervals(nothing_sold, ["gb", "rf"]).where("model = 'rf'").drop("model")
+    defined, undefined = (2, 2, 2, 2, 2, 1), (2, 2, None, None, None, None)
+    assert_same_rows(found, [("mae", *defined), ("rmse", *defined), ("mape", *undefined), ("r2", *undefined)])
+    without_rows = evaluation.model_metric_intervals(spark, empty_dir).drop("model", "metric")
+    assert tuples(without_rows) == [(0, 0, None, None, None, None)] * 12
+
+
 def test_weights_are_poisson_and_independent(spark):
     drawn = bootstrap.with_poisson_weights(spark.range(50), ["id"], range(4000), seed=1).orderBy("id", "draw")
     weights = drawn.toArrow()["weight"].to_numpy().reshape(50, 4000)
