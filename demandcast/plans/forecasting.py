@@ -171,10 +171,29 @@ def forest_permutation_importance(
     """
     folder = output_folder(spark, output_dir, "permutation-importance")
     train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
-    if model_path:
-        return importance.permutation_importance(demand.load_model(spark, model_path, spec), test)
-    model = demand.fit_demand_model(train, spec, forest, FitJournal.of_output(spark, folder))
-    return importance.permutation_importance(model, test)
+    return importance.permutation_importance(_saved_or_fitted(train, spec, folder, model_path, forest), test)
+
+
+def feature_family_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    features_path: str | None = None,
+    model_path: str | None = None,
+    forest: ForestSettings = PRODUCTION_FOREST,
+) -> DataFrame:
+    """The families of model inputs, such as lags or weekday, ranked by the error that shuffling each as a whole adds.
+
+    This shows which kinds of features are worth computing. Without a ``model_path`` the forest is first fitted.
+    """
+    folder = output_folder(spark, output_dir, "family-importance")
+    train, test, spec = _split_table(spark, data_dir, folder, features_path, cutoff)
+    model, families = _saved_or_fitted(train, spec, folder, model_path, forest), importance.input_families(spec)
+    ranked = importance.permutation_importance(model, test, groups=families).withColumnRenamed("feature", "family")
+    members = F.map_from_arrays(F.lit(list(families)), F.lit(list(families.values())))
+    return ranked.withColumn("inputs", members[F.col("family")])
 
 
 def forecast_from_delivered_sales(
@@ -298,6 +317,14 @@ SELECT series, horizon, ds, latest[7] AS forecast FROM steps WHERE horizon > 0
 """
 
 
+def _saved_or_fitted(
+    train: DataFrame, spec: FeatureSpec, folder: str, model_path: str | None, forest: ForestSettings
+) -> demand.DemandModel:
+    if model_path:
+        return demand.load_model(train.sparkSession, model_path, spec)
+    return demand.fit_demand_model(train, spec, forest, FitJournal.of_output(train.sparkSession, folder))
+
+
 def _feature_table(spark: SparkSession, data_dir: str, folder: str, path: str | None) -> tuple[DataFrame, FeatureSpec]:
     return read_features(spark, path) if path else stored_features(spark, data_dir, folder)
 
