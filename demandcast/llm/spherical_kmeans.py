@@ -32,8 +32,8 @@ class CellIndex:
     A cell is split until it holds about ``cell_size`` vectors, into at most ``branching`` cells at a time. Each split
     is fitted on about 32 sampled vectors per centroid, so on 32 times ``branching`` at most; all vectors are assigned.
 
-    Two close vectors differ along the normal of a border by their distance over the root of the dimension, typically.
-    They are sure to share a cell if they differ by no more than ``reach`` times that. Infinity loses no pair at all,
+    Only a part of the distance between two close vectors lies across a border; ``border_slopes`` measures the typical
+    part. They are sure to share a cell if theirs is no more than ``reach`` times that. Infinity loses no pair at all,
     at the price of many more entries per vector.
     """
 
@@ -67,22 +67,24 @@ class CellIndex:
         def fit(sample: pa.Table) -> pa.Table:
             vectors = unit_vectors(sample.sort_by("draw")["embedding"])
             centroids = _well_apart(fit_centroids(vectors, sample["k"][0].as_py()), distance)
-            return sample.slice(0, 1).select([*CELL, "slices"]).append_column("centroids", [[centroids.tobytes()]])
+            across = np.minimum(1, self.reach * border_slopes(vectors, centroids)).astype(np.float16)
+            model = sample.slice(0, 1).select([*CELL, "slices"]).append_column("centroids", [[centroids.tobytes()]])
+            return model.append_column("across", [[across.tobytes()]])
 
         def descend(rows: pa.Table, model: pa.Table) -> pa.Table:
             if not len(rows) or not len(model):
                 return rows.drop_columns("slice")
             vectors = unit_vectors(rows["embedding"])
             centroids = np.frombuffer(model["centroids"][0].as_py()).reshape(-1, vectors.shape[1])
+            across = np.frombuffer(model["across"][0].as_py(), np.float16).reshape(len(centroids), -1)
             # Of two vectors on either side of a border, one is at most half their difference away from it.
-            margin = distance / 2 * min(1.0, self.reach / math.sqrt(vectors.shape[1]))
-            places, children = nearby_centroids(vectors, centroids, margin)
+            places, children = nearby_centroids(vectors, centroids, distance / 2 * across.astype(np.float64))
             cells = rows["cell"][0].as_py() * self.branching + children + 1
             return rows.drop_columns(["cell", "slice"]).take(places).append_column("cell", [cells])
 
         is_sampled = F.pmod(F.xxhash64("draw", F.lit(level)), "size") < _SAMPLE_PER_CENTROID * F.col("k")
         samples = spread(moving.where(is_sampled), CELL).groupBy(*CELL)
-        models = samples.applyInArrow(fit, "space string, cell long, slices long, centroids binary")
+        models = samples.applyInArrow(fit, "space string, cell long, slices long, centroids binary, across binary")
         copies = models.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         sliced = moving.select(*members.columns, F.pmod("draw", "slices").alias("slice"))
         moved = sliced.groupBy(*CELL, "slice").cogroup(copies.groupBy(*CELL, "slice"))
@@ -111,18 +113,40 @@ def fit_centroids(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def nearby_centroids(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of vectors and of centroids: each vector's nearest, and any whose border is within the margin."""
-    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
-    found = []
+def border_slopes(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each two centroids, the typical part of a short distance that lies across their border.
+
+    That is one over the root of the dimension if vectors vary in all directions alike, and is never taken to be less.
+    Embeddings usually vary in far fewer, so it is measured on how the vectors of both cells scatter about their means.
+    """
+    parts = np.array_split(vectors, math.ceil(len(vectors) / _VECTORS_AT_ONCE))
+    nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
+    across, overall = np.zeros((len(centroids), len(centroids))), np.zeros((len(centroids), 1))
+    for cell in np.unique(nearest):
+        scatter = vectors[nearest == cell]
+        scatter -= scatter.mean(axis=0)
+        along = scatter @ centroids.T
+        across[cell], overall[cell] = np.square(along - along[:, [cell]]).sum(axis=0), np.square(scatter).sum()
+    whole = (overall + overall.T) * np.square(_apart(centroids))
+    shares = np.divide(across + across.T, whole, out=np.ones_like(whole), where=whole > 0)
+    return np.sqrt(np.clip(shares, 1 / vectors.shape[1], 1))
+
+
+def nearby_centroids(vectors: np.ndarray, centroids: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of vectors and of centroids: each vector's nearest, and any whose border is within its margin."""
+    widths, found = margins * _apart(centroids), []
     for first in range(0, len(vectors), _VECTORS_AT_ONCE):
         cosines = vectors[first : first + _VECTORS_AT_ONCE] @ centroids.T
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart[cosines.argmax(axis=1)]
+        is_near = cosines.max(axis=1, keepdims=True) - cosines <= widths[cosines.argmax(axis=1)]
         found.append(np.argwhere(is_near) + (first, 0))
     places, children = np.concatenate(found).T
     return places, children
 
 
+def _apart(centroids: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
+
+
 def _well_apart(centroids: np.ndarray, distance: float) -> np.ndarray:
     """One of each huddle of centroids. A large group of near copies attracts many, and would be entered under all."""
     is_close, kept = centroids @ centroids.T > 1 - distance**2 / 2, []

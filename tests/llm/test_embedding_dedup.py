@@ -74,6 +74,19 @@ def test_the_usual_reach_finds_nearly_all_pairs_at_the_threshold_and_none_below(
     assert found[links < 3, 1].sum() >= 0.995 * links[links < 3].sum()
 
 
+@pytest.mark.parametrize(("topics", "directions"), [(1, 4), (1, 32), (6, 5)])
+def test_wide_vectors_that_vary_in_few_directions_lose_no_more_pairs(spark, topics, directions):
+    rng, vectors = np.random.default_rng(5), []
+    for _ in range(topics):
+        base = unit(rng.normal(size=(900 // topics, directions)))
+        axes, _ = np.linalg.qr(rng.normal(size=(384, directions)))
+        vectors += [base @ axes.T, turned(base, 0.9801, rng) @ axes.T]
+    given = np.vstack(vectors), np.zeros(1800, int)
+    found = np.array(sorted(tuples(embedding_groups(as_frame(spark, *given), index=CellIndex(64)).select(*RESULTS))))
+    links = np.array(by_all_pairs(*given))[:, 1]
+    assert (found[:, 1] <= links).all() and found[:, 1].sum() >= 0.995 * links.sum()
+
+
 def test_cells_spare_most_comparisons_and_a_crowd_is_entered_once(spark, planted):
     points = as_frame(spark, *planted).selectExpr("vec_id node", "xxhash64(vec_id) draw", "'' space", "embedding")
     sizes = np.array([size for _, size in CellIndex(32).assign(points, 0.2).groupBy("cell").count().collect()])
