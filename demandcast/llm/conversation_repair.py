@@ -3,7 +3,8 @@
 Turns are reduced to a symbol for their role and fault, sorted, and cut into blocks of a fixed size. A conversation's
 part of a block is a *stretch*. Each task compresses its stretches into one grammar and works out a transfer matrix per
 rule, so a pattern that many conversations share is solved once. A conversation that spans blocks is joined up from one
-small matrix per block, and its edits do not depend on where it was cut. Texts are shuffled once, to meet their edits.
+small matrix per block, those again in blocks, so no task holds more than a block however long a conversation is. Its
+edits do not depend on where it was cut. Texts are shuffled once, to meet their edits.
 """
 
 import hashlib
@@ -34,6 +35,10 @@ SENTENCE_ENDS = (".", "!", "?")
 # A turn brings its own edit and at most two insertions, and two more may close its conversation.
 _STEPS_PER_TURN = 5
 _REPORTS_AT_ONCE = 10_000
+_MIN_PARTS_PER_CHAIN = 16
+
+# The surroundings of a whole conversation.
+_ALONE = {"entry": START, "end": START, "continues": False}
 
 _MATRIX = pa.list_(pa.list_(pa.struct({"end": pa.int32(), "cost": pa.int64()})))
 _CROSSINGS = pa.list_(pa.struct({"entry": pa.int32(), "end": pa.int32()}))
@@ -138,43 +143,85 @@ def _with_crossings(stretches: DataFrame, costs: EditCosts, block_turns: int) ->
     @F.arrow_udf(from_arrow_type(_MATRIX))
     def matrix(symbols: pa.Array) -> pa.Array:
         solved = automaton.transfers(symbols.to_pylist(), costs)
-        bare = {stretch: [[way[:2] for way in ways] for ways in transfer] for stretch, transfer in solved}
+        bare = {stretch: _without_ropes(transfer) for stretch, transfer in solved}
         return pa.array([bare[stretch] for stretch in symbols.to_pylist()], _MATRIX)
 
-    @F.arrow_udf(from_arrow_type(_CROSSINGS))
-    def crossings(chains: pa.Array) -> pa.Array:
-        ((_, ending),) = automaton.transfers([bytes([END])], costs)
-        return pa.array([_best_crossings(chain, ending) for chain in chains], _CROSSINGS)
-
     # A stretch that touches neither end of its block is a whole conversation.
     first = F.col("first")
     at_edge = stretches.where((first % block_turns == 0) | ((first + F.size("rows")) % block_turns == 0))
     part = F.struct("first", F.element_at("rows.role", -1).alias("last_role"), matrix("symbols").alias("matrix"))
-    chains = at_edge.select("conv_id", part.alias("part")).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("part")).alias("parts")
+    parts = at_edge.select("conv_id", F.expr(f"first div {block_turns}").alias("block"), part.alias("part"))
+    last_block = (stretches.agg(F.max(first)).first()[0] or 0) // block_turns
+    return _entered(stretches, _crossings(parts, last_block, max(block_turns, _MIN_PARTS_PER_CHAIN), costs))
+
+
+def _crossings(parts: DataFrame, last_block: int, width: int, costs: EditCosts) -> DataFrame:
+    """How the best repair passes through each part. A conversation has at most one in each ``block``.
+
+    Its parts in ``width`` blocks form a *chain*. A chain that may have neighbours is multiplied out into one part of
+    the level above, which then tells the states between which the chain's own parts have to lead.
+    """
+
+    @F.arrow_udf(from_arrow_type(_MATRIX))
+    def product(chains: pa.Array) -> pa.Array:
+        return pa.array([_without_ropes(_chained(chain)) for chain in chains], _MATRIX)
+
+    @F.arrow_udf(from_arrow_type(_CROSSINGS))
+    def crossings(chains: pa.Array, surroundings: pa.Array) -> pa.Array:
+        ((_, ending),) = automaton.transfers([bytes([END])], costs)
+        found = [_best_crossings(chain, ending, **around) for chain, around in zip(chains, surroundings.to_pylist())]
+        return pa.array(found, _CROSSINGS)
+
+    chains = parts.groupBy("conv_id", F.expr(f"block div {width}").alias("above")).agg(
+        F.min("part.first").alias("first"),
+        F.bool_or((F.col("block") % width).isin(0, width - 1)).alias("at_edge"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
     )
+    if last_block < width:
+        chains = chains.withColumns({name: F.lit(value) for name, value in {**_ALONE, "role_before": None}.items()})
+    else:
+        chains, last_role = materialize(chains), F.element_at("parts.last_role", -1).alias("last_role")
+        part = F.struct("first", last_role, product("parts.matrix").alias("matrix"))
+        above = chains.where("at_edge").select("conv_id", F.col("above").alias("block"), part.alias("part"))
+        chains = _entered(chains, _crossings(above, last_block // width, width, costs))
 
     def described(crossing: Column, number: Column) -> Column:
         return F.struct(
             F.get("parts", number)["first"].alias("first"),
             crossing["entry"].alias("entry"),
             crossing["end"].alias("end"),
-            F.get("parts", number - 1)["last_role"].alias("role_before"),
-            (number + 1 < F.size("parts")).alias("continues"),
+            F.coalesce(F.get("parts", number - 1)["last_role"], "role_before").alias("role_before"),
+            ((number + 1 < F.size("parts")) | F.col("continues")).alias("continues"),
         )
 
-    crossed = chains.select(F.inline(F.transform(crossings("parts.matrix"), described)))
-    joined = stretches.join(lookup_table(crossed, row_bytes=128), "first", "left")
-    return joined.fillna({"entry": START, "end": START, "continues": False})
+    crossed = crossings("parts.matrix", F.struct(*_ALONE))
+    return chains.select(F.inline(F.transform(crossed, described)))
+
 
+def _entered(parts: DataFrame, crossings: DataFrame) -> DataFrame:
+    return parts.join(lookup_table(crossings, row_bytes=128), "first", "left").fillna(_ALONE)
 
-def _best_crossings(matrices: pa.ListScalar, ending: automaton.Transfer) -> list[tuple[int, int]]:
-    """The entry and end state of each block of one conversation."""
+
+def _best_crossings(
+    matrices: pa.ListScalar, ending: automaton.Transfer, entry: int, end: int, continues: bool
+) -> list[tuple[int, int]]:
+    """The entry and end state of each part of one chain."""
+    if continues:
+        return list(automaton.leaves(_chained(matrices), entry, end))
+    return list(automaton.leaves(automaton.join(_chained(matrices), ending), entry, START))[:-1]
+
+
+def _chained(matrices: pa.ListScalar) -> automaton.Transfer:
+    """The product of the matrices. Its leaves are the states between which each of them leads."""
     blocks = (
         [[Way(**way, rope=(entry, way["end"])) for way in ways] for entry, ways in enumerate(matrix.as_py())]
         for matrix in matrices
     )
-    return list(automaton.leaves(automaton.join(reduce(automaton.join, blocks), ending), START, START))[:-1]
+    return reduce(automaton.join, blocks)
+
+
+def _without_ropes(transfer: automaton.Transfer) -> list[list[tuple[int, int]]]:
+    return [[way[:2] for way in ways] for ways in transfer]
 
 
 def _edits(stretches: DataFrame, costs: EditCosts) -> DataFrame:

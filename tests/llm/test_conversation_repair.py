@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from demandcast.llm import plans
+from demandcast.llm import conversation_repair, plans
 from demandcast.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from demandcast.llm.grammar import re_pair
 from demandcast.llm.turn_automaton import EditCosts
@@ -74,6 +74,19 @@ def test_repairs_are_the_cheapest_wherever_conversations_are_cut(turns, expected
     assert_same_rows(repair_report(repair_conversations(clashing, block_turns=block_turns)), expected)
 
 
+def test_a_long_conversation_is_never_gathered_in_one_chain(turns, monkeypatch):
+    longest, entered = [], conversation_repair._entered
+
+    def measured(parts, crossings):
+        if "parts" in parts.columns:
+            longest.append(parts.agg(F.max(F.size("parts"))).first()[0])
+        return entered(parts, crossings)
+
+    monkeypatch.setattr(conversation_repair, "_entered", measured)
+    repair_conversations(turns, block_turns=20)
+    assert longest == [20]
+
+
 def test_digests_do_not_depend_on_where_batches_end(turns, expected, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     assert_same_rows(repair_report(repair_conversations(turns)), expected)
