@@ -1,11 +1,26 @@
 """What one task holds, reads and ships must not grow with the table."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from demandcast.jobs import features
 from demandcast.models import trees
+from demandcast.sources import schemas
+from demandcast.sources.layout import Layout
 from demandcast.sources.workspace import materialize_by_column
-from tests.helpers import assert_same_rows, sales_frame
+from tests.helpers import assert_same_rows, frame, sales_frame, tuples
+
+HISTORY = {f"series {number:02}": list(range(number, number + 50)) for number in range(40)}
+
+
+@pytest.fixture
+def series_params(spark):
+    return frame(spark, schemas.SERIES_PARAMS, [(name, f"floor {name[-2]}", 1, 1.0, 1.0, 0.0) for name in HISTORY])
+
+
+def series_days(file) -> list[tuple]:
+    return tuples(pq.ParquetFile(file).read(["series", "ds"]).select(["series", "ds"]))
 
 
 @pytest.fixture
@@ -27,3 +42,16 @@ def test_a_large_forest_fit_gets_larger_tasks_and_every_row(examples, monkeypatc
 @pytest.mark.parametrize("units", [{}, {"": [0, None, -3]}])
 def test_rows_that_are_kept_by_column_come_back_unchanged(spark, units):
     assert_same_rows(materialize_by_column(sales_frame(spark, units)), sales_frame(spark, units))
+
+
+def test_a_large_bucket_is_shared_among_tasks_and_stays_in_order(spark, tmp_path, monkeypatch, series_params):
+    sales, path = sales_frame(spark, HISTORY), tmp_path / "shared"
+    whole = features.write_features(sales, series_params, str(tmp_path / "whole"), layout=Layout(2))
+    monkeypatch.setattr("demandcast.sources.layout.ROWS_PER_TASK", 250)
+    assert_same_rows(features.write_features(sales, series_params, str(path), layout=Layout(2)), whole, tolerance=0)
+    folders = list(path.glob("ds_month=*/series_bucket=*"))
+    assert len(folders) == 4
+    for folder in folders:
+        by_file = [series_days(file) for file in sorted(folder.glob("part-*"))]
+        assert max(len({series for series, _ in rows}) for rows in by_file) <= 7
+        assert sum(by_file, []) == sorted(sum(by_file, []))
