@@ -6,10 +6,11 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from demandcast.jobs import features
 from demandcast.models import trees
+from demandcast.plans import features as feature_plans
 from demandcast.sources import schemas
 from demandcast.sources.layout import Layout
 from demandcast.sources.workspace import materialize_by_column
-from tests.helpers import assert_same_rows, frame, sales_frame, tuples
+from tests.helpers import assert_same_rows, frame, run_sql, sales_frame, tuples
 
 HISTORY = {f"series {number:02}": list(range(number, number + 50)) for number in range(40)}
 
@@ -55,3 +56,12 @@ def test_a_large_bucket_is_shared_among_tasks_and_stays_in_order(spark, tmp_path
         by_file = [series_days(file) for file in sorted(folder.glob("part-*"))]
         assert max(len({series for series, _ in rows}) for rows in by_file) <= 7
         assert sum(by_file, []) == sorted(sum(by_file, []))
+
+
+def test_shared_buckets_are_selected_from_and_refreshed_as_a_whole(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("demandcast.sources.layout.ROWS_PER_TASK", 500)
+    held_out = feature_plans.held_out_features(spark, awkward_dir, str(tmp_path), buckets=1)
+    assert len(list(tmp_path.glob("features/ds_month=2024-01-01/series_bucket=0/part-*"))) > 1
+    assert_same_rows(held_out, run_sql(feature_plans.HELD_OUT_FEATURES_SQL, awkward_dir))
+    refreshed = feature_plans.refresh_features_incremental(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(refreshed, run_sql(feature_plans.REFRESH_FEATURES_INCREMENTAL_SQL, awkward_dir))
