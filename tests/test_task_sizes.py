@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from demandcast.jobs import features
 from demandcast.models import trees
 from demandcast.plans import features as feature_plans
-from demandcast.sources import schemas
+from demandcast.sources import outputs, schemas
 from demandcast.sources.layout import Layout
 from demandcast.sources.workspace import materialize_by_column
 from tests.helpers import assert_same_rows, frame, run_sql, sales_frame, tuples
@@ -65,3 +65,14 @@ def test_shared_buckets_are_selected_from_and_refreshed_as_a_whole(spark, awkwar
     assert_same_rows(held_out, run_sql(feature_plans.HELD_OUT_FEATURES_SQL, awkward_dir))
     refreshed = feature_plans.refresh_features_incremental(spark, awkward_dir, str(tmp_path))
     assert_same_rows(refreshed, run_sql(feature_plans.REFRESH_FEATURES_INCREMENTAL_SQL, awkward_dir))
+
+
+def test_csv_features_are_cut_into_ordered_files_of_bounded_size(spark, tmp_path, monkeypatch, series_params):
+    monkeypatch.setattr(features, "CSV_FILE_ROWS", 200)
+    sales, path = sales_frame(spark, HISTORY | {"two\nlines": [1] * 50}), str(tmp_path / "csv")
+    features.write_features(sales, series_params, path, "csv")
+    table = outputs.PublishedTable.at(spark, path)
+    by_file = [tuples(table.read_parts([file]).select("series", "ds")) for file in table.files()]
+    assert max(map(len, by_file)) <= 200 and sum(by_file, []) == sorted(tuples(sales.select("series", "ds")))
+    as_parquet = features.write_features(sales, series_params, str(tmp_path / "parquet"))
+    assert_same_rows(features.read_features(spark, path)[0], as_parquet, tolerance=0)
