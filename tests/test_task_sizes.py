@@ -7,10 +7,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from demandcast.jobs import features
 from demandcast.models import trees
 from demandcast.plans import features as feature_plans
-from demandcast.sources import outputs, schemas
+from demandcast.sources import files, outputs, schemas
+from demandcast.sources.copy_on_write import change_layout
 from demandcast.sources.layout import Layout
 from demandcast.sources.workspace import materialize_by_column
-from tests.helpers import assert_same_rows, frame, run_sql, sales_frame, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, run_sql, sales_frame, tuples
 
 HISTORY = {f"series {number:02}": list(range(number, number + 50)) for number in range(40)}
 
@@ -76,3 +77,16 @@ def test_csv_features_are_cut_into_ordered_files_of_bounded_size(spark, tmp_path
     assert max(map(len, by_file)) <= 200 and sum(by_file, []) == sorted(tuples(sales.select("series", "ds")))
     as_parquet = features.write_features(sales, series_params, str(tmp_path / "parquet"))
     assert_same_rows(features.read_features(spark, path)[0], as_parquet, tolerance=0)
+
+
+@pytest.mark.parametrize(("rows_per_task", "shuffles"), [(150, 1), (149, 2)])
+def test_only_a_flood_of_resends_costs_a_shuffle(spark, tmp_path, monkeypatch, series_params, rows_per_task, shuffles):
+    sales, written, table_writer = sales_frame(spark, HISTORY), [], files.table_writer
+    once = features.write_features(sales, series_params, str(tmp_path / "once"))
+    monkeypatch.setattr("demandcast.operators.features.ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(files, "table_writer", lambda rows, fmt: written.append(rows) or table_writer(rows, fmt))
+    thrice, path = sales.union(sales).union(sales), tmp_path / "thrice"
+    assert_same_rows(features.write_features(thrice, series_params, str(path), has_resends=True), once, tolerance=0)
+    assert physical_plan(written[0]).count("Exchange") == shuffles
+    change_layout(spark, str(path), Layout(2))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in path.rglob("part-*")} == {"ZSTD"}
