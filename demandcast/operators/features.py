@@ -1,6 +1,7 @@
 """The model inputs: calendar, history and department features. None uses same-day or later sales."""
 
 import datetime
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -182,7 +183,7 @@ def sorted_features(
     dated = panel.withColumn("ds", F.coalesce("ds", F.raise_error("a sales row has no date")))
     stacked = union_panels(dated, series_params.select("series", "department"))
     keys = (BUCKET, *SERIES) if layout else SERIES
-    together = layout.deal(stacked, n_rows) if layout else stacked.repartitionByRange(*SERIES)
+    together = layout.deal(stacked, n_rows) if layout else _series_ranges(stacked, n_rows)
     if has_resends:
         together = drop_resends(together, (*keys, "ds"))
     department = F.first("department").over(series_window(keys).rowsBetween(Window.unboundedPreceding, 0))
@@ -190,6 +191,14 @@ def sorted_features(
     return build_features(sales, spec, keys).sortWithinPartitions(*keys, "ds")
 
 
+def _series_ranges(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Ranges of series. Sized by the bytes of the narrow sales, they would be so long that cores wait for the last."""
+    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(*SERIES)
+    return rows.repartitionByRange(tasks, *SERIES)
+
+
 def features_of_tails(spec: FeatureSpec) -> dict[str, Column]:
     """The history features but ``trend_idx`` of the day after arrays of the last ``units`` and ``revenue``."""
     latest = F.element_at("units", -1)
