@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back as the next
 stage's documents, so that a lost executor never costs more than part of one stage, and a failed run no more than one.
 
-Every stage reads its texts to their end, however long they are, and gives no rows for an empty corpus.
+Every stage reads its texts to their end, however long they are, and gives no rows for an empty corpus. Those that
+hand texts to Python set the session to small batches first, since the same executors live through all the stages.
 """
 
 import uuid
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm import plans
 from demandcast.llm.boilerplate import remove_boilerplate
+from demandcast.llm.frames import use_small_batches
 from demandcast.llm.language import fit_dictionaries, identify_language
 from demandcast.llm.mixing import apply_mix, repeat_copies
 from demandcast.llm.packing import pack_documents
@@ -33,6 +35,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Languages are learnt from the documents that have a ``lang``, and the others get the one predicted. If none has
     one, nothing can be identified and nothing stays. Repeated rows stay or go together, and count once in learning.
     """
+    use_small_batches(spark)
     accepted = identify_language(docs, fit_dictionaries(docs)).where(~F.col("rejected"))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
@@ -53,6 +56,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Of repeated rows one stays. A null id counts as the largest, and rows that share an id are judged by their texts.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -71,6 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``doc_id``, ``copy`` and ``piece`` are the key, and the two copies of a document never share a sequence.
     """
+    use_small_batches(spark)
     packed = pack_documents(docs, vocabulary_path(plans.PACKING_VOCABULARY))
     return packed.withColumn("ids_crc32", F.crc32("token_ids"))
 

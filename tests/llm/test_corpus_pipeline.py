@@ -3,7 +3,9 @@
 from collections import Counter
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandcast.llm.plans import DOCUMENTS
@@ -67,3 +69,29 @@ def test_every_stage_takes_an_unruly_corpus(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def batch_sizes(spark, n_texts: int, text_bytes: int) -> list[int]:
+    """The bytes of text in each batch that Python gets from one partition."""
+    texts = spark.range(n_texts, numPartitions=1).select(F.rpad(F.col("id").cast("string"), text_bytes, "x"))
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [sum(map(len, batch[0].to_pylist()))]}) for batch in batches),
+        "size long",
+    )
+    return [row.size for row in sizes.collect()]
+
+
+@pytest.mark.parametrize("stage", ["language_id", "simhash_near_dedup", "best_fit_packing"])
+def test_texts_reach_python_whole_and_in_small_batches(spark, stage):
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[stage](session, session.createDataFrame([document(1, "text")], DOCUMENTS), "")
+    sizes = batch_sizes(session, 400, 10_000)
+    assert max(sizes) < 1 << 20 and sum(sizes) == 4_000_000
+    assert batch_sizes(session, 2, 3_000_000) == [3_000_000] * 2
+
+
+def test_a_session_keeps_a_batch_size_of_its_own(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    corpus_pipeline.pack_sequences(session, session.createDataFrame([document(1, "text")], DOCUMENTS), "")
+    assert batch_sizes(session, 400, 10_000) == [4_000_000]
